@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -23,11 +24,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def qualify(spark: SparkSession, path: str) -> tuple[str, str]:
-    """Resolve ``path`` into its storage, such as ``hdfs://host:8020``, and its absolute path."""
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The absolute, percent-encoded URI of ``path``, which means the same on every machine."""
     filesystem, location = _resolve(spark, path)
     uri = filesystem.makeQualified(location).toUri()
-    return f"{uri.getScheme()}://{uri.getAuthority() or ''}", uri.getPath().rstrip("/")
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}{quote(uri.getPath().rstrip('/'))}"
 
 
 def find_folders(spark: SparkSession, root: str, pattern: str) -> list[str]:

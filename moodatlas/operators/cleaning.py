@@ -62,6 +62,15 @@ def with_clean_text(posts: DataFrame) -> DataFrame:
     return with_column_once(posts, "text", last_step.apply(text))
 
 
+def with_cleaning_steps(posts: DataFrame) -> DataFrame:
+    """Add a column per cleaning step, named after it, with ``tweet`` as that step leaves it."""
+    text = F.col("tweet")
+    for step in CLEANING_STEPS:
+        posts = posts.withColumn(step.name, step.apply(text))
+        text = F.col(step.name)
+    return posts
+
+
 def with_topic(posts: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Add a flag ``has_<topic>`` for each topic found in ``text``, and the resulting ``topic``."""
     flags = {

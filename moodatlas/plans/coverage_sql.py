@@ -1,7 +1,7 @@
 """DuckDB SQL for what the coverage reports return with their default arguments."""
 
 from moodatlas.plans.inputs_sql import (
-    CLEAN_POSTS,
+    TAGGED_POSTS,
     IS_ENGLISH,
     IS_KEPT,
     IS_LOCATED,
@@ -67,7 +67,7 @@ GROUP BY country, batch_date HAVING n_late > 0
 """
 
 COMPARE_TOPIC_PRESETS = f"""
-WITH {CLEAN_POSTS}
+WITH {TAGGED_POSTS}
 SELECT location, topic AS topic_corrected,
     CASE WHEN regexp_matches(text, 'ukraine|kiev|ukranian|ukrainiankyiv|zelensky') = has_russia
         THEN 0 WHEN has_russia THEN 2 ELSE 1 END AS topic_as_written,

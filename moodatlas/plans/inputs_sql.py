@@ -81,8 +81,8 @@ daily AS (
     FROM viewed GROUP BY view, location, date
 )"""
 
-CLEAN_POSTS = f"{kept('country_posts')}, {tagged('kept')}"
-SCORED_POSTS = f"{CLEAN_POSTS}, {LEXICON_SCORED}, {VIEWED}"
+TAGGED_POSTS = f"{kept('country_posts')}, {tagged('kept')}"
+SCORED_POSTS = f"{TAGGED_POSTS}, {LEXICON_SCORED}, {VIEWED}"
 
 
 def terms(source: str) -> str:

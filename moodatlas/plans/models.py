@@ -17,6 +17,7 @@ from moodatlas.plans.publishing import daily_sentiment
 from moodatlas.scoring import Scorer
 from moodatlas.scoring.annotations import AnnotationScorer, first_annotations
 from moodatlas.scoring.learned import ModelScorer, predicted_label, rated_posts, train_model
+from moodatlas.scoring.neural import OnnxScorer
 from moodatlas.sources.partitioned import PartitionedTable
 from moodatlas.sources.tables import load_table
 from moodatlas.study import DEFAULT_STUDY, Study
@@ -27,14 +28,14 @@ def _rated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_clean_text(rated_posts(load_table(spark, data_dir, "labeled_posts")))
 
 
-def _train_and_save(rated: DataFrame, output: str) -> str:
-    folder = f"{output}/model"
+def _train_and_save(rated: DataFrame, output: str | None = None) -> str:
+    folder = f"{output or new_folder(rated.sparkSession, 'training')}/model"
     train_model(rated.where(~F.col("holdout"))).write().overwrite().save(folder)
     return folder
 
 
-def _model_scorer(spark: SparkSession, data_dir: str, model: str | None, output: str) -> Scorer:
-    return ModelScorer.load(model or _train_and_save(_rated_texts(spark, data_dir), output))
+def _model_scorer(spark: SparkSession, data_dir: str, model: str | None) -> Scorer:
+    return ModelScorer.load(model or _train_and_save(_rated_texts(spark, data_dir)))
 
 
 def train_sentiment_model(
@@ -45,7 +46,7 @@ def train_sentiment_model(
     The model goes to ``<output>/model``.
     """
     rated = _rated_texts(spark, data_dir)
-    scorer = ModelScorer.load(_train_and_save(rated, output or new_folder(spark, "training")))
+    scorer = ModelScorer.load(_train_and_save(rated, output))
     predicted = predicted_label(F.col("sentiment")).alias("predicted")
     return scorer(rated.where("holdout")).select("label_id", "label", "sentiment", predicted)
 
@@ -60,7 +61,7 @@ def score_posts_model(
 ) -> DataFrame:
     """Score every kept post with a saved model and keep the scores in ``<output>/scored_posts``."""
     output = output or new_folder(spark, "scoring")
-    scored = scored_posts(spark, data_dir, study, _model_scorer(spark, data_dir, model, output))
+    scored = scored_posts(spark, data_dir, study, _model_scorer(spark, data_dir, model))
     table = PartitionedTable(spark, f"{output}/scored_posts", schemas.SCORED_POSTS, ("date",))
     table.overwrite(scored)
     return table.read()
@@ -71,14 +72,25 @@ def daily_sentiment_model(
     data_dir: str,
     *,
     model: str | None = None,
-    output: str | None = None,
+    store: str | None = None,
     mode: str = "replace_dates",
     study: Study = DEFAULT_STUDY,
 ) -> DataFrame:
     """Run the main job with a saved model in place of the lexicon."""
-    output = output or new_folder(spark, "published")
-    scorer = _model_scorer(spark, data_dir, model, output)
-    return daily_sentiment(spark, data_dir, output=output, mode=mode, study=study, scorer=scorer)
+    scorer = _model_scorer(spark, data_dir, model)
+    return daily_sentiment(spark, data_dir, store=store, mode=mode, study=study, scorer=scorer)
+
+
+def pretrained_sentiment_scores(
+    spark: SparkSession, data_dir: str, *, model: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Score the kept posts with a pretrained network, giving its annotations and probabilities.
+
+    ``model`` is a folder as ``OnnxScorer`` describes it. No network is shipped with this library.
+    """
+    return scored_posts(spark, data_dir, study, OnnxScorer(spark, model)).select(
+        "post_id", "location", "date", "topic", "annotations", "positive", "negative", "sentiment"
+    )
 
 
 def evaluate_lexicon(

@@ -1,4 +1,7 @@
-"""The main job, which publishes mean sentiment per country and day, and the ways of running it."""
+"""The main job, which publishes mean sentiment per country and day, and the ways of running it.
+
+``store`` is the folder of the document store. Without it, a new one in the workspace is used.
+"""
 
 from __future__ import annotations
 
@@ -22,24 +25,24 @@ from moodatlas.scoring import Scorer
 from moodatlas.sources import databases, post_files
 from moodatlas.sources.document_store import RESULT_KEY, DocumentStore
 from moodatlas.sources.partitioned import PartitionedTable
-from moodatlas.sources.tables import load_table, load_texts
+from moodatlas.sources.tables import has_table, load_table, load_texts
 from moodatlas.study import DEFAULT_CUTOFF, DEFAULT_RUN_DATE, DEFAULT_STUDY, OVERALL, Study
 from moodatlas.workspace import materialize, new_folder
 
 JDBC_URL_SETTING = "spark.moodatlas.jdbc.url"
 
 
-def _open_store(spark: SparkSession, output: str | None) -> DocumentStore:
-    return DocumentStore(spark, f"{output or new_folder(spark, 'published')}/store")
+def _open_store(spark: SparkSession, store: str | None) -> DocumentStore:
+    return DocumentStore(spark, store or new_folder(spark, "store"))
 
 
-def _open_seeded_store(spark: SparkSession, data_dir: str, output: str | None) -> DocumentStore:
-    """The store in ``output``. A new one is first loaded with the current ``store_documents``."""
-    store = _open_store(spark, output)
-    if store.is_new():
+def _open_seeded_store(spark: SparkSession, data_dir: str, store: str | None) -> DocumentStore:
+    """Open a store. A new one is loaded with the current ``store_documents``, if there are any."""
+    published = _open_store(spark, store)
+    if published.is_new() and has_table(spark, data_dir, "store_documents"):
         documents = load_table(spark, data_dir, "store_documents", check=True)
-        store.overwrite(current_results(documents))
-    return store
+        published.overwrite(current_results(documents))
+    return published
 
 
 def _daily_results(
@@ -53,33 +56,32 @@ def daily_sentiment(
     spark: SparkSession,
     data_dir: str,
     *,
-    output: str | None = None,
+    store: str | None = None,
     mode: str = "replace_dates",
     study: Study = DEFAULT_STUDY,
     scorer: Scorer | None = None,
 ) -> DataFrame:
     """Filter, clean, tag and score posts, and publish the mean per country and day in every view.
 
-    The collections are in ``<output>/store``. ``mode`` is ``overwrite``, ``append`` or
-    ``replace_dates``. ``study`` sets the language, keywords and excluded dates, and the scorer is
-    the lexicon unless another is given.
+    ``mode`` is ``overwrite``, ``append`` or ``replace_dates``. ``study`` sets the language, the
+    keywords and the excluded dates. The scorer is the lexicon unless another is given.
     """
-    store = _open_store(spark, output)
-    store.write(_daily_results(spark, data_dir, study, scorer), mode)
-    return store.read()
+    published = _open_store(spark, store)
+    published.write(_daily_results(spark, data_dir, study, scorer), mode)
+    return published.read()
 
 
 def daily_sentiment_from_annotations(
     spark: SparkSession,
     data_dir: str,
     *,
-    output: str | None = None,
+    store: str | None = None,
     mode: str = "replace_dates",
     study: Study = DEFAULT_STUDY,
 ) -> DataFrame:
     """Run the main job with the outside model's stored annotations as scores."""
     scorer = annotation_scorer(spark, data_dir, check=True)
-    return daily_sentiment(spark, data_dir, output=output, mode=mode, study=study, scorer=scorer)
+    return daily_sentiment(spark, data_dir, store=store, mode=mode, study=study, scorer=scorer)
 
 
 def daily_sentiment_from_files(
@@ -87,7 +89,7 @@ def daily_sentiment_from_files(
     data_dir: str,
     *,
     files: str | None = None,
-    output: str | None = None,
+    store: str | None = None,
     mode: str = "replace_dates",
     study: Study = DEFAULT_STUDY,
     scorer: Scorer | None = None,
@@ -97,13 +99,13 @@ def daily_sentiment_from_files(
     checked = post_files.checked_records(post_files.batch_tree(spark, root, COUNTRY_FILE, study))
     records = post_files.with_file_keys(post_files.good_records(checked), study)
     scorer = scorer or lexicon_scorer(spark, data_dir, check=True)
-    store = _open_store(spark, output)
-    store.write(daily_views(post_files.as_country_batches(records), scorer, study), mode)
-    return store.read()
+    published = _open_store(spark, store)
+    published.write(daily_views(post_files.as_country_batches(records), scorer, study), mode)
+    return published.read()
 
 
 def sentiment_per_batch(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, study: Study = DEFAULT_STUDY
+    spark: SparkSession, data_dir: str, *, store: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Overwrite the overall collection with one mean model score per country batch, even if empty.
 
@@ -111,9 +113,9 @@ def sentiment_per_batch(
     """
     posts = load_table(spark, data_dir, "country_posts", check=True)
     means = batch_means(posts, annotation_scorer(spark, data_dir, check=True), study)
-    store = _open_store(spark, output)
-    store.overwrite(means.withColumn("view", F.lit(OVERALL)), OVERALL)
-    return store.read(OVERALL).drop("view")
+    published = _open_store(spark, store)
+    published.overwrite(means.withColumn("view", F.lit(OVERALL)), OVERALL)
+    return published.read(OVERALL).drop("view")
 
 
 def scheduled_daily_run(
@@ -121,20 +123,20 @@ def scheduled_daily_run(
     data_dir: str,
     *,
     run_date: date = DEFAULT_RUN_DATE,
-    output: str | None = None,
+    store: str | None = None,
     study: Study = DEFAULT_STUDY,
     scorer: Scorer | None = None,
 ) -> DataFrame:
-    """Score the batches of the day before ``run_date`` and replace that day in ``<output>/store``.
+    """Score the batches of the day before ``run_date`` and replace that day in the store.
 
     The first run starts the store from the table ``store_documents``. A run can be repeated at any
     time, and ``python -m moodatlas daily`` is its entry point for a scheduler.
     """
     posts = load_table(spark, data_dir, "country_posts", check=True)
     scorer = scorer or lexicon_scorer(spark, data_dir, check=True)
-    store = _open_seeded_store(spark, data_dir, output)
-    publish_day(posts, store, run_date, scorer, study)
-    return store.read()
+    published = _open_seeded_store(spark, data_dir, store)
+    publish_day(posts, published, run_date, scorer, study)
+    return published.read()
 
 
 def backfill_with_restart(
@@ -166,11 +168,12 @@ def upsert_results(
     spark: SparkSession,
     data_dir: str,
     *,
+    store: str | None = None,
     output: str | None = None,
     study: Study = DEFAULT_STUDY,
     scorer: Scorer | None = None,
 ) -> DataFrame:
-    """Merge fresh results into ``<output>/store`` by view, location and date, keeping the rest.
+    """Merge fresh results into the store by view, location and date, keeping the rest.
 
     The first run starts the store from the table ``store_documents``. Results without a date have
     no key to merge by and go to ``<output>/undated``. ``change`` tells what the merge did to a row.
@@ -180,9 +183,9 @@ def upsert_results(
     is_dated = F.col("date").isNotNull()
     quarantine = PartitionedTable(spark, f"{output}/undated", schemas.RESULTS, ("view",))
     quarantine.overwrite(results.where(~is_dated))
-    store = _open_seeded_store(spark, data_dir, output)
-    changes = store.upsert(results.where(is_dated))
-    return store.read().join(changes, list(RESULT_KEY), "left").fillna({"change": "kept"})
+    published = _open_seeded_store(spark, data_dir, store)
+    changes = published.upsert(results.where(is_dated))
+    return published.read().join(changes, list(RESULT_KEY), "left").fillna({"change": "kept"})
 
 
 def publish_sql_tables(
@@ -256,6 +259,6 @@ def city_hits_to_dashboard(
     hits = load_table(spark, data_dir, "city_posts", check=True)
     scorer = scorer or lexicon_scorer(spark, data_dir, check=True)
     posts = write_country_batches(hits, f"{output}/batches")
-    store = _open_store(spark, output)
+    store = DocumentStore(spark, f"{output}/store")
     store.replace_dates(daily_views(posts, scorer, study))
     return series_points(store.read(), cutoff)

@@ -2,7 +2,7 @@
 
 from moodatlas.plans.inputs_sql import (
     ANNOTATION_ITEMS,
-    CLEAN_POSTS,
+    TAGGED_POSTS,
     DOCUMENTS,
     FILE_KEYS,
     FILE_RECORDS,
@@ -18,7 +18,7 @@ from moodatlas.plans.inputs_sql import (
 DAILY_SENTIMENT = f"WITH {SCORED_POSTS} SELECT * FROM daily"
 
 DAILY_SENTIMENT_FROM_ANNOTATIONS = f"""
-WITH {CLEAN_POSTS}, {ANNOTATION_ITEMS},
+WITH {TAGGED_POSTS}, {ANNOTATION_ITEMS},
 scored AS (SELECT tagged.*, score AS sentiment FROM tagged JOIN items USING (post_id)),
 {VIEWED}
 SELECT * FROM daily

@@ -1,7 +1,7 @@
 """DuckDB SQL for what the streaming jobs hold once every delivery has been taken in."""
 
 from moodatlas.plans.inputs_sql import (
-    CLEAN_POSTS,
+    TAGGED_POSTS,
     IS_ENGLISH,
     IS_LONG_ENOUGH,
     LEXICON_SCORED,
@@ -31,7 +31,7 @@ FROM (SELECT *, unnest(range(6)) AS hours_before FROM scored) GROUP BY window_st
 """
 
 STREAM_WORD_CLOUD = f"""
-WITH {CLEAN_POSTS}, {terms("tagged")}
+WITH {TAGGED_POSTS}, {terms("tagged")}
 SELECT batch_date,
     (row_number() OVER (PARTITION BY batch_date ORDER BY n DESC, term))::INT AS position, term, n
 FROM (SELECT batch_date, term, count(*) AS n FROM terms GROUP BY ALL) QUALIFY position <= 150

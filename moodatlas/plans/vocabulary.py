@@ -1,4 +1,4 @@
-"""What people write: word clouds, corpora, and suggestions for the keywords and the lexicon."""
+"""What people write: word clouds, corpora, themes, and suggested keywords and lexicon terms."""
 
 from __future__ import annotations
 
@@ -10,7 +10,9 @@ from moodatlas.operators.aggregates import explode_views
 from moodatlas.operators.propagation import propagate_polarity
 from moodatlas.operators.tag_graph import reachable_tags
 from moodatlas.operators.terms import WORD_CLOUD_SIZE
+from moodatlas.operators.themes import daily_themes
 from moodatlas.plans.inputs import kept_texts, scored_posts, stop_words
+from moodatlas.scoring.lexicon import word_signs
 from moodatlas.sources.tables import load_table
 from moodatlas.study import DEFAULT_STUDY, Study
 
@@ -83,3 +85,16 @@ def propagate_lexicon(
         iterations,
     )
     return scores.where(F.col("n_texts") >= min_texts)
+
+
+def discover_themes(
+    spark: SparkSession, data_dir: str, *, n_themes: int = 8, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Learn the themes within each topic, with their leading words, daily volume and sentiment.
+
+    Lexicon words are ignored like stop words, so that themes form around subjects and not moods.
+    Theme 0 holds the posts that fit no theme clearly.
+    """
+    moods = word_signs(load_table(spark, data_dir, "lexicon")).select("word")
+    ignored = terms.StopWords(load_table(spark, data_dir, "stop_words").unionByName(moods))
+    return daily_themes(scored_posts(spark, data_dir, study), ignored, n_themes, study)

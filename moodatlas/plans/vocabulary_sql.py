@@ -1,7 +1,7 @@
 """DuckDB SQL for what the vocabulary jobs return with their default arguments."""
 
 from moodatlas.plans.inputs_sql import (
-    CLEAN_POSTS,
+    TAGGED_POSTS,
     RUSSIA_WORDS,
     SCORED_POSTS,
     TAG_LIST,
@@ -10,12 +10,12 @@ from moodatlas.plans.inputs_sql import (
 )
 
 TERM_COUNTS = f"""
-WITH {CLEAN_POSTS}, {terms("tagged")}
+WITH {TAGGED_POSTS}, {terms("tagged")}
 SELECT term, count(*) AS n, count(DISTINCT row_no) AS n_posts FROM terms GROUP BY term
 """
 
 WORD_CLOUD_TERMS = f"""
-WITH {CLEAN_POSTS}, {terms("tagged")}
+WITH {TAGGED_POSTS}, {terms("tagged")}
 SELECT (row_number() OVER (ORDER BY n DESC, term))::INT AS position, term, n,
     n / max(n) OVER () AS weight
 FROM (SELECT term, count(*) AS n FROM terms GROUP BY term) QUALIFY position <= 150
@@ -35,13 +35,13 @@ FROM counts QUALIFY position <= 150
 """
 
 COUNTRY_DAY_CORPUS = f"""
-WITH {CLEAN_POSTS}
+WITH {TAGGED_POSTS}
 SELECT location, date, count(*) AS n_posts, string_agg(text, ' ' ORDER BY text) AS corpus
 FROM tagged GROUP BY location, date
 """
 
 COUNTRY_DAY_CORPUS_PARTS = f"""
-WITH {CLEAN_POSTS},
+WITH {TAGGED_POSTS},
 entries AS (
     SELECT *, (row_number() OVER (PARTITION BY location, date, text) - 1) // 20 AS entry FROM tagged
 ),
@@ -90,7 +90,7 @@ _PROPAGATION_STEPS = ",".join(
 )
 
 PROPAGATE_LEXICON = f"""
-WITH {CLEAN_POSTS},
+WITH {TAGGED_POSTS},
 numbered AS (SELECT *, dense_rank() OVER (ORDER BY text) AS text_no FROM tagged),
 {terms("numbered")},
 signs AS (

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import posixpath
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from urllib.parse import quote
+from urllib.parse import urlsplit
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,15 +47,9 @@ def lay_out(files: DataFrame, root: str) -> None:
     """
     spark = files.sparkSession
     filesystem.make_folder(spark, root)
-    storage, folder = filesystem.qualify(spark, root)
-    root_uri = storage + quote(folder)
+    root_uri = filesystem.as_uri(spark, root)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import posixpath
-        import uuid
-
-        from pyarrow.fs import FileSystem
-
         target, base = FileSystem.from_uri(root_uri)
         unfinished = f"{base}/.{uuid.uuid4().hex}.part"
         for batch in batches:
@@ -128,8 +125,8 @@ class FileTree:
         return rows if self.condition is None else rows.where(self.condition)
 
     def _relative_path(self, uri: Column) -> Column:
-        _, folder = filesystem.qualify(self.spark, self.root)
-        root_prefix = rf"\A[^:/]+:(?://[^/]*)?(?:/[^/]+){{{folder.count('/')}}}/"
+        depth = urlsplit(filesystem.as_uri(self.spark, self.root)).path.count("/")
+        root_prefix = rf"\A[^:/]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/"
         encoded = F.regexp_replace(uri, root_prefix, "")
         # In a path a plus sign is itself, whereas url_decode would read it as a space.
         stored = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))

@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from moodatlas.filesystem import escape_glob
+from moodatlas.filesystem import escape_glob, exists
 from moodatlas.operators.execution import spread_if_small
 from moodatlas.schemas import INPUT_TABLES, require_schema
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether ``data_dir`` holds the input table ``name``."""
+    return exists(spark, f"{data_dir}/{name}.parquet")
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str, *, check: bool = False) -> DataFrame:
     """Scan an input table with its declared schema.
 
