@@ -145,6 +145,9 @@ def _run_job(args: argparse.Namespace) -> None:
     job = all_jobs()[args.job]
     arguments = dict(_job_argument(job, assignment) for assignment in args.set)
     parameters = inspect.signature(job).parameters
+    for name, parameter in list(parameters.items())[2:]:
+        if parameter.default is parameter.empty and name not in arguments:
+            raise SystemExit(f"{args.job} needs --set {name}=<value>")
     if args.scorer and "scorer" not in parameters:
         raise SystemExit(f"{args.job} does not take a scorer")
     spark = build_session(args.master)
@@ -167,6 +170,9 @@ def _job_argument(job: Job, assignment: str) -> tuple[str, Any]:
     if not kinds:
         raise SystemExit(f"{job.__name__} has no argument {name!r} that --set can give")
     parse = _VALUE_PARSERS[kinds[0]]
-    if get_origin(declared) is Sequence:
-        return name, [parse(item) for item in text.split(",") if item]
-    return name, parse(text) if text else None
+    try:
+        if get_origin(declared) is Sequence:
+            return name, [parse(item) for item in text.split(",") if item]
+        return name, parse(text) if text else None
+    except ValueError:
+        raise SystemExit(f"{text!r} is no value for {name}") from None

@@ -36,15 +36,15 @@ def with_cluster(
     than from another's. No cluster is empty unless there are fewer than ``k`` distinct points.
     """
     points = materialize(rows.withColumn("_point", F.array(*features)), "points")
-    if points.isEmpty():
-        return points.withColumn("cluster", F.lit(0)).drop("_point")
-    # If no centre moves more than this, two distances cannot swap by more than the tolerance.
-    max_move = 0.49 * tolerance
-    kmeans = KMeans(k=k, tol=max_move / 2, maxIter=max_passes, seed=seed)
-    model = kmeans.fit(points.select(array_to_vector(F.col("_point")).alias("features")))
-    centres = [centre.tolist() for centre in model.clusterCenters()]
-    centres = settle(points, centres, k, max_move, max_passes)
-    return points.withColumn("cluster", _nearest(centres)).drop("_point")
+    centres = sorted(point for (point,) in points.select("_point").distinct().take(k + 1))
+    if len(centres) > k:
+        # If no centre moves more than this, two distances cannot swap by more than the tolerance.
+        max_move = 0.49 * tolerance
+        kmeans = KMeans(k=k, tol=max_move / 2, maxIter=max_passes, seed=seed)
+        model = kmeans.fit(points.select(array_to_vector(F.col("_point")).alias("features")))
+        fitted = [centre.tolist() for centre in model.clusterCenters()]
+        centres = settle(points, fitted, k, max_move, max_passes)
+    return points.withColumn("cluster", _nearest(centres) if centres else F.lit(0)).drop("_point")
 
 
 def settle(

@@ -46,7 +46,8 @@ class LinkTable:
 
     def merge(self, hits: DataFrame) -> None:
         """Merge a load of city hits into the stored table. Null links count as one link."""
-        self._sightings.append(hits.join(self._sightings.read(), "ingest_seq", "left_anti"))
+        sightings = hits.select(*_SIGHTINGS.names).dropDuplicates(["ingest_seq"])
+        self._sightings.append(sightings.join(self._sightings.read(), "ingest_seq", "left_anti"))
         totals = self._sightings.read().groupBy("link").agg(F.count("*").alias("n_hits"))
         latest = _one_per_link(
             hits.withColumns({"n_hits": F.lit(1), "first_batch_date": F.col("batch_date")})

@@ -64,8 +64,8 @@ class PartitionedTable:
         """The partitions that have a folder, including any that were emptied."""
         pattern = "/".join(f"{name}=*" for name in self.partition_by)
         folders = filesystem.find_folders(self.spark, self.path, pattern)
-        depth = len(self.partition_by)
-        return {tuple(map(self._value, folder.split("/")[-depth:])) for folder in folders}
+        tails = (folder.split("/")[-len(self.partition_by) :] for folder in folders)
+        return {self._parse(segment.partition("=")[2] for segment in tail) for tail in tails}
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to whatever the table holds."""
@@ -106,7 +106,7 @@ class PartitionedTable:
         for folder in map(self._folder, partitions):
             if filesystem.exists(self.spark, folder):
                 nothing = empty_table(self.spark, self.schema).drop(*self.partition_by)
-                nothing.write.save(folder, self.format, "overwrite", **self.options)
+                nothing.write.options(**self.options).save(folder, self.format, "overwrite")
 
     def _write(self, rows: DataFrame, mode: str, order: Sequence[Column] = ()) -> set[Partition]:
         # Either shuffle gives a small partition one file and spreads a hot one over many tasks.
@@ -115,15 +115,16 @@ class PartitionedTable:
         else:
             arranged = rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
         written = Observation()
+        keys = F.struct(*(F.col(name).cast("string") for name in self.partition_by))
         writer = (
-            arranged.observe(written, F.collect_set(F.struct(*self.partition_by)).alias("keys"))
+            arranged.observe(written, F.collect_set(keys).alias("keys"))
             .sortWithinPartitions(*self.partition_by, *(order or self.sort_by))
             .select(*self.schema.names)
             .write.options(partitionOverwriteMode="dynamic", **self.options)
         )
         with temporary_settings(rows.sparkSession, _WRITE_SETTINGS):
             writer.save(self.path, self.format, mode, list(self.partition_by))
-        return {tuple(partition) for partition in written.get["keys"]}
+        return set(map(self._parse, written.get["keys"]))
 
     def _folder(self, partition: Partition) -> str:
         segments = (
@@ -132,10 +133,12 @@ class PartitionedTable:
         )
         return "/".join([self.path, *segments])
 
-    def _value(self, segment: str) -> str | int | date | None:
-        name, _, text = segment.partition("=")
+    def _parse(self, texts: Iterable[str | None]) -> Partition:
+        return tuple(map(self._parse_value, self.partition_by, texts))
+
+    def _parse_value(self, name: str, text: str | None) -> str | int | date | None:
         kind = self.schema[name].dataType
-        if text == _NULL_FOLDER:
+        if text in (None, _NULL_FOLDER):
             return None
         if isinstance(kind, DateType):
             return date.fromisoformat(text)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -65,3 +67,10 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
         columns = [(name, _DUCKDB_TYPES[kind]) for name, kind in result.dtypes]
         assert columns == list(zip(expected.columns, map(str, expected.types)))
         assert_rows(result, expected.fetchall())
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The formatted plan of ``rows``; after ``collect``, the plan that actually ran."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
