@@ -7,9 +7,12 @@ from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
+# Listing a few months of daily folders directly is faster than starting a Spark job for them.
+LISTING_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "128"}
+
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

@@ -6,11 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SMALL_SCAN_BYTES_PER_CORE = 8 << 20
+_SMALL_WRITE_BYTES_PER_CORE = 256 << 20
+_MIN_FILE_BYTES = 1 << 20
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own size estimate, which runs no job. For a scan it is the size of the files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that ``rows`` is computed from. Finding it runs no job."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
 
 
 def spread_if_small(scan: DataFrame) -> DataFrame:
@@ -18,10 +25,25 @@ def spread_if_small(scan: DataFrame) -> DataFrame:
 
     Cleaning a text costs far more than shuffling it. Larger scans are returned as they are.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(scan) < cores * _SMALL_SCAN_BYTES_PER_CORE:
-        return scan.repartition(cores)
-    return scan
+    cores = _cores(scan)
+    is_small = input_bytes(scan) < cores * _SMALL_SCAN_BYTES_PER_CORE
+    return scan.repartition(cores) if is_small else scan
+
+
+def all_cores_settings(rows: DataFrame) -> dict[str, str]:
+    """The settings under which a small input is written by all cores; none for a large input.
+
+    Adaptive execution sizes tasks for large jobs. It would leave a small job's many files, or its
+    one hot partition, to a single task.
+    """
+    bytes_per_core = input_bytes(rows) // _cores(rows)
+    if bytes_per_core >= _SMALL_WRITE_BYTES_PER_CORE:
+        return {}
+    task_bytes = max(bytes_per_core // 4, _MIN_FILE_BYTES)
+    return {
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{task_bytes}b",
+    }
 
 
 def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:

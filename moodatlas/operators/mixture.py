@@ -4,18 +4,18 @@ Each text belongs to one cluster, which suits posts better than the blend that L
 groups of texts get a mixture each in the same passes. In a pass, every task sums its texts into
 expected word counts, Spark adds these up, and only that fixed-size table is fetched.
 
-The input has an int column ``group`` from 0 and a column ``words``: an array of distinct indices
-into the group's vocabulary.
+Texts are given as an int column ``group``, from 0, and a column ``words`` from ``word_indices``.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,16 +59,26 @@ class Mixture:
         """The mixture with each group's most alike clusters merged, the largest coming first."""
         return Mixture(np.stack([_merge_clusters(counts, n_clusters) for counts in self.counts]))
 
-    def cluster(self) -> Column:
+    def cluster(self, group: Column, words: Column) -> Column:
         """The cluster that is likelier than all others together, or else ``UNASSIGNED``."""
 
         @F.arrow_udf("int")
-        def assign(groups: pa.Array, words: pa.Array) -> pa.Array:
-            _, _, shares = self._posteriors(groups, words)
-            is_clear = (shares.max(axis=0) > 0.5) & (words.value_lengths().to_numpy() > 0)
+        def assign(groups: pa.Array, texts: pa.Array) -> pa.Array:
+            _, _, shares = self._posteriors(groups, texts)
+            is_clear = (shares.max(axis=0) > 0.5) & (texts.value_lengths().to_numpy() > 0)
             return pa.array(np.where(is_clear, shares.argmax(axis=0), UNASSIGNED), pa.int32())
 
-        return assign("group", "words")
+        return assign(group, words)
+
+    def leading_words(self, n: int) -> list[list[list[int]]]:
+        """By group and cluster, the top ``n`` words by count times the cluster's share of it."""
+        counts = self.counts[:, :-1].transpose(0, 2, 1)
+        salience = counts**2 / (counts.sum(axis=1, keepdims=True) + _SMOOTHING)
+        salience[counts < 1] = 0
+        return [
+            [[word for word in np.argsort(-values)[:n] if values[word]] for values in of_group]
+            for of_group in salience
+        ]
 
     def _posteriors(self, groups: pa.Array, words: pa.Array) -> tuple[np.ndarray, ...]:
         """Each occurrence's text and row of the counts, and the shares by cluster and text."""
@@ -86,6 +96,21 @@ class Mixture:
         return text, row, likelihoods / likelihoods.sum(axis=0)
 
 
+def word_indices(text: Column, vocabulary: Sequence[str]) -> Column:
+    """The distinct positions in ``vocabulary`` of the words of a cleaned, non-null text."""
+
+    @F.arrow_udf("array<int>")
+    def look_up(texts: pa.Array) -> pa.Array:
+        words = pc.split_pattern(texts, " ")
+        found = pc.index_in(words.flatten(), pa.array(vocabulary, texts.type))
+        owners = pc.list_parent_indices(words).filter(found.is_valid()).to_numpy()
+        pairs = np.unique(owners << 32 | found.drop_null().to_numpy())
+        offsets = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
+        return pa.ListArray.from_arrays(offsets, pairs.astype(np.int32))
+
+    return look_up(text)
+
+
 def fit_mixture(
     texts: DataFrame, n_groups: int, n_words: int, n_clusters: int, seed: int = 0
 ) -> Mixture:
@@ -108,8 +133,8 @@ def fit_mixture(
 
 def _log_likelihood(counts: np.ndarray) -> np.ndarray:
     """How well clusters explain their own words, given their counts along the first axis."""
-    words = counts[:-1] + np.finfo(float).tiny
-    return (words * (np.log(words) - np.log(words.sum(axis=0)))).sum(axis=0)
+    words = counts[:-1] + np.finfo(float).eps
+    return (words * np.log(words / words.sum(axis=0))).sum(axis=0)
 
 
 def _merge_clusters(counts: np.ndarray, n_clusters: int) -> np.ndarray:

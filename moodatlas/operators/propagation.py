@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodatlas.operators.lookups import MAX_BROADCAST_BYTES, lookup_side
-from moodatlas.operators.terms import StopWords, distinct_terms
+from moodatlas.functions.text import words
+from moodatlas.operators.lookups import lookup_side
+from moodatlas.operators.word_lists import StopWords
 from moodatlas.scoring import NEUTRAL
-from moodatlas.scoring.lexicon import word_signs
+from moodatlas.scoring.lexicon import polarity_lists
 from moodatlas.workspace import materialize
 
-TEXTS_PER_SHARD = 250_000
+MAX_COMMON_TERMS = 1_000_000
 _ITERATIONS_PER_PLAN = 5
-_BYTES_PER_SCORE = 32
 
 
 def propagate_polarity(
@@ -23,74 +21,77 @@ def propagate_polarity(
     lexicon: DataFrame,
     stop_words: StopWords,
     iterations: int = 10,
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-    texts_per_shard: int = TEXTS_PER_SHARD,
+    max_common_terms: int = MAX_COMMON_TERMS,
 ) -> DataFrame:
-    """Give every free term of the distinct texts its number ``n_texts`` and a ``score``.
+    """Give every free ``term`` of the distinct texts its number ``n_texts`` and a ``score``.
 
     A term with one sign in the lexicon is held at 1 or 0. All others are free and start neutral.
     In each iteration a text takes the mean of its terms, then a free term the mean of its texts.
 
-    Only the scores of the terms change between iterations. If they are measured to fit
-    ``max_broadcast_bytes`` they are broadcast. Otherwise they are joined by shuffle, with a common
-    term split into shards of about ``texts_per_shard`` texts.
+    A term is common if it has at least one in ``max_common_terms`` of all the links between texts
+    and terms. There cannot be more such terms than that, so their scores are broadcast, and their
+    links, which are nearly all links, stay where they are. Only the links of rare terms are
+    shuffled, and no rare term is hot.
     """
     texts = materialize(_texts(posts, lexicon, stop_words), "texts")
-    memberships = texts.select("text_id", F.explode("free_terms").alias("term"))
-    vocabulary = memberships.groupBy("term").agg(F.count("*").alias("n_texts"))
-    scores = materialize(vocabulary.withColumn("score", F.lit(NEUTRAL)), "term-scores")
-
-    size = scores.agg(F.sum(F.octet_length("term") + _BYTES_PER_SCORE)).first()[0] or 0
-    if size <= max_broadcast_bytes:
-        look_up = _broadcast_lookup(memberships)
-    else:
-        look_up = _sharded_lookup(memberships, scores, texts_per_shard)
-
-    for iteration in range(1, iterations + 1):
-        free_sums = look_up(scores).groupBy("text_id").agg(F.sum("score").alias("free_sum"))
-        text_value = (F.col("held_sum") + F.col("free_sum")) / F.col("n_terms")
-        scores = (
-            texts.join(free_sums, "text_id")
-            .select(F.explode("free_terms").alias("term"), text_value.alias("value"))
-            .groupBy("term")
-            .agg(F.count("*").alias("n_texts"), F.avg("value").alias("score"))
-        )
-        if iteration % _ITERATIONS_PER_PLAN == 0:
-            scores = materialize(scores, "term-scores")
-    return scores
+    by_name = texts.withColumn("term", F.explode("free_terms")).drop("free_terms")
+    counts = by_name.groupBy("term").agg(F.count("*").alias("n_texts"))
+    terms = materialize(counts.withColumn("term_id", F.monotonically_increasing_id()), "terms")
+    n_terms, n_links = terms.agg(F.count("*"), F.sum("n_texts")).first()
+    has_rare = n_terms > max_common_terms
+    min_common_texts = n_links / max_common_terms if has_rare else 0
+    terms = terms.withColumn("is_common", F.col("n_texts") >= min_common_texts)
+
+    links = by_name.join(lookup_side(terms.where("is_common")), "term")
+    if has_rare:
+        links = links.unionByName(by_name.join(terms.where("NOT is_common"), "term"))
+    links = links.drop("term", "n_texts").repartition("text_id").sortWithinPartitions("text_id")
+
+    scores = terms.select("term_id", "is_common", F.lit(NEUTRAL).alias("score"))
+    links.persist()
+    try:
+        for remaining in reversed(range(iterations)):
+            scores = _iterate(links, scores, has_rare)
+            if has_rare or remaining % _ITERATIONS_PER_PLAN == 0:
+                scores = materialize(scores, "term-scores")
+    finally:
+        links.unpersist()
+    return terms.join(scores, "term_id").select("term", "n_texts", "score")
 
 
 def _texts(posts: DataFrame, lexicon: DataFrame, stop_words: StopWords) -> DataFrame:
     """Each distinct text's free terms, its number of terms and the sum of its held ones."""
-    held = (
-        word_signs(lexicon)
-        .where(F.col("positive") != F.col("negative"))
-        .select(F.col("word").alias("term"), F.col("positive").cast("double").alias("held"))
+    texts = posts.select("text").distinct().select(words(F.col("text")).alias("words"))
+    terms = stop_words.with_matches(texts, "words").select(
+        F.array_except("words", "stop_words").alias("terms")
     )
-    terms = distinct_terms(posts.select("text").distinct(), stop_words)
-    return (
-        terms.join(lookup_side(held), "term", "left")
-        .groupBy("text")
-        .agg(
-            F.collect_list(F.when(F.col("held").isNull(), F.col("term"))).alias("free_terms"),
-            F.count("*").alias("n_terms"),
-            F.coalesce(F.sum("held"), F.lit(0.0)).alias("held_sum"),
-        )
-        .drop("text")
-        .withColumn("text_id", F.monotonically_increasing_id())
+    held_at_one = F.array_except("positive_words", "negative_words")
+    held_at_zero = F.array_except("negative_words", "positive_words")
+    signed = polarity_lists(lexicon).with_matches(terms, "terms")
+    return signed.select(
+        F.monotonically_increasing_id().alias("text_id"),
+        F.array_except("terms", F.concat(held_at_one, held_at_zero)).alias("free_terms"),
+        F.size("terms").alias("n_terms"),
+        F.size(held_at_one).alias("held_sum"),
     )
 
 
-def _broadcast_lookup(memberships: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    return lambda scores: memberships.join(F.broadcast(scores), "term")
-
-
-def _sharded_lookup(
-    memberships: DataFrame, vocabulary: DataFrame, texts_per_shard: int
-) -> Callable[[DataFrame], DataFrame]:
-    n_shards = F.ceil(F.col("n_texts") / texts_per_shard)
-    common = vocabulary.where(n_shards > 1).select("term", n_shards.alias("n_shards"))
-    shard = F.pmod(F.xxhash64("text_id"), F.coalesce("n_shards", F.lit(1)))
-    sharded = memberships.join(lookup_side(common), "term", "left").withColumn("shard", shard)
-    every_shard = F.explode(F.sequence(F.lit(0), n_shards - 1))
-    return lambda scores: sharded.join(scores.withColumn("shard", every_shard), ["term", "shard"])
+def _iterate(links: DataFrame, scores: DataFrame, has_rare: bool) -> DataFrame:
+    """The next scores. ``links`` is partitioned and sorted by text, so summing by text is local."""
+    common_scores = F.broadcast(scores.where("is_common").drop("is_common"))
+    scored_links = links.join(common_scores, "term_id", "left")
+    free_sum = F.sum(F.zeroifnull("score")).over(Window.partitionBy("text_id"))
+    if has_rare:
+        rare_sums = (
+            links.where("NOT is_common")
+            .join(scores, "term_id")
+            .groupBy("text_id")
+            .agg(F.sum("score").alias("rare_sum"))
+        )
+        scored_links = scored_links.join(rare_sums, "text_id", "left")
+        free_sum += F.zeroifnull("rare_sum")
+    return (
+        scored_links.withColumn("text_value", (F.col("held_sum") + free_sum) / F.col("n_terms"))
+        .groupBy("term_id", "is_common")
+        .agg(F.avg("text_value").alias("score"))
+    )

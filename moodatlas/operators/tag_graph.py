@@ -7,6 +7,8 @@ differ, and extremes can be merged before any shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,19 +42,19 @@ def reachable_tags(
         links = links.where(_has_two_posts())
     links = materialize(links, "tag-links")
 
-    reached = frontier = materialize(_starting_tags(tag_sets, study), "tag-level")
-    hops = 0
-    while not frontier.isEmpty():
-        steps = frontier.join(links, "tag")
+    levels = [materialize(_starting_tags(tag_sets, study), "tag-level")]
+    while not levels[-1].isEmpty():
+        hops = len(levels) - 1
+        # Links have no direction, so a reached neighbour is in one of the last two levels.
+        recent = reduce(DataFrame.union, levels[-2:])
+        steps = levels[-1].join(links, "tag")
         if wide_members is not None:
-            steps = steps.unionByName(_wide_steps(wide_members, reached, hops, study))
+            steps = steps.unionByName(_wide_steps(wide_members, recent, hops, study))
             steps = _merge_evidence(steps, "topic", "tag", "neighbour").where(_has_two_posts())
-        hops += 1
         neighbours = steps.select("topic", F.col("neighbour").alias("tag")).distinct()
-        unseen = neighbours.join(reached, ["topic", "tag"], "left_anti")
-        frontier = materialize(unseen.withColumn("hops", F.lit(hops)), "tag-level")
-        reached = reached.unionByName(frontier)
-    return reached
+        unseen = neighbours.join(recent, ["topic", "tag"], "left_anti")
+        levels.append(materialize(unseen.withColumn("hops", F.lit(hops + 1)), "tag-level"))
+    return reduce(DataFrame.union, levels)
 
 
 def _has_two_posts() -> Column:
@@ -103,10 +105,10 @@ def _wide_members(tag_sets: DataFrame, is_narrow: Column) -> DataFrame | None:
     return materialize(wide, "wide-sets")
 
 
-def _wide_steps(members: DataFrame, reached: DataFrame, hops: int, study: Study) -> DataFrame:
-    """Evidence from wide sets for links from tags at ``hops`` to tags that are still unreached."""
+def _wide_steps(members: DataFrame, recent: DataFrame, hops: int, study: Study) -> DataFrame:
+    """Evidence from wide sets for links from tags at ``hops`` to tags that are not ``recent``."""
     topics = F.explode(F.lit(list(study.topic_codes.values())))
-    marked = members.withColumn("topic", topics).join(reached, ["topic", "tag"], "left")
+    marked = members.withColumn("topic", topics).join(recent, ["topic", "tag"], "left")
     unreached = marked.where(F.col("hops").isNull()).select(
         "topic", "set_id", F.col("tag").alias("neighbour")
     )

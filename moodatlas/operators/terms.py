@@ -8,47 +8,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodatlas.functions.text import words
-from moodatlas.operators.lookups import MAX_INLINE_WORDS, lookup_side, one_of_sql, short_word_list
 from moodatlas.operators.ranking import top_k_per_group, with_position
+from moodatlas.operators.word_lists import WordLists
 
 WORD_CLOUD_SIZE = 150
 
 
-class StopWords:
-    """A list of words to leave out, compared exactly.
-
-    Up to ``max_inline_words`` of them become a hash set in the plan; more are anti-joined.
-    """
-
-    def __init__(self, stop_words: DataFrame, max_inline_words: int = MAX_INLINE_WORDS) -> None:
-        listed = stop_words.select("word").dropna()
-        self._inline = short_word_list(listed, max_inline_words)
-        self._table = lookup_side(listed.toDF("term").distinct()) if self._inline is None else None
-
-    def remove_from(self, terms: DataFrame) -> DataFrame:
-        """The rows whose ``term`` is no stop word."""
-        if self._inline is None:
-            return terms.join(self._table, "term", "left_anti").select(*terms.columns)
-        return terms.where(~F.expr(one_of_sql("term", (row.word for row in self._inline))))
-
-
-def occurrences(posts: DataFrame, stop_words: StopWords) -> DataFrame:
+def occurrences(posts: DataFrame, stop_words: WordLists) -> DataFrame:
     """One row per occurrence of a ``term`` in a post's ``text``."""
-    return stop_words.remove_from(posts.withColumn("term", F.explode(words(F.col("text")))))
+    return stop_words.drop_listed(posts.withColumn("term", F.explode(words(F.col("text")))), "term")
 
 
-def distinct_terms(posts: DataFrame, stop_words: StopWords) -> DataFrame:
+def distinct_terms(posts: DataFrame, stop_words: WordLists) -> DataFrame:
     """One row per post and ``term`` that its ``text`` holds, however often."""
     term = F.explode(F.array_distinct(words(F.col("text"))))
-    return stop_words.remove_from(posts.withColumn("term", term))
+    return stop_words.drop_listed(posts.withColumn("term", term), "term")
 
 
-def count_terms(posts: DataFrame, stop_words: StopWords, *keys: str) -> DataFrame:
+def count_terms(posts: DataFrame, stop_words: WordLists, *keys: str) -> DataFrame:
     """The number ``n`` of each term's occurrences, per ``keys``."""
     return occurrences(posts, stop_words).groupBy(*keys, "term").agg(F.count("*").alias("n"))
 
 
-def term_statistics(posts: DataFrame, stop_words: StopWords, *keys: str) -> DataFrame:
+def term_statistics(posts: DataFrame, stop_words: WordLists, *keys: str) -> DataFrame:
     """Per ``keys`` and term, its occurrences ``n`` and the number ``n_posts`` of posts holding it.
 
     Scored posts also give the mean ``sentiment`` of those posts. Each post lists its distinct words
@@ -65,7 +47,7 @@ def term_statistics(posts: DataFrame, stop_words: StopWords, *keys: str) -> Data
     measures = [F.count_if(~for_post).alias("n"), F.count_if(for_post).alias("n_posts")]
     if "sentiment" in posts.columns:
         measures.append(F.avg(F.when(for_post, F.col("sentiment"))).alias("sentiment"))
-    return stop_words.remove_from(listed).groupBy(*keys, "term").agg(*measures)
+    return stop_words.drop_listed(listed, "term").groupBy(*keys, "term").agg(*measures)
 
 
 def _most_frequent_first() -> list[Column]:

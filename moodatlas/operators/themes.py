@@ -2,91 +2,70 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodatlas.functions.topics import contains_any
-from moodatlas.operators.aggregates import mean_of_totals, score_totals
-from moodatlas.operators.mixture import UNASSIGNED, fit_mixture
+from moodatlas.operators.mixture import Mixture, fit_mixture, word_indices
 from moodatlas.operators.ranking import top_k_per_group
-from moodatlas.operators.terms import StopWords, distinct_terms
+from moodatlas.operators.terms import distinct_terms
+from moodatlas.operators.word_lists import WordLists
 from moodatlas.study import DEFAULT_STUDY, Study
 from moodatlas.workspace import materialize
 
-NO_THEME = UNASSIGNED + 1
-
-_VOCABULARY_SIZE = 1000
-_MIN_TERM_TEXTS = 3
-_MIN_TERM_LENGTH = 3
+_WORDS_PER_TOPIC = 1000
+_MIN_WORD_TEXTS = 3
+_WORD_LENGTHS = (3, 40)
 _LEADING_WORDS = 10
 
 
-def daily_themes(
-    scored: DataFrame,
-    ignored: StopWords,
-    n_themes: int,
-    study: Study = DEFAULT_STUDY,
-    seed: int = 0,
-) -> DataFrame:
-    """Per ``topic``, ``theme`` and ``batch_date``: ``leading_words``, ``count`` and ``sentiment``.
+@dataclass(frozen=True)
+class ThemeModel:
+    """The themes of every topic, as distributions over a ``vocabulary`` of bounded size."""
 
-    A topic has up to ``n_themes`` themes, numbered from 1. Posts that fit none of them clearly are
-    reported under ``NO_THEME``, so every post is counted. A text is learned from once, however
-    often it was posted, so that a pasted message cannot become a theme.
-    """
-    days = F.collect_list(F.struct("batch_date", "score_sum", "n_scored", "n_rows")).alias("days")
-    totals = score_totals(scored, "topic", "text", "batch_date")
-    texts = materialize(totals.groupBy("topic", "text").agg(days), "texts")
-    vocabulary = materialize(_subject_words(texts, ignored, study), "subject-words")
-    texts = materialize(_with_word_indices(texts, vocabulary), "indexed-texts")
+    vocabulary: list[str]
+    mixture: Mixture
 
-    grouped = texts.withColumn("group", F.col("topic"))
-    mixture = fit_mixture(grouped, len(study.topics) + 1, _VOCABULARY_SIZE, n_themes, seed)
-    themed = grouped.withColumn("theme", mixture.cluster() + 1)
-    return (
-        themed.select("topic", "theme", F.inline("days"))
-        .groupBy("topic", "theme", "batch_date")
-        .agg(*mean_of_totals())
-        .join(_leading_words(themed, vocabulary), ["topic", "theme"], "left")
-        .select("topic", "theme", "leading_words", "batch_date", "count", "sentiment")
-    )
+    def with_theme(self, posts: DataFrame) -> DataFrame:
+        """Add each post's ``theme`` within its ``topic``, from 1; 0 if it fits none clearly."""
+        words = word_indices(F.col("text"), self.vocabulary)
+        return posts.withColumn("theme", self.mixture.cluster(F.col("topic"), words) + 1)
 
+    def with_leading_words(self, themed: DataFrame) -> DataFrame:
+        """Add the ``leading_words`` of each row's theme: those frequent in it and rare outside."""
+        by_topic = [
+            [None, *(" ".join(self.vocabulary[word] for word in words) for words in themes)]
+            for themes in self.mixture.leading_words(_LEADING_WORDS)
+        ]
+        return themed.withColumn("leading_words", F.lit(by_topic)[F.col("topic")][F.col("theme")])
 
-def _subject_words(texts: DataFrame, ignored: StopWords, study: Study) -> DataFrame:
-    """Each topic's most widespread terms, leaving out numbers, scraps and the topics' keywords."""
-    term = F.col("term")
-    names_topic = contains_any(term, chain.from_iterable(study.topics.values()))
-    is_subject = (F.length(term) >= _MIN_TERM_LENGTH) & term.rlike(r"\p{L}") & ~names_topic
-    counts = distinct_terms(texts, ignored).groupBy("topic", "term").count()
-    candidates = counts.where(is_subject & (F.col("count") >= _MIN_TERM_TEXTS))
-    widespread = top_k_per_group(candidates, ["topic"], [F.desc("count"), term], _VOCABULARY_SIZE)
-    return widespread.select(
-        "topic", "term", (F.col("position") - 1).alias("word"), F.col("count").alias("n_in_topic")
-    )
 
+def learn_themes(
+    posts: DataFrame, ignored: WordLists, n_themes: int, study: Study = DEFAULT_STUDY, seed: int = 0
+) -> ThemeModel:
+    """Learn ``n_themes`` themes per topic from tagged posts, without the ``ignored`` words.
 
-def _with_word_indices(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Swap ``text`` for ``words``, the indices of its terms in its topic's vocabulary."""
-    return (
-        texts.withColumn("term", F.explode(F.array_distinct(F.split("text", " "))))
-        .join(vocabulary, ["topic", "term"], "left")
-        .groupBy("topic", "text")
-        .agg(F.first("days").alias("days"), F.collect_list("word").alias("words"))
-        .drop("text")
+    A text counts once, however often it was posted, so a pasted message cannot become a theme.
+    """
+    texts = materialize(posts.select("topic", "text").distinct(), "texts")
+    vocabulary = _subject_words(texts, ignored, study)
+    indexed = texts.select(
+        F.col("topic").alias("group"), word_indices(F.col("text"), vocabulary).alias("words")
     )
+    n_topics = len(study.topics) + 1
+    mixture = fit_mixture(materialize(indexed, "words"), n_topics, len(vocabulary), n_themes, seed)
+    return ThemeModel(vocabulary, mixture)
 
 
-def _leading_words(themed: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Each theme's leading words: those that are both frequent in it and rare outside it."""
-    counts = themed.withColumn("word", F.explode("words")).groupBy("topic", "theme", "word").count()
-    salience = F.col("count") * (F.col("count") / F.col("n_in_topic"))
-    weighted = counts.join(vocabulary, ["topic", "word"]).withColumn("salience", salience)
-    order = [F.desc("salience"), F.asc("term")]
-    in_order = F.sort_array(F.collect_list(F.struct("position", "term")))["term"]
-    return (
-        top_k_per_group(weighted, ["topic", "theme"], order, _LEADING_WORDS)
-        .groupBy("topic", "theme")
-        .agg(F.when(F.col("theme") != NO_THEME, F.array_join(in_order, " ")).alias("leading_words"))
-    )
+def _subject_words(texts: DataFrame, ignored: WordLists, study: Study) -> list[str]:
+    """Each topic's most widespread terms, leaving out numbers, scraps and the topics' keywords."""
+    term = F.col("term")
+    names_topic = contains_any(term, chain.from_iterable(study.topics.values()))
+    is_subject = F.length(term).between(*_WORD_LENGTHS) & term.rlike(r"\p{L}") & ~names_topic
+    counts = distinct_terms(texts, ignored).groupBy("topic", "term").count()
+    candidates = counts.where(F.when(F.col("count") >= _MIN_WORD_TEXTS, is_subject))
+    widespread = top_k_per_group(candidates, ["topic"], [F.desc("count"), term], _WORDS_PER_TOPIC)
+    return sorted({row.term for row in widespread.collect()})

@@ -47,9 +47,9 @@ expected AS (
     FROM series
 ),
 missing AS (
-    SELECT *,
-        batch_date - (row_number() OVER (PARTITION BY country, feed ORDER BY batch_date))::INT AS run
+    SELECT *, batch_date - (row_number() OVER by_day)::INT AS run
     FROM expected ANTI JOIN country_posts USING (country, feed, batch_date)
+    WINDOW by_day AS (PARTITION BY country, feed ORDER BY batch_date)
 )
 SELECT country, feed, min(batch_date) AS first_day, max(batch_date) AS last_day,
     count(*)::INT AS n_days

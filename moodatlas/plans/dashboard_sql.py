@@ -103,7 +103,8 @@ ROLLING_SENTIMENT = f"""
 WITH {DOCUMENTS},
 used AS (SELECT * FROM stored WHERE sentiment IS NOT NULL AND count > 0),
 calendar AS (
-    SELECT view, location, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
+    SELECT view, location,
+        unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
     FROM used GROUP BY view, location
 )
 SELECT c.view, c.location, c.date, sum(sentiment * count) / sum(count) AS sentiment,

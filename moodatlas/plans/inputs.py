@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from moodatlas.operators.cleaning import clean_posts, kept_posts, with_clean_text
-from moodatlas.operators.terms import StopWords
+from moodatlas.operators.word_lists import StopWords
 from moodatlas.scoring import Scorer
 from moodatlas.scoring.annotations import AnnotationScorer
 from moodatlas.scoring.lexicon import LexiconScorer

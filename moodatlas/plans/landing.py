@@ -86,7 +86,10 @@ def validate_post_files(
     checked = checked_records(tree)
     quarantine = PartitionedTable(spark, f"{output}/bad_records", _BAD_RECORDS, ("reason",))
     quarantine.overwrite(bad_records(checked))
-    return post_files.file_report(tree, checked)
+    if files is not None:
+        return post_files.file_report(tree.paths(), checked)
+    restored = load_table(spark, data_dir, "raw_files").select("file_path")
+    return post_files.file_report(restored.where(F.col("file_path").endswith(".csv")), checked)
 
 
 def combine_city_files(

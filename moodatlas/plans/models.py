@@ -30,7 +30,7 @@ def _rated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _train_and_save(rated: DataFrame, output: str | None = None) -> str:
     folder = f"{output or new_folder(rated.sparkSession, 'training')}/model"
-    train_model(rated.where(~F.col("holdout"))).write().overwrite().save(folder)
+    train_model(rated.where(~F.col("holdout"))).save(folder)
     return folder
 
 
@@ -43,7 +43,7 @@ def train_sentiment_model(
 ) -> DataFrame:
     """Train a model on hand-rated posts, save it, and test the saved model on the held-out ones.
 
-    The model goes to ``<output>/model``.
+    The model goes to ``<output>/model``. A model that is already there is never replaced.
     """
     rated = _rated_texts(spark, data_dir)
     scorer = ModelScorer.load(_train_and_save(rated, output))

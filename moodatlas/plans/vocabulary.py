@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodatlas.operators import terms
-from moodatlas.operators.aggregates import explode_views
+from moodatlas.operators.aggregates import explode_views, mean_sentiment
 from moodatlas.operators.propagation import propagate_polarity
 from moodatlas.operators.tag_graph import reachable_tags
 from moodatlas.operators.terms import WORD_CLOUD_SIZE
-from moodatlas.operators.themes import daily_themes
+from moodatlas.operators.themes import learn_themes
+from moodatlas.operators.word_lists import StopWords
 from moodatlas.plans.inputs import kept_texts, scored_posts, stop_words
-from moodatlas.scoring.lexicon import word_signs
 from moodatlas.sources.tables import load_table
 from moodatlas.study import DEFAULT_STUDY, Study
 
@@ -95,6 +95,11 @@ def discover_themes(
     Lexicon words are ignored like stop words, so that themes form around subjects and not moods.
     Theme 0 holds the posts that fit no theme clearly.
     """
-    moods = word_signs(load_table(spark, data_dir, "lexicon")).select("word")
-    ignored = terms.StopWords(load_table(spark, data_dir, "stop_words").unionByName(moods))
-    return daily_themes(scored_posts(spark, data_dir, study), ignored, n_themes, study)
+    moods = load_table(spark, data_dir, "lexicon").where(F.col("polarity") != 0).select("term")
+    ignored = StopWords(load_table(spark, data_dir, "stop_words").union(moods))
+    posts = scored_posts(spark, data_dir, study)
+    model = learn_themes(posts, ignored, n_themes, study)
+    daily = mean_sentiment(model.with_theme(posts), "topic", "theme", "batch_date")
+    return model.with_leading_words(daily).select(
+        "topic", "theme", "leading_words", "batch_date", "count", "sentiment"
+    )

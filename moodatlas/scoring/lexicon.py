@@ -5,25 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodatlas.functions.text import words
-from moodatlas.operators.lookups import MAX_INLINE_WORDS, lookup_side, one_of_sql, short_word_list
-from moodatlas.workspace import materialize
+from moodatlas.operators.word_lists import MAX_INLINE_WORDS, WordLists
 
 
-def _signed_entries(lexicon: DataFrame) -> DataFrame:
+def polarity_lists(lexicon: DataFrame, max_inline_words: int = MAX_INLINE_WORDS) -> WordLists:
+    """A lexicon as the lists ``positive_words`` and ``negative_words``. A term may be on both."""
     polarity = F.col("polarity")
-    signed = lexicon.where((F.col("term") != "") & (polarity != 0))
-    return signed.select(F.col("term").alias("word"), (polarity > 0).alias("is_positive"))
-
-
-def word_signs(lexicon: DataFrame) -> DataFrame:
-    """One row per lexicon ``word`` with flags ``positive`` and ``negative``; both may hold."""
-    is_positive = F.col("is_positive")
-    return (
-        _signed_entries(lexicon)
-        .groupBy("word")
-        .agg(F.bool_or(is_positive).alias("positive"), F.bool_or(~is_positive).alias("negative"))
-    )
+    lists = {"positive_words": polarity > 0, "negative_words": polarity < 0}
+    return WordLists(lexicon.withColumnRenamed("term", "word"), lists, max_inline_words)
 
 
 class LexiconScorer:
@@ -31,39 +20,17 @@ class LexiconScorer:
 
     That is the share of positive words, smoothed so that a text without any sentiment word is
     neutral. Terms are compared as they are. A null text gives null counts and a null score.
-
-    A lexicon of up to ``max_inline_words`` entries becomes a hash set in the plan, so scoring
-    needs no shuffle. A larger one is joined to the posts' words.
     """
 
     def __init__(self, lexicon: DataFrame, max_inline_words: int = MAX_INLINE_WORDS) -> None:
-        self._lexicon = lexicon
-        self._entries = short_word_list(_signed_entries(lexicon), max_inline_words)
+        self._lists = polarity_lists(lexicon, max_inline_words)
 
     def __call__(self, posts: DataFrame) -> DataFrame:
-        counted = self._count_by_join(posts) if self._entries is None else self._count_inline(posts)
-        positive, negative = F.col("n_positive"), F.col("n_negative")
-        return counted.withColumn("sentiment", (positive + 1) / (positive + negative + 2))
-
-    def _count_inline(self, posts: DataFrame) -> DataFrame:
-        counts = {}
-        for name, sign in (("n_positive", True), ("n_negative", False)):
-            listed = one_of_sql("w", (row.word for row in self._entries if row.is_positive == sign))
-            counts[name] = F.expr(f"array_size(filter(_words, w -> {listed}))")
-        return posts.withColumn("_words", F.split("text", " ")).withColumns(counts).drop("_words")
-
-    def _count_by_join(self, posts: DataFrame) -> DataFrame:
-        # Posts have no key of their own. The generated one is stored so that retries agree on it.
-        keyed = materialize(posts.withColumn("_row", F.monotonically_increasing_id()), "posts")
-        hits = (
-            keyed.select("_row", F.explode(words(F.col("text"))).alias("word"))
-            .join(lookup_side(word_signs(self._lexicon)), "word")
-            .groupBy("_row")
-            .agg(
-                F.count_if("positive").cast("int").alias("n_positive"),
-                F.count_if("negative").cast("int").alias("n_negative"),
-            )
+        split = posts.withColumn("_words", F.split("text", " "))
+        positive, negative = F.array_size("positive_words"), F.array_size("negative_words")
+        return self._lists.with_matches(split, "_words").select(
+            *posts.columns,
+            positive.alias("n_positive"),
+            negative.alias("n_negative"),
+            ((positive + 1) / (positive + negative + 2)).alias("sentiment"),
         )
-        zero_unless_null = F.when(F.col("text").isNotNull(), 0)
-        counts = {name: F.coalesce(name, zero_unless_null) for name in ("n_positive", "n_negative")}
-        return keyed.join(hits, "_row", "left").withColumns(counts).drop("_row")

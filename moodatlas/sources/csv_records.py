@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodatlas.functions.csv_text import count_quotes, field_value, split_fields, split_records
-from moodatlas.operators.execution import estimated_bytes, with_column_once
+from moodatlas.operators.execution import input_bytes, with_column_once
 from moodatlas.operators.lookups import lookup_side
 from moodatlas.sources.file_tree import FileTree
 from moodatlas.workspace import materialize
@@ -35,7 +35,7 @@ def read_records(
     is_small = F.col("file_size") <= max_whole_file_bytes
     whole_files = files.whole_files()
     records = _records_of_whole_files(whole_files.where(is_small), columns)
-    if estimated_bytes(whole_files) <= max_whole_file_bytes:
+    if input_bytes(whole_files) <= max_whole_file_bytes:
         return records
     long_lines = files.lines().where(~is_small)
     if long_lines.isEmpty():

@@ -66,7 +66,10 @@ def sql_tables(
     password: str | None = None,
     max_connections: int = 8,
 ) -> ViewTables:
-    """The view tables of the database at a JDBC ``url``, whose jar must be on the class path."""
+    """The view tables of the database at a JDBC ``url``, whose jar must be on the class path.
+
+    JDBC's calendar lacks 5 to 14 October 1582, so those ten dates arrive as the 15th.
+    """
     options = {
         "url": url,
         "user": user,

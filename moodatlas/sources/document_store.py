@@ -52,7 +52,7 @@ class DocumentStore:
 
     def overwrite(self, results: DataFrame, view: str | None = None) -> None:
         """Make ``results`` the whole content of all collections, or of the one for ``view``."""
-        stored = [partition for partition in self._table.partitions() if view in (None, partition[0])]
+        stored = [(name, day) for name, day in self._table.partitions() if view in (None, name)]
         self._table.replace(results, stored)
 
     def replace_dates(self, results: DataFrame, dates: Iterable[date | None] = ()) -> None:

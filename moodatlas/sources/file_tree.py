@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodatlas import filesystem
+from moodatlas.session import temporary_settings
 
 # Spark skips names that start with "_" or ".", and cannot open names with ":". Restored files
 # carry these characters, and any "%" that could be mistaken for them, in percent notation.
@@ -86,11 +87,12 @@ class FileTree:
 
     def whole_files(self) -> DataFrame:
         """One row per non-empty file: ``file_path``, ``file_size`` and its text as ``value``."""
-        return self._select(self._whole_scan).drop("block")
+        return self._select(self._whole_scan, F.col("content").cast("string").alias("value"))
 
     def lines(self) -> DataFrame:
         """Like ``whole_files`` per line, with the offset of the ``block`` that one task reads."""
-        return self._select(self._scan(lineSep="\n"))
+        block = F.col("_metadata.file_block_start").alias("block")
+        return self._select(self._scan("text", lineSep="\n"), F.col("value"), block)
 
     def paths(self) -> DataFrame:
         """The ``file_path`` of every file, including the empty ones that a scan passes over."""
@@ -100,26 +102,17 @@ class FileTree:
 
     @cached_property
     def _whole_scan(self) -> DataFrame:
-        return self._scan(wholetext="true")
+        return self._scan("binaryFile")
 
-    def _scan(self, **options: str) -> DataFrame:
+    def _scan(self, source: str, **options: str) -> DataFrame:
         folders = filesystem.find_folders(self.spark, self.root, self.folders)
-        return self.spark.read.load(
-            list(map(filesystem.escape_glob, folders)),
-            format="text",
-            recursiveFileLookup="true",
-            pathGlobFilter=self.names,
-            **options,
-        )
-
-    def _select(self, scan: DataFrame) -> DataFrame:
-        rows = scan.select(
-            self._relative_path(F.col("_metadata.file_path")),
-            F.col("_metadata.file_size"),
-            F.col("_metadata.file_block_start").alias("block"),
-            "value",
-        )
-        return self._filter(rows)
+        reader = self.spark.read.options(recursiveFileLookup="true", pathGlobFilter=self.names)
+        with temporary_settings(self.spark, filesystem.LISTING_SETTINGS):
+            return reader.load(list(map(filesystem.escape_glob, folders)), source, **options)
+
+    def _select(self, scan: DataFrame, *columns: Column) -> DataFrame:
+        file_path = self._relative_path(F.col("_metadata.file_path"))
+        return self._filter(scan.select(file_path, "_metadata.file_size", *columns))
 
     def _filter(self, rows: DataFrame) -> DataFrame:
         return rows if self.condition is None else rows.where(self.condition)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StructType
 
 from moodatlas import filesystem
+from moodatlas.operators.execution import all_cores_settings
 from moodatlas.operators.lookups import join_null_safe, lookup_side
 from moodatlas.session import temporary_settings
 from moodatlas.sources.tables import empty_table
@@ -19,10 +20,6 @@ from moodatlas.workspace import materialize
 Partition = tuple[str | int | date | None, ...]
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-# A small write is dominated by creating its files, so it is not merged into a single task.
-_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
-# Listing a few months of folders directly is faster than starting a job for it.
-_READ_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "128"}
 
 
 @dataclass(frozen=True)
@@ -56,7 +53,7 @@ class PartitionedTable:
         if not folders:
             return empty_table(self.spark, self.schema)
         reader = self.spark.read.format(self.format).schema(self.schema).options(**self.options)
-        with temporary_settings(self.spark, _READ_SETTINGS):
+        with temporary_settings(self.spark, filesystem.LISTING_SETTINGS):
             rows = reader.load(list(map(filesystem.escape_glob, folders)), basePath=self.path)
         return rows.select(*self.schema.names)
 
@@ -122,7 +119,7 @@ class PartitionedTable:
             .select(*self.schema.names)
             .write.options(partitionOverwriteMode="dynamic", **self.options)
         )
-        with temporary_settings(rows.sparkSession, _WRITE_SETTINGS):
+        with temporary_settings(rows.sparkSession, all_cores_settings(rows)):
             writer.save(self.path, self.format, mode, list(self.partition_by))
         return set(map(self._parse, written.get["keys"]))
 

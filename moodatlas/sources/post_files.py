@@ -138,12 +138,12 @@ def as_country_batches(records: DataFrame) -> DataFrame:
     return records.withColumnsRenamed(TABLE_NAMES).select(*COUNTRY_BATCHES.names)
 
 
-def file_report(files: FileTree, checked: DataFrame) -> DataFrame:
-    """Per file, the number of missing columns and of records with each status."""
+def file_report(paths: DataFrame, checked: DataFrame) -> DataFrame:
+    """Per ``file_path`` in ``paths``, its missing columns and its records of each status."""
     counts = {f"n_{status}": status for status in (GOOD, WRONG_WIDTH, BAD_ID)}
     found = checked.groupBy("file_path").agg(
         F.max("n_missing_columns").alias("n_missing_columns"),
         *(F.count_if(F.col("status") == status).alias(name) for name, status in counts.items()),
     )
     empty_file = {"n_missing_columns": len(FILE_COLUMNS), **dict.fromkeys(counts, 0)}
-    return files.paths().join(found, "file_path", "left").fillna(empty_file)
+    return paths.join(found, "file_path", "left").fillna(empty_file)

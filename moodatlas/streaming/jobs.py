@@ -13,7 +13,8 @@ from moodatlas import schemas
 from moodatlas.operators import cleaning
 from moodatlas.operators.aggregates import explode_views, mean_of_totals, score_totals
 from moodatlas.operators.batches import latest_hits, surviving_hits
-from moodatlas.operators.terms import WORD_CLOUD_SIZE, StopWords, count_terms, top_terms_per_group
+from moodatlas.operators.terms import WORD_CLOUD_SIZE, count_terms, top_terms_per_group
+from moodatlas.operators.word_lists import StopWords
 from moodatlas.schemas import BIGINT, DATE, DOUBLE, INT, STRING, UTC_CLOCK, schema_of
 from moodatlas.scoring import Scorer
 from moodatlas.sources.document_store import RESULT_KEY, DocumentStore

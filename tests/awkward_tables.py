@@ -27,8 +27,8 @@ NUMBERS = ["0.9", "0.5", "0.1", " 3.0E-4 ", "-.5", "+2.", "1e999", "1d", "0x1p0"
 WORDS = [
     *"peace hope war fear both the and oil gas Kyiv UKRAINE ukrainian prussian Putin 2022".split(),
     *["Russian army", "ukranian  army", "@kyiv", "@", "a@b.example", "&amp;", "&amp", "&amp@x"],
-    *["http://x.example/russia", "http://", "HTTP://Y", "war😀peace", "中文", "Київ", "é"],
-    *['"', '""', ",", "\\", "\n", "\r\n", "\r", "\t", " ", " ", "\x00", "", "it's", "m²"],
+    *["http://x.example/russia", "http://", "HTTP://Y", "war😀peace", "中文", "Київ", "e\u0301"],
+    *['"', '""', ",", "\\", "\n", "\r\n", "\r", "\t", "\xa0", "\u2028", "\x00", "", "it's", "m²"],
 ]
 
 
@@ -90,7 +90,7 @@ def _hit(random: Random) -> dict:
         "city": _mostly(random, CITIES[:1], CITIES),
         "batch_date": day,
         "post_id": _mostly(random, list(range(60)), [None]),
-        "post_date": _mostly(random, [day.isoformat()], ["1582-10-10", *BAD_DATES]),
+        "post_date": _mostly(random, [day.isoformat()], ["1582-10-04", *BAD_DATES]),
         "post_time": _mostly(random, GOOD_TIMES, BAD_TIMES),
         "near": _mostly(random, [country], BAD_PLACES),
     }
@@ -129,7 +129,8 @@ def _annotations(random: Random, post_id: int) -> dict:
     def element() -> dict | None:
         keys = random.sample(["sentence", "positive", "negative", "Positive"], random.randint(1, 4))
         metadata = [(key, random.choice(NUMBERS)) for key in keys]
-        return _mostly(random, [{"metadata": metadata}], [None, {"metadata": None}, {"metadata": []}])
+        hollow = [None, {"metadata": None}, {"metadata": []}]
+        return _mostly(random, [{"metadata": metadata}], hollow)
 
     elements = [element() for _ in range(random.randrange(4))]
     return {"post_id": post_id, "annotations": _mostly(random, [elements], [None])}
@@ -178,7 +179,8 @@ def _response(random: Random, response_id: int) -> dict:
             "count": _mostly(random, [0, -1, 2**63 - 1], wrong),
             "Count": 3,
         }
-        return _mostly(random, [dict(random.sample(list(members.items()), random.randint(4, 5)))], wrong)
+        shuffled = dict(random.sample(list(members.items()), random.randint(4, 5)))
+        return _mostly(random, [shuffled], wrong)
 
     points = [point() for _ in range(random.randrange(4))]
     whole = json.dumps({"documentResponse": points}, indent=random.choice([None, 1]))
@@ -226,7 +228,8 @@ def _raw_files(random: Random) -> list[dict]:
         feed, country, site = random.choice(FEEDS), random.choice(COUNTRIES), random.choice("ab")
         day = _mostly(random, [DAYS[0], DAYS[1], DAYS[-1]], ["2022-02-30"])
         name = random.choice([f"{feed}_{country}"] * 3 + [f"{feed}_{country}_{c}" for c in CITIES])
-        folder = _mostly(random, [f"raw_tweets/{day}/{feed}"], ["c", f"raw_tweets/{day}/{feed}/old"])
+        day_folder = f"raw_tweets/{day}/{feed}"
+        folder = _mostly(random, [day_folder], ["c", f"{day_folder}/old"])
         paths.add(f"{site}/{folder}/{_mostly(random, [name], [name.title()])}_{day}_tweets.csv")
     return [
         {

@@ -55,10 +55,11 @@ def test_stream(spark, run, tmp_path):
 
 
 def test_run_parses_arguments_by_their_declared_types(spark, run, tmp_path):
-    write_tables(tmp_path / "in", store_documents=[document(1, str(DAY)), document(2, "2030-01-01")])
+    documents = [document(1, str(DAY)), document(2, "2030-01-01")]
+    write_tables(tmp_path / "in", store_documents=documents)
     run("run", "shown_dates", "--set", f"cutoff={DAY}", "--save", tmp_path / "dates")
     assert_rows(spark.read.parquet(str(tmp_path / "dates")), [("overall", DAY)])
-    run("run", "query_results", "--set=view=overall", "--set=condition=", "--save", tmp_path / "all")
+    run("run", "query_results", "--set=view=overall", "--set=condition=", f"--save={tmp_path}/all")
     assert spark.read.parquet(str(tmp_path / "all")).count() == 2
 
 

@@ -67,9 +67,9 @@ def test_planted_themes_are_found_despite_a_pasted_message(spark, tmp_path):
     subjects = {subject: [f"{subject}{letter}" for letter in "abcdefghij"] for subject in moods}
     filler = [f"filler{index}" for index in range(30)]
     posts = [
-        post(" ".join([keyword, moods[subject], *random.sample(words, 5), *random.sample(filler, 2)]))
+        post(" ".join([keyword, moods[name], *random.sample(words, 5), *random.sample(filler, 2)]))
         for keyword in ("Kyiv", "Putin")
-        for subject, words in subjects.items()
+        for name, words in subjects.items()
         for _ in range(100)
     ]
     posts += [post("Kyiv pasted message everywhere")] * 300

@@ -29,7 +29,7 @@ def point(more: str = '"count": 1') -> str:
 
 
 def responses(spark, bodies):
-    rows = [{"response_id": n, "http_status": 200, "payload": body} for n, body in enumerate(bodies)]
+    rows = [(index, "overall", None, 200, body) for index, body in enumerate(bodies)]
     return frame(spark, rows, "api_responses").repartition(2)
 
 

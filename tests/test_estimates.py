@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import product
 from statistics import mean, variance
 
 import pytest
@@ -27,7 +28,9 @@ WITH {kept("country_posts")}, {ANNOTATION_ITEMS}
 SELECT location, list(score) FROM kept JOIN items USING (post_id)
 WHERE score IS NOT NULL GROUP BY location
 """
-EXACT_MEANS = f"WITH {SCORED_POSTS} SELECT location, count(*), avg(sentiment) FROM scored GROUP BY 1"
+EXACT_MEANS = f"""
+WITH {SCORED_POSTS} SELECT location, count(*), avg(sentiment) FROM scored GROUP BY location
+"""
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -103,7 +106,7 @@ def test_sampled_means(spark, data_dir):
 
 def test_copies_are_sampled_like_any_other_rows(spark):
     values = ["copy"] * 30 + [None] * 10 + [str(index) for index in range(60)]
-    rows = frame(spark, [(key, value) for key in range(1000) for value in values], "k int, v string")
+    rows = frame(spark, list(product(range(1000), values)), "k int, v string")
     sample = sample_per_group(rows, ["k"], 20).collect()
     assert_rows(sample_per_group(rows.repartition(5), ["k"], 20), sample)
     assert set(Counter(row.k for row in sample).values()) == {20}

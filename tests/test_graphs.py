@@ -9,7 +9,7 @@ import pytest
 from moodatlas import DEFAULT_STUDY
 from moodatlas.operators.propagation import propagate_polarity
 from moodatlas.operators.tag_graph import reachable_tags
-from moodatlas.operators.terms import StopWords
+from moodatlas.operators.word_lists import StopWords
 from moodatlas.plans import vocabulary_sql
 from moodatlas.plans.inputs import kept_texts, stop_words
 from moodatlas.sources.tables import load_table
@@ -56,12 +56,11 @@ def test_polarity_spreads_one_text_per_iteration(spark, iterations, calm):
     assert_rows(scores, [("calm", 2, calm), ("sea", 1, calm - 0.125)])
 
 
-def test_sharded_joins_give_the_same_scores_as_broadcasts(spark, awkward_dir):
+def test_rare_terms_get_the_same_scores_without_being_broadcast(spark, awkward_dir):
     scores = propagate_polarity(
         kept_texts(spark, awkward_dir, DEFAULT_STUDY),
         load_table(spark, awkward_dir, "lexicon"),
         stop_words(spark, awkward_dir),
-        max_broadcast_bytes=0,
-        texts_per_shard=10,
+        max_common_terms=20,
     )
     assert_matches_sql(scores.where("n_texts >= 5"), awkward_dir, vocabulary_sql.PROPAGATE_LEXICON)

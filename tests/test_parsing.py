@@ -90,7 +90,7 @@ def test_date_formats_ignore_the_time_zone(spark, zone):
 
 def test_file_keys(spark):
     batches = {
-        "a/russia_United States_2022-03-05_tweets.csv": ("country", "russia", "United States", None),
+        "a/russia_Sri Lanka_2022-03-05_tweets.csv": ("country", "russia", "Sri Lanka", None),
         "ukraine_A+B_San_José %_2022-03-05_tweets.csv": ("city", "ukraine", "A+B", "San_José %"),
     }
     others = [

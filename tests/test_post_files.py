@@ -32,9 +32,9 @@ def good_by_python(path: str, text: str) -> list[tuple]:
     whole = [dict(zip(header, record)) for record in records if len(record) == len(header)]
     present = [{name: value for name, value in record.items() if value} for record in whole]
     return [
-        (path, int(record["id"]) if "id" in record else None, record.get("tweet"), record.get("near"))
-        for record in present
-        if record.get("id", "0").isdigit()
+        (path, int(row["id"]) if "id" in row else None, row.get("tweet"), row.get("near"))
+        for row in present
+        if row.get("id", "0").isdigit()
     ]
 
 

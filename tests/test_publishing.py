@@ -58,7 +58,8 @@ def test_language_topics_dates_and_scorer_are_parameters(spark, data_dir):
 
     study = Study(language="es", topics={"peace": ["paz"]}, excluded_dates=())
     expected = [(view, "Argentina", DAY, 0.14, 1) for view in ("overall", "peace")]
-    assert_rows(publishing.daily_sentiment(spark, data_dir, study=study, scorer=by_length), expected)
+    published = publishing.daily_sentiment(spark, data_dir, study=study, scorer=by_length)
+    assert_rows(published, expected)
 
 
 def test_unusable_scores_count_as_posts_but_not_as_scores(spark, tmp_path):

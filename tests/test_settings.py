@@ -31,7 +31,7 @@ def test_study_from_json_keeps_other_defaults():
 
 @pytest.mark.parametrize(
     "topics",
-    [{}, {"overall": ["a"]}, {"a/b": ["a"]}, {"a": []}, {"a": "rain"}, {"a": ["Rain"]}, {"a": [""]}],
+    [{}, {"overall": ["a"]}, {"a/b": ["a"]}, {"a": []}, {"a": "fog"}, {"a": ["Fog"]}, {"a": [""]}],
 )
 def test_study_refuses_topics_that_cannot_work(topics):
     with pytest.raises(ValueError):

@@ -178,6 +178,14 @@ def test_sql_tables_are_overwritten_or_appended_to(spark):
     assert_rows(tables.read(views), FRESH)
 
 
+@pytest.mark.xfail(strict=True, reason="JDBC's calendar lacks 5 to 14 October 1582")
+def test_sql_tables_keep_the_days_skipped_by_the_calendar_reform(spark):
+    tables = databases.sql_tables(spark, databases.embedded_database_url(spark))
+    rows = [("overall", "Chile", date(1582, 10, 10), 0.5, 1)]
+    tables.write(frame(spark, rows, RESULTS), ["overall"])
+    assert_rows(tables.read(["overall"]), rows)
+
+
 def test_view_tables_work_with_any_connector(spark, tmp_path):
     tables = databases.ViewTables(spark, "orc", "path", {}, prefix=f"{tmp_path}/sentiments_")
     tables.write(frame(spark, STORED, RESULTS), ["overall", "russia"])

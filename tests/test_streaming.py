@@ -7,7 +7,7 @@ from datetime import datetime
 
 import pytest
 
-from moodatlas.operators.terms import StopWords
+from moodatlas.operators.word_lists import StopWords
 from moodatlas.scoring.lexicon import LexiconScorer
 from moodatlas.streaming import jobs
 from tests.builders import DAY, LEXICON, NEXT_DAY, data_files, frame, hit, post

@@ -65,7 +65,7 @@ def test_cleaning_examples(spark):
 
 
 def test_cleaning_matches_the_rules_on_random_text(spark):
-    pieces = ["http://", "https://", "@", "&amp", "ht", "tp://", "&a", "mp", "A", "é", "Ж", "7", "_"]
+    pieces = ["http://", "https://", "@", "&amp", "ht", "tp://", "&a", "mp", *"AéЖ7_"]
     pieces += [*" \t\n\r\x1c\x85\xa0\u2028\u3000\u200b\u200d\u231a\u2026\u24c1\u24c2\u0301$\\😀"]
     random = Random(0)
     texts = {"".join(random.choices(pieces, k=random.randrange(12))) for _ in range(20_000)}

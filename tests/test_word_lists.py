@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from moodatlas.operators import terms
-from moodatlas.operators.lookups import lookup_side, one_of_sql, short_word_list
+from moodatlas.operators.lookups import lookup_side
+from moodatlas.operators.word_lists import StopWords
 from moodatlas.scoring.lexicon import LexiconScorer
 from moodatlas.session import temporary_settings
 from moodatlas.sources.tables import load_table
@@ -36,22 +37,26 @@ def test_lexicon_scores(spark, awkward_dir, max_inline_words):
 
 @INLINE_OR_JOINED
 def test_term_statistics(spark, awkward_dir, max_inline_words):
-    stop_words = terms.StopWords(load_table(spark, awkward_dir, "stop_words"), max_inline_words)
+    stop_words = StopWords(load_table(spark, awkward_dir, "stop_words"), max_inline_words)
     posts = texts(spark, " the war and war ", "war oil", "", None)
     expected = [("war", 3, 2), ("and", 1, 1), ("oil", 1, 1)]
     assert_rows(terms.term_statistics(posts, stop_words), expected)
 
 
 def test_no_word_is_mistaken_for_sql(spark):
-    listed = ["it's", "\\", "') OR ('a' = 'a", "${spark.master}", "a b", "é", ""]
-    found = texts(spark, *listed, "other", "its").where(one_of_sql("text", listed))
-    assert_rows(found, [(word,) for word in listed])
-
-
-def test_a_word_list_is_short_only_if_its_words_are(spark):
-    assert short_word_list(texts(spark, "a", "b").toDF("word"), 2) is not None
-    assert short_word_list(texts(spark, "a", "b").toDF("word"), 1) is None
-    assert short_word_list(texts(spark, "a" * 5000).toDF("word"), 2) is None
+    listed = ["it's", "\\", "') OR ('a' = 'a", "${spark.master}", "a b", "é"]
+    stop_words = StopWords(texts(spark, *listed).toDF("word"))
+    assert_rows(stop_words.drop_listed(texts(spark, *listed, "its"), "text"), [("its",)])
+
+
+@pytest.mark.parametrize(
+    ("listed", "is_joined"), [("ab", False), ("abc", True), (["a", "b" * 5000], True)]
+)
+def test_a_list_with_too_many_or_too_long_words_is_joined(spark, listed, is_joined):
+    stop_words = StopWords(texts(spark, *listed).toDF("word"), max_inline_words=2)
+    kept = stop_words.drop_listed(texts(spark, *listed, "z"), "text")
+    assert_rows(kept, [("z",)])
+    assert ("Join" in physical_plan(kept)) == is_joined
 
 
 @pytest.mark.parametrize(("max_bytes", "is_broadcast"), [(10_000, True), (100, False)])
