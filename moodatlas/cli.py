@@ -24,6 +24,7 @@ from moodatlas.sources.tables import load_texts
 from moodatlas.streaming import jobs as streams
 from moodatlas.streaming.base import InboxStream
 from moodatlas.study import DEFAULT_STUDY, Study
+from moodatlas.workspace import scratch_scope
 
 _VALUE_PARSERS = {date: date.fromisoformat, int: int, float: float, str: str}
 
@@ -31,9 +32,14 @@ _VALUE_PARSERS = {date: date.fromisoformat, int: int, float: float, str: str}
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A failure ends the process with a non-zero status."""
     args = _parser().parse_args(argv)
+    if args.command is None:
+        _list_jobs()
+        return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("moodatlas").setLevel(logging.INFO)
-    args.command(args)
+    spark = build_session(args.master)
+    with scratch_scope(spark):
+        args.command(spark, args)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -49,7 +55,7 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="moodatlas", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
+    commands.add_parser("jobs", help="list the jobs").set_defaults(command=None)
 
     daily = commands.add_parser("daily", parents=[common], help="publish yesterday's results")
     daily.add_argument("--store", required=True, help="folder of the document store")
@@ -97,13 +103,12 @@ def _scorer(spark: SparkSession, args: argparse.Namespace) -> Scorer:
     raise SystemExit(f"unknown scorer {args.scorer!r}")
 
 
-def _list_jobs(args: argparse.Namespace) -> None:
+def _list_jobs() -> None:
     for name, job in all_jobs().items():
         print(f"{name:34}{inspect.getdoc(job).splitlines()[0]}")
 
 
-def _run_daily(args: argparse.Namespace) -> None:
-    spark = build_session(args.master)
+def _run_daily(spark: SparkSession, args: argparse.Namespace) -> None:
     scheduled_daily_run(
         spark,
         args.input,
@@ -114,8 +119,7 @@ def _run_daily(args: argparse.Namespace) -> None:
     )
 
 
-def _run_backfill(args: argparse.Namespace) -> None:
-    spark = build_session(args.master)
+def _run_backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     posts = load_texts(spark, args.input, "country_posts", check=True)
     Backfill(posts, args.output, _scorer(spark, args), args.study).run(args.days_per_step)
 
@@ -135,13 +139,13 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> InboxStream:
             return streams.WordCloudStream(spark, args.output, stop_words, args.study)
 
 
-def _run_stream(args: argparse.Namespace) -> None:
-    stream = _stream(build_session(args.master), args)
+def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    stream = _stream(spark, args)
     inbox = args.inbox or f"{args.output}/inbox"
     stream.start(inbox, args.interval, args.max_files).awaitTermination()
 
 
-def _run_job(args: argparse.Namespace) -> None:
+def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     job = all_jobs()[args.job]
     arguments = dict(_job_argument(job, assignment) for assignment in args.set)
     parameters = inspect.signature(job).parameters
@@ -150,7 +154,6 @@ def _run_job(args: argparse.Namespace) -> None:
             raise SystemExit(f"{args.job} needs --set {name}=<value>")
     if args.scorer and "scorer" not in parameters:
         raise SystemExit(f"{args.job} does not take a scorer")
-    spark = build_session(args.master)
     if args.scorer:
         arguments["scorer"] = _scorer(spark, args)
     if "study" in parameters:

@@ -11,7 +11,8 @@ from pyspark.sql import SparkSession
 LISTING_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "128"}
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's ``FileSystem`` and ``Path`` objects for ``path``."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -23,26 +24,36 @@ def escape_glob(path: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     return filesystem.exists(location)
 
 
 def as_uri(spark: SparkSession, path: str) -> str:
     """The absolute, percent-encoded URI of ``path``, which means the same on every machine."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     uri = filesystem.makeQualified(location).toUri()
     return f"{uri.getScheme()}://{uri.getAuthority() or ''}{quote(uri.getPath().rstrip('/'))}"
 
 
+def _glob(spark: SparkSession, root: str, pattern: str):
+    filesystem, location = resolve(spark, f"{escape_glob(root)}/{pattern}")
+    return filesystem.globStatus(location) or []
+
+
 def find_folders(spark: SparkSession, root: str, pattern: str) -> list[str]:
     """The folders that match a glob ``pattern`` below ``root``; none if ``root`` is missing."""
-    filesystem, location = _resolve(spark, f"{escape_glob(root)}/{pattern}")
-    matches = filesystem.globStatus(location) or []
+    matches = _glob(spark, root, pattern)
     return [match.getPath().toString() for match in matches if match.isDirectory()]
 
 
+def find_one(spark: SparkSession, root: str, pattern: str) -> str | None:
+    """Any one path that matches a glob ``pattern`` below ``root``, or ``None``."""
+    matches = _glob(spark, root, pattern)
+    return matches[0].getPath().toString() if matches else None
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     if not filesystem.mkdirs(location):
         raise OSError(f"cannot create the folder {path}")

@@ -6,6 +6,8 @@ A hot country or day therefore costs one row per task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,7 +49,7 @@ def mean_of_totals() -> list[Column]:
 
 
 def daily_views(
-    posts: DataFrame, scorer: Scorer, study: Study = DEFAULT_STUDY, *extra_keys: str
+    posts: DataFrame, scorer: Scorer, study: Study = DEFAULT_STUDY, extra_keys: Sequence[str] = ()
 ) -> DataFrame:
     """The main computation: from raw posts to the mean sentiment per view, location and date."""
     scored = scorer(clean_posts(posts, study))

@@ -27,7 +27,7 @@ def language_shares(posts: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("country")))
 
 
-def funnel(posts: DataFrame, study: Study = DEFAULT_STUDY, *keys: str) -> DataFrame:
+def funnel(posts: DataFrame, *keys: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The rows left after each filter of the main job in turn, per ``keys``, in one pass."""
     filters = {
         "n_english": cleaning.in_language(study),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from moodatlas.operators.lookups import join_null_safe, lookup_side
 from moodatlas.workspace import materialize
 
-MAX_ROWS_PER_TASK = 250_000
+MAX_ROWS_PER_TASK = 100_000
 _TOP_K_SHARDS = 256
 
 

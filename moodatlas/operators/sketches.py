@@ -65,24 +65,16 @@ def frequent_terms(occurrences: DataFrame, min_share: float = 0.002) -> DataFram
     """
     tolerance = min_share / 4
     counters = math.ceil(_OVERCOUNT_FACTOR / tolerance)
-    # Spark cannot merge zero sketches. A null, which is counted nowhere, ensures there is one.
-    placeholder = occurrences.sparkSession.range(0, 1, numPartitions=1).select(
-        F.lit(None).cast("string").alias("term")
+    sketches = occurrences.groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("group")).agg(
+        F.expr(f"approx_top_k_accumulate(term, {counters})").alias("sketch"),
+        F.count("*").alias("total"),
     )
-    merged = f"approx_top_k_combine(sketch, {counters})"
+    estimates = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {counters})"
     return (
-        occurrences.select("term")
-        .unionByName(placeholder)
-        .groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
-        .agg(
-            F.expr(f"approx_top_k_accumulate(term, {counters})").alias("sketch"),
-            F.count("term").alias("total"),
-        )
-        .agg(
-            F.expr(f"approx_top_k_estimate({merged}, {counters})").alias("estimates"),
-            F.sum("total").alias("total"),
-        )
+        # Without a grouping key, Spark's merge fails in any task that has no sketch to merge.
+        sketches.groupBy(F.lit(True))
+        .agg(F.expr(estimates).alias("estimates"), F.sum("total").alias("total"))
         .select(F.inline("estimates").alias("term", "n"), "total")
-        .where(F.col("term").isNotNull() & (F.col("n") >= (min_share - tolerance) * F.col("total")))
+        .where(F.col("n") >= (min_share - tolerance) * F.col("total"))
         .drop("total")
     )

@@ -20,7 +20,7 @@ def language_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_funnel(spark: SparkSession, data_dir: str, *, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Count for each feed and day how many raw rows survive each filter of the main job."""
     posts = load_table(spark, data_dir, "country_posts")
-    return profiles.funnel(posts, study, "feed", "batch_date")
+    return profiles.funnel(posts, "feed", "batch_date", study=study)
 
 
 def pair_feeds(spark: SparkSession, data_dir: str, *, study: Study = DEFAULT_STUDY) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Jobs behind the results API and the dashboard, on stored documents and on recorded responses."""
+"""Jobs behind the results API and the dashboard, on stored documents and on recorded responses.
+
+Jobs on documents read every view's collection with a declared schema: from the folder ``store``, as
+the publishing jobs write it, or without one from the export in the table ``store_documents``.
+"""
 
 from __future__ import annotations
 
@@ -14,8 +18,9 @@ from moodatlas.operators.documents import (
     select_results,
     usable_documents,
 )
+from moodatlas.plans.inputs import stored_documents
 from moodatlas.sources.partitioned import PartitionedTable
-from moodatlas.sources.tables import load_table, load_texts
+from moodatlas.sources.tables import load_texts
 from moodatlas.study import DEFAULT_CUTOFF, DEFAULT_STUDY, Study
 from moodatlas.workspace import new_folder
 
@@ -25,14 +30,11 @@ NEGATIVE_DAYS = (
 )
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "store_documents")
-
-
 def query_results(
     spark: SparkSession,
     data_dir: str,
     *,
+    store: str | None = None,
     view: str = "russia",
     condition: Column | str | None = NEGATIVE_DAYS,
 ) -> DataFrame:
@@ -40,12 +42,13 @@ def query_results(
 
     The condition may use ``location``, ``date``, ``sentiment`` and ``count``.
     """
-    found = select_results(check_documents(_documents(spark, data_dir)), view, condition)
+    documents = check_documents(stored_documents(spark, data_dir, store))
+    found = select_results(documents, view, condition)
     return found.select("doc_id", "location", "date", "sentiment", "count")
 
 
 def validate_documents(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession, data_dir: str, *, store: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Check every stored document against what the dashboard needs, and separate the broken ones.
 
@@ -53,7 +56,7 @@ def validate_documents(
     ``<output>/broken`` with their raw date and their error.
     """
     output = output or new_folder(spark, "validation")
-    documents = load_table(spark, data_dir, "store_documents", check=True)
+    documents = stored_documents(spark, data_dir, store)
     valid = usable_documents(documents)
     broken = check_documents(documents).where(F.col("error").isNotNull())
     valid_table = PartitionedTable(spark, f"{output}/valid", valid.schema, ("view",))
@@ -64,15 +67,19 @@ def validate_documents(
     return checked.select("doc_id", "view", "date", "error")
 
 
-def serve_result_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def serve_result_payloads(
+    spark: SparkSession, data_dir: str, *, store: str | None = None
+) -> DataFrame:
     """Build the results API's JSON envelopes from all collections, one per view and location."""
-    documents = load_table(spark, data_dir, "store_documents", check=True)
+    documents = stored_documents(spark, data_dir, store)
     return payloads.encode_series(usable_documents(documents))
 
 
-def serve_result_pages(spark: SparkSession, data_dir: str, *, page_size: int = 31) -> DataFrame:
+def serve_result_pages(
+    spark: SparkSession, data_dir: str, *, store: str | None = None, page_size: int = 31
+) -> DataFrame:
     """Build the same envelopes in pages, so that no response grows with a location's history."""
-    documents = load_table(spark, data_dir, "store_documents", check=True)
+    documents = stored_documents(spark, data_dir, store)
     return payloads.encode_pages(usable_documents(documents), page_size)
 
 
@@ -87,46 +94,62 @@ def validate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_series(
-    spark: SparkSession, data_dir: str, *, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession, data_dir: str, *, store: str | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Give the labelled points of the dashboard's line for each view and location."""
-    documents = usable_documents(_documents(spark, data_dir))
+    documents = usable_documents(stored_documents(spark, data_dir, store))
     return series.series_points(documents, cutoff, "doc_id").drop("count")
 
 
 def selectable_dates(
-    spark: SparkSession, data_dir: str, *, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession, data_dir: str, *, store: str | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
     """List the dates that the dashboard's cutoff picker offers for each view."""
-    return series.picker_dates(usable_documents(_documents(spark, data_dir)), cutoff)
+    return series.picker_dates(usable_documents(stored_documents(spark, data_dir, store)), cutoff)
 
 
-def chart_titles(spark: SparkSession, data_dir: str, *, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def chart_titles(
+    spark: SparkSession, data_dir: str, *, store: str | None = None, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
     """Give each view its name, date span and chart title."""
-    return series.titles(usable_documents(_documents(spark, data_dir)), cutoff)
+    return series.titles(usable_documents(stored_documents(spark, data_dir, store)), cutoff)
 
 
 def topic_sentiment_gap(
-    spark: SparkSession, data_dir: str, *, first: str = "ukraine", second: str = "russia"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    first: str = "ukraine",
+    second: str = "russia",
 ) -> DataFrame:
     """Compare the sentiment on two topics for each location and day."""
-    return trends.view_gap(current_results(_documents(spark, data_dir)), first, second)
+    return trends.view_gap(current_results(stored_documents(spark, data_dir, store)), first, second)
 
 
-def rolling_sentiment(spark: SparkSession, data_dir: str, *, days: int = 7) -> DataFrame:
+def rolling_sentiment(
+    spark: SparkSession, data_dir: str, *, store: str | None = None, days: int = 7
+) -> DataFrame:
     """Smooth each line with a mean weighted by post count, bridging days without results."""
-    return trends.rolling_mean(current_results(_documents(spark, data_dir)), days)
+    return trends.rolling_mean(current_results(stored_documents(spark, data_dir, store)), days)
 
 
-def sentiment_shift_alerts(spark: SparkSession, data_dir: str, *, min_z: float = 3.0) -> DataFrame:
+def sentiment_shift_alerts(
+    spark: SparkSession, data_dir: str, *, store: str | None = None, min_z: float = 3.0
+) -> DataFrame:
     """Flag the days on which a location's sentiment jumps away from its own last two weeks."""
-    return trends.shifts(current_results(_documents(spark, data_dir)), min_z=min_z)
+    return trends.shifts(current_results(stored_documents(spark, data_dir, store)), min_z=min_z)
 
 
 def cluster_locations(
-    spark: SparkSession, data_dir: str, *, n_blocs: int = 4, study: Study = DEFAULT_STUDY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    n_blocs: int = 4,
+    study: Study = DEFAULT_STUDY,
 ) -> DataFrame:
     """Group locations into blocs of similar sentiment, overall and on each topic."""
-    current = current_results(_documents(spark, data_dir))
+    current = current_results(stored_documents(spark, data_dir, store))
     profiles = clustering.location_profiles(current, study.views)
     return clustering.with_cluster(profiles, study.views, n_blocs)

@@ -9,6 +9,7 @@ from moodatlas.operators.word_lists import StopWords
 from moodatlas.scoring import Scorer
 from moodatlas.scoring.annotations import AnnotationScorer
 from moodatlas.scoring.lexicon import LexiconScorer
+from moodatlas.sources.document_store import DocumentStore
 from moodatlas.sources.file_tree import lay_out
 from moodatlas.sources.tables import load_table, load_texts
 from moodatlas.study import Study
@@ -43,6 +44,13 @@ def scored_posts(
     return scorer(clean_posts(load_texts(spark, data_dir, "country_posts"), study))
 
 
+def stored_documents(spark: SparkSession, data_dir: str, store: str | None) -> DataFrame:
+    """The documents of all collections: of the folder ``store``, or else of ``store_documents``."""
+    if store is None:
+        return load_table(spark, data_dir, "store_documents")
+    return DocumentStore(spark, store).export()
+
+
 def collector_folder(spark: SparkSession, data_dir: str, files: str | None) -> str:
     """The folder of collector files: ``files``, or else a new one restored from ``raw_files``."""
     if files is None:

@@ -6,7 +6,6 @@ the table ``raw_files``.
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moodatlas import schemas
-from moodatlas.functions.file_names import CITY_FILE, COUNTRY_FILE
+from moodatlas.functions.file_names import CITY_FILE, COUNTRY_FILE, file_keys
 from moodatlas.operators import profiles
 from moodatlas.operators.batches import stamp_batch
 from moodatlas.operators.cleaning import in_included_batch
@@ -25,7 +24,7 @@ from moodatlas.sources import post_files
 from moodatlas.sources.csv_tables import batch_files
 from moodatlas.sources.file_tree import FileTree
 from moodatlas.sources.partitioned import PartitionedTable
-from moodatlas.sources.post_files import bad_records, checked_records, good_records, with_file_keys
+from moodatlas.sources.post_files import bad_records, checked_records, good_records
 from moodatlas.sources.tables import load_table
 from moodatlas.study import DEFAULT_RUN_DATE, DEFAULT_STUDY, Study, day_before
 from moodatlas.workspace import new_folder
@@ -46,7 +45,8 @@ def parse_file_keys(
     spark: SparkSession, data_dir: str, *, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Catalog the collector's files by the feed, country, city and day in their names."""
-    return with_file_keys(load_table(spark, data_dir, "raw_files").select("file_path"), study)
+    paths = load_table(spark, data_dir, "raw_files").select("file_path")
+    return paths.withColumns(file_keys(F.col("file_path"), study.feeds))
 
 
 def batch_audit(spark: SparkSession, data_dir: str, *, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -109,13 +109,10 @@ def combine_city_files(
     """
     output = output or new_folder(spark, "combined")
     root = collector_folder(spark, data_dir, files)
-    tree = post_files.batch_tree(spark, root, CITY_FILE, study, feed, country)
-    records = with_file_keys(good_records(checked_records(tree)), study)
+    tree = post_files.batch_tree(spark, root, study, kind=CITY_FILE, feed=feed, country=country)
+    posts = stamp_batch(post_files.as_country_posts(good_records(checked_records(tree))))
     merged = batch_files(spark, f"{output}/batches", schemas.COUNTRY_BATCHES)
-    merged.replace_groups(
-        stamp_batch(post_files.as_country_batches(records)),
-        records.select("batch_date", "feed", "country"),
-    )
+    merged.replace_groups(posts, posts.select("batch_date", "feed", "country"))
     return merged.read().select(
         "feed",
         "near",
@@ -138,21 +135,20 @@ def land_raw_files(
 ) -> DataFrame:
     """Land the country files of all feeds and sites in one Parquet table, and return its totals.
 
-    Good records go to ``<output>/raw`` and bad ones to ``<output>/quarantine``. In both, a run
-    replaces only the countries and days that it read. With ``run_date``, it reads only the files
-    named for the day before.
+    Good records go to ``<output>/country_posts.parquet``, which the other jobs can take as input,
+    and bad ones to ``<output>/quarantine``. In both, a run replaces only the countries and days
+    that it read. With ``run_date``, it reads only the files named for the day before.
     """
     output = output or new_folder(spark, "landing")
     root = collector_folder(spark, data_dir, files)
-    tree = post_files.batch_tree(spark, root, COUNTRY_FILE, study)
-    if run_date is not None:
-        tree = replace(tree, names=f"*_{day_before(run_date)}_tweets.csv")
-    checked = with_file_keys(checked_records(tree), study).where(in_included_batch(study))
-    posts = post_files.as_country_batches(good_records(checked))
+    day = day_before(run_date) if run_date else None
+    tree = post_files.batch_tree(spark, root, study, kind=COUNTRY_FILE, batch_date=day)
+    checked = checked_records(tree).where(in_included_batch(study))
+    posts = post_files.as_country_posts(good_records(checked))
 
     quarantine = _daily_table(spark, f"{output}/quarantine", _BAD_BATCH_RECORDS)
     quarantine.replace_groups(bad_records(checked), checked.select(*_LANDING_UNIT))
-    raw = _daily_table(spark, f"{output}/raw", schemas.COUNTRY_BATCHES)
+    raw = _daily_table(spark, f"{output}/country_posts.parquet", schemas.COUNTRY_POSTS)
     raw.replace_groups(posts, posts.select(*_LANDING_UNIT))
     return profiles.landed_totals(raw.read(), study)
 

@@ -96,11 +96,11 @@ def daily_sentiment_from_files(
 ) -> DataFrame:
     """Run the main job straight from the collector's country files, skipping bad records."""
     root = collector_folder(spark, data_dir, files)
-    checked = post_files.checked_records(post_files.batch_tree(spark, root, COUNTRY_FILE, study))
-    records = post_files.with_file_keys(post_files.good_records(checked), study)
+    tree = post_files.batch_tree(spark, root, study, kind=COUNTRY_FILE)
+    posts = post_files.as_country_posts(post_files.good_records(post_files.checked_records(tree)))
     scorer = scorer or lexicon_scorer(spark, data_dir, check=True)
     published = _open_store(spark, store)
-    published.write(daily_views(post_files.as_country_batches(records), scorer, study), mode)
+    published.write(daily_views(posts, scorer, study), mode)
     return published.read()
 
 

@@ -7,13 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodatlas.functions.file_names import OTHER_FILE
 from moodatlas.operators import aggregates, batches, cleaning, profiles, search, series
 from moodatlas.operators.documents import current_results, usable_documents
-from moodatlas.plans.inputs import collector_folder, scored_posts
+from moodatlas.plans.inputs import collector_folder, scored_posts, stored_documents
 from moodatlas.plans.landing import read_day_folder
-from moodatlas.sources.file_tree import FileTree
-from moodatlas.sources.post_files import checked_records, good_records, with_file_keys
+from moodatlas.sources.post_files import FILE_COLUMNS, batch_tree, checked_records, good_records
 from moodatlas.sources.tables import load_table, load_texts
 from moodatlas.study import DEFAULT_CUTOFF, DEFAULT_RUN_DATE, DEFAULT_STUDY, Study
 
@@ -39,9 +37,10 @@ def scan_glob(
     study: Study = DEFAULT_STUDY,
 ) -> DataFrame:
     """Read the batch files whose name matches a glob, giving each record its file's keys."""
-    tree = FileTree(spark, collector_folder(spark, data_dir, files), names=names)
-    records = with_file_keys(good_records(checked_records(tree)), study)
-    return records.where(F.col("kind") != OTHER_FILE)
+    tree = batch_tree(spark, collector_folder(spark, data_dir, files), study, names)
+    return good_records(checked_records(tree)).select(
+        "file_path", *FILE_COLUMNS, "kind", "feed", "country", "city", "batch_date"
+    )
 
 
 def union_feeds(
@@ -64,7 +63,7 @@ def union_feeds(
 
 def row_counts(spark: SparkSession, data_dir: str, *, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Count all posts before and after each filter of the main job."""
-    return profiles.funnel(load_table(spark, data_dir, "country_posts"), study)
+    return profiles.funnel(load_table(spark, data_dir, "country_posts"), study=study)
 
 
 def cleaning_steps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,14 +105,16 @@ def sentiment_russia(
 
 
 def country_series(
-    spark: SparkSession, data_dir: str, *, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession, data_dir: str, *, store: str | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Give each line of current results as one row with an array of points, ready for a chart."""
-    current = current_results(load_table(spark, data_dir, "store_documents"))
+    current = current_results(stored_documents(spark, data_dir, store))
     return series.nested_series(current, cutoff)
 
 
-def shown_dates(spark: SparkSession, data_dir: str, *, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def shown_dates(
+    spark: SparkSession, data_dir: str, *, store: str | None = None, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
     """List the dates on the axis of each view's chart."""
-    documents = usable_documents(load_table(spark, data_dir, "store_documents"))
+    documents = usable_documents(stored_documents(spark, data_dir, store))
     return series.dates_shown(documents, cutoff)

@@ -9,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodatlas.filesystem import escape_glob
 from moodatlas.scoring import NEGATIVE, NEUTRAL, POSITIVE
 
 DEFAULT_FEATURES = 1 << 17
@@ -55,7 +56,7 @@ class ModelScorer:
     @classmethod
     def load(cls, folder: str) -> ModelScorer:
         """The scorer for a pipeline saved in ``folder``."""
-        return cls(PipelineModel.load(folder))
+        return cls(PipelineModel.load(escape_glob(folder)))
 
     def __call__(self, posts: DataFrame) -> DataFrame:
         sentiment = vector_to_array(F.col("probability"))[1]

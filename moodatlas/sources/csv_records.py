@@ -26,7 +26,7 @@ def read_records(
 ) -> DataFrame:
     """One row per record, headers included.
 
-    The columns are ``file_path``, ``record``, ``is_header``, and from the file's header its
+    Beside the file's columns are ``record``, ``is_header``, and from the file's header its
     ``width`` and the ``positions`` of ``columns``, counted from 1 with 0 for a missing one.
 
     Files of up to ``max_whole_file_bytes`` are cut up where they are read, without a shuffle.
@@ -34,13 +34,13 @@ def read_records(
     """
     is_small = F.col("file_size") <= max_whole_file_bytes
     whole_files = files.whole_files()
-    records = _records_of_whole_files(whole_files.where(is_small), columns)
+    records = _records_of_whole_files(whole_files.where(is_small), files.file_columns, columns)
     if input_bytes(whole_files) <= max_whole_file_bytes:
         return records
     long_lines = files.lines().where(~is_small)
     if long_lines.isEmpty():
         return records
-    return records.unionByName(_records_of_blocks(long_lines, columns))
+    return records.unionByName(_records_of_blocks(long_lines, files.file_columns, columns))
 
 
 def _with_layout(rows: DataFrame, header: Column, columns: Sequence[str]) -> DataFrame:
@@ -53,22 +53,27 @@ def _with_layout(rows: DataFrame, header: Column, columns: Sequence[str]) -> Dat
     )
 
 
-def _records_of_whole_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _records_of_whole_files(
+    files: DataFrame, file_columns: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
     text = F.ltrim(F.col("value"), F.lit(_BYTE_ORDER_MARK))
     cut = with_column_once(files, "records", split_records(text))
+    numbered = F.posexplode("records").alias("index", "record")
     return (
         _with_layout(cut, F.get("records", 0), columns)
-        .select("file_path", "width", "positions", F.posexplode("records").alias("index", "record"))
+        .select(*file_columns, "width", "positions", numbered)
         .withColumn("is_header", F.col("index") == 0)
         .drop("index")
     )
 
 
-def _records_of_blocks(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _records_of_blocks(
+    lines: DataFrame, file_columns: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "value")))
     joined = (
         _with_record_index(lines)
-        .groupBy("file_path", "index")
+        .groupBy(*file_columns, "index")
         .agg(F.array_join(in_order["value"], "\n").alias("record"))
     )
     records = materialize(joined, "records").where(F.col("record") != "")
@@ -122,6 +127,5 @@ def _with_record_index(lines: DataFrame) -> DataFrame:
         .withColumn("starts_before", F.sum(starts).over(through_block) - starts)
         .select(*block, "begins_outside", "starts_before")
     )
-    return counted.join(lookup_side(blocks), block).select(
-        *block, "line_no", "value", (F.col("starts_before") + starts).alias("index")
-    )
+    index = F.col("starts_before") + starts
+    return counted.join(lookup_side(blocks), block).withColumn("index", index)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from moodatlas.schemas import RESULT_POINTS
 from moodatlas.session import is_local
-from moodatlas.workspace import materialize
+from moodatlas.workspace import materialize, scratch_scope
 
 _SQL_COLUMN_TYPES = "location STRING, date DATE, sentiment DOUBLE, count BIGINT"
 
@@ -37,11 +37,12 @@ class ViewTables:
         """Overwrite or append to the table of each view. A view without results gets one too."""
         if mode not in ("overwrite", "append"):
             raise ValueError(f"mode must be 'overwrite' or 'append', not {mode!r}")
-        # The results are complete before any table is touched, and are computed only once.
-        results = materialize(results, "results")
-        for view in views:
-            points = results.where(F.col("view") == view).select(*RESULT_POINTS.names)
-            points.write.format(self.format).options(**self._options(view)).mode(mode).save()
+        with scratch_scope(self.spark):
+            # The results are complete before any table is touched, and are computed only once.
+            results = materialize(results, "results")
+            for view in views:
+                points = results.where(F.col("view") == view).select(*RESULT_POINTS.names)
+                points.write.format(self.format).options(**self._options(view)).mode(mode).save()
 
     def read(self, views: Sequence[str]) -> DataFrame:
         """The rows of these views' tables, marked with their ``view``."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from moodatlas.operators.lookups import join_null_safe
 from moodatlas.schemas import RESULTS
 from moodatlas.sources.partitioned import PartitionedTable
-from moodatlas.workspace import materialize
+from moodatlas.workspace import materialize, scratch_scope
 
 RESULT_KEY = ("view", "location", "date")
 WRITE_MODES = ("overwrite", "append", "replace_dates")
@@ -36,9 +36,22 @@ class DocumentStore:
         return not self._table.partitions()
 
     def read(self, view: str | None = None) -> DataFrame:
-        """The documents of one view, or of all."""
+        """The results of one view, or of all."""
         return self._table.read(None if view is None else [(view,)])
 
+    def export(self) -> DataFrame:
+        """All collections as rows of ``store_documents``, with the write time as ``doc_id``."""
+        if self.is_new():
+            raise FileNotFoundError(f"nothing has been published to {self._table.path}")
+        return self.read().select(
+            F.unix_millis("_metadata.file_modification_time").alias("doc_id"),
+            F.col("view").alias("view_name"),
+            "location",
+            F.col("date").cast("string").alias("doc_date"),
+            "sentiment",
+            F.col("count").alias("post_count"),
+        )
+
     def write(self, results: DataFrame, mode: str) -> None:
         """Publish ``results`` in one of the ``WRITE_MODES``."""
         if mode == "overwrite":
@@ -52,26 +65,32 @@ class DocumentStore:
 
     def overwrite(self, results: DataFrame, view: str | None = None) -> None:
         """Make ``results`` the whole content of all collections, or of the one for ``view``."""
-        stored = [(name, day) for name, day in self._table.partitions() if view in (None, name)]
-        self._table.replace(results, stored)
+        self._table.replace(results, self._table.partitions(view=view or "*"))
 
-    def replace_dates(self, results: DataFrame, dates: Iterable[date | None] = ()) -> None:
-        """Replace the dates of ``results``, and any further ``dates``, in every collection.
+    def replace_dates(
+        self, results: DataFrame, dates: Collection[date | None] | None = None
+    ) -> None:
+        """Replace ``dates``, by default those of ``results``, in every collection.
 
         A view without new results for such a date loses its old ones. Other dates are untouched.
         """
         stored = self._table.partitions()
-        written = self._table.replace_partitions(results)
-        replaced = {*dates, *(day for _, day in written)}
-        self._table.clear((view, day) for view, day in stored - written if day in replaced)
+        with scratch_scope(results.sparkSession):
+            if stored and dates is None:
+                results = materialize(results, "results")
+                dates = {day for _, day in self._table.partitions_of(results)}
+            self._table.replace(results, [(view, day) for view, day in stored if day in dates])
 
     def upsert(self, results: DataFrame) -> DataFrame:
         """Merge ``results`` in by view, location and date, keeping all other documents.
 
-        Returns the merged keys, each with its ``change``: ``updated`` or ``inserted``.
+        Only the dates of ``results``, which is read twice, are read and rewritten. Returns the
+        merged keys, each with its ``change``: ``updated`` or ``inserted``.
         """
-        stored_keys = self.read().select(*RESULT_KEY, F.lit("updated").alias("change")).distinct()
+        stored = self._table.read(self._table.partitions_of(results))
+        stored_keys = stored.select(*RESULT_KEY, F.lit("updated").alias("change")).distinct()
         matched = join_null_safe(results, stored_keys, RESULT_KEY, "left")
         changes = materialize(matched.fillna({"change": "inserted"}), "changes")
-        self._table.replace_groups(changes, changes.select(*RESULT_KEY))
+        kept = join_null_safe(stored, changes, RESULT_KEY, "left_anti")
+        self._table.replace_partitions(kept.unionByName(changes.drop("change")))
         return changes.select(*RESULT_KEY, "change")

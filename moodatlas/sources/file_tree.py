@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
 from functools import cached_property
 from urllib.parse import urlsplit
 
@@ -77,6 +77,7 @@ class FileTree:
         names: a glob for the file names.
         condition: a test of the column ``file_path``. Spark applies it to the listing, so the
             files that fail it are not opened.
+        attributes: further columns of a file, computed from ``file_path`` or ``modified_at``.
     """
 
     spark: SparkSession
@@ -84,9 +85,15 @@ class FileTree:
     folders: str = ""
     names: str = "*.csv"
     condition: Column | None = None
+    attributes: Mapping[str, Column] = field(default_factory=dict)
+
+    @property
+    def file_columns(self) -> list[str]:
+        """The columns that describe a file: ``file_path`` and the ``attributes``."""
+        return ["file_path", *self.attributes]
 
     def whole_files(self) -> DataFrame:
-        """One row per non-empty file: ``file_path``, ``file_size`` and its text as ``value``."""
+        """One row per non-empty file: ``file_columns``, ``file_size`` and the text as ``value``."""
         return self._select(self._whole_scan, F.col("content").cast("string").alias("value"))
 
     def lines(self) -> DataFrame:
@@ -112,7 +119,11 @@ class FileTree:
 
     def _select(self, scan: DataFrame, *columns: Column) -> DataFrame:
         file_path = self._relative_path(F.col("_metadata.file_path"))
-        return self._filter(scan.select(file_path, "_metadata.file_size", *columns))
+        since_epoch = F.unix_micros("_metadata.file_modification_time")
+        epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+        modified_at = F.timestamp_add("MICROSECOND", since_epoch, epoch).alias("modified_at")
+        rows = self._filter(scan.select(file_path, modified_at, "_metadata.file_size", *columns))
+        return rows.withColumns(dict(self.attributes)).drop("modified_at")
 
     def _filter(self, rows: DataFrame) -> DataFrame:
         return rows if self.condition is None else rows.where(self.condition)

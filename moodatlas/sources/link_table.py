@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from moodatlas.operators.lookups import join_null_safe
 from moodatlas.schemas import BIGINT, DATE, STRING, schema_of
 from moodatlas.sources.partitioned import PartitionedTable
-from moodatlas.workspace import materialize
+from moodatlas.workspace import materialize, scratch_scope
 
 _SIGHTINGS = schema_of(ingest_seq=BIGINT, link=STRING, feed=STRING)
 _LINKS = schema_of(
@@ -57,11 +57,12 @@ class LinkTable:
             self._links.replace_partitions(incoming)
             return
 
-        incoming = materialize(incoming, "links")
-        matched = join_null_safe(self.read(), incoming, ["link"], "left_semi")
-        days = matched.unionByName(incoming).select("first_batch_date").distinct()
-        touched = {tuple(day) for day in days.collect()}
-        self._links.replace(_one_per_link(self._links.read(touched).unionByName(incoming)), touched)
+        with scratch_scope(hits.sparkSession):
+            incoming = materialize(incoming, "links")
+            matched = join_null_safe(self.read(), incoming, ["link"], "left_semi")
+            touched = self._links.partitions_of(matched.unionByName(incoming))
+            merged = _one_per_link(self._links.read(touched).unionByName(incoming))
+            self._links.replace(merged, touched)
 
 
 def _one_per_link(rows: DataFrame) -> DataFrame:

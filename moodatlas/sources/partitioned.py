@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StructType
 
@@ -15,9 +15,10 @@ from moodatlas.operators.execution import all_cores_settings
 from moodatlas.operators.lookups import join_null_safe, lookup_side
 from moodatlas.session import temporary_settings
 from moodatlas.sources.tables import empty_table
-from moodatlas.workspace import materialize
+from moodatlas.workspace import materialize, scratch_scope
 
-Partition = tuple[str | int | date | None, ...]
+PartitionValue = str | int | date | None
+Partition = tuple[PartitionValue, ...]
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -31,7 +32,7 @@ class PartitionedTable:
     one changes nothing. One writer at a time is assumed.
 
     Attributes:
-        partition_by: columns with few values, such as days and feed names.
+        partition_by: columns with few values: dates, whole numbers or plain names such as feeds.
         sort_by: columns by which each file is sorted, so that readers can skip by them.
     """
 
@@ -57,28 +58,42 @@ class PartitionedTable:
             rows = reader.load(list(map(filesystem.escape_glob, folders)), basePath=self.path)
         return rows.select(*self.schema.names)
 
-    def partitions(self) -> set[Partition]:
-        """The partitions that have a folder, including any that were emptied."""
-        pattern = "/".join(f"{name}=*" for name in self.partition_by)
+    def partitions(self, **values: PartitionValue) -> set[Partition]:
+        """The partitions that have a folder, even an emptied one, and the given ``values``."""
+        pattern = "/".join(_segment(name, values.get(name, "*")) for name in self.partition_by)
         folders = filesystem.find_folders(self.spark, self.path, pattern)
         tails = (folder.split("/")[-len(self.partition_by) :] for folder in folders)
         return {self._parse(segment.partition("=")[2] for segment in tail) for tail in tails}
 
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The partitions that ``rows`` fall in."""
+        keys = rows.select(*(F.col(name).cast("string") for name in self.partition_by))
+        return set(map(self._parse, keys.distinct().collect()))
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to whatever the table holds."""
         self._write(rows, "append")
 
-    def replace_partitions(self, rows: DataFrame, order: Sequence[Column] = ()) -> set[Partition]:
-        """Replace the partitions that ``rows`` fall in, and return those partitions.
+    def replace_partitions(self, rows: DataFrame, order: Sequence[Column] = ()) -> None:
+        """Replace the partitions that ``rows`` fall in.
 
         With ``order``, a partition's files hold its rows in that order when taken by file name.
         The order may use columns that are not stored.
         """
-        return self._write(rows, "overwrite", order)
+        self._write(rows, "overwrite", order)
 
     def replace(self, rows: DataFrame, partitions: Iterable[Partition]) -> None:
         """Like ``replace_partitions``, also emptying those of ``partitions`` that get no rows."""
-        self.clear(set(partitions) - self.replace_partitions(rows))
+        old_files = {
+            folder: filesystem.find_one(self.spark, folder, "[^_.]*")
+            for folder in map(self._folder, partitions)
+        }
+        self.replace_partitions(rows)
+        # A dynamic overwrite passes over partitions without rows. They still have their old files.
+        for folder, old_file in old_files.items():
+            if old_file and filesystem.exists(self.spark, old_file):
+                nothing = empty_table(self.spark, self.schema).drop(*self.partition_by)
+                nothing.write.options(**self.options).save(folder, self.format, "overwrite")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
@@ -93,50 +108,40 @@ class PartitionedTable:
         if not self.partitions():
             self.replace_partitions(rows)
             return
-        groups = materialize(groups.distinct(), "groups")
-        touched = {tuple(row) for row in groups.select(*self.partition_by).distinct().collect()}
-        others = join_null_safe(self.read(touched), lookup_side(groups), groups.columns, "anti")
-        self.replace(others.unionByName(rows.select(*self.schema.names)), touched)
-
-    def clear(self, partitions: Iterable[Partition]) -> None:
-        """Overwrite partitions with no rows, which a dynamic overwrite cannot express."""
-        for folder in map(self._folder, partitions):
-            if filesystem.exists(self.spark, folder):
-                nothing = empty_table(self.spark, self.schema).drop(*self.partition_by)
-                nothing.write.options(**self.options).save(folder, self.format, "overwrite")
+        with scratch_scope(self.spark):
+            groups = materialize(groups.distinct(), "groups")
+            touched = self.partitions_of(groups)
+            others = join_null_safe(self.read(touched), lookup_side(groups), groups.columns, "anti")
+            self.replace(others.unionByName(rows.select(*self.schema.names)), touched)
 
-    def _write(self, rows: DataFrame, mode: str, order: Sequence[Column] = ()) -> set[Partition]:
+    def _write(self, rows: DataFrame, mode: str, order: Sequence[Column] = ()) -> None:
         # Either shuffle gives a small partition one file and spreads a hot one over many tasks.
         if order:
             arranged = rows.repartitionByRange(*self.partition_by, *order)
         else:
             arranged = rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
-        written = Observation()
-        keys = F.struct(*(F.col(name).cast("string") for name in self.partition_by))
         writer = (
-            arranged.observe(written, F.collect_set(keys).alias("keys"))
-            .sortWithinPartitions(*self.partition_by, *(order or self.sort_by))
+            arranged.sortWithinPartitions(*self.partition_by, *(order or self.sort_by))
             .select(*self.schema.names)
             .write.options(partitionOverwriteMode="dynamic", **self.options)
         )
         with temporary_settings(rows.sparkSession, all_cores_settings(rows)):
             writer.save(self.path, self.format, mode, list(self.partition_by))
-        return set(map(self._parse, written.get["keys"]))
 
     def _folder(self, partition: Partition) -> str:
-        segments = (
-            f"{name}={_NULL_FOLDER if value is None else value}"
-            for name, value in zip(self.partition_by, partition)
-        )
-        return "/".join([self.path, *segments])
+        return "/".join([self.path, *map(_segment, self.partition_by, partition)])
 
     def _parse(self, texts: Iterable[str | None]) -> Partition:
         return tuple(map(self._parse_value, self.partition_by, texts))
 
-    def _parse_value(self, name: str, text: str | None) -> str | int | date | None:
+    def _parse_value(self, name: str, text: str | None) -> PartitionValue:
         kind = self.schema[name].dataType
         if text in (None, _NULL_FOLDER):
             return None
         if isinstance(kind, DateType):
             return date.fromisoformat(text)
         return int(text) if isinstance(kind, IntegralType) else text
+
+
+def _segment(name: str, value: PartitionValue) -> str:
+    return f"{name}={_NULL_FOLDER if value is None else value}"

@@ -11,7 +11,7 @@ from moodatlas.functions.csv_text import field_value, split_fields
 from moodatlas.functions.file_names import file_keys
 from moodatlas.functions.numbers import parse_count, parse_id
 from moodatlas.operators.execution import with_column_once
-from moodatlas.schemas import COUNTRY_BATCHES
+from moodatlas.schemas import COUNTRY_POSTS
 from moodatlas.sources.csv_records import MAX_WHOLE_FILE_BYTES, read_records
 from moodatlas.sources.file_tree import FileTree
 from moodatlas.study import Study
@@ -57,18 +57,21 @@ GOOD = "good"
 def batch_tree(
     spark: SparkSession,
     root: str,
-    kind: str,
     study: Study,
-    feed: str | None = None,
-    country: str | None = None,
+    names: str = "*_tweets.csv",
+    **wanted_keys: str | date | None,
 ) -> FileTree:
-    """The country or city files below ``root``, optionally of exactly one feed or country."""
+    """The batch files below ``root`` whose file keys, such as ``kind``, have the wanted values.
+
+    ``None`` accepts any value. Records get their file's keys, and its time as ``arrived_at``.
+    """
     keys = file_keys(F.col("file_path"), study.feeds)
-    condition = keys["kind"] == kind
-    for name, wanted in (("feed", feed), ("country", country)):
+    condition = keys["batch_date"].isNotNull()
+    for name, wanted in wanted_keys.items():
         if wanted is not None:
             condition &= keys[name] == wanted
-    return FileTree(spark, root, names=f"{feed or '*'}_*_tweets.csv", condition=condition)
+    attributes = {**keys, "arrived_at": F.col("modified_at")}
+    return FileTree(spark, root, names=names, condition=condition, attributes=attributes)
 
 
 def day_tree(spark: SparkSession, root: str, day: date, feed: str) -> FileTree:
@@ -83,7 +86,7 @@ def checked_records(files: FileTree, max_whole_file_bytes: int = MAX_WHOLE_FILE_
 
     The status is the first that applies of ``HEADER``, ``WRONG_WIDTH`` (not as many fields as the
     header), ``BAD_ID`` (an id that is present but no bigint) and ``GOOD``. Each row also has its
-    ``file_path``, the raw ``record`` and the file's ``n_missing_columns``.
+    file's columns, the raw ``record`` and the file's ``n_missing_columns``.
     """
     records = read_records(files, FILE_COLUMNS, max_whole_file_bytes)
     raw = {
@@ -103,7 +106,7 @@ def checked_records(files: FileTree, max_whole_file_bytes: int = MAX_WHOLE_FILE_
         .withColumns(raw)
         .withColumns({name: field_value(F.col(name)) for name in FILE_COLUMNS})
         .select(
-            "file_path",
+            *files.file_columns,
             "record",
             status.alias("status"),
             (len(FILE_COLUMNS) - n_present).alias("n_missing_columns"),
@@ -128,14 +131,9 @@ def bad_records(checked: DataFrame) -> DataFrame:
     return bad.withColumnRenamed("status", "reason").drop("n_missing_columns", *FILE_COLUMNS)
 
 
-def with_file_keys(rows: DataFrame, study: Study) -> DataFrame:
-    """Add the kind and the keys that the name in ``file_path`` spells."""
-    return rows.withColumns(file_keys(F.col("file_path"), study.feeds))
-
-
-def as_country_batches(records: DataFrame) -> DataFrame:
-    """Good records that have their file keys, under the column names of the post tables."""
-    return records.withColumnsRenamed(TABLE_NAMES).select(*COUNTRY_BATCHES.names)
+def as_country_posts(records: DataFrame) -> DataFrame:
+    """The good records of a ``batch_tree`` as rows of the table ``country_posts``."""
+    return records.withColumnsRenamed(TABLE_NAMES).select(*COUNTRY_POSTS.names)
 
 
 def file_report(paths: DataFrame, checked: DataFrame) -> DataFrame:

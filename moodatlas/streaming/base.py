@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from moodatlas.sources.partitioned import PartitionedTable
 from moodatlas.streaming.inbox import cut_into_deliveries, read_inbox
+from moodatlas.workspace import scratch_scope
 
 
 class InboxStream(ABC):
@@ -82,13 +83,15 @@ class DailyStream(InboxStream):
 
     def absorb(self, rows: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch. Doing so again under the same ``batch_id`` changes nothing."""
-        summary = self._summarize(rows).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        summaries = PartitionedTable(
-            self.spark, f"{self.root}/summaries", summary.schema, (self.day_column, "batch_id")
-        )
-        days = {day for day, _ in summaries.replace_partitions(summary)}
-        if days:
-            self._publish(summaries.read((day,) for day in days).drop("batch_id"), days)
+        with scratch_scope(self.spark):
+            summary = self._summarize(rows).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            summaries = PartitionedTable(
+                self.spark, f"{self.root}/summaries", summary.schema, (self.day_column, "batch_id")
+            )
+            summaries.replace_partitions(summary)
+            days = {day for day, _ in summaries.partitions(batch_id=batch_id)}
+            if days:
+                self._publish(summaries.read((day,) for day in days).drop("batch_id"), days)
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         return rows.writeStream.foreachBatch(self.absorb)

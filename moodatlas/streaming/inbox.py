@@ -15,12 +15,15 @@ def read_inbox(
     spark: SparkSession, inbox: str, schema: StructType, max_files: int | None = None
 ) -> DataFrame:
     """The files of ``inbox`` as a stream, at most ``max_files`` of them per micro-batch."""
+    if filesystem.escape_glob(inbox) != inbox:
+        # Spark's file source finds nothing at such a path, and repeats rows if it is escaped.
+        raise ValueError(f"the path of an inbox cannot hold brackets or wildcards: {inbox}")
     filesystem.make_folder(spark, inbox)
     reader = spark.readStream.schema(schema)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     # By default Spark skips files dated a week before the newest. No delivery is too late here.
-    return reader.option("maxFileAge", "36500d").parquet(filesystem.escape_glob(inbox))
+    return reader.option("maxFileAge", "36500d").parquet(inbox)
 
 
 def cut_into_deliveries(rows: DataFrame, arrival: str, n_deliveries: int) -> Iterator[DataFrame]:

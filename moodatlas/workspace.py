@@ -1,24 +1,29 @@
 """Working storage in the folder that all executors share, named by ``spark.checkpoint.dir``.
 
 Intermediate tables live there rather than on executors, so losing an executor costs a reread and
-never a whole job. Returned DataFrames read these tables lazily, so nothing is removed here; give
-the folder the same retention rule as other Spark checkpoints.
+never a whole job. Returned DataFrames read these tables lazily, so they stay until the end of the
+``scratch_scope`` in which they were made, and for good if there is none.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodatlas.filesystem import escape_glob
+from moodatlas.filesystem import escape_glob, resolve
 from moodatlas.session import is_local
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 @cache
 def _single_machine_folder() -> str:
@@ -38,7 +43,23 @@ def shared_folder(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, named after ``purpose``."""
     application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/moodatlas-{application}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/moodatlas-{application}/{purpose}-{uuid.uuid4().hex}"
+    _made_in_scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the folders that ``new_folder`` made up in it, and no others."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            filesystem, location = resolve(spark, folder)
+            filesystem.delete(location, True)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

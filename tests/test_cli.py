@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import json
+import os
+from datetime import UTC, datetime
 
 import pytest
 
 from moodatlas.cli import main
 from moodatlas.plans.catalog import all_jobs
 from moodatlas.sources.document_store import DocumentStore
-from tests.builders import DAY, LEXICON, NEXT_DAY, document, frame, post, write_tables
+from tests.builders import DAY, LEXICON, NEXT_DAY, document, frame, post, write_files, write_tables
 from tests.comparison import assert_rows
 
 POSTS = [post("hope for rain", post_id=1), post("fear of rain", NEXT_DAY)]
@@ -43,6 +45,25 @@ def test_daily_takes_a_study_and_a_scorer(spark, run, tmp_path):
     assert_rows(DocumentStore(spark, str(store)).read(), expected)
 
 
+def test_files_are_landed_then_published_then_served(spark, tmp_path):
+    name, store = f"russia_Chile_{DAY}_tweets.csv", tmp_path / "store"
+    sites = write_files(tmp_path / "sites", {name: "tweet,language,near\nhope for all,en,Chile\n"})
+    arrival = datetime(2022, 3, 12, 1, 2, 3)
+    os.utime(f"{sites}/{name}", (0, arrival.replace(tzinfo=UTC).timestamp()))
+    tables = write_tables(tmp_path / "tables", lexicon=LEXICON)
+
+    for command in (
+        ["run", "land_raw_files", f"--set=files={sites}", f"--set=output={tables}"],
+        ["daily", f"--run-date={NEXT_DAY}", f"--store={store}"],
+        ["run", "dashboard_series", f"--set=store={store}", f"--save={tmp_path}/series"],
+    ):
+        main([*command, "--input", tables])
+
+    assert spark.read.parquet(f"{tables}/country_posts.parquet").first().arrived_at == arrival
+    series = spark.read.parquet(f"{tmp_path}/series")
+    assert_rows(series, [("overall", "Chile", 1, DAY, "10 Mar", 2 / 3)])
+
+
 def test_backfill(spark, run, tmp_path):
     run("backfill", "--output", tmp_path)
     assert_rows(spark.read.parquet(str(tmp_path / "results")).drop("batch_date"), RESULTS)

@@ -16,6 +16,7 @@ from moodatlas.plans import estimates
 from moodatlas.plans.inputs import lexicon_scorer
 from moodatlas.plans.inputs_sql import ANNOTATION_ITEMS, SCORED_POSTS, kept
 from moodatlas.plans.vocabulary_sql import TERM_COUNTS
+from moodatlas.session import temporary_settings
 from tests.builders import frame
 from tests.comparison import assert_rows, sql_rows
 
@@ -89,6 +90,12 @@ def test_frequent_terms_among_more_terms_than_the_sketch_holds(spark):
     assert_frequent(dict(sketches.frequent_terms(occurrences).collect()), exact)
 
 
+def test_frequent_terms_when_most_tasks_have_no_sketch(spark):
+    occurrences = frame(spark, [("war",)], "term string")
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert_rows(sketches.frequent_terms(occurrences), [("war", 1)])
+
+
 def test_sampled_means(spark, data_dir):
     exact = {location: rest for location, *rest in sql_rows(data_dir, EXACT_MEANS)}
     scored = Observation()

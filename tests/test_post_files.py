@@ -108,14 +108,15 @@ def test_landing_again_replaces_only_the_countries_and_days_it_read(spark, tmp_p
         f"russia_Niger_{NEXT_DAY}_tweets.csv": posts_csv("3,c"),
     }
     land("first", first)
-    next_day_files = data_files(tmp_path / "raw" / f"batch_date={NEXT_DAY}")
+    next_day_folder = tmp_path / "country_posts.parquet" / f"batch_date={NEXT_DAY}"
+    next_day_files = data_files(next_day_folder)
     second = {
         f"russia_Niger_{DAY}_tweets.csv": posts_csv("4,d", "4,d"),
         f"russia_Niger_{NEXT_DAY}_tweets.csv": posts_csv("5,e", "6,f"),
     }
     expected = [("Niger", DAY, 0, 2), ("Nigeria", DAY, 0, 1), ("Niger", NEXT_DAY, 0, 1)]
     assert_rows(land("second", second, run_date=NEXT_DAY), expected)
-    assert data_files(tmp_path / "raw" / f"batch_date={NEXT_DAY}") == next_day_files
+    assert data_files(next_day_folder) == next_day_files
     quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
     assert_rows(quarantine.select("file_path"), [(f"russia_Nigeria_{DAY}_tweets.csv",)])
 

@@ -65,7 +65,7 @@ def test_word_clouds_are_cut_before_their_last_shuffle(spark, sample_dir):
 
 def test_collector_files_are_parsed_once_and_in_place(spark, tmp_path):
     root = write_files(tmp_path, {"russia_Chile_2022-03-10_tweets.csv": "id\n1\n"})
-    tree = post_files.batch_tree(spark, root, COUNTRY_FILE, DEFAULT_STUDY)
+    tree = post_files.batch_tree(spark, root, DEFAULT_STUDY, kind=COUNTRY_FILE)
     plan = physical_plan(post_files.good_records(post_files.checked_records(tree)))
     assert operators(plan, "Exchange") == 0 and "Python" not in plan
     assert plan.count("regexp_extract_all(") == len(["records", "header", "fields"])

@@ -8,11 +8,12 @@ from types import SimpleNamespace
 import pytest
 
 from moodatlas import Study
+from moodatlas.filesystem import exists
 from moodatlas.plans.publishing import daily_sentiment
 from moodatlas.schemas import SchemaMismatch
 from moodatlas.session import temporary_settings
 from moodatlas.sources.databases import embedded_database_url
-from moodatlas.workspace import materialize, shared_folder
+from moodatlas.workspace import materialize, scratch_scope, shared_folder
 from tests.builders import LEXICON, frame, post, write_tables
 
 
@@ -64,6 +65,19 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert sorted(row.id for row in stored.collect()) == [0, 1, 2]
 
 
+def test_a_scope_removes_its_own_tables_and_no_others(spark):
+    def stored_file() -> str:
+        return materialize(spark.range(1), "numbers").inputFiles()[0]
+
+    before = stored_file()
+    with scratch_scope(spark):
+        outer = stored_file()
+        with scratch_scope(spark):
+            inner = stored_file()
+        assert exists(spark, outer) and not exists(spark, inner)
+    assert exists(spark, before) and not exists(spark, outer)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     named = session_with(spark_master="yarn", spark_checkpoint_dir="hdfs:///shared/")
     assert shared_folder(named) == "hdfs:///shared"

@@ -93,8 +93,9 @@ def test_partitions_are_reported_exactly(spark, tmp_path):
     table = PartitionedTable(spark, str(tmp_path), RESULTS, ("view", "date", "count"))
     rows = frame(spark, [("overall", "Chile", day, 0.5, 7) for day in days], RESULTS)
     expected = {("overall", day, 7) for day in days}
-    assert table.replace_partitions(rows) == expected
-    assert table.partitions() == expected
+    table.replace_partitions(rows)
+    assert table.partitions() == table.partitions_of(rows) == expected
+    assert table.partitions(date=None) == {("overall", None, 7)}
     assert_rows(table.read(expected), rows)
 
 

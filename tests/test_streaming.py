@@ -118,3 +118,8 @@ def test_a_history_cannot_be_replayed_into_a_used_folder(spark, root):
     with pytest.raises(Exception, match="already exists"):
         stream.replay(history, "arrived_at", 1)
     assert stream.read().count() == 1
+
+
+def test_an_inbox_path_that_spark_would_take_as_a_pattern_is_refused(spark, root, tmp_path):
+    with pytest.raises(ValueError, match="brackets"):
+        jobs.LandingStream(spark, root).catch_up(str(tmp_path / "inbox[1]"))
