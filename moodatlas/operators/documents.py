@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodatlas.functions.dates import leading_date
+from moodatlas.operators.execution import with_column_once
 
 
 def check_documents(documents: DataFrame) -> DataFrame:
@@ -19,12 +20,13 @@ def check_documents(documents: DataFrame) -> DataFrame:
         .when(F.col("date").isNull(), "bad_date")
         .when(F.col("count").isNull(), "missing_count")
     )
-    return documents.select(
+    dated = with_column_once(documents, "date", leading_date(F.col("doc_date")))
+    return dated.select(
         "doc_id",
         F.col("view_name").alias("view"),
         "location",
         "doc_date",
-        leading_date(F.col("doc_date")).alias("date"),
+        "date",
         "sentiment",
         F.col("post_count").alias("count"),
     ).withColumn("error", error)

@@ -68,9 +68,8 @@ def _open_envelopes(responses: DataFrame) -> DataFrame:
         parsed = with_column_once(responses, "sealed", sealed)
     is_whole = F.try_variant_get("sealed", "$[1]", "bigint") == seal
     json = F.when(is_whole, F.try_variant_get("sealed", "$[0]", "variant"))
-    return parsed.withColumn("json", json).withColumn(
-        "points", js.as_array(js.member(F.col("json"), ENVELOPE))
-    )
+    points = js.as_array(js.member(F.col("json"), ENVELOPE))
+    return with_column_once(parsed.withColumn("json", json), "points", points)
 
 
 def _point_fields(point: Column) -> dict[str, Column]:

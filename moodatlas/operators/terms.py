@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodatlas.functions.text import words
+from moodatlas.operators.execution import with_column_once
 from moodatlas.operators.ranking import top_k_per_group, with_position
 from moodatlas.operators.word_lists import WordLists
 
@@ -33,18 +34,14 @@ def count_terms(posts: DataFrame, stop_words: WordLists, *keys: str) -> DataFram
 def term_statistics(posts: DataFrame, stop_words: WordLists, *keys: str) -> DataFrame:
     """Per ``keys`` and term, its occurrences ``n`` and the number ``n_posts`` of posts holding it.
 
-    Scored posts also give the mean ``sentiment`` of those posts. Each post lists its distinct words
-    and then all its words, so both counts come from one aggregation and posts need no key.
+    Scored posts also give the mean ``sentiment`` of those posts. A post's words are sorted, and the
+    first of equal ones stands for the post, so one aggregation gives both counts without a key.
     """
-    all_words, distinct_words = F.col("_words"), F.col("_distinct")
-    listed = (
-        posts.withColumn("_words", words(F.col("text")))
-        .withColumn("_distinct", F.array_distinct(all_words))
-        .withColumn("_n_distinct", F.size(distinct_words))
-        .select("*", F.posexplode(F.concat(distinct_words, all_words)).alias("_index", "term"))
+    listed = with_column_once(posts, "_words", F.sort_array(words(F.col("text")))).select(
+        "*", F.posexplode("_words").alias("_index", "term")
     )
-    for_post = F.col("_index") < F.col("_n_distinct")
-    measures = [F.count_if(~for_post).alias("n"), F.count_if(for_post).alias("n_posts")]
+    for_post = ~F.get("_words", F.col("_index") - 1).eqNullSafe(F.col("term"))
+    measures = [F.count("*").alias("n"), F.count_if(for_post).alias("n_posts")]
     if "sentiment" in posts.columns:
         measures.append(F.avg(F.when(for_post, F.col("sentiment"))).alias("sentiment"))
     return stop_words.drop_listed(listed, "term").groupBy(*keys, "term").agg(*measures)
@@ -56,6 +53,7 @@ def _most_frequent_first() -> list[Column]:
 
 def top_terms(counts: DataFrame, k: int = WORD_CLOUD_SIZE) -> DataFrame:
     """The ``k`` most frequent terms, with their ``position`` and their ``weight`` up to 1."""
+    # Every task keeps its own top k, so this window without partitions sees k rows at most.
     in_order = Window.orderBy(*_most_frequent_first())
     return (
         counts.orderBy(*_most_frequent_first())

@@ -66,7 +66,7 @@ class AnnotationScorer:
 
     def __init__(self, annotations: DataFrame, key: str = POSITIVE) -> None:
         score = score_by_key(F.col("metadata"), key)
-        self.scores = _distinct_elements(annotations, sentiment=score).drop("position")
+        self._scores = _distinct_elements(annotations, sentiment=score).drop("position")
 
     def __call__(self, posts: DataFrame) -> DataFrame:
-        return posts.join(self.scores, "post_id")
+        return posts.join(self._scores, "post_id")

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, RegexTokenizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodatlas.filesystem import escape_glob
+from moodatlas.functions.text import words
 from moodatlas.scoring import NEGATIVE, NEUTRAL, POSITIVE
 
 DEFAULT_FEATURES = 1 << 17
@@ -25,6 +26,10 @@ def predicted_label(sentiment: Column) -> Column:
     return F.when(sentiment > NEUTRAL, POSITIVE).otherwise(NEGATIVE)
 
 
+def _with_words(posts: DataFrame) -> DataFrame:
+    return posts.withColumn("_words", words(F.coalesce("text", F.lit(""))))
+
+
 def train_model(rated: DataFrame, n_features: int = DEFAULT_FEATURES) -> PipelineModel:
     """Fit naive Bayes to the columns ``text`` and ``label``.
 
@@ -37,17 +42,16 @@ def train_model(rated: DataFrame, n_features: int = DEFAULT_FEATURES) -> Pipelin
         F.lit("").alias("text"), F.col("id").cast("double").alias("_class")
     )
     stages = [
-        RegexTokenizer(inputCol="text", outputCol="_words", pattern=" ", toLowercase=False),
         HashingTF(inputCol="_words", outputCol="_features", numFeatures=n_features, binary=True),
-        NaiveBayes(featuresCol="_features", labelCol="_class"),
+        NaiveBayes(featuresCol="_features", labelCol="_class", rawPredictionCol=""),
     ]
-    return Pipeline(stages=stages).fit(examples.unionByName(prior))
+    return Pipeline(stages=stages).fit(_with_words(examples.unionByName(prior)))
 
 
 class ModelScorer:
     """Scores with any MLlib pipeline that turns ``text`` into a ``probability`` vector.
 
-    Class 1 is taken as positive.
+    Class 1 is taken as positive. A pipeline without a tokenizer can take its words from ``_words``.
     """
 
     def __init__(self, model: PipelineModel) -> None:
@@ -59,5 +63,5 @@ class ModelScorer:
         return cls(PipelineModel.load(escape_glob(folder)))
 
     def __call__(self, posts: DataFrame) -> DataFrame:
-        sentiment = vector_to_array(F.col("probability"))[1]
-        return self._model.transform(posts).select(*posts.columns, sentiment.alias("sentiment"))
+        sentiment = vector_to_array(F.col("probability"))[1].alias("sentiment")
+        return self._model.transform(_with_words(posts)).select(*posts.columns, sentiment)

@@ -46,8 +46,7 @@ class LinkTable:
 
     def merge(self, hits: DataFrame) -> None:
         """Merge a load of city hits into the stored table. Null links count as one link."""
-        sightings = hits.select(*_SIGHTINGS.names).dropDuplicates(["ingest_seq"])
-        self._sightings.append(sightings.join(self._sightings.read(), "ingest_seq", "left_anti"))
+        self._note_sightings(hits)
         totals = self._sightings.read().groupBy("link").agg(F.count("*").alias("n_hits"))
         latest = _one_per_link(
             hits.withColumns({"n_hits": F.lit(1), "first_batch_date": F.col("batch_date")})
@@ -64,6 +63,13 @@ class LinkTable:
             merged = _one_per_link(self._links.read(touched).unionByName(incoming))
             self._links.replace(merged, touched)
 
+    def _note_sightings(self, hits: DataFrame) -> None:
+        # A load is usually newer than all before it, and then this range skips every stored file.
+        first, last = hits.agg(F.min("ingest_seq"), F.max("ingest_seq")).first()
+        known = self._sightings.read().where(F.col("ingest_seq").between(first, last))
+        sightings = hits.select(*_SIGHTINGS.names).distinct()
+        self._sightings.append(sightings.join(known, "ingest_seq", "left_anti"))
+
 
 def _one_per_link(rows: DataFrame) -> DataFrame:
     """Combine the rows of each link. Totals only grow, so the greatest is the current one."""

@@ -6,6 +6,7 @@ import uuid
 from datetime import date, timedelta
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from moodatlas import Study
@@ -62,6 +63,19 @@ def test_language_topics_dates_and_scorer_are_parameters(spark, data_dir):
     assert_rows(published, expected)
 
 
+def test_retried_tasks_neither_lose_nor_repeat_posts(spark, data_dir):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("made-up loss of an executor")
+
+    def flaky_scorer(posts):
+        scored = LexiconScorer(frame(spark, LEXICON, "lexicon"))(posts)
+        return scored.mapInArrow(fail_once, scored.schema)
+
+    assert_rows(publishing.daily_sentiment(spark, data_dir, scorer=flaky_scorer), RESULTS)
+
+
 def test_unusable_scores_count_as_posts_but_not_as_scores(spark, tmp_path):
     scores = [{"metadata": [("positive", value)]} for value in ("0.5", "n/a")]
     data_dir = write_tables(
