@@ -18,6 +18,8 @@ from moodatlas.operators.cleaning import clean_posts, in_included_batch, kept_po
 from moodatlas.scoring import Scorer
 from moodatlas.study import DEFAULT_STUDY, Study
 
+_TOTALS = ("score_sum", "n_scored", "n_rows")
+
 
 def explode_views(scored: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """One row per post and ``view`` that it enters, so that all views share one aggregation."""
@@ -40,12 +42,15 @@ def score_totals(scored: DataFrame, *keys: Column | str) -> DataFrame:
     )
 
 
-def mean_of_totals() -> list[Column]:
-    """The aggregates that turn rows of ``score_totals`` into ``sentiment`` and ``count``."""
-    return [
-        F.try_divide(F.sum("score_sum"), F.sum("n_scored")).alias("sentiment"),
-        F.sum("n_rows").alias("count"),
-    ]
+def added_totals() -> list[Column]:
+    """The aggregates that add up rows of ``score_totals``."""
+    return [F.sum(name).alias(name) for name in _TOTALS]
+
+
+def means_of_totals(totals: DataFrame) -> DataFrame:
+    """Turn rows of ``score_totals`` into those of ``mean_sentiment``."""
+    means = {"sentiment": F.try_divide("score_sum", "n_scored"), "count": F.col("n_rows")}
+    return totals.withColumns(means).drop(*_TOTALS)
 
 
 def daily_views(
@@ -83,7 +88,8 @@ def weekly_rollup(scored: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
             "location",
             "week",
         )
-        .agg(F.get(levels, F.grouping_id().cast("int")).alias("level"), *mean_of_totals())
+        .agg(F.get(levels, F.grouping_id().cast("int")).alias("level"), *added_totals())
+        .transform(means_of_totals)
         .select("view", "level", "location", "week", "sentiment", "count")
     )
 

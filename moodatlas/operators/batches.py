@@ -28,9 +28,9 @@ PREVIEW_COLUMNS = (
 )
 
 
-def latest_hits(hits: DataFrame, sequence: str = "ingest_seq") -> DataFrame:
+def latest_hits(hits: DataFrame) -> DataFrame:
     """The last sighting of each link in each city batch, which has the freshest counts."""
-    return keep_last(hits, (*CITY_BATCH, "link"), sequence)
+    return keep_last(hits, (*CITY_BATCH, "link"), "ingest_seq")
 
 
 def drop_ads(hits: DataFrame) -> DataFrame:

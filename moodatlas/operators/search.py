@@ -96,7 +96,10 @@ def keyword_hits(archive: DataFrame, cities: DataFrame, study: Study = DEFAULT_S
 def collect_batches(
     archive: DataFrame, cities: DataFrame, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Country batches of the posts that each feed finds, with a link once per city and day."""
+    """Country batches of the posts that each feed finds, with a link once per city and day.
+
+    The archive numbers posts as it stores them, so the greatest id is a link's last sighting.
+    """
     feeds = [
         F.when(contains_any(F.col("lowered"), keywords), feed)
         for feed, keywords in study.feeds.items()
@@ -105,10 +108,11 @@ def collect_batches(
         _searchable(archive, cities, study)
         .withColumn("feed", F.explode(F.array(*feeds)))
         .where(F.col("feed").isNotNull())
+        .withColumn("ingest_seq", F.col("post_id"))
         .drop("lowered")
     )
     clock = (part("created_at") for part in (F.hour, F.minute, F.second))
-    return stamp_batch(latest_hits(hits, "post_id")).withColumn(
+    return stamp_batch(latest_hits(hits)).withColumn(
         "post_time", F.format_string("%02d:%02d:%02d", *clock)
     )
 

@@ -97,7 +97,7 @@ def collect_feeds(
 def write_country_batches(hits: DataFrame, folder: str) -> DataFrame:
     """File the surviving city hits as country batches, and return all batches in ``folder``."""
     survivors = batches.surviving_hits(hits).withColumn("posted_on", F.col("post_date"))
-    files = batch_files(hits.sparkSession, folder, schemas.CITY_POSTS)
+    files = batch_files(hits.sparkSession, folder, schemas.COUNTRY_BATCHES)
     order = [F.asc("country"), F.asc("city"), *batches.newest_first("posted_on")]
     files.replace_partitions(batches.stamp_batch(survivors), order)
     return files.read()

@@ -18,13 +18,14 @@ from moodatlas.operators import profiles
 from moodatlas.operators.batches import stamp_batch
 from moodatlas.operators.cleaning import in_included_batch
 from moodatlas.operators.lookups import lookup_side
+from moodatlas.plans.collection import write_country_batches
 from moodatlas.plans.inputs import collector_folder
 from moodatlas.schemas import DATE, STRING, schema_of
 from moodatlas.sources import post_files
-from moodatlas.sources.csv_tables import batch_files
-from moodatlas.sources.file_tree import FileTree
+from moodatlas.sources.csv_tables import batch_files, read_csv
+from moodatlas.sources.file_tree import FileTree, file_time
 from moodatlas.sources.partitioned import PartitionedTable
-from moodatlas.sources.post_files import bad_records, checked_records, good_records
+from moodatlas.sources.post_files import bad_records, checked_records, good_posts, good_records
 from moodatlas.sources.tables import load_table
 from moodatlas.study import DEFAULT_RUN_DATE, DEFAULT_STUDY, Study, day_before
 from moodatlas.workspace import new_folder
@@ -41,6 +42,13 @@ def _daily_table(spark: SparkSession, path: str, schema: StructType) -> Partitio
     return PartitionedTable(spark, path, schema, partition_by=("batch_date",), sort_by=("country",))
 
 
+def _land(posts: DataFrame, path: str) -> DataFrame:
+    """Replace the countries and days of ``posts`` in a raw table, and return the whole table."""
+    raw = _daily_table(posts.sparkSession, path, schemas.COUNTRY_POSTS)
+    raw.replace_groups(posts, posts.select(*_LANDING_UNIT))
+    return raw.read()
+
+
 def parse_file_keys(
     spark: SparkSession, data_dir: str, *, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
@@ -110,7 +118,9 @@ def combine_city_files(
     output = output or new_folder(spark, "combined")
     root = collector_folder(spark, data_dir, files)
     tree = post_files.batch_tree(spark, root, study, kind=CITY_FILE, feed=feed, country=country)
-    posts = stamp_batch(post_files.as_country_posts(good_records(checked_records(tree))))
+    posts = stamp_batch(good_posts(checked_records(tree))).withColumn(
+        "ingest_seq", F.lit(None).cast("bigint")
+    )
     merged = batch_files(spark, f"{output}/batches", schemas.COUNTRY_BATCHES)
     merged.replace_groups(posts, posts.select("batch_date", "feed", "country"))
     return merged.read().select(
@@ -144,13 +154,37 @@ def land_raw_files(
     day = day_before(run_date) if run_date else None
     tree = post_files.batch_tree(spark, root, study, kind=COUNTRY_FILE, batch_date=day)
     checked = checked_records(tree).where(in_included_batch(study))
-    posts = post_files.as_country_posts(good_records(checked))
+    posts = good_posts(checked)
 
     quarantine = _daily_table(spark, f"{output}/quarantine", _BAD_BATCH_RECORDS)
     quarantine.replace_groups(bad_records(checked), checked.select(*_LANDING_UNIT))
-    raw = _daily_table(spark, f"{output}/country_posts.parquet", schemas.COUNTRY_POSTS)
-    raw.replace_groups(posts, posts.select(*_LANDING_UNIT))
-    return profiles.landed_totals(raw.read(), study)
+    return profiles.landed_totals(_land(posts, f"{output}/country_posts.parquet"), study)
+
+
+def land_country_batches(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    batches: str | None = None,
+    output: str | None = None,
+    run_date: date | None = None,
+    study: Study = DEFAULT_STUDY,
+) -> DataFrame:
+    """Land the CSV batches that this library's own collecting and merging jobs have written.
+
+    ``batches`` is their folder; without it, batches are first prepared from ``city_posts``. The
+    output, the totals returned and ``run_date`` are as in ``land_raw_files``.
+    """
+    output = output or new_folder(spark, "landing")
+    if batches is None:
+        hits = load_table(spark, data_dir, "city_posts", check=True)
+        filed = write_country_batches(hits, new_folder(spark, "batches"))
+    else:
+        filed = read_csv(spark, batches, schemas.COUNTRY_BATCHES)
+    if run_date is not None:
+        filed = filed.where(F.col("batch_date") == day_before(run_date))
+    posts = filed.withColumn("arrived_at", file_time()).where(in_included_batch(study))
+    return profiles.landed_totals(_land(posts, f"{output}/country_posts.parquet"), study)
 
 
 def land_manifest_countries(
@@ -164,6 +198,5 @@ def land_manifest_countries(
     manifest = lookup_side(load_table(spark, data_dir, "country_manifest", check=True))
     posts = load_table(spark, data_dir, "country_posts", check=True)
     listed = posts.where(in_included_batch(study)).join(manifest, "country", "left_semi")
-    raw = _daily_table(spark, f"{output}/raw", schemas.COUNTRY_POSTS)
-    raw.replace_groups(listed, listed.select(*_LANDING_UNIT))
-    return raw.read().select("country", "batch_date", "feed", "post_id", "tweet", "lang", "near")
+    landed = _land(listed, f"{output}/raw")
+    return landed.select("country", "batch_date", "feed", "post_id", "tweet", "lang", "near")

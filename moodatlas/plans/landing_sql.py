@@ -1,6 +1,6 @@
 """DuckDB SQL for what the file jobs return with their default arguments."""
 
-from moodatlas.plans.inputs_sql import FILE_KEYS, FILE_RECORDS, IS_INCLUDED
+from moodatlas.plans.inputs_sql import FILE_KEYS, FILE_RECORDS, IS_INCLUDED, SURVIVING_HITS
 
 PARSE_FILE_KEYS = f"""
 WITH {FILE_KEYS}
@@ -53,6 +53,14 @@ FROM good JOIN file_keys USING (file_path)
 WHERE kind = 'country' AND {IS_INCLUDED} GROUP BY country, batch_date
 """
 
+LAND_COUNTRY_BATCHES = f"""
+WITH {SURVIVING_HITS}
+SELECT country, batch_date, count(*) FILTER (feed = 'ukraine') AS n_ukraine,
+    count(*) FILTER (feed = 'russia') AS n_russia, count(DISTINCT post_id) AS n_ids,
+    sum(coalesce(length(tweet), 0))::BIGINT AS tweet_chars
+FROM survivors WHERE {IS_INCLUDED} GROUP BY country, batch_date
+"""
+
 LAND_MANIFEST_COUNTRIES = f"""
 SELECT country, batch_date, feed, post_id, tweet, lang, near FROM country_posts
 WHERE country IN (SELECT country FROM country_manifest) AND {IS_INCLUDED}

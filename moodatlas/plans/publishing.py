@@ -97,7 +97,7 @@ def daily_sentiment_from_files(
     """Run the main job straight from the collector's country files, skipping bad records."""
     root = collector_folder(spark, data_dir, files)
     tree = post_files.batch_tree(spark, root, study, kind=COUNTRY_FILE)
-    posts = post_files.as_country_posts(post_files.good_records(post_files.checked_records(tree)))
+    posts = post_files.good_posts(post_files.checked_records(tree))
     scorer = scorer or lexicon_scorer(spark, data_dir, check=True)
     published = _open_store(spark, store)
     published.write(daily_views(posts, scorer, study), mode)

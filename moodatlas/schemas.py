@@ -57,13 +57,14 @@ _HIT_COLUMNS = {
     "near": STRING,
 }
 
-COUNTRY_BATCHES = schema_of(**_HIT_COLUMNS, feed=STRING, country=STRING, batch_date=DATE)
 COUNTRY_POSTS = schema_of(
     **_HIT_COLUMNS, feed=STRING, country=STRING, batch_date=DATE, arrived_at=UTC_CLOCK
 )
 CITY_POSTS = schema_of(
     ingest_seq=BIGINT, feed=STRING, country=STRING, city=STRING, batch_date=DATE, **_HIT_COLUMNS
 )
+# A country batch keeps all the columns of the city hits that were merged into it.
+COUNTRY_BATCHES = CITY_POSTS
 POST_ARCHIVE = schema_of(post_id=BIGINT, created_at=UTC_CLOCK, city_id=BIGINT, **_POST_COLUMNS)
 RAW_FILES = schema_of(file_path=STRING, modified_at=UTC_CLOCK, file_text=STRING)
 ANNOTATIONS = T.ArrayType(schema_of(metadata=T.MapType(STRING, STRING)))

@@ -39,6 +39,12 @@ def _original_path(stored_path: Column) -> Column:
     return stored_path
 
 
+def file_time() -> Column:
+    """When the file that a scanned row comes from was last written, as a UTC clock time."""
+    since_epoch = F.unix_micros("_metadata.file_modification_time")
+    return F.timestamp_add("MICROSECOND", since_epoch, F.lit("1970-01-01").cast("timestamp_ntz"))
+
+
 def lay_out(files: DataFrame, root: str) -> None:
     """Write each row's ``file_text`` to ``<root>/<file_path>``, from the executors.
 
@@ -65,7 +71,9 @@ def lay_out(files: DataFrame, root: str) -> None:
         _stored_path(F.col("file_path")).alias("path"),
         F.col("file_text").cast("binary").alias("content"),
     )
-    contents.mapInArrow(write_files, "path string").write.format("noop").mode("append").save()
+    # A row is a whole file, so the usual thousands of rows per batch might not fit in memory.
+    with temporary_settings(spark, {"spark.sql.parquet.columnarReaderBatchSize": "16"}):
+        contents.mapInArrow(write_files, "path string").write.format("noop").mode("append").save()
 
 
 @dataclass(frozen=True)
@@ -112,6 +120,8 @@ class FileTree:
         return self._scan("binaryFile")
 
     def _scan(self, source: str, **options: str) -> DataFrame:
+        if not filesystem.exists(self.spark, self.root):
+            raise FileNotFoundError(f"there is no folder {self.root}")
         folders = filesystem.find_folders(self.spark, self.root, self.folders)
         reader = self.spark.read.options(recursiveFileLookup="true", pathGlobFilter=self.names)
         with temporary_settings(self.spark, filesystem.LISTING_SETTINGS):
@@ -119,9 +129,7 @@ class FileTree:
 
     def _select(self, scan: DataFrame, *columns: Column) -> DataFrame:
         file_path = self._relative_path(F.col("_metadata.file_path"))
-        since_epoch = F.unix_micros("_metadata.file_modification_time")
-        epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-        modified_at = F.timestamp_add("MICROSECOND", since_epoch, epoch).alias("modified_at")
+        modified_at = file_time().alias("modified_at")
         rows = self._filter(scan.select(file_path, modified_at, "_metadata.file_size", *columns))
         return rows.withColumns(dict(self.attributes)).drop("modified_at")
 

@@ -11,7 +11,6 @@ from moodatlas.functions.csv_text import field_value, split_fields
 from moodatlas.functions.file_names import file_keys
 from moodatlas.functions.numbers import parse_count, parse_id
 from moodatlas.operators.execution import with_column_once
-from moodatlas.schemas import COUNTRY_POSTS
 from moodatlas.sources.csv_records import MAX_WHOLE_FILE_BYTES, read_records
 from moodatlas.sources.file_tree import FileTree
 from moodatlas.study import Study
@@ -40,7 +39,7 @@ _NUMBER_PARSERS = {
     "likes_count": parse_count,
 }
 # The file columns that have another name in the tables.
-TABLE_NAMES = {
+_TABLE_NAMES = {
     "id": "post_id",
     "date": "post_date",
     "time": "post_time",
@@ -131,9 +130,9 @@ def bad_records(checked: DataFrame) -> DataFrame:
     return bad.withColumnRenamed("status", "reason").drop("n_missing_columns", *FILE_COLUMNS)
 
 
-def as_country_posts(records: DataFrame) -> DataFrame:
-    """The good records of a ``batch_tree`` as rows of the table ``country_posts``."""
-    return records.withColumnsRenamed(TABLE_NAMES).select(*COUNTRY_POSTS.names)
+def good_posts(checked: DataFrame) -> DataFrame:
+    """``good_records`` under the column names of the post tables."""
+    return good_records(checked).withColumnsRenamed(_TABLE_NAMES)
 
 
 def file_report(paths: DataFrame, checked: DataFrame) -> DataFrame:

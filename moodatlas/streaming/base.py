@@ -66,32 +66,64 @@ class DailyStream(InboxStream):
     """A stream whose output is filed by day and corrected by rows of any lateness.
 
     Each micro-batch is reduced to a summary, which is stored under its days and the batch's number.
-    The days it touched are then published again from all their summaries. Both writes replace, so a
+    The days it touched are then published again from their summaries. Every write replaces, so a
     micro-batch that is repeated after a failure counts once. Old days cost no executor memory,
     which is what lets the job do without a watermark.
+
+    Whenever a day has gathered ``summaries_per_rollup`` summaries, their combination is stored and
+    takes their place. A micro-batch therefore never reads more than that many for a day.
     """
 
     day_column: ClassVar[str]
+    summaries_per_rollup: ClassVar[int] = 16
 
     @abstractmethod
     def _summarize(self, rows: DataFrame) -> DataFrame:
-        """Reduce one micro-batch to rows that can be combined with those of the others."""
+        """Reduce one micro-batch to its summary."""
+
+    @abstractmethod
+    def _combine(self, summaries: DataFrame) -> DataFrame:
+        """Reduce the rows of several summaries to one summary with the same columns."""
 
     @abstractmethod
-    def _publish(self, summaries: DataFrame, days: Collection[date | None]) -> None:
-        """Replace the output of ``days``, given all summaries of these days."""
+    def _publish(self, summary: DataFrame, days: Collection[date | None]) -> None:
+        """Replace the output of ``days``, given the summary of all their rows so far."""
 
     def absorb(self, rows: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch. Doing so again under the same ``batch_id`` changes nothing."""
+        this_batch = F.lit(batch_id).cast("bigint")
         with scratch_scope(self.spark):
-            summary = self._summarize(rows).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            summaries = PartitionedTable(
-                self.spark, f"{self.root}/summaries", summary.schema, (self.day_column, "batch_id")
-            )
+            summary = self._summarize(rows).withColumn("batch_id", this_batch)
+            summaries = self._by_day_and_batch("summaries", summary.schema)
+            rollups = self._by_day_and_batch("rollups", summary.schema)
             summaries.replace_partitions(summary)
             days = {day for day, _ in summaries.partitions(batch_id=batch_id)}
-            if days:
-                self._publish(summaries.read((day,) for day in days).drop("batch_id"), days)
+            if not days:
+                return
+
+            last_rollups, later_summaries, due = [], [], []
+            for day in days:
+                earlier = [n for n in self._batches(rollups, day) if n < batch_id]
+                rolled_up_to = max(earlier, default=-1)
+                later = [(day, n) for n in self._batches(summaries, day) if n > rolled_up_to]
+                last_rollups.append((day, rolled_up_to))
+                later_summaries += later
+                if len(later) >= self.summaries_per_rollup:
+                    due.append(day)
+
+            parts = rollups.read(last_rollups).unionByName(summaries.read(later_summaries))
+            combined = self._combine(parts.drop("batch_id"))
+            self._publish(combined, days)
+            for day in due:
+                of_day = combined.where(F.col(self.day_column).eqNullSafe(day))
+                rollups.replace_partitions(of_day.withColumn("batch_id", this_batch))
+
+    def _by_day_and_batch(self, name: str, schema: StructType) -> PartitionedTable:
+        partition_by = (self.day_column, "batch_id")
+        return PartitionedTable(self.spark, f"{self.root}/{name}", schema, partition_by)
+
+    def _batches(self, table: PartitionedTable, day: date | None) -> list[int]:
+        return [batch_id for _, batch_id in table.partitions(**{self.day_column: day})]
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         return rows.writeStream.foreachBatch(self.absorb)

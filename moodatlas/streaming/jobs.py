@@ -11,8 +11,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from moodatlas import schemas
 from moodatlas.operators import cleaning
-from moodatlas.operators.aggregates import explode_views, mean_of_totals, score_totals
-from moodatlas.operators.batches import latest_hits, surviving_hits
+from moodatlas.operators.aggregates import (
+    added_totals,
+    explode_views,
+    means_of_totals,
+    score_totals,
+)
+from moodatlas.operators.batches import drop_ads, latest_hits
 from moodatlas.operators.terms import WORD_CLOUD_SIZE, count_terms, top_terms_per_group
 from moodatlas.operators.word_lists import StopWords
 from moodatlas.schemas import BIGINT, DATE, DOUBLE, INT, STRING, UTC_CLOCK, schema_of
@@ -68,8 +73,11 @@ class CityBatchStream(DailyStream):
     def _summarize(self, rows: DataFrame) -> DataFrame:
         return latest_hits(rows)
 
-    def _publish(self, summaries: DataFrame, days: Collection[date | None]) -> None:
-        self._table.replace(surviving_hits(summaries), ((day,) for day in days))
+    def _combine(self, summaries: DataFrame) -> DataFrame:
+        return latest_hits(summaries)
+
+    def _publish(self, summary: DataFrame, days: Collection[date | None]) -> None:
+        self._table.replace(drop_ads(summary), ((day,) for day in days))
 
 
 class SentimentStream(DailyStream):
@@ -93,8 +101,11 @@ class SentimentStream(DailyStream):
         scored = self._scorer(cleaning.clean_posts(rows, self._study))
         return score_totals(explode_views(scored, self._study), *RESULT_KEY)
 
-    def _publish(self, summaries: DataFrame, days: Collection[date | None]) -> None:
-        self._store.replace_dates(summaries.groupBy(*RESULT_KEY).agg(*mean_of_totals()), days)
+    def _combine(self, summaries: DataFrame) -> DataFrame:
+        return summaries.groupBy(*RESULT_KEY).agg(*added_totals())
+
+    def _publish(self, summary: DataFrame, days: Collection[date | None]) -> None:
+        self._store.replace_dates(means_of_totals(summary), days)
 
 
 class TopicWindowStream(DailyStream):
@@ -130,9 +141,11 @@ class TopicWindowStream(DailyStream):
         start = F.col("window.start")
         return totals.withColumns({"window_start": start, "day": start.cast("date")}).drop("window")
 
-    def _publish(self, summaries: DataFrame, days: Collection[date | None]) -> None:
-        windows = summaries.groupBy("day", "window_start", "topic").agg(*mean_of_totals())
-        self._table.replace_partitions(windows)
+    def _combine(self, summaries: DataFrame) -> DataFrame:
+        return summaries.groupBy("day", "window_start", "topic").agg(*added_totals())
+
+    def _publish(self, summary: DataFrame, days: Collection[date | None]) -> None:
+        self._table.replace_partitions(means_of_totals(summary))
 
 
 class WordCloudStream(DailyStream):
@@ -165,6 +178,8 @@ class WordCloudStream(DailyStream):
         posts = cleaning.with_clean_text(cleaning.kept_posts(rows, self._study))
         return count_terms(posts, self._stop_words, "batch_date")
 
-    def _publish(self, summaries: DataFrame, days: Collection[date | None]) -> None:
-        counts = summaries.groupBy("batch_date", "term").agg(F.sum("n").alias("n"))
-        self._table.replace_partitions(top_terms_per_group(counts, ["batch_date"], self._size))
+    def _combine(self, summaries: DataFrame) -> DataFrame:
+        return summaries.groupBy("batch_date", "term").agg(F.sum("n").alias("n"))
+
+    def _publish(self, summary: DataFrame, days: Collection[date | None]) -> None:
+        self._table.replace_partitions(top_terms_per_group(summary, ["batch_date"], self._size))

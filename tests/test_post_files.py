@@ -85,6 +85,11 @@ def test_a_day_is_read_without_listing_any_other(spark, tmp_path):
     assert landing.read_day_folder(spark, "", files=root, run_date=date(2030, 1, 1)).isEmpty()
 
 
+def test_a_mistyped_root_is_an_error_and_not_an_empty_folder(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no folder"):
+        landing.read_post_files(spark, "", files=str(tmp_path / "nowhere"))
+
+
 def test_bad_records_are_set_aside_until_they_are_mended(spark, tmp_path):
     def quarantined(*records: str):
         root = write_files(tmp_path / "in", {"a.csv": posts_csv(*records)})
@@ -138,3 +143,5 @@ def test_merging_one_country_leaves_its_inputs_and_other_countries_alone(spark,
     assert merged_ids(country="Nigeria") == [1, 2, 3]
     assert merged_ids() == [1, 2, 3, 4]
     assert all((tmp_path / name).exists() for name in files)
+    landed = landing.land_country_batches(spark, "", batches=f"{root}/batches", run_date=NEXT_DAY)
+    assert_rows(landed, [("Niger", DAY, 1, 2, 3, 3), ("Nigeria", DAY, 0, 1, 1, 1)])

@@ -72,6 +72,22 @@ def test_a_micro_batch_that_fails_after_publishing_counts_once(spark, root, inbo
     assert_rows(results, [("overall", "Chile", DAY, 2 / 3, 2)])
 
 
+def test_rollups_take_the_place_of_old_summaries(spark, root, scorer, tmp_path):
+    class OftenRolledUp(jobs.SentimentStream):
+        summaries_per_rollup = 2
+
+    stream = OftenRolledUp(spark, root, scorer)
+    rows = frame(spark, [post(), post(post_date=None)], "country_posts")
+    for batch_id in (0, 1, 1):
+        stream.absorb(rows, batch_id)
+    # Deliberate corruption: the job would fail if it still read these files.
+    for rolled_up in data_files(tmp_path / "stream/summaries"):
+        rolled_up.write_text("made-up garbage")
+    for batch_id in (2, 3, 3, 4):
+        stream.absorb(rows, batch_id)
+    assert_rows(stream.read(), [("overall", "Chile", day, 2 / 3, 5) for day in (DAY, None)])
+
+
 def test_a_running_stream_scores_with_a_joined_lexicon(spark, root, inbox):
     joined = LexiconScorer(frame(spark, LEXICON, "lexicon"), max_inline_words=0)
     stream = jobs.SentimentStream(spark, root, joined)
