@@ -51,9 +51,9 @@ def reachable_tags(
         if wide_members is not None:
             steps = steps.unionByName(_wide_steps(wide_members, recent, hops, study))
             steps = _merge_evidence(steps, "topic", "tag", "neighbour").where(_has_two_posts())
-        neighbours = steps.select("topic", F.col("neighbour").alias("tag")).distinct()
-        unseen = neighbours.join(recent, ["topic", "tag"], "left_anti")
-        levels.append(materialize(unseen.withColumn("hops", F.lit(hops + 1)), "tag-level"))
+        known = recent.union(steps.select("topic", "neighbour", F.lit(hops + 1)))
+        nearest = known.groupBy("topic", "tag").agg(F.min("hops").alias("hops"))
+        levels.append(materialize(nearest.where(F.col("hops") > hops), "tag-level"))
     return reduce(DataFrame.union, levels)
 
 

@@ -42,11 +42,11 @@ def _daily_table(spark: SparkSession, path: str, schema: StructType) -> Partitio
     return PartitionedTable(spark, path, schema, partition_by=("batch_date",), sort_by=("country",))
 
 
-def _land(posts: DataFrame, path: str) -> DataFrame:
-    """Replace the countries and days of ``posts`` in a raw table, and return the whole table."""
+def _land(posts: DataFrame, path: str, day: date | None = None) -> DataFrame:
+    """Replace the countries and days of ``posts`` in a raw table. Return it, or just ``day``."""
     raw = _daily_table(posts.sparkSession, path, schemas.COUNTRY_POSTS)
     raw.replace_groups(posts, posts.select(*_LANDING_UNIT))
-    return raw.read()
+    return raw.read(None if day is None else [(day,)])
 
 
 def parse_file_keys(
@@ -147,18 +147,20 @@ def land_raw_files(
 
     Good records go to ``<output>/country_posts.parquet``, which the other jobs can take as input,
     and bad ones to ``<output>/quarantine``. In both, a run replaces only the countries and days
-    that it read. With ``run_date``, it reads only the files named for the day before.
+    that it read. With ``run_date``, it lists, lands and totals only the day before, from each
+    site's folder for that day.
     """
     output = output or new_folder(spark, "landing")
     root = collector_folder(spark, data_dir, files)
     day = day_before(run_date) if run_date else None
-    tree = post_files.batch_tree(spark, root, study, kind=COUNTRY_FILE, batch_date=day)
+    folders = post_files.day_folders(day) if day else ""
+    tree = post_files.batch_tree(spark, root, study, folders, kind=COUNTRY_FILE, batch_date=day)
     checked = checked_records(tree).where(in_included_batch(study))
     posts = good_posts(checked)
 
     quarantine = _daily_table(spark, f"{output}/quarantine", _BAD_BATCH_RECORDS)
     quarantine.replace_groups(bad_records(checked), checked.select(*_LANDING_UNIT))
-    return profiles.landed_totals(_land(posts, f"{output}/country_posts.parquet"), study)
+    return profiles.landed_totals(_land(posts, f"{output}/country_posts.parquet", day), study)
 
 
 def land_country_batches(
@@ -181,10 +183,11 @@ def land_country_batches(
         filed = write_country_batches(hits, new_folder(spark, "batches"))
     else:
         filed = read_csv(spark, batches, schemas.COUNTRY_BATCHES)
-    if run_date is not None:
-        filed = filed.where(F.col("batch_date") == day_before(run_date))
+    day = day_before(run_date) if run_date else None
+    if day:
+        filed = filed.where(F.col("batch_date") == day)
     posts = filed.withColumn("arrived_at", file_time()).where(in_included_batch(study))
-    return profiles.landed_totals(_land(posts, f"{output}/country_posts.parquet"), study)
+    return profiles.landed_totals(_land(posts, f"{output}/country_posts.parquet", day), study)
 
 
 def land_manifest_countries(

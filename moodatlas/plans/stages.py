@@ -37,7 +37,7 @@ def scan_glob(
     study: Study = DEFAULT_STUDY,
 ) -> DataFrame:
     """Read the batch files whose name matches a glob, giving each record its file's keys."""
-    tree = batch_tree(spark, collector_folder(spark, data_dir, files), study, names)
+    tree = batch_tree(spark, collector_folder(spark, data_dir, files), study, names=names)
     return good_records(checked_records(tree)).select(
         "file_path", *FILE_COLUMNS, "kind", "feed", "country", "city", "batch_date"
     )

@@ -53,10 +53,16 @@ BAD_ID = "bad_id"
 GOOD = "good"
 
 
+def day_folders(day: date) -> str:
+    """The glob for the folder in which each collector site files a day's country batches."""
+    return f"*/raw_tweets/{day.isoformat()}"
+
+
 def batch_tree(
     spark: SparkSession,
     root: str,
     study: Study,
+    folders: str = "",
     names: str = "*_tweets.csv",
     **wanted_keys: str | date | None,
 ) -> FileTree:
@@ -70,12 +76,12 @@ def batch_tree(
         if wanted is not None:
             condition &= keys[name] == wanted
     attributes = {**keys, "arrived_at": F.col("modified_at")}
-    return FileTree(spark, root, names=names, condition=condition, attributes=attributes)
+    return FileTree(spark, root, folders, names, condition, attributes)
 
 
 def day_tree(spark: SparkSession, root: str, day: date, feed: str) -> FileTree:
     """The files directly in ``<site>/raw_tweets/<day>/<feed>/``. No other day is listed."""
-    folders = f"*/raw_tweets/{day.isoformat()}/{feed}"
+    folders = f"{day_folders(day)}/{feed}"
     is_direct_child = F.size(F.split("file_path", "/")) == len(folders.split("/")) + 1
     return FileTree(spark, root, folders=folders, condition=is_direct_child)
 

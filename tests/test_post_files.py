@@ -9,10 +9,12 @@ from random import Random
 
 import pytest
 
+from moodatlas.operators.profiles import landed_totals
 from moodatlas.plans import landing
 from moodatlas.session import temporary_settings
 from moodatlas.sources.file_tree import FileTree, lay_out
 from moodatlas.sources.post_files import checked_records, good_records
+from moodatlas.sources.tables import load_table
 from tests.awkward_tables import csv_file, csv_line
 from tests.builders import DAY, NEXT_DAY, data_files, frame, write_files
 from tests.comparison import assert_rows
@@ -116,11 +118,13 @@ def test_landing_again_replaces_only_the_countries_and_days_it_read(spark, tmp_p
     next_day_folder = tmp_path / "country_posts.parquet" / f"batch_date={NEXT_DAY}"
     next_day_files = data_files(next_day_folder)
     second = {
-        f"russia_Niger_{DAY}_tweets.csv": posts_csv("4,d", "4,d"),
-        f"russia_Niger_{NEXT_DAY}_tweets.csv": posts_csv("5,e", "6,f"),
+        f"a/raw_tweets/{DAY}/russia/russia_Niger_{DAY}_tweets.csv": posts_csv("4,d", "4,d"),
+        f"a/raw_tweets/{DAY}/russia/russia_Niger_{NEXT_DAY}_tweets.csv": posts_csv("5,e", "6,f"),
     }
     expected = [("Niger", DAY, 0, 2), ("Nigeria", DAY, 0, 1), ("Niger", NEXT_DAY, 0, 1)]
-    assert_rows(land("second", second, run_date=NEXT_DAY), expected)
+    assert_rows(land("second", second, run_date=NEXT_DAY), expected[:2])
+    whole_table = landed_totals(load_table(spark, str(tmp_path), "country_posts"))
+    assert_rows(whole_table.drop("n_ids", "tweet_chars"), expected)
     assert data_files(next_day_folder) == next_day_files
     quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
     assert_rows(quarantine.select("file_path"), [(f"russia_Nigeria_{DAY}_tweets.csv",)])
