@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 
@@ -37,6 +38,11 @@ def test_jobs_are_listed_with_their_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"| `{name}` |" not in readme] == []
+
+
 def test_daily_takes_a_study_and_a_scorer(spark, run, tmp_path):
     study, store = tmp_path / "study.json", tmp_path / "store"
     study.write_text(json.dumps({"topics": {"weather": ["rain"]}}))
