@@ -28,7 +28,7 @@ from moodatlas.sources.partitioned import PartitionedTable
 from moodatlas.sources.post_files import bad_records, checked_records, good_posts, good_records
 from moodatlas.sources.tables import load_table
 from moodatlas.study import DEFAULT_RUN_DATE, DEFAULT_STUDY, Study, day_before
-from moodatlas.workspace import new_folder
+from moodatlas.workspace import new_folder, scratch_scope
 
 _LANDING_UNIT = ("batch_date", "country")
 _BAD_RECORDS = schema_of(file_path=STRING, record=STRING, reason=STRING)
@@ -91,7 +91,7 @@ def validate_post_files(
     """
     output = output or new_folder(spark, "validation")
     tree = FileTree(spark, collector_folder(spark, data_dir, files))
-    checked = checked_records(tree)
+    checked = post_files.parsed_once(checked_records(tree).drop(*post_files.FILE_COLUMNS))
     quarantine = PartitionedTable(spark, f"{output}/bad_records", _BAD_RECORDS, ("reason",))
     quarantine.overwrite(bad_records(checked))
     if files is not None:
@@ -155,12 +155,12 @@ def land_raw_files(
     day = day_before(run_date) if run_date else None
     folders = post_files.day_folders(day) if day else ""
     tree = post_files.batch_tree(spark, root, study, folders, kind=COUNTRY_FILE, batch_date=day)
-    checked = checked_records(tree).where(in_included_batch(study))
-    posts = good_posts(checked)
-
     quarantine = _daily_table(spark, f"{output}/quarantine", _BAD_BATCH_RECORDS)
-    quarantine.replace_groups(bad_records(checked), checked.select(*_LANDING_UNIT))
-    return profiles.landed_totals(_land(posts, f"{output}/country_posts.parquet", day), study)
+    with scratch_scope(spark):
+        checked = post_files.parsed_once(checked_records(tree).where(in_included_batch(study)))
+        quarantine.replace_groups(bad_records(checked), checked.select(*_LANDING_UNIT))
+        landed = _land(good_posts(checked), f"{output}/country_posts.parquet", day)
+    return profiles.landed_totals(landed, study)
 
 
 def land_country_batches(

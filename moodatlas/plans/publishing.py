@@ -29,7 +29,7 @@ from moodatlas.sources.tables import has_table, load_table, load_texts
 from moodatlas.study import DEFAULT_CUTOFF, DEFAULT_RUN_DATE, DEFAULT_STUDY, OVERALL, Study
 from moodatlas.workspace import materialize, new_folder
 
-JDBC_URL_SETTING = "spark.moodatlas.jdbc.url"
+_JDBC_SETTINGS = "spark.moodatlas.jdbc"
 
 
 def _open_store(spark: SparkSession, store: str | None) -> DocumentStore:
@@ -156,12 +156,16 @@ def backfill_with_restart(
     """
     output = output or new_folder(spark, "backfill")
     posts = load_texts(spark, data_dir, "country_posts", check=True)
-    backfill = Backfill(posts, output, scorer or lexicon_scorer(spark, data_dir, check=True), study)
-    first_run = [day for day in backfill.pending() if day <= stop_at]
-    backfill.publish(first_run)
-    backfill.log.record(first_run[:-1])
-    backfill.run()
-    return backfill.read()
+    scorer = scorer or lexicon_scorer(spark, data_dir, check=True)
+
+    stopped = Backfill(posts, output, scorer, study)
+    days = [day for day in stopped.pending() if day <= stop_at]
+    stopped.publish(days)
+    stopped.log.record(days[:-1])
+
+    restarted = Backfill(posts, output, scorer, study)
+    restarted.run()
+    return restarted.read()
 
 
 def upsert_results(
@@ -201,10 +205,15 @@ def publish_sql_tables(
 ) -> DataFrame:
     """Overwrite or append to one SQL table per view with the daily results, and read them back.
 
-    The database is the one at ``url``, or else at the setting ``spark.moodatlas.jdbc.url``. With
-    neither, a local session uses an embedded database that lasts as long as the session.
+    ``url``, ``user`` and ``password`` default to the settings ``spark.moodatlas.jdbc.<name>``,
+    which keeps credentials off the command line. Without any url, a local session uses an embedded
+    database that lasts as long as the session.
     """
-    url = url or spark.conf.get(JDBC_URL_SETTING, None) or databases.embedded_database_url(spark)
+    url, user, password = (
+        value or spark.conf.get(f"{_JDBC_SETTINGS}.{name}", None)
+        for name, value in (("url", url), ("user", user), ("password", password))
+    )
+    url = url or databases.embedded_database_url(spark)
     tables = databases.sql_tables(spark, url, user, password)
     tables.write(_daily_results(spark, data_dir, study, scorer), study.views, mode)
     return tables.read(study.views)

@@ -1,7 +1,7 @@
 """Reading CSV files of differing layouts as records, each beside the header of its own file.
 
 Spark's CSV reader applies one header to all files, cannot say how many fields a record had, and
-reads a file with quoted line breaks in a single task. Its text reader has none of these limits.
+reads a file with quoted line breaks in a single task. Its plain readers have no such limits.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from moodatlas.operators.lookups import lookup_side
 from moodatlas.sources.file_tree import FileTree
 from moodatlas.workspace import materialize
 
-MAX_WHOLE_FILE_BYTES = 16 << 20
+MAX_WHOLE_FILE_BYTES = 32 << 20
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
@@ -35,12 +35,11 @@ def read_records(
     is_small = F.col("file_size") <= max_whole_file_bytes
     whole_files = files.whole_files()
     records = _records_of_whole_files(whole_files.where(is_small), files.file_columns, columns)
-    if input_bytes(whole_files) <= max_whole_file_bytes:
+    large_files = whole_files.where(~is_small).select("uri", *files.file_columns)
+    if input_bytes(whole_files) <= max_whole_file_bytes or large_files.isEmpty():
         return records
-    long_lines = files.lines().where(~is_small)
-    if long_lines.isEmpty():
-        return records
-    return records.unionByName(_records_of_blocks(long_lines, files.file_columns, columns))
+    lines = files.lines().where(~is_small)
+    return records.unionByName(_records_of_blocks(lines, large_files, columns))
 
 
 def _with_layout(rows: DataFrame, header: Column, columns: Sequence[str]) -> DataFrame:
@@ -67,41 +66,44 @@ def _records_of_whole_files(
     )
 
 
-def _records_of_blocks(
-    lines: DataFrame, file_columns: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
+def _records_of_blocks(lines: DataFrame, files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Most lines are whole records. Only the others are shuffled, to be put together."""
+    # Unless the files are stored, Spark carries their name test across the joins to every line.
+    files = materialize(files, "large-files")
+    in_scan_order = lines.withColumn("line_no", F.monotonically_increasing_id())
+    indexed = _with_record_index(in_scan_order.join(lookup_side(files.select("uri")), "uri"))
+    is_whole = F.col("starts_record") & (F.col("quotes") % 2 == 0)
     in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "value")))
-    joined = (
-        _with_record_index(lines)
-        .groupBy(*file_columns, "index")
+    records = (
+        indexed.where(~is_whole)
+        .groupBy("uri", "index")
         .agg(F.array_join(in_order["value"], "\n").alias("record"))
+        .union(indexed.where(is_whole).select("uri", "index", "value"))
+        .where(F.col("record") != "")
     )
-    records = materialize(joined, "records").where(F.col("record") != "")
-    headers = records.groupBy("file_path").agg(
+    headers = records.groupBy("uri").agg(
         F.min("index").alias("header_index"), F.min_by("record", "index").alias("header")
     )
-    layouts = materialize(_with_layout(headers, F.col("header"), columns).drop("header"), "layouts")
+    layouts = _with_layout(files.join(headers, "uri"), F.col("header"), columns)
     return (
-        records.join(lookup_side(layouts), "file_path")
+        records.join(lookup_side(materialize(layouts.drop("header"), "layouts")), "uri")
         .withColumn("is_header", F.col("index") == F.col("header_index"))
-        .drop("index", "header_index")
+        .drop("uri", "index", "header_index")
     )
 
 
 def _with_record_index(lines: DataFrame) -> DataFrame:
-    """Give the lines of one record the same ``index``, which grows through the file.
+    """Tell if a line ``starts_record``, and give it its record's ``index`` within the file.
 
     A line starts a record if an even number of quotes precedes it in the file. Each block counts
     its starts twice, as if it began outside and inside a quoted field. A running sum over the few
     blocks of a file then tells which count is the true one.
     """
-    block = ["file_path", "block"]
+    block = ["uri", "block"]
     quotes, is_even = F.col("quotes"), F.col("is_even")
     through_line = Window.partitionBy(*block).orderBy("line_no")
     counted = materialize(
-        lines.withColumns(
-            {"line_no": F.monotonically_increasing_id(), "quotes": count_quotes(F.col("value"))}
-        )
+        lines.withColumn("quotes", count_quotes(F.col("value")))
         .withColumn("is_even", (F.sum(quotes).over(through_line) - quotes) % 2 == 0)
         .withColumns(
             {
@@ -115,7 +117,7 @@ def _with_record_index(lines: DataFrame) -> DataFrame:
     starts = F.when(F.col("begins_outside"), F.col("starts_if_outside")).otherwise(
         F.col("starts_if_inside")
     )
-    through_block = Window.partitionBy("file_path").orderBy("block")
+    through_block = Window.partitionBy("uri").orderBy("block")
     blocks = (
         counted.groupBy(*block)
         .agg(
@@ -127,5 +129,9 @@ def _with_record_index(lines: DataFrame) -> DataFrame:
         .withColumn("starts_before", F.sum(starts).over(through_block) - starts)
         .select(*block, "begins_outside", "starts_before")
     )
-    index = F.col("starts_before") + starts
-    return counted.join(lookup_side(blocks), block).withColumn("index", index)
+    return counted.join(lookup_side(materialize(blocks, "blocks")), block).withColumns(
+        {
+            "index": F.col("starts_before") + starts,
+            "starts_record": is_even == F.col("begins_outside"),
+        }
+    )

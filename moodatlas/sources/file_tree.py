@@ -83,8 +83,7 @@ class FileTree:
     Attributes:
         folders: a glob for the folders to enter, relative to ``root``. No other is listed.
         names: a glob for the file names.
-        condition: a test of the column ``file_path``. Spark applies it to the listing, so the
-            files that fail it are not opened.
+        condition: a test of the column ``file_path``. Spark applies it to the listing.
         attributes: further columns of a file, computed from ``file_path`` or ``modified_at``.
     """
 
@@ -101,13 +100,27 @@ class FileTree:
         return ["file_path", *self.attributes]
 
     def whole_files(self) -> DataFrame:
-        """One row per non-empty file: ``file_columns``, ``file_size`` and the text as ``value``."""
-        return self._select(self._whole_scan, F.col("content").cast("string").alias("value"))
+        """Each non-empty file's ``file_columns``, ``uri``, ``file_size`` and text as ``value``."""
+        files = self._whole_scan.select(
+            self._relative_path(F.col("_metadata.file_path")),
+            file_time().alias("modified_at"),
+            F.col("_metadata.file_path").alias("uri"),
+            "_metadata.file_size",
+            F.col("content").cast("string").alias("value"),
+        )
+        return self._filter(files).withColumns(dict(self.attributes)).drop("modified_at")
 
     def lines(self) -> DataFrame:
-        """Like ``whole_files`` per line, with the offset of the ``block`` that one task reads."""
-        block = F.col("_metadata.file_block_start").alias("block")
-        return self._select(self._scan("text", lineSep="\n"), F.col("value"), block)
+        """Each line as ``value``, with its ``uri``, ``file_size`` and the offset of its ``block``.
+
+        ``condition`` is left out, as Spark would test it on every line. Join on ``uri`` instead.
+        """
+        return self._scan("text", lineSep="\n").select(
+            F.col("_metadata.file_path").alias("uri"),
+            "_metadata.file_size",
+            F.col("_metadata.file_block_start").alias("block"),
+            "value",
+        )
 
     def paths(self) -> DataFrame:
         """The ``file_path`` of every file, including the empty ones that a scan passes over."""
@@ -127,12 +140,6 @@ class FileTree:
         with temporary_settings(self.spark, filesystem.LISTING_SETTINGS):
             return reader.load(list(map(filesystem.escape_glob, folders)), source, **options)
 
-    def _select(self, scan: DataFrame, *columns: Column) -> DataFrame:
-        file_path = self._relative_path(F.col("_metadata.file_path"))
-        modified_at = file_time().alias("modified_at")
-        rows = self._filter(scan.select(file_path, modified_at, "_metadata.file_size", *columns))
-        return rows.withColumns(dict(self.attributes)).drop("modified_at")
-
     def _filter(self, rows: DataFrame) -> DataFrame:
         return rows if self.condition is None else rows.where(self.condition)
 

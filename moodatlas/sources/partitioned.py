@@ -115,7 +115,7 @@ class PartitionedTable:
             self.replace(others.unionByName(rows.select(*self.schema.names)), touched)
 
     def _write(self, rows: DataFrame, mode: str, order: Sequence[Column] = ()) -> None:
-        # Either shuffle gives a small partition one file and spreads a hot one over many tasks.
+        # Either shuffle keeps a small partition in few files and gives a hot one many tasks.
         if order:
             arranged = rows.repartitionByRange(*self.partition_by, *order)
         else:

@@ -14,6 +14,7 @@ from moodatlas.operators.execution import with_column_once
 from moodatlas.sources.csv_records import MAX_WHOLE_FILE_BYTES, read_records
 from moodatlas.sources.file_tree import FileTree
 from moodatlas.study import Study
+from moodatlas.workspace import materialize
 
 # The columns of a collector file, in their usual order.
 FILE_COLUMNS = (
@@ -125,6 +126,12 @@ def _typed(name: str) -> Column:
     return parser(F.col(name)).alias(name) if parser else F.col(name)
 
 
+def parsed_once(checked: DataFrame) -> DataFrame:
+    """Store checked records that several steps will read, keeping raw text only for bad ones."""
+    if_bad = F.when(F.col("status").isin(WRONG_WIDTH, BAD_ID), F.col("record"))
+    return materialize(checked.withColumn("record", if_bad).hint("rebalance"), "checked-records")
+
+
 def good_records(checked: DataFrame) -> DataFrame:
     """The good ones of the checked records, without the columns that only serve the check."""
     return checked.where(F.col("status") == GOOD).drop("record", "status", "n_missing_columns")

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import importlib
 import importlib.util
+import re
 
 import pytest
 
 from moodatlas.plans.catalog import all_jobs
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, physical_plan
 
 JOBS = all_jobs()
 
@@ -24,7 +25,9 @@ def sql_of(name: str) -> str | None:
 @pytest.mark.parametrize("name", [name for name in JOBS if sql_of(name)])
 def test_job_matches_sql(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, sql_of(name))
+    result = JOBS[name](spark, data_dir)
+    assert_matches_sql(result, data_dir, sql_of(name))
+    assert not re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name != "pretrained_sentiment_scores"])

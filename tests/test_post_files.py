@@ -9,11 +9,12 @@ from random import Random
 
 import pytest
 
+from moodatlas import DEFAULT_STUDY
 from moodatlas.operators.profiles import landed_totals
 from moodatlas.plans import landing
 from moodatlas.session import temporary_settings
 from moodatlas.sources.file_tree import FileTree, lay_out
-from moodatlas.sources.post_files import checked_records, good_records
+from moodatlas.sources.post_files import batch_tree, checked_records, good_records
 from moodatlas.sources.tables import load_table
 from tests.awkward_tables import csv_file, csv_line
 from tests.builders import DAY, NEXT_DAY, data_files, frame, write_files
@@ -65,6 +66,14 @@ def test_byte_order_marks_and_unclosed_quotes(spark, tmp_path, max_whole_file_by
     assert_rows(checked.select("status", "id"), expected)
 
 
+def test_large_files_are_selected_and_keyed_like_small_ones(spark, tmp_path):
+    names = [f"russia_A+B é_{DAY}", f"russia_A_City_{DAY}", "russia_A_2022-02-30"]
+    root = write_files(tmp_path, {f"{name}_tweets.csv": posts_csv("1,a") for name in names})
+    tree = batch_tree(spark, root, DEFAULT_STUDY, kind="country")
+    good = good_records(checked_records(tree, max_whole_file_bytes=0))
+    assert_rows(good.select("feed", "country", "batch_date", "id"), [("russia", "A+B é", DAY, 1)])
+
+
 def test_restored_files_keep_their_paths_and_stay_inside_the_root(spark, tmp_path):
     paths = ["a b/c+d,%20[é].csv", "_site/.x.csv", "k=v/10:30 %3A%25.csv", "../outside.csv"]
     rows = [{"file_path": path, "file_text": posts_csv("1,é\r")} for path in paths]

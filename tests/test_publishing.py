@@ -13,6 +13,8 @@ from moodatlas import Study
 from moodatlas.plans import publishing
 from moodatlas.plans.daily_runs import Backfill
 from moodatlas.scoring.lexicon import LexiconScorer
+from moodatlas.session import temporary_settings
+from moodatlas.sources.databases import embedded_database_url
 from moodatlas.sources.progress import DayLog
 from moodatlas.study import TOPIC_KEYWORDS_AS_WRITTEN
 from tests.builders import DAY, LEXICON, NEXT_DAY, data_files, document, frame, post, write_tables
@@ -145,3 +147,10 @@ def test_a_named_history_table_keeps_numbering_its_runs(spark, data_dir):
     publishing.append_sentiment_table(spark, data_dir, table=table, run_starts=[])
     expected = [(1, DAY), (2, NEXT_DAY), (3, DAY), (3, NEXT_DAY)]
     assert_rows(spark.table(table).select("run_no", "date"), expected)
+
+
+def test_the_database_can_be_named_in_the_session(spark, data_dir):
+    url = embedded_database_url(spark)
+    publishing.publish_sql_tables(spark, data_dir, url=url)
+    with temporary_settings(spark, {"spark.moodatlas.jdbc.url": url}):
+        assert_rows(publishing.publish_sql_tables(spark, data_dir, mode="append"), RESULTS * 2)

@@ -99,6 +99,15 @@ def test_partitions_are_reported_exactly(spark, tmp_path):
     assert_rows(table.read(expected), rows)
 
 
+@pytest.mark.parametrize(("n_rows", "is_split"), [(3000, False), (300_000, True)])
+def test_a_hot_day_is_written_by_many_tasks_once_it_is_large(spark, tmp_path, n_rows, is_split):
+    day = "date_add(DATE '2022-03-10', if(id % 3 = 0, 0, 1 + int(id % 40))) AS day"
+    rows = spark.range(n_rows, numPartitions=8).selectExpr(day, "sha2(string(id), 512) AS text")
+    PartitionedTable(spark, str(tmp_path), rows.schema, ("day",)).replace_partitions(rows)
+    n_files = len(data_files(tmp_path / f"day={DAY}"))
+    assert n_files >= 4 if is_split else n_files == 1
+
+
 def test_any_text_survives_csv(spark, tmp_path):
     # Deliberate garbage, made of the characters that CSV readers treat specially.
     random, alphabet = Random(0), "\"\\,\n\r \t#a'\x00\ufeff\u2028\x85😀"
