@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SMALL_SCAN_BYTES_PER_CORE = 8 << 20
+# By default, Spark does not cut files into splits smaller than this.
+_SMALL_SCAN_BYTES_PER_CORE = 4 << 20
 _SMALL_WRITE_BYTES_PER_CORE = 256 << 20
 _MIN_FILE_BYTES = 1 << 20
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,12 +34,15 @@ class WordLists:
         flags = {name: F.coalesce(condition, F.lit(False)) for name, condition in lists.items()}
         is_listed = (word != "") & F.array_contains(F.array(*flags.values()), True)
         self._names = list(lists)
-        self._entries = entries.where(is_listed).withColumns(flags).select(word, *lists)
+        listed = entries.where(is_listed).withColumns(flags).select(word, *lists)
 
         if_short = F.when(F.length(word) <= _MAX_INLINE_WORD_LENGTH, word)
-        rows = self._entries.withColumn("word", if_short).take(max_inline_words + 1)
+        rows = listed.withColumn("word", if_short).take(max_inline_words + 1)
         fits = len(rows) <= max_inline_words and all(row.word for row in rows)
         self._inline = rows if fits else None
+        if not fits:
+            merged = listed.groupBy(word).agg(*(F.bool_or(name).alias(name) for name in lists))
+            self._table = lookup_side(merged)
 
     def with_matches(self, rows: DataFrame, words: str) -> DataFrame:
         """Add an array column per list, with those elements of the array ``words`` that are on it.
@@ -66,11 +68,6 @@ class WordLists:
     def _contains(self, column: str, name: str | None = None) -> str:
         return _one_of(column, (row.word for row in self._inline if name is None or row[name]))
 
-    @cached_property
-    def _table(self) -> DataFrame:
-        flags = (F.bool_or(name).alias(name) for name in self._names)
-        return lookup_side(self._entries.groupBy("word").agg(*flags))
-
     def _join_matches(self, rows: DataFrame, words: str) -> DataFrame:
         # The rows have no key of their own. The generated one is stored, so retries agree on it.
         keyed = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "keyed-rows")

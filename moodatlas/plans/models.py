@@ -19,13 +19,13 @@ from moodatlas.scoring.annotations import AnnotationScorer, first_annotations
 from moodatlas.scoring.learned import ModelScorer, predicted_label, rated_posts, train_model
 from moodatlas.scoring.neural import OnnxScorer
 from moodatlas.sources.partitioned import PartitionedTable
-from moodatlas.sources.tables import load_table
+from moodatlas.sources.tables import load_table, load_texts
 from moodatlas.study import DEFAULT_STUDY, Study
 from moodatlas.workspace import new_folder
 
 
 def _rated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_clean_text(rated_posts(load_table(spark, data_dir, "labeled_posts")))
+    return with_clean_text(rated_posts(load_texts(spark, data_dir, "labeled_posts")))
 
 
 def _train_and_save(rated: DataFrame, output: str | None = None) -> str:

@@ -65,6 +65,9 @@ def daily_sentiment(
 
     ``mode`` is ``overwrite``, ``append`` or ``replace_dates``. ``study`` sets the language, the
     keywords and the excluded dates. The scorer is the lexicon unless another is given.
+
+    A date is replaced if any post claims it. To publish one day's batches without letting their
+    stray dates touch other days, use ``scheduled_daily_run``.
     """
     published = _open_store(spark, store)
     published.write(_daily_results(spark, data_dir, study, scorer), mode)

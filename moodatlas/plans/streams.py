@@ -64,7 +64,7 @@ def stream_topic_windows(
     """Follow each topic's volume and sentiment in six-hour windows that start every hour."""
     scorer = scorer or lexicon_scorer(spark, data_dir)
     stream = jobs.TopicWindowStream(spark, output or new_folder(spark, "stream"), scorer, study)
-    return stream.replay(load_table(spark, data_dir, "post_archive"), "post_id", n_deliveries)
+    return stream.replay(load_texts(spark, data_dir, "post_archive"), "post_id", n_deliveries)
 
 
 def stream_word_cloud(

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from moodatlas.sources.partitioned import PartitionedTable
 from moodatlas.streaming.inbox import cut_into_deliveries, read_inbox
+from moodatlas.streaming.summaries import SummaryLog
 from moodatlas.workspace import scratch_scope
 
 
@@ -91,39 +91,18 @@ class DailyStream(InboxStream):
 
     def absorb(self, rows: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch. Doing so again under the same ``batch_id`` changes nothing."""
-        this_batch = F.lit(batch_id).cast("bigint")
         with scratch_scope(self.spark):
-            summary = self._summarize(rows).withColumn("batch_id", this_batch)
-            summaries = self._by_day_and_batch("summaries", summary.schema)
-            rollups = self._by_day_and_batch("rollups", summary.schema)
-            summaries.replace_partitions(summary)
-            days = {day for day, _ in summaries.partitions(batch_id=batch_id)}
+            summary = self._summarize(rows)
+            log = SummaryLog(self.spark, self.root, summary.schema, self.day_column)
+            days = log.add(summary, batch_id)
             if not days:
                 return
-
-            last_rollups, later_summaries, due = [], [], []
-            for day in days:
-                earlier = [n for n in self._batches(rollups, day) if n < batch_id]
-                rolled_up_to = max(earlier, default=-1)
-                later = [(day, n) for n in self._batches(summaries, day) if n > rolled_up_to]
-                last_rollups.append((day, rolled_up_to))
-                later_summaries += later
-                if len(later) >= self.summaries_per_rollup:
-                    due.append(day)
-
-            parts = rollups.read(last_rollups).unionByName(summaries.read(later_summaries))
-            combined = self._combine(parts.drop("batch_id"))
+            parts, n_summaries = log.read(days, batch_id)
+            combined = self._combine(parts)
             self._publish(combined, days)
-            for day in due:
-                of_day = combined.where(F.col(self.day_column).eqNullSafe(day))
-                rollups.replace_partitions(of_day.withColumn("batch_id", this_batch))
-
-    def _by_day_and_batch(self, name: str, schema: StructType) -> PartitionedTable:
-        partition_by = (self.day_column, "batch_id")
-        return PartitionedTable(self.spark, f"{self.root}/{name}", schema, partition_by)
-
-    def _batches(self, table: PartitionedTable, day: date | None) -> list[int]:
-        return [batch_id for _, batch_id in table.partitions(**{self.day_column: day})]
+            for day in days:
+                if n_summaries[day] >= self.summaries_per_rollup:
+                    log.add_rollup(combined.where(F.col(self.day_column).eqNullSafe(day)), batch_id)
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         return rows.writeStream.foreachBatch(self.absorb)

@@ -8,6 +8,7 @@ import pytest
 
 from moodatlas.schemas import INPUT_TABLES
 from moodatlas.session import build_session
+from moodatlas.workspace import scratch_scope
 from tests.awkward_tables import awkward_tables
 from tests.builders import write_tables
 
@@ -26,7 +27,8 @@ def spark(tmp_path_factory):
         },
     )
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    with scratch_scope(session):
+        yield session
 
 
 @pytest.fixture(scope="session")

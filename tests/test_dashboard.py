@@ -124,6 +124,17 @@ def test_the_cutoff_day_is_included_and_later_lines_stay_empty(spark, tmp_path):
     assert dashboard.chart_titles(spark, data_dir, cutoff=date(2022, 3, 5)).isEmpty()
 
 
+def test_nested_lines_hold_the_last_written_point_of_each_day(spark, awkward_dir):
+    expected = defaultdict(dict)
+    for view, location, day, sentiment, _ in sql_rows(awkward_dir, USABLE_IN_ORDER):
+        line = expected[view, location]
+        if day <= DAY:
+            line[day] = (day, f"{day.day:02} Mar", sentiment or 0.0)
+    lines = stages.country_series(spark, awkward_dir, cutoff=DAY).collect()
+    found = {(row.view, row.location): row.points for row in lines}
+    assert found == {key: list(line.values()) for key, line in expected.items()}
+
+
 def test_the_rolling_mean_bridges_gaps(spark):
     smoothed = trends.rolling_mean(series(spark, {0: (0.2, 1), 1: (0.6, 3), 4: (1.0, 2)}), days=2)
     found = [(row.sentiment, row["count"]) for row in smoothed.orderBy("date").collect()]

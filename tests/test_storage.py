@@ -9,6 +9,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from moodatlas.operators.documents import current_results
 from moodatlas.plans import collection, collection_sql, landing, landing_sql
 from moodatlas.schemas import RESULTS
 from moodatlas.sources import databases
@@ -65,6 +66,11 @@ def test_dates_can_be_replaced_with_nothing(spark, store):
     assert_rows(store.read(), STORED[3:4])
 
 
+def test_an_appended_result_is_the_current_one_in_the_export(spark, store):
+    store.write(frame(spark, FRESH, RESULTS), "append")
+    assert_rows(current_results(store.export()), FRESH + STORED[1:4])
+
+
 def test_upsert_keeps_other_keys_and_can_be_repeated(spark, store):
     fresh = frame(spark, FRESH, RESULTS)
     changes = store.upsert(fresh).select("location", "change")

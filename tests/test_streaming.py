@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import os
 from datetime import datetime
+from functools import partial
 
 import pytest
 
+from moodatlas.operators import word_lists
+from moodatlas.operators.lookups import lookup_side
 from moodatlas.operators.word_lists import StopWords
 from moodatlas.scoring.lexicon import LexiconScorer
 from moodatlas.streaming import jobs
@@ -51,6 +54,14 @@ def test_landing_takes_each_file_once_however_old_it_is(spark, root, inbox):
         assert sorted(row.tweet for row in restarted.read().collect()) == ["a", "a", "b"]
 
 
+def test_a_file_left_by_a_lost_task_is_not_part_of_the_landed_table(spark, root, inbox, tmp_path):
+    stream = jobs.LandingStream(spark, root)
+    deliver(stream, inbox, [post()])
+    (landed,) = data_files(tmp_path / "stream/raw")
+    landed.with_name("part-orphan.parquet").write_bytes(landed.read_bytes())
+    assert stream.read().count() == 1
+
+
 def test_a_late_post_corrects_its_day_and_touches_no_other(spark, root, inbox, scorer, tmp_path):
     deliver(jobs.SentimentStream(spark, root, scorer), inbox, [post(), post(day=NEXT_DAY)])
     other_day = data_files(tmp_path / "stream/store/view=overall" / f"date={NEXT_DAY}")
@@ -88,16 +99,29 @@ def test_rollups_take_the_place_of_old_summaries(spark, root, scorer, tmp_path):
     assert_rows(stream.read(), [("overall", "Chile", day, 2 / 3, 5) for day in (DAY, None)])
 
 
-def test_a_running_stream_scores_with_a_joined_lexicon(spark, root, inbox):
+def test_a_stream_that_lost_its_progress_refuses_to_count_again(spark, root, scorer):
+    stream = jobs.SentimentStream(spark, root, scorer)
+    rows = frame(spark, [post()], "country_posts")
+    stream.absorb(rows, 0)
+    stream.absorb(rows, 1)
+    with pytest.raises(RuntimeError, match="progress"):
+        stream.absorb(rows.union(rows), 0)
+    stream.absorb(rows, 2)
+    assert stream.read().first()["count"] == 3
+
+
+def test_a_running_stream_scores_with_a_lexicon_of_any_size(spark, root, inbox, monkeypatch):
+    monkeypatch.setattr(word_lists, "lookup_side", partial(lookup_side, max_bytes=0))
     joined = LexiconScorer(frame(spark, LEXICON, "lexicon"), max_inline_words=0)
     stream = jobs.SentimentStream(spark, root, joined)
     query = stream.start(str(inbox), interval="100 milliseconds")
     try:
-        put(stream, inbox, [post()])
-        query.processAllAvailable()
+        for _ in range(2):
+            put(stream, inbox, [post()])
+            query.processAllAvailable()
     finally:
         query.stop()
-    assert_rows(stream.read(), [("overall", "Chile", DAY, 2 / 3, 1)])
+    assert_rows(stream.read(), [("overall", "Chile", DAY, 2 / 3, 2)])
 
 
 def test_an_ad_withdraws_its_link_until_a_newer_sighting(spark, root, inbox):
