@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 from moodatlas.plans import inputs
 from moodatlas.plans.catalog import Job, all_jobs
 from moodatlas.plans.daily_runs import DAYS_PER_STEP, Backfill
-from moodatlas.plans.publishing import scheduled_daily_run
+from moodatlas.plans.publishing import republish_late_days, scheduled_daily_run
 from moodatlas.scoring import Scorer
 from moodatlas.scoring.learned import ModelScorer
 from moodatlas.scoring.neural import OnnxScorer
@@ -60,6 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     daily = commands.add_parser("daily", parents=[common], help="publish yesterday's results")
     daily.add_argument("--store", required=True, help="folder of the document store")
     daily.add_argument("--run-date", type=date.fromisoformat, help="by default today, in UTC")
+    daily.add_argument("--late", action="store_true", help="also redo days that got late posts")
     daily.set_defaults(command=_run_daily)
 
     backfill = commands.add_parser("backfill", parents=[common], help="publish unfinished days")
@@ -109,14 +110,15 @@ def _list_jobs() -> None:
 
 
 def _run_daily(spark: SparkSession, args: argparse.Namespace) -> None:
-    scheduled_daily_run(
-        spark,
-        args.input,
-        run_date=args.run_date or datetime.now(UTC).date(),
-        store=args.store,
-        study=args.study,
-        scorer=_scorer(spark, args),
-    )
+    arguments = {
+        "run_date": args.run_date or datetime.now(UTC).date(),
+        "store": args.store,
+        "study": args.study,
+        "scorer": _scorer(spark, args),
+    }
+    scheduled_daily_run(spark, args.input, **arguments)
+    if args.late:
+        republish_late_days(spark, args.input, **arguments)
 
 
 def _run_backfill(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -15,18 +15,25 @@ from pyspark.sql import functions as F
 from moodatlas import schemas
 from moodatlas.functions.file_names import COUNTRY_FILE
 from moodatlas.operators.aggregates import batch_means, daily_views, mean_sentiment
-from moodatlas.operators.cleaning import clean_posts
+from moodatlas.operators.cleaning import clean_posts, in_included_batch
 from moodatlas.operators.documents import current_results
 from moodatlas.operators.series import series_points
 from moodatlas.plans.collection import write_country_batches
-from moodatlas.plans.daily_runs import Backfill, publish_day
+from moodatlas.plans.daily_runs import Backfill, days_with_late_posts, publish_days
 from moodatlas.plans.inputs import annotation_scorer, collector_folder, lexicon_scorer
 from moodatlas.scoring import Scorer
 from moodatlas.sources import databases, post_files
 from moodatlas.sources.document_store import RESULT_KEY, DocumentStore
 from moodatlas.sources.partitioned import PartitionedTable
 from moodatlas.sources.tables import has_table, load_table, load_texts
-from moodatlas.study import DEFAULT_CUTOFF, DEFAULT_RUN_DATE, DEFAULT_STUDY, OVERALL, Study
+from moodatlas.study import (
+    DEFAULT_CUTOFF,
+    DEFAULT_RUN_DATE,
+    DEFAULT_STUDY,
+    OVERALL,
+    Study,
+    day_before,
+)
 from moodatlas.workspace import materialize, new_folder
 
 _JDBC_SETTINGS = "spark.moodatlas.jdbc"
@@ -138,7 +145,28 @@ def scheduled_daily_run(
     posts = load_table(spark, data_dir, "country_posts", check=True)
     scorer = scorer or lexicon_scorer(spark, data_dir, check=True)
     published = _open_seeded_store(spark, data_dir, store)
-    publish_day(posts, published, run_date, scorer, study)
+    publish_days(posts, published, [day_before(run_date)], scorer, study)
+    return published.read()
+
+
+def republish_late_days(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = DEFAULT_RUN_DATE,
+    store: str | None = None,
+    study: Study = DEFAULT_STUDY,
+    scorer: Scorer | None = None,
+) -> DataFrame:
+    """Publish again the earlier days that have received posts since the day before ``run_date``.
+
+    The scheduled run looks at each day only once. Run after it, this brings in the late files.
+    """
+    posts = load_texts(spark, data_dir, "country_posts", check=True)
+    scorer = scorer or lexicon_scorer(spark, data_dir, check=True)
+    published = _open_seeded_store(spark, data_dir, store)
+    days = days_with_late_posts(posts.where(in_included_batch(study)), run_date)
+    publish_days(posts, published, days, scorer, study)
     return published.read()
 
 

@@ -51,6 +51,19 @@ WITH posts AS (
 SELECT * FROM stored WHERE date <> DATE '2022-03-25' UNION ALL SELECT * FROM daily
 """
 
+REPUBLISH_LATE_DAYS = f"""
+WITH late AS (
+    SELECT batch_date FROM country_posts
+    WHERE arrived_at::DATE >= DATE '2022-03-25' AND batch_date < DATE '2022-03-25' AND {IS_INCLUDED}
+),
+posts AS (
+    SELECT * REPLACE (batch_date::VARCHAR AS post_date)
+    FROM country_posts SEMI JOIN late USING (batch_date)
+),
+{kept("posts")}, {tagged("kept")}, {LEXICON_SCORED}, {VIEWED}, {DOCUMENTS}
+SELECT * FROM stored ANTI JOIN late ON date = batch_date UNION ALL SELECT * FROM daily
+"""
+
 BACKFILL_WITH_RESTART = f"""
 WITH {SCORED_POSTS}
 SELECT batch_date, view, location, date, avg(sentiment) AS sentiment, count(*) AS count

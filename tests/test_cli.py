@@ -51,6 +51,14 @@ def test_daily_takes_a_study_and_a_scorer(spark, run, tmp_path):
     assert_rows(DocumentStore(spark, str(store)).read(), expected)
 
 
+def test_daily_can_also_redo_the_days_that_got_late_posts(spark, run, tmp_path):
+    late = post("war and rain", arrived_at=datetime(2022, 3, 19))
+    write_tables(tmp_path / "in", country_posts=[*POSTS, late])
+    run("daily", "--run-date=2022-03-20", "--store", tmp_path / "store", "--late")
+    published = DocumentStore(spark, str(tmp_path / "store")).read()
+    assert_rows(published, [("overall", "Chile", DAY, 0.5, 2)])
+
+
 def test_files_are_landed_then_published_then_served(spark, tmp_path):
     name, store = f"russia_Chile_{DAY}_tweets.csv", tmp_path / "store"
     sites = write_files(tmp_path / "sites", {name: "tweet,language,near\nhope for all,en,Chile\n"})
