@@ -48,10 +48,9 @@ class LinkTable:
         """Merge a load of city hits into the stored table. Null links count as one link."""
         self._note_sightings(hits)
         totals = self._sightings.read().groupBy("link").agg(F.count("*").alias("n_hits"))
-        latest = _one_per_link(
-            hits.withColumns({"n_hits": F.lit(1), "first_batch_date": F.col("batch_date")})
-        )
-        incoming = join_null_safe(latest.drop("n_hits"), totals, ["link"])
+        dated = hits.withColumnRenamed("batch_date", "first_batch_date")
+        with_totals = _one_per_link(dated.unionByName(totals, allowMissingColumns=True))
+        incoming = with_totals.where(F.col("ingest_seq").isNotNull())
         if not self._links.partitions():
             self._links.replace_partitions(incoming)
             return
