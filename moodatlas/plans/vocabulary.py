@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from moodatlas.operators import terms
 from moodatlas.operators.aggregates import explode_views, mean_sentiment
+from moodatlas.operators.phrases import count_words_and_phrases
 from moodatlas.operators.propagation import propagate_polarity
 from moodatlas.operators.tag_graph import reachable_tags
 from moodatlas.operators.terms import WORD_CLOUD_SIZE
@@ -30,6 +31,14 @@ def word_cloud_terms(
     return terms.top_terms(counts, size)
 
 
+def word_cloud_phrases(
+    spark: SparkSession, data_dir: str, *, size: int = WORD_CLOUD_SIZE, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Give a word cloud with fixed phrases kept together, plurals merged and numbers left out."""
+    posts = kept_texts(spark, data_dir, study)
+    return terms.top_terms(count_words_and_phrases(posts, stop_words(spark, data_dir)), size)
+
+
 def top_terms_by_country(
     spark: SparkSession, data_dir: str, *, size: int = WORD_CLOUD_SIZE, study: Study = DEFAULT_STUDY
 ) -> DataFrame:

@@ -1,10 +1,10 @@
 """DuckDB SQL for what the vocabulary jobs return with their default arguments."""
 
 from moodatlas.plans.inputs_sql import (
-    TAGGED_POSTS,
     RUSSIA_WORDS,
     SCORED_POSTS,
     TAG_LIST,
+    TAGGED_POSTS,
     UKRAINE_WORDS,
     terms,
 )
@@ -21,6 +21,41 @@ SELECT (row_number() OVER (ORDER BY n DESC, term))::INT AS position, term, n,
 FROM (SELECT term, count(*) AS n FROM terms GROUP BY term) QUALIFY position <= 150
 """
 
+WORD_CLOUD_PHRASES = f"""
+WITH {TAGGED_POSTS},
+pieces AS (
+    SELECT row_no, unnest(words) AS term, generate_subscripts(words, 1) AS place
+    FROM (SELECT row_no, [w FOR w IN string_split(text, ' ') IF w <> ''] AS words FROM tagged)
+),
+uses AS MATERIALIZED (
+    SELECT *, if(term LIKE '%_s' AND term NOT LIKE '%ss', left(term, -1), term) AS stem FROM pieces
+    WHERE NOT regexp_full_match(term, '[0-9]+')
+        AND NOT EXISTS (SELECT 1 FROM stop_words WHERE word = term)
+),
+singles AS (SELECT stem, min(term) AS term, count(*) AS n FROM uses GROUP BY stem),
+pairs AS (
+    SELECT head.term AS head, tail.term AS tail, head.n AS a, tail.n AS b, count(*) AS k
+    FROM uses one JOIN uses other ON other.row_no = one.row_no AND other.place = one.place + 1
+    JOIN singles head ON head.stem = one.stem JOIN singles tail ON tail.stem = other.stem
+    WHERE one.stem <> other.stem GROUP BY ALL
+),
+phrases AS (
+    SELECT head, tail, k FROM pairs, (SELECT count(*) AS t FROM uses)
+    WHERE k >= 3 AND k * t >= 2 * a * b AND 30 <= 2 * (
+        list_sum([x * ln(x) FOR x IN [k, a - k, b - k, t - a - b + k, t] IF x > 0])
+        - list_sum([x * ln(x) FOR x IN [a, t - a, b, t - b] IF x > 0]))
+),
+counts AS (
+    SELECT term, sum(n)::BIGINT AS n FROM (
+        SELECT term, n FROM singles UNION ALL SELECT head || ' ' || tail, k FROM phrases
+        UNION ALL SELECT unnest([head, tail]), -k FROM phrases)
+    GROUP BY term
+)
+SELECT (row_number() OVER (ORDER BY n DESC, term))::INT AS position, term, n,
+    n / max(n) OVER () AS weight
+FROM counts WHERE n > 0 QUALIFY position <= 150
+"""
+
 TOP_TERMS_BY_COUNTRY = f"""
 WITH {SCORED_POSTS}, {terms("viewed")},
 per_post AS (SELECT view, location, term, row_no, sentiment, count(*) AS n FROM terms GROUP BY ALL),
