@@ -31,7 +31,8 @@ def reachable_tags(
 
     Posts are first reduced to distinct sets of tags. The links of sets with up to
     ``max_narrow_tags`` tags are listed once, which is a bounded number of rows per set. A longer
-    set is never paired with itself; at each level its newly reached tags meet its unreached ones.
+    set is never paired with itself. At each level, the most widely used of its newly reached tags
+    meets its unreached ones, and only those that this leaves undecided meet the others.
     """
     tag_sets = materialize(_distinct_tag_sets(posts), "tag-sets")
     evidence = tag_sets.where(F.col("least_id").isNotNull())
@@ -47,10 +48,9 @@ def reachable_tags(
         hops = len(levels) - 1
         # Links have no direction, so a reached neighbour is in one of the last two levels.
         recent = reduce(DataFrame.union, levels[-2:])
-        steps = levels[-1].join(links, "tag")
+        steps = levels[-1].drop("hops").join(links, "tag")
         if wide_members is not None:
-            steps = steps.unionByName(_wide_steps(wide_members, recent, hops, study))
-            steps = _merge_evidence(steps, "topic", "tag", "neighbour").where(_has_two_posts())
+            steps = _proven(steps.unionByName(_wide_steps(wide_members, recent, hops, study)))
         known = recent.union(steps.select("topic", "neighbour", F.lit(hops + 1)))
         nearest = known.groupBy("topic", "tag").agg(F.min("hops").alias("hops"))
         levels.append(materialize(nearest.where(F.col("hops") > hops), "tag-level"))
@@ -61,10 +61,16 @@ def _has_two_posts() -> Column:
     return F.col("least_id") < F.col("greatest_id")
 
 
+def _merged_ids() -> list[Column]:
+    return [F.min("least_id").alias("least_id"), F.max("greatest_id").alias("greatest_id")]
+
+
 def _merge_evidence(evidence: DataFrame, *keys: str) -> DataFrame:
-    return evidence.groupBy(*keys).agg(
-        F.min("least_id").alias("least_id"), F.max("greatest_id").alias("greatest_id")
-    )
+    return evidence.groupBy(*keys).agg(*_merged_ids())
+
+
+def _proven(steps: DataFrame) -> DataFrame:
+    return _merge_evidence(steps, "topic", "tag", "neighbour").where(_has_two_posts())
 
 
 def _distinct_tag_sets(posts: DataFrame) -> DataFrame:
@@ -96,20 +102,32 @@ def _narrow_links(tag_sets: DataFrame) -> DataFrame:
 
 
 def _wide_members(tag_sets: DataFrame, is_narrow: Column) -> DataFrame | None:
-    """One row per wide set and tag, but for tags of a single post; ``None`` without wide sets."""
+    """One row per wide set and tag, with the tag's ``n_sets``; ``None`` without wide sets.
+
+    A tag of a single post has no links and is left out.
+    """
     if tag_sets.where(~is_narrow).isEmpty():
         return None
     members = tag_sets.withColumn("tag", F.explode("tags"))
-    shared = materialize(_merge_evidence(members, "tag").where(_has_two_posts()), "shared-tags")
-    wide = members.where(~is_narrow).drop("tags").join(shared, "tag", "left_semi")
-    return materialize(wide, "wide-sets")
+    uses = members.groupBy("tag").agg(*_merged_ids(), F.count("*").alias("n_sets"))
+    shared = materialize(uses.where(_has_two_posts()).select("tag", "n_sets"), "shared-tags")
+    return materialize(members.where(~is_narrow).drop("tags").join(shared, "tag"), "wide-sets")
 
 
 def _wide_steps(members: DataFrame, recent: DataFrame, hops: int, study: Study) -> DataFrame:
-    """Evidence from wide sets for links from tags at ``hops`` to tags that are not ``recent``."""
+    """Evidence from wide sets for links from tags at ``hops`` to tags that are not ``recent``.
+
+    One link is enough to reach a tag. Posts that paste much the same long list agree on its most
+    widely used tag, so that tag alone reaches the whole list, at one row per tag and set.
+    """
     topics = F.explode(F.lit(list(study.topic_codes.values())))
     marked = members.withColumn("topic", topics).join(recent, ["topic", "tag"], "left")
-    unreached = marked.where(F.col("hops").isNull()).select(
-        "topic", "set_id", F.col("tag").alias("neighbour")
-    )
-    return marked.where(F.col("hops") == hops).join(unreached, ["topic", "set_id"]).drop("set_id")
+    in_set, ids = ["topic", "set_id"], ["least_id", "greatest_id"]
+    frontier = marked.where(F.col("hops") == hops)
+    unreached = marked.where(F.isnull("hops")).select(*in_set, F.col("tag").alias("neighbour"))
+
+    leader = F.max_by("tag", F.struct("n_sets", "tag")).alias("tag")
+    leaders = frontier.groupBy(*in_set, *ids).agg(leader)
+    by_leaders = materialize(_proven(leaders.join(unreached, in_set)), "tag-steps")
+    undecided = unreached.join(by_leaders, ["topic", "neighbour"], "left_anti")
+    return by_leaders.unionByName(frontier.join(undecided, in_set).select(*by_leaders.columns))

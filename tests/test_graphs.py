@@ -48,6 +48,22 @@ def test_posts_with_very_many_tags_are_not_paired_with_themselves(spark):
     assert dict(reached.groupBy("hops").count().collect()) == {0: 1, 1: len(spam)}
 
 
+def test_long_lists_of_starting_tags_are_not_paired_with_the_tags_beside_them(spark):
+    # Pairing the two halves of each of these posts would make billions of rows.
+    starting, others = ([f"{stem}{index}" for index in range(20_000)] for stem in ("kyiv", "t"))
+    posts = [tagged(post_id, *starting[post_id:], *others) for post_id in range(6)]
+    reached = reachable_tags(frame(spark, posts, "country_posts"))
+    assert dict(reached.groupBy("hops").count().collect()) == {0: len(starting), 1: len(others)}
+
+
+def test_a_link_is_found_though_the_most_used_tags_of_its_posts_differ(spark):
+    posts = [tagged(1, "kyiv", "kiev", "a", "b"), tagged(2, "ukraine", "kiev", "a")]
+    posts += [tagged(3, "ukraine", "b")]
+    posts += [tagged(4, tag, f"{tag[0]}{n}") for tag in ("kyiv", "ukraine") for n in range(3)]
+    reached = reachable_tags(frame(spark, posts, "country_posts"), max_narrow_tags=1)
+    assert_rows(reached.where("hops > 0"), [(1, "a", 1)])
+
+
 @pytest.mark.parametrize(("iterations", "calm"), [(1, 0.625), (2, 0.6875)])
 def test_polarity_spreads_one_text_per_iteration(spark, iterations, calm):
     texts = frame(spark, [("hope calm calm the",), ("calm sea",), ("calm sea",)], "text string")
