@@ -7,15 +7,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodatlas.operators.lookups import join_null_safe, lookup_side
 from moodatlas.operators.ranking import top_k_per_group
 
 _RANDOM_BITS = 52
 
 
-def _exponential(*sources: Column | str) -> Column:
-    """A standard exponential variate that is fixed by the values of ``sources``."""
+def _uniform(*sources: Column | str) -> Column:
+    """A variate between 0 and 1, both excluded, that is fixed by the values of ``sources``."""
     bits = F.shiftrightunsigned(F.xxhash64(*sources), 64 - _RANDOM_BITS)
-    return -F.log((bits + 0.5) / 2**_RANDOM_BITS)
+    return (bits + 0.5) / 2**_RANDOM_BITS
+
+
+def _exponential(*sources: Column | str) -> Column:
+    return -F.log(_uniform(*sources))
+
+
+def thin_large_groups(
+    rows: DataFrame, sizes: DataFrame, row_key: str, target: int, seed: int = 0
+) -> DataFrame:
+    """Thin each group of more than ``target`` rows to about that many, where the rows lie.
+
+    ``sizes`` has the groups' keys and their ``count``. ``row_key`` tells equal rows apart and is
+    dropped. All rows of a group have the same chance, so a uniform sample of those that are left
+    is a uniform sample of the group, and only they have to be shuffled for it.
+    """
+    keys = [name for name in sizes.columns if name != "count"]
+    large = sizes.where(F.col("count") > target)
+    rates = lookup_side(large.select(*keys, (target / F.col("count")).alias("_rate")))
+    is_left = _uniform(F.lit(seed), row_key, *rows.columns) < F.coalesce("_rate", F.lit(1.0))
+    return join_null_safe(rows, rates, keys, "left").where(is_left).drop("_rate", row_key)
 
 
 def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int = 0) -> DataFrame:
