@@ -65,6 +65,7 @@ class DocumentStore:
 
     def overwrite(self, results: DataFrame, view: str | None = None) -> None:
         """Make ``results`` the whole content of all collections, or of the one for ``view``."""
+        self._table.recover()
         self._table.replace(results, self._table.partitions(view=view or "*"))
 
     def replace_dates(
@@ -74,6 +75,7 @@ class DocumentStore:
 
         A view without new results for such a date loses its old ones. Other dates are untouched.
         """
+        self._table.recover()
         stored = self._table.partitions()
         with scratch_scope(results.sparkSession):
             if stored and dates is None:
@@ -87,10 +89,11 @@ class DocumentStore:
         Only the dates of ``results``, which is read twice, are read and rewritten. Returns the
         merged keys, each with its ``change``: ``updated`` or ``inserted``.
         """
+        self._table.recover()
         stored = self._table.read(self._table.partitions_of(results))
         stored_keys = stored.select(*RESULT_KEY, F.lit("updated").alias("change")).distinct()
         matched = join_null_safe(results, stored_keys, RESULT_KEY, "left")
         changes = materialize(matched.fillna({"change": "inserted"}), "changes")
         kept = join_null_safe(stored, changes, RESULT_KEY, "left_anti")
-        self._table.replace_partitions(kept.unionByName(changes.drop("change")))
+        self._table.rewrite(kept.unionByName(changes.drop("change")))
         return changes.select(*RESULT_KEY, "change")

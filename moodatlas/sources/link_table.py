@@ -46,6 +46,7 @@ class LinkTable:
 
     def merge(self, hits: DataFrame) -> None:
         """Merge a load of city hits into the stored table. Null links count as one link."""
+        self._links.recover()
         self._note_sightings(hits)
         totals = self._sightings.read().groupBy("link").agg(F.count("*").alias("n_hits"))
         dated = hits.withColumnRenamed("batch_date", "first_batch_date")
@@ -60,7 +61,7 @@ class LinkTable:
             matched = join_null_safe(self.read(), incoming, ["link"], "left_semi")
             touched = self._links.partitions_of(matched.unionByName(incoming))
             merged = _one_per_link(self._links.read(touched).unionByName(incoming))
-            self._links.replace(merged, touched)
+            self._links.rewrite(merged, touched)
 
     def _note_sightings(self, hits: DataFrame) -> None:
         # A load is usually newer than all before it, and then this range skips every stored file.

@@ -14,6 +14,7 @@ from moodatlas import filesystem
 from moodatlas.operators.execution import all_cores_settings
 from moodatlas.operators.lookups import join_null_safe, lookup_side
 from moodatlas.session import temporary_settings
+from moodatlas.sources import drafts
 from moodatlas.sources.tables import empty_table
 from moodatlas.workspace import materialize, scratch_scope
 
@@ -29,7 +30,8 @@ class PartitionedTable:
 
     Every replacement uses Spark's dynamic partition overwrite. New files are staged and moved in
     only after all tasks have succeeded, so a failed job leaves the table as it was and a repeated
-    one changes nothing. One writer at a time is assumed.
+    one changes nothing. A merge that dies while the files are moved in is finished by the next
+    write. One writer at a time is assumed.
 
     Attributes:
         partition_by: columns with few values: dates, whole numbers or plain names such as feeds.
@@ -72,6 +74,7 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to whatever the table holds."""
+        self.recover()
         self._write(rows, "append")
 
     def replace_partitions(self, rows: DataFrame, order: Sequence[Column] = ()) -> None:
@@ -80,24 +83,35 @@ class PartitionedTable:
         With ``order``, a partition's files hold its rows in that order when taken by file name.
         The order may use columns that are not stored.
         """
+        self.recover()
         self._write(rows, "overwrite", order)
 
     def replace(self, rows: DataFrame, partitions: Iterable[Partition]) -> None:
         """Like ``replace_partitions``, also emptying those of ``partitions`` that get no rows."""
-        old_files = {
-            folder: filesystem.find_one(self.spark, folder, "[^_.]*")
-            for folder in map(self._folder, partitions)
-        }
-        self.replace_partitions(rows)
-        # A dynamic overwrite passes over partitions without rows. They still have their old files.
-        for folder, old_file in old_files.items():
-            if old_file and filesystem.exists(self.spark, old_file):
-                nothing = empty_table(self.spark, self.schema).drop(*self.partition_by)
-                nothing.write.options(**self.options).save(folder, self.format, "overwrite")
+        self.recover()
+        self._swap(rows, partitions)
+
+    def rewrite(self, rows: DataFrame, partitions: Iterable[Partition] = ()) -> None:
+        """``replace`` for a merge, whose ``rows`` are partly read from the table itself.
+
+        Call ``recover`` before reading those rows.
+        """
+
+        def save(draft: str) -> None:
+            rows.select(*self.schema.names).write.parquet(f"{draft}/rows")
+            for folder in map(self._replaced_by(draft)._folder, partitions):
+                filesystem.make_folder(self.spark, folder)
+
+        drafts.publish_by_draft(self.spark, self.path, save, self._publish)
+
+    def recover(self) -> None:
+        """Finish a ``rewrite`` that was cut short, if there is one. Every write begins so."""
+        drafts.publish_abandoned(self.spark, self.path, self._publish)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        self.replace(rows, self.partitions())
+        self.recover()
+        self._swap(rows, self.partitions())
 
     def replace_groups(self, rows: DataFrame, groups: DataFrame) -> None:
         """Swap the stored rows of ``groups`` for ``rows``, where groups are finer than partitions.
@@ -105,14 +119,38 @@ class PartitionedTable:
         The columns of ``groups`` are the keys and include the partition columns. Only partitions
         that hold such a group are rewritten, and their other rows are carried over.
         """
+        self.recover()
         if not self.partitions():
             self.replace_partitions(rows)
             return
         with scratch_scope(self.spark):
             groups = materialize(groups.distinct(), "groups")
-            touched = self.partitions_of(groups)
+            touched = self.partitions_of(groups) & self.partitions()
+            if not touched:
+                self.replace_partitions(rows)
+                return
             others = join_null_safe(self.read(touched), lookup_side(groups), groups.columns, "anti")
-            self.replace(others.unionByName(rows.select(*self.schema.names)), touched)
+            self.rewrite(others.unionByName(rows.select(*self.schema.names)), touched)
+
+    def _replaced_by(self, draft: str) -> PartitionedTable:
+        """A table of empty folders, one for each partition that a draft replaces."""
+        return PartitionedTable(self.spark, f"{draft}/replaces", self.schema, self.partition_by)
+
+    def _publish(self, draft: str) -> None:
+        rows = self.spark.read.schema(self.schema).parquet(filesystem.escape_glob(f"{draft}/rows"))
+        self._swap(rows, self._replaced_by(draft).partitions())
+
+    def _swap(self, rows: DataFrame, partitions: Iterable[Partition]) -> None:
+        old_files = {
+            folder: filesystem.find_one(self.spark, folder, "[^_.]*")
+            for folder in map(self._folder, partitions)
+        }
+        self._write(rows, "overwrite")
+        # A dynamic overwrite passes over partitions without rows. They still have their old files.
+        for folder, old_file in old_files.items():
+            if old_file and filesystem.exists(self.spark, old_file):
+                nothing = empty_table(self.spark, self.schema).drop(*self.partition_by)
+                nothing.write.options(**self.options).save(folder, self.format, "overwrite")
 
     def _write(self, rows: DataFrame, mode: str, order: Sequence[Column] = ()) -> None:
         # Either shuffle keeps a small partition in few files and gives a hot one many tasks.

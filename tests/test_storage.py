@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import csv
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -94,6 +97,52 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, write):
     assert_rows(table.read(), STORED)
 
 
+@contextmanager
+def dying_in_the_swap(partition: Path, elsewhere: Path) -> Iterator[None]:
+    """Make a write stop as if killed after it had taken ``partition`` out of its table."""
+
+    def die(*_):
+        partition.rename(elsewhere)
+        raise SystemExit
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(PartitionedTable, "_swap", die)
+        yield
+
+
+@pytest.fixture
+def torn_store(spark, tmp_path, store):
+    with dying_in_the_swap(tmp_path / "store [a]" / f"view=overall/date={DAY}", tmp_path / "lost"):
+        store.upsert(frame(spark, FRESH, RESULTS))
+    return store
+
+
+def test_an_upsert_that_dies_in_the_swap_loses_no_document(spark, torn_store):
+    torn_store.upsert(frame(spark, FRESH, RESULTS))
+    assert_rows(torn_store.read(), FRESH + STORED[1:])
+
+
+def test_a_recovered_merge_never_undoes_later_writes(spark, torn_store):
+    torn_store.replace_dates(frame(spark, [], RESULTS), [DAY])
+    torn_store.write(frame(spark, FRESH[:1], RESULTS), "append")
+    assert_rows(torn_store.read(), FRESH[:1] + STORED[3:])
+
+
+def test_a_link_merge_that_dies_in_the_swap_is_finished_by_the_next(spark, tmp_path):
+    table = LinkTable(spark, str(tmp_path))
+    table.merge(frame(spark, [hit(1, "kept"), hit(2, "moved", day=NEXT_DAY)], "city_posts"))
+    with dying_in_the_swap(tmp_path / f"links/first_batch_date={DAY}", tmp_path / "lost"):
+        table.merge(frame(spark, [hit(3, "moved")], "city_posts"))
+    table.merge(frame(spark, [hit(4, "new")], "city_posts"))
+    links = table.read().select("link", "n_hits", "first_batch_date")
+    assert_rows(links, [("kept", 1, DAY), ("moved", 2, DAY), ("new", 1, DAY)])
+
+
+def test_a_finished_merge_leaves_no_draft(spark, tmp_path, store):
+    store.upsert(frame(spark, FRESH, RESULTS))
+    assert not list((tmp_path / "store [a]" / "_drafts").iterdir())
+
+
 def test_partitions_are_reported_exactly(spark, tmp_path):
     days = [None, date(1, 1, 1), date(1582, 10, 10), date(9999, 12, 31)]
     table = PartitionedTable(spark, str(tmp_path), RESULTS, ("view", "date", "count"))
