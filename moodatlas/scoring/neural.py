@@ -5,6 +5,7 @@ The executors need the optional packages ``onnxruntime`` and ``tokenizers``.
 
 from __future__ import annotations
 
+import json
 import sys
 from collections.abc import Iterator, Sequence
 
@@ -27,10 +28,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 class _Network:
     """The network and its tokenizer, loaded inside one task."""
 
-    def __init__(self, folder_uri: str, max_tokens: int) -> None:
+    def __init__(self, folder_uri: str, max_tokens: int, n_labels: int) -> None:
         import onnxruntime
         import tokenizers
 
+        self._n_labels = n_labels
         storage, folder = FileSystem.from_uri(folder_uri)
         with storage.open_input_stream(f"{folder}/tokenizer.json") as stream:
             self._tokenizer = tokenizers.Tokenizer.from_buffer(stream.read())
@@ -70,16 +72,33 @@ class _Network:
         }
         inputs = {needed.name: available[needed.name] for needed in self._session.get_inputs()}
         logits = self._session.run(None, inputs)[0].astype(np.float64)
+        if logits.shape[1] != self._n_labels:
+            raise ValueError(
+                f"the network has {logits.shape[1]} classes, but {self._n_labels} are labelled; "
+                f"name them in config.json or in the scorer's labels"
+            )
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
         return odds / odds.sum(axis=1, keepdims=True)
 
 
+def _configured_labels(spark: SparkSession, folder: str) -> list[str]:
+    """The classes under ``id2label`` in a model's ``config.json``; else negative and positive."""
+    config = {}
+    if filesystem.exists(spark, f"{folder}/config.json"):
+        storage, path = FileSystem.from_uri(filesystem.as_uri(spark, f"{folder}/config.json"))
+        with storage.open_input_stream(path) as stream:
+            config = json.loads(stream.read())
+    names = config.get("id2label", {"0": NEGATIVE, "1": POSITIVE})
+    return [names[index].lower() for index in sorted(names, key=int)]
+
+
 class OnnxScorer:
     """Scores ``text`` with a sequence classifier, and adds its ``annotations`` too.
 
     ``folder`` is on shared storage and holds ``model.onnx`` and ``tokenizer.json``. The network
     takes ``input_ids``, optionally with ``attention_mask`` and ``token_type_ids``, and returns one
-    logit for each of ``labels``. Each task loads it once and feeds it Arrow batches.
+    logit for each of ``labels``. These default to ``id2label`` in the folder's ``config.json``, and
+    without one to negative and positive. Each task loads the network once and feeds it batches.
 
     No text is cut short. One that exceeds ``max_tokens`` gets an annotation per window, in the
     format of the table ``model_annotations``. The columns ``positive`` and ``negative`` are means
@@ -90,9 +109,10 @@ class OnnxScorer:
         self,
         spark: SparkSession,
         folder: str,
-        labels: Sequence[str] = (NEGATIVE, POSITIVE),
+        labels: Sequence[str] | None = None,
         max_tokens: int = 128,
     ) -> None:
+        labels = labels or _configured_labels(spark, folder)
         if not {POSITIVE, NEGATIVE} <= set(labels):
             raise ValueError(f"labels must include {POSITIVE!r} and {NEGATIVE!r}")
         for name in ("model.onnx", "tokenizer.json"):
@@ -103,11 +123,11 @@ class OnnxScorer:
         self._max_tokens = max_tokens
 
     def __call__(self, posts: DataFrame) -> DataFrame:
-        folder_uri, max_tokens = self._folder_uri, self._max_tokens
+        settings = (self._folder_uri, self._max_tokens, len(self._labels))
 
         @F.arrow_udf("array<array<double>>")
         def classify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return map(_Network(folder_uri, max_tokens).probabilities, batches)
+            return map(_Network(*settings).probabilities, batches)
 
         return (
             posts.withColumn("_windows", F.when(F.col("text").isNotNull(), classify("text")))

@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from moodatlas.plans.models import pretrained_sentiment_scores
 from moodatlas.scoring.annotations import unpack_annotations
@@ -88,6 +89,20 @@ def test_a_third_class_counts_as_half_positive(spark, tmp_path):
     assert set(row.annotations[0].metadata) == {"sentence", "positive", "negative", "neutral"}
 
 
+def test_classes_are_named_by_the_configuration_beside_the_model(spark, tmp_path):
+    names = '{"id2label": {"2": "Negative", "0": "Neutral", "1": "POSITIVE"}}'
+    (tmp_path / "config.json").write_text(names)
+    scorer = OnnxScorer(spark, write_network(tmp_path, 3))
+    scored = scorer(frame(spark, [("good",), ("bad",)], "text string")).select("text", "sentiment")
+    assert_rows(scored, [("good", (math.e + 0.5) / (math.e + 2)), ("bad", 0.5)])
+
+
+def test_a_class_without_a_label_is_refused(spark, tmp_path):
+    scorer = OnnxScorer(spark, write_network(tmp_path, 3))
+    with pytest.raises(PythonException, match="3 classes, but 2 are labelled"):
+        scorer(frame(spark, [("good",)], "text string")).collect()
+
+
 def test_the_job_gives_annotations_that_the_other_jobs_can_read(spark, tmp_path):
     posts = [post("Good, GOOD Kyiv!", post_id=1), post("bad bad bad", post_id=2, lang="fr")]
     data_dir = write_tables(tmp_path, country_posts=posts)
