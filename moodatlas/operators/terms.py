@@ -11,6 +11,7 @@ from moodatlas.functions.text import words
 from moodatlas.operators.execution import with_column_once
 from moodatlas.operators.ranking import top_k_per_group, with_position
 from moodatlas.operators.word_lists import WordLists
+from moodatlas.workspace import materialize
 
 WORD_CLOUD_SIZE = 150
 
@@ -89,6 +90,14 @@ def _count_copies(posts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return posts.groupBy(*keys, "text").agg(F.count("*").alias("copies"))
 
 
+def _cut_copies(texts: DataFrame, most: int) -> DataFrame:
+    """Cut each row into rows of at most ``most`` of its ``copies``, ordered by ``first_copy``."""
+    copies, before, step = F.col("copies"), F.col("_before"), F.lit(most)
+    piece = {"first_copy": F.col("first_copy") + before, "copies": F.least(copies - before, step)}
+    starts = F.sequence(F.lit(0), copies - 1, step)
+    return texts.withColumn("_before", F.explode(starts)).withColumns(piece).drop("_before")
+
+
 def corpus(posts: DataFrame, *keys: str) -> DataFrame:
     """All texts of each group as one string, sorted and joined by spaces.
 
@@ -106,13 +115,10 @@ def corpus_parts(
     A part has up to ``texts_per_part`` entries of up to ``copies_per_text`` equal posts each.
     Joining a group's parts by spaces, in the order of ``part``, gives its whole corpus.
     """
-    copies, entry = F.col("copies"), F.col("entry")
-    last_entry = F.floor((copies - 1) / copies_per_text)
-    entries = (
-        _count_copies(posts, keys)
-        .withColumn("entry", F.explode(F.sequence(F.lit(0), last_entry)))
-        .withColumn("copies", F.least(copies - entry * copies_per_text, F.lit(copies_per_text)))
-    )
-    numbered = with_position(entries, keys, [F.asc("text"), F.asc("entry")])
+    counted = _count_copies(posts, keys).withColumn("first_copy", F.lit(0))
+    # A much copied text is cut in two steps, so that many tasks share the making of its entries.
+    blocks = _cut_copies(counted, copies_per_text * texts_per_part).hint("rebalance")
+    entries = _cut_copies(materialize(blocks, "texts"), copies_per_text)
+    numbered = with_position(entries, keys, [F.asc("text"), F.asc("first_copy")])
     part = F.ceil(F.col("position") / texts_per_part)
     return _join_texts(numbered.withColumn("part", part), (*keys, "part"))
