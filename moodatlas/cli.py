@@ -14,12 +14,14 @@ from pyspark.sql import SparkSession
 
 from moodatlas.plans import inputs
 from moodatlas.plans.catalog import Job, all_jobs
-from moodatlas.plans.daily_runs import DAYS_PER_STEP, Backfill
+from moodatlas.plans.daily_runs import DAYS_PER_STEP, Backfill, mirror_store
 from moodatlas.plans.publishing import republish_late_days, scheduled_daily_run
 from moodatlas.scoring import Scorer
 from moodatlas.scoring.learned import ModelScorer
 from moodatlas.scoring.neural import OnnxScorer
 from moodatlas.session import build_session
+from moodatlas.sources.databases import configured_databases
+from moodatlas.sources.document_store import DocumentStore
 from moodatlas.sources.tables import load_texts
 from moodatlas.streaming import jobs as streams
 from moodatlas.streaming.base import InboxStream
@@ -61,6 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--store", required=True, help="folder of the document store")
     daily.add_argument("--run-date", type=date.fromisoformat, help="by default today, in UTC")
     daily.add_argument("--late", action="store_true", help="also redo days that got late posts")
+    daily.add_argument("--mirror", action="store_true", help="then copy the store to databases")
     daily.set_defaults(command=_run_daily)
 
     backfill = commands.add_parser("backfill", parents=[common], help="publish unfinished days")
@@ -110,6 +113,7 @@ def _list_jobs() -> None:
 
 
 def _run_daily(spark: SparkSession, args: argparse.Namespace) -> None:
+    databases = configured_databases(spark) if args.mirror else []
     arguments = {
         "run_date": args.run_date or datetime.now(UTC).date(),
         "store": args.store,
@@ -119,6 +123,8 @@ def _run_daily(spark: SparkSession, args: argparse.Namespace) -> None:
     scheduled_daily_run(spark, args.input, **arguments)
     if args.late:
         republish_late_days(spark, args.input, **arguments)
+    if databases:
+        mirror_store(DocumentStore(spark, args.store), databases, args.study)
 
 
 def _run_backfill(spark: SparkSession, args: argparse.Namespace) -> None:

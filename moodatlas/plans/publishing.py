@@ -36,8 +36,6 @@ from moodatlas.study import (
 )
 from moodatlas.workspace import materialize, new_folder
 
-_JDBC_SETTINGS = "spark.moodatlas.jdbc"
-
 
 def _open_store(spark: SparkSession, store: str | None) -> DocumentStore:
     return DocumentStore(spark, store or new_folder(spark, "store"))
@@ -241,7 +239,7 @@ def publish_sql_tables(
     database that lasts as long as the session.
     """
     url, user, password = (
-        value or spark.conf.get(f"{_JDBC_SETTINGS}.{name}", None)
+        value or databases.jdbc_setting(spark, name)
         for name, value in (("url", url), ("user", user), ("password", password))
     )
     url = url or databases.embedded_database_url(spark)

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from moodatlas.session import is_local
 from moodatlas.workspace import materialize, scratch_scope
 
 _SQL_COLUMN_TYPES = "location STRING, date DATE, sentiment DOUBLE, count BIGINT"
+_JDBC_SETTINGS = "spark.moodatlas.jdbc"
+_MONGO_SETTING = "spark.moodatlas.mongodb.url"
 
 
 @dataclass(frozen=True)
@@ -89,6 +92,30 @@ def mongo_collections(spark: SparkSession, uri: str, database: str) -> ViewTable
     return ViewTables(spark, "mongodb", "collection", {"connection.uri": uri, "database": database})
 
 
+def jdbc_setting(spark: SparkSession, name: str) -> str | None:
+    """The session's ``url``, ``user`` or ``password`` for a SQL database."""
+    return spark.conf.get(f"{_JDBC_SETTINGS}.{name}", None)
+
+
+def configured_databases(spark: SparkSession) -> list[ViewTables]:
+    """The SQL database, the MongoDB database or both, as the session's settings name them.
+
+    Settings, unlike arguments, can come from a protected file and so keep credentials private.
+    """
+    found = []
+    if url := jdbc_setting(spark, "url"):
+        user, password = jdbc_setting(spark, "user"), jdbc_setting(spark, "password")
+        found.append(sql_tables(spark, url, user, password))
+    if url := spark.conf.get(_MONGO_SETTING, None):
+        database = unquote(urlsplit(url).path.lstrip("/"))
+        if not database:
+            raise ValueError(f"{_MONGO_SETTING} must have the form mongodb://<host>/<database>")
+        found.append(mongo_collections(spark, url, database))
+    if not found:
+        raise ValueError(f"set {_JDBC_SETTINGS}.url or {_MONGO_SETTING} to name a database")
+    return found
+
+
 def embedded_database_url(spark: SparkSession) -> str:
     """The address of a new in-memory Derby database, which only the session's process can see."""
     if not is_local(spark):
