@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from moodatlas.functions.predicates import is_time_of_day
 from moodatlas.operators.ranking import keep_last, with_position
+from moodatlas.study import day_before
 
 CITY_BATCH = ("feed", "country", "city", "batch_date")
 
@@ -28,6 +30,11 @@ PREVIEW_COLUMNS = (
 )
 
 
+def covered_by_run(rows: DataFrame, run_date: date | None) -> DataFrame:
+    """The rows whose ``batch_date`` is the day before ``run_date``; without a date, all rows."""
+    return rows if run_date is None else rows.where(F.col("batch_date") == day_before(run_date))
+
+
 def latest_hits(hits: DataFrame) -> DataFrame:
     """The last sighting of each link in each city batch, which has the freshest counts."""
     return keep_last(hits, (*CITY_BATCH, "link"), "ingest_seq")

@@ -1,4 +1,8 @@
-"""The collector's jobs: planning and answering searches, and filing the hits as daily batches."""
+"""The collector's jobs: planning and answering searches, and filing the hits as daily batches.
+
+The jobs that file batches cover the whole history. Given a ``run_date``, they read, replace and
+return only the day before it, which is how a scheduler should run them.
+"""
 
 from __future__ import annotations
 
@@ -78,7 +82,12 @@ def keyword_yield(spark: SparkSession, data_dir: str, *, study: Study = DEFAULT_
 
 
 def collect_feeds(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, study: Study = DEFAULT_STUDY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    run_date: date | None = None,
+    study: Study = DEFAULT_STUDY,
 ) -> DataFrame:
     """Run the collector over the archive and file each feed's posts by day.
 
@@ -87,11 +96,14 @@ def collect_feeds(
     """
     output = output or new_folder(spark, "collection")
     archive = load_table(spark, data_dir, "post_archive", check=True)
+    if run_date:
+        archive = archive.where(is_within_day(F.col("created_at"), day_before(run_date)))
     cities = load_table(spark, data_dir, "cities", check=True)
     files = batch_files(spark, f"{output}/batches", schemas.COUNTRY_BATCHES)
     files.replace_partitions(search.collect_batches(archive, cities, study))
     write_csv(search.distinct_countries(search.named_cities(cities)), f"{output}/manifest")
-    return files.read().select("feed", "post_id", "batch_date", "near", "tweet")
+    filed = batches.covered_by_run(files.read(), run_date)
+    return filed.select("feed", "post_id", "batch_date", "near", "tweet")
 
 
 def write_country_batches(hits: DataFrame, folder: str) -> DataFrame:
@@ -103,14 +115,17 @@ def write_country_batches(hits: DataFrame, folder: str) -> DataFrame:
     return files.read()
 
 
-def prepare_feeds(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def prepare_feeds(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, run_date: date | None = None
+) -> DataFrame:
     """Turn raw city hits into daily country batches without repeated links or ads.
 
     The batches go to ``<output>/batches`` as CSV, with each city's posts newest first.
     """
     output = output or new_folder(spark, "prepared")
     hits = load_table(spark, data_dir, "city_posts", check=True)
-    return write_country_batches(hits, f"{output}/batches").select(
+    filed = write_country_batches(batches.covered_by_run(hits, run_date), f"{output}/batches")
+    return batches.covered_by_run(filed, run_date).select(
         "ingest_seq",
         "feed",
         "city",
@@ -124,15 +139,18 @@ def prepare_feeds(spark: SparkSession, data_dir: str, *, output: str | None = No
     )
 
 
-def combine_by_feed(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def combine_by_feed(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, run_date: date | None = None
+) -> DataFrame:
     """Export all countries' posts as one worldwide CSV batch per feed and day.
 
     The batches go to ``<output>/worldwide``. The result is their control totals.
     """
     output = output or new_folder(spark, "export")
     files = batch_files(spark, f"{output}/worldwide", schemas.COUNTRY_POSTS)
-    files.replace_partitions(load_table(spark, data_dir, "country_posts", check=True))
-    return profiles.export_totals(files.read())
+    posts = load_table(spark, data_dir, "country_posts", check=True)
+    files.replace_partitions(batches.covered_by_run(posts, run_date))
+    return profiles.export_totals(batches.covered_by_run(files.read(), run_date))
 
 
 def merge_hits_by_link(

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from moodatlas import schemas
 from moodatlas.functions.file_names import CITY_FILE, COUNTRY_FILE, file_keys
 from moodatlas.operators import profiles
-from moodatlas.operators.batches import stamp_batch
+from moodatlas.operators.batches import covered_by_run, stamp_batch
 from moodatlas.operators.cleaning import in_included_batch
 from moodatlas.operators.lookups import lookup_side
 from moodatlas.plans.collection import write_country_batches
@@ -108,22 +108,27 @@ def combine_city_files(
     output: str | None = None,
     feed: str | None = None,
     country: str | None = None,
+    run_date: date | None = None,
     study: Study = DEFAULT_STUDY,
 ) -> DataFrame:
     """Merge each country's city files into one batch per feed and day, in ``<output>/batches``.
 
-    With ``feed`` or ``country``, only their batches are read and replaced. The merged files are
-    not named like city files, so a rerun never reads them, wherever ``output`` is.
+    With ``feed`` or ``country``, only their batches are read and replaced, and with ``run_date``
+    only those of the day before. The merged files are not named like city files, so a rerun never
+    reads them, wherever ``output`` is.
     """
     output = output or new_folder(spark, "combined")
     root = collector_folder(spark, data_dir, files)
-    tree = post_files.batch_tree(spark, root, study, kind=CITY_FILE, feed=feed, country=country)
+    day = day_before(run_date) if run_date else None
+    tree = post_files.batch_tree(
+        spark, root, study, kind=CITY_FILE, feed=feed, country=country, batch_date=day
+    )
     posts = stamp_batch(good_posts(checked_records(tree))).withColumn(
         "ingest_seq", F.lit(None).cast("bigint")
     )
     merged = batch_files(spark, f"{output}/batches", schemas.COUNTRY_BATCHES)
     merged.replace_groups(posts, posts.select("batch_date", "feed", "country"))
-    return merged.read().select(
+    return covered_by_run(merged.read(), run_date).select(
         "feed",
         "near",
         F.col("batch_date").alias("date"),
@@ -184,22 +189,27 @@ def land_country_batches(
     else:
         filed = read_csv(spark, batches, schemas.COUNTRY_BATCHES)
     day = day_before(run_date) if run_date else None
-    if day:
-        filed = filed.where(F.col("batch_date") == day)
-    posts = filed.withColumn("arrived_at", file_time()).where(in_included_batch(study))
+    timed = covered_by_run(filed, run_date).withColumn("arrived_at", file_time())
+    posts = timed.where(in_included_batch(study))
     return profiles.landed_totals(_land(posts, f"{output}/country_posts.parquet", day), study)
 
 
 def land_manifest_countries(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, study: Study = DEFAULT_STUDY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    run_date: date | None = None,
+    study: Study = DEFAULT_STUDY,
 ) -> DataFrame:
     """Land the raw posts of the countries in the collector's manifest, in ``<output>/raw``.
 
-    A run replaces only the countries and days that it lands.
+    A run replaces only the countries and days that it lands. With ``run_date``, it lands and
+    returns only the day before.
     """
     output = output or new_folder(spark, "landing")
     manifest = lookup_side(load_table(spark, data_dir, "country_manifest", check=True))
-    posts = load_table(spark, data_dir, "country_posts", check=True)
+    posts = covered_by_run(load_table(spark, data_dir, "country_posts", check=True), run_date)
     listed = posts.where(in_included_batch(study)).join(manifest, "country", "left_semi")
-    landed = _land(listed, f"{output}/raw")
+    landed = _land(listed, f"{output}/raw", day_before(run_date) if run_date else None)
     return landed.select("country", "batch_date", "feed", "post_id", "tweet", "lang", "near")
