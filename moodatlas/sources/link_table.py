@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodatlas.operators.lookups import join_null_safe
-from moodatlas.schemas import BIGINT, DATE, STRING, schema_of
+from moodatlas.schemas import BIGINT, DATE, INT, STRING, schema_of
 from moodatlas.sources.partitioned import PartitionedTable
 from moodatlas.workspace import materialize, scratch_scope
 
-_SIGHTINGS = schema_of(ingest_seq=BIGINT, link=STRING, feed=STRING)
+_SIGHTINGS = schema_of(ingest_seq=BIGINT, load_no=INT)
 _LINKS = schema_of(
     ingest_seq=BIGINT,
     link=STRING,
@@ -22,9 +22,10 @@ _LINKS = schema_of(
     retweets_count=BIGINT,
     n_hits=BIGINT,
     first_batch_date=DATE,
+    load_no=INT,
 )
 _FROM_LATEST_HIT = [
-    name for name in _LINKS.names if name not in ("link", "n_hits", "first_batch_date")
+    name for name in _LINKS.names if name not in ("link", "n_hits", "first_batch_date", "load_no")
 ]
 
 
@@ -32,53 +33,56 @@ class LinkTable:
     """One row per link: its latest hit, its number of hits and the day it was first found.
 
     The table is partitioned by that first day. New hits mostly concern recent posts, so a merge
-    rewrites few partitions. Hits are counted in a narrow side table that holds each ``ingest_seq``
-    once, so loads may overlap, come in any order and be repeated after a failure.
+    rewrites few partitions, and it adds to the stored counts without reading any earlier hit.
+
+    A side table notes which load brought each ``ingest_seq``, so that no hit is added twice. A
+    load counts only once its number has reached the links; until then the next one takes its
+    place. Loads may therefore overlap, come in any order and be repeated after a failure.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._links = PartitionedTable(spark, f"{root}/links", _LINKS, ("first_batch_date",))
-        self._sightings = PartitionedTable(spark, f"{root}/sightings", _SIGHTINGS, ("feed",))
+        self._sightings = PartitionedTable(spark, f"{root}/sightings", _SIGHTINGS, ("load_no",))
 
     def read(self) -> DataFrame:
         """The table as it stands."""
-        return self._links.read()
+        return self._links.read().drop("load_no")
 
     def merge(self, hits: DataFrame) -> None:
         """Merge a load of city hits into the stored table. Null links count as one link."""
         self._links.recover()
-        self._note_sightings(hits)
-        totals = self._sightings.read().groupBy("link").agg(F.count("*").alias("n_hits"))
-        dated = hits.withColumnRenamed("batch_date", "first_batch_date")
-        with_totals = _one_per_link(dated.unionByName(totals, allowMissingColumns=True))
-        incoming = with_totals.where(F.col("ingest_seq").isNotNull())
-        if not self._links.partitions():
-            self._links.replace_partitions(incoming)
-            return
-
+        stored = self._links.read()
+        load_no = (stored.agg(F.max("load_no")).first()[0] or 0) + 1
         with scratch_scope(hits.sparkSession):
-            incoming = materialize(incoming, "links")
-            matched = join_null_safe(self.read(), incoming, ["link"], "left_semi")
-            touched = self._links.partitions_of(matched.unionByName(incoming))
-            merged = _one_per_link(self._links.read(touched).unionByName(incoming))
+            unseen = materialize(self._unseen(hits, load_no), "hits")
+            self._sightings.replace_partitions(unseen)
+            matched = join_null_safe(stored, unseen.select("link").distinct(), ["link"], "semi")
+            days = self._links.partitions_of(matched.unionByName(unseen))
+            touched = days & self._links.partitions()
+            merged = _one_per_link(self._links.read(touched).unionByName(unseen))
             self._links.rewrite(merged, touched)
 
-    def _note_sightings(self, hits: DataFrame) -> None:
+    def _unseen(self, hits: DataFrame, load_no: int) -> DataFrame:
+        """The hits that no earlier load has brought, each as a row of the table."""
         # A load is usually newer than all before it, and then this range skips every stored file.
         first, last = hits.agg(F.min("ingest_seq"), F.max("ingest_seq")).first()
-        known = self._sightings.read().where(F.col("ingest_seq").between(first, last))
-        sightings = hits.select(*_SIGHTINGS.names).distinct()
-        self._sightings.append(sightings.join(known, "ingest_seq", "left_anti"))
+        is_known = (F.col("load_no") < load_no) & F.col("ingest_seq").between(first, last)
+        return (
+            hits.select("link", *_FROM_LATEST_HIT, F.col("batch_date").alias("first_batch_date"))
+            .join(self._sightings.read().where(is_known), "ingest_seq", "left_anti")
+            .distinct()
+            .withColumns({"n_hits": F.lit(1).cast("bigint"), "load_no": F.lit(load_no)})
+        )
 
 
 def _one_per_link(rows: DataFrame) -> DataFrame:
-    """Combine the rows of each link. Totals only grow, so the greatest is the current one."""
     return (
         rows.groupBy("link")
         .agg(
             F.max_by(F.struct(*_FROM_LATEST_HIT), "ingest_seq").alias("latest"),
-            F.max("n_hits").alias("n_hits"),
+            F.sum("n_hits").alias("n_hits"),
             F.min("first_batch_date").alias("first_batch_date"),
+            F.max("load_no").alias("load_no"),
         )
-        .select("link", "latest.*", "n_hits", "first_batch_date")
+        .select("link", "latest.*", "n_hits", "first_batch_date", "load_no")
     )

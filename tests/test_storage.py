@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import sys
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date
@@ -138,6 +139,18 @@ def test_a_link_merge_that_dies_in_the_swap_is_finished_by_the_next(spark, tmp_p
     assert_rows(links, [("kept", 1, DAY), ("moved", 2, DAY), ("new", 1, DAY)])
 
 
+def test_hits_noted_by_a_failed_link_merge_are_counted_when_it_is_repeated(spark, tmp_path):
+    table = LinkTable(spark, str(tmp_path))
+    first, failed, other = (frame(spark, [hit(seq, "a")], "city_posts") for seq in (1, 3, 2))
+    table.merge(first)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(PartitionedTable, "rewrite", lambda *_: sys.exit())
+        table.merge(failed)
+    for load in (other, failed, failed):
+        table.merge(load)
+    assert_rows(table.read().select("link", "ingest_seq", "n_hits"), [("a", 3, 3)])
+
+
 def test_a_finished_merge_leaves_no_draft(spark, tmp_path, store):
     store.upsert(frame(spark, FRESH, RESULTS))
     assert not list((tmp_path / "store [a]" / "_drafts").iterdir())
