@@ -18,9 +18,11 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from moodatlas.filesystem import escape_glob, resolve
-from moodatlas.session import is_local
+from moodatlas.session import is_local, temporary_settings
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Once a table is written, nothing can need the shuffle files that led to it.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
@@ -69,5 +71,6 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, purpose)
-    rows.write.parquet(folder)
+    with temporary_settings(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(escape_glob(folder))
