@@ -69,16 +69,21 @@ def _pool(buckets: np.ndarray, known: np.ndarray, weights: np.ndarray) -> list[f
 
 @dataclass(frozen=True)
 class _Question:
-    """The model of one flaw. ``buckets`` ends in a bucket that no word has."""
+    """The model of one flaw. ``buckets`` ends in a bucket that no word has.
+
+    Features are held within the ``feature_range`` seen in training, so that a text of unheard-of
+    length cannot outweigh its own words.
+    """
 
     buckets: np.ndarray
     weights: np.ndarray
     coefficients: np.ndarray | float
     intercept: float
+    feature_range: tuple[np.ndarray | float, np.ndarray | float] = (0.0, 0.0)
 
     def log_odds(self, shape: np.ndarray, buckets: np.ndarray) -> float:
         features = np.concatenate([shape, _pool(buckets, self.buckets, self.weights)])
-        return float(np.sum(features * self.coefficients)) + self.intercept
+        return float(np.sum(features.clip(*self.feature_range) * self.coefficients)) + self.intercept
 
 
 @dataclass(frozen=True)
@@ -171,7 +176,9 @@ def _learn(described: DataFrame, flaw: str) -> tuple[_Question, float]:
     schema = "is_flawed boolean, text_hash bigint, features array<double>"
     table = rows.mapInArrow(featurise, schema).toArrow().sort_by("text_hash")
     features = np.array(as_arrays(table["features"].combine_chunks()))
-    return _Question(known, weights, *_regress(features, table["is_flawed"].to_numpy())), share
+    coefficients, intercept = _regress(features, table["is_flawed"].to_numpy())
+    feature_range = features.min(axis=0), features.max(axis=0)
+    return _Question(known, weights, coefficients, intercept, feature_range), share
 
 
 def _word_weights(rows: DataFrame, n_flawed: int, n_sound: int) -> list[np.ndarray]:
