@@ -5,13 +5,16 @@ groups of texts get a mixture each in the same passes. In a pass, every task sum
 expected word counts, Spark adds these up, and only that fixed-size table is fetched.
 
 Texts are given as an int column ``group``, from 0, and a column ``words`` from ``word_indices``.
+A word is whatever the caller counts, such as a hash bucket.
 """
 
 from __future__ import annotations
 
 import sys
+import warnings
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +26,14 @@ from pyspark.sql import functions as F
 UNASSIGNED = -1
 
 _SMOOTHING = 0.1
+# All words of a longer text together weigh as much as this many. At full weight, a text's own
+# counts would hold it in whichever cluster it met first.
+_MAX_EVIDENCE_WORDS = 5
 _FINE_CLUSTERS_PER_CLUSTER = 4
-_FINE_PASSES = 6
-_FINAL_PASSES = 2
+# Passes end once less than this share of the counts moves between clusters. The fine clusters
+# only have to be pure enough to merge.
+_FINE_TOLERANCE, _FINAL_TOLERANCE = 0.03, 0.005
+_MAX_PASSES = 200
 
 # Tasks get this module's code with their closure, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -48,12 +56,26 @@ class Mixture:
                 text, row, shares = self._posteriors(batch["group"], batch["words"])
                 for total, share in zip(totals, shares):
                     total += np.bincount(row, share[text], len(total))
-            yield pa.record_batch([np.arange(totals.shape[1]), *totals], ["row", *names])
+            rows = np.flatnonzero(totals.any(axis=0))
+            yield pa.record_batch([rows, *totals[:, rows]], ["row", *names])
 
         schema = ", ".join(["row bigint", *(f"{name} double" for name in names)])
         partial = texts.select("group", "words").mapInArrow(count_words, schema)
-        summed = partial.groupBy("row").sum(*names).toArrow().sort_by("row")
-        return Mixture(np.column_stack(summed.columns[1:]).reshape(self.counts.shape))
+        summed = partial.groupBy("row").sum(*names).toArrow()
+        counts = np.zeros((n_groups * n_rows, n_clusters))
+        counts[summed["row"].to_numpy()] = np.column_stack(summed.columns[1:])
+        return Mixture(counts.reshape(self.counts.shape))
+
+    def settled(self, texts: DataFrame, tolerance: float) -> Mixture:
+        """Refit until no group moves more than a share of ``tolerance`` of its counts in a pass."""
+        mixture = self
+        for _ in range(_MAX_PASSES):
+            before, mixture = mixture, mixture.refit(texts)
+            moved = np.abs(mixture.counts - before.counts).sum(axis=(1, 2)) / 2
+            if (moved <= tolerance * mixture.counts.sum(axis=(1, 2))).all():
+                return mixture
+        warnings.warn(f"the clusters had not settled after {_MAX_PASSES} passes", stacklevel=2)
+        return mixture
 
     def merged(self, n_clusters: int) -> Mixture:
         """The mixture with each group's most alike clusters merged, the largest coming first."""
@@ -70,45 +92,38 @@ class Mixture:
 
         return assign(group, words)
 
-    def leading_words(self, n: int) -> list[list[list[int]]]:
-        """By group and cluster, the top ``n`` words by count times the cluster's share of it."""
-        counts = self.counts[:, :-1].transpose(0, 2, 1)
-        salience = counts**2 / (counts.sum(axis=1, keepdims=True) + _SMOOTHING)
-        salience[counts < 1] = 0
-        return [
-            [[word for word in np.argsort(-values)[:n] if values[word]] for values in of_group]
-            for of_group in salience
-        ]
-
-    def _posteriors(self, groups: pa.Array, words: pa.Array) -> tuple[np.ndarray, ...]:
-        """Each occurrence's text and row of the counts, and the shares by cluster and text."""
-        _, n_rows, n_clusters = self.counts.shape
+    @cached_property
+    def _log_weights(self) -> np.ndarray:
         weights = self.counts + _SMOOTHING
         weights[:, :-1] /= weights[:, :-1].sum(axis=1, keepdims=True)
-        log_weights = np.log(weights).reshape(-1, n_clusters).T
+        return np.log(weights).reshape(-1, self.counts.shape[2]).T
 
-        every_text = np.arange(len(groups))
-        text = np.append(np.repeat(every_text, words.value_lengths().to_numpy()), every_text)
+    def _posteriors(self, groups: pa.Array, words: pa.Array) -> tuple[np.ndarray, ...]:
+        """Each occurrence's text and row of the counts, and the shares by cluster and text."""
+        n_rows = self.counts.shape[1]
+        every_text, n_words = np.arange(len(groups)), words.value_lengths().to_numpy()
+        text = np.append(np.repeat(every_text, n_words), every_text)
         word = np.append(words.flatten().to_numpy(), np.full(len(groups), n_rows - 1))
         row = groups.to_numpy()[text] * n_rows + word
-        logs = np.stack([np.bincount(text, of_cluster[row]) for of_cluster in log_weights])
-        likelihoods = np.exp(logs - logs.max(axis=0))
+        logs = np.stack([np.bincount(text, of_cluster[row]) for of_cluster in self._log_weights])
+        damping = _MAX_EVIDENCE_WORDS / n_words.clip(_MAX_EVIDENCE_WORDS)
+        likelihoods = np.exp((logs - logs.max(axis=0)) * damping)
         return text, row, likelihoods / likelihoods.sum(axis=0)
 
 
-def word_indices(text: Column, vocabulary: Sequence[str]) -> Column:
-    """The distinct positions in ``vocabulary`` of the words of a cleaned, non-null text."""
+def word_indices(words: Column, vocabulary: Sequence[int]) -> Column:
+    """The distinct positions in ``vocabulary`` of the elements of a non-null array of ints."""
+    known = pa.array(vocabulary, pa.int32())
 
     @F.arrow_udf("array<int>")
     def look_up(texts: pa.Array) -> pa.Array:
-        words = pc.split_pattern(texts, " ")
-        found = pc.index_in(words.flatten(), pa.array(vocabulary, texts.type))
-        owners = pc.list_parent_indices(words).filter(found.is_valid()).to_numpy()
+        found = pc.index_in(texts.flatten(), known)
+        owners = pc.list_parent_indices(texts).filter(found.is_valid()).to_numpy()
         pairs = np.unique(owners << 32 | found.drop_null().to_numpy())
         offsets = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
         return pa.ListArray.from_arrays(offsets, pairs.astype(np.int32))
 
-    return look_up(text)
+    return look_up(words)
 
 
 def fit_mixture(
@@ -122,13 +137,8 @@ def fit_mixture(
     shape = (n_groups, n_words + 1, n_clusters * _FINE_CLUSTERS_PER_CLUSTER)
     counts = np.random.default_rng(seed).lognormal(size=shape)
     counts[:, -1] = 1
-    mixture = Mixture(counts)
-    for _ in range(_FINE_PASSES):
-        mixture = mixture.refit(texts)
-    mixture = mixture.merged(n_clusters)
-    for _ in range(_FINAL_PASSES):
-        mixture = mixture.refit(texts)
-    return mixture
+    fine = Mixture(counts).settled(texts, _FINE_TOLERANCE)
+    return fine.merged(n_clusters).settled(texts, _FINAL_TOLERANCE)
 
 
 def _log_likelihood(counts: np.ndarray) -> np.ndarray:

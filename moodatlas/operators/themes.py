@@ -5,67 +5,80 @@ from __future__ import annotations
 from dataclasses import dataclass
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodatlas.functions.text import words
 from moodatlas.functions.topics import contains_any
 from moodatlas.operators.mixture import Mixture, fit_mixture, word_indices
 from moodatlas.operators.ranking import top_k_per_group
-from moodatlas.operators.terms import distinct_terms
-from moodatlas.operators.word_lists import WordLists
+from moodatlas.operators.word_lists import StopWords
 from moodatlas.study import DEFAULT_STUDY, Study
 from moodatlas.workspace import materialize
 
-_WORDS_PER_TOPIC = 1000
-_MIN_WORD_TEXTS = 3
-_WORD_LENGTHS = (3, 40)
+# Words of any number are hashed into this many buckets, which bounds the size of the model.
+WORD_BUCKETS = 1 << 16
 _LEADING_WORDS = 10
 
 
+def with_subject_words(posts: DataFrame, ignored: StopWords, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Add ``subject_words``: a text's distinct words, but for ``ignored`` and the topics' keywords."""
+    keywords = list(chain.from_iterable(study.topics.values()))
+    marked = ignored.with_matches(posts.withColumn("_words", words(F.col("text"))), "_words")
+    others = F.array_except("_words", "stop_words")
+    subjects = F.filter(others, lambda word: ~contains_any(word, keywords))
+    return marked.select(*posts.columns, subjects.alias("subject_words"))
+
+
+def _buckets(n_buckets: int) -> Column:
+    return F.transform("subject_words", lambda word: F.pmod(F.hash(word), F.lit(n_buckets)))
+
+
 @dataclass(frozen=True)
 class ThemeModel:
-    """The themes of every topic, as distributions over a ``vocabulary`` of bounded size."""
+    """The themes of every topic, as distributions over the ``shared`` ones of ``n_buckets``."""
 
-    vocabulary: list[str]
+    n_buckets: int
+    shared: list[int]
     mixture: Mixture
 
     def with_theme(self, posts: DataFrame) -> DataFrame:
         """Add each post's ``theme`` within its ``topic``, from 1; 0 if it fits none clearly."""
-        words = word_indices(F.col("text"), self.vocabulary)
-        return posts.withColumn("theme", self.mixture.cluster(F.col("topic"), words) + 1)
+        indices = word_indices(_buckets(self.n_buckets), self.shared)
+        return posts.withColumn("theme", self.mixture.cluster(F.col("topic"), indices) + 1)
+
+    def leading_words(self, texts: DataFrame) -> DataFrame:
+        """Each theme's ``leading_words``: of all words, those frequent in it and rare outside."""
+        theme, n = ["topic", "theme"], F.col("count")
+        terms = self.with_theme(texts).select(*theme, F.explode("subject_words").alias("term"))
+        salience = F.pow(n, 2) / F.sum(n).over(Window.partitionBy("topic", "term"))
+        weighed = terms.groupBy(*theme, "term").count().withColumn("salience", salience)
+        order = [F.desc("salience"), F.asc("term")]
+        leading = top_k_per_group(weighed.where("theme > 0"), theme, order, _LEADING_WORDS)
+        in_order = F.sort_array(F.collect_list(F.struct("position", "term")))
+        return leading.groupBy(*theme).agg(F.array_join(in_order["term"], " ").alias("leading_words"))
+
 
-    def with_leading_words(self, themed: DataFrame) -> DataFrame:
-        """Add the ``leading_words`` of each row's theme: those frequent in it and rare outside."""
-        by_topic = [
-            [None, *(" ".join(self.vocabulary[word] for word in words) for words in themes)]
-            for themes in self.mixture.leading_words(_LEADING_WORDS)
-        ]
-        return themed.withColumn("leading_words", F.lit(by_topic)[F.col("topic")][F.col("theme")])
+def distinct_texts(posts: DataFrame) -> DataFrame:
+    """The ``topic`` and ``subject_words`` of each text once, so that pasting cannot make a theme."""
+    return materialize(posts.select("topic", "text", "subject_words").distinct().drop("text"), "texts")
 
 
 def learn_themes(
-    posts: DataFrame, ignored: WordLists, n_themes: int, study: Study = DEFAULT_STUDY, seed: int = 0
+    texts: DataFrame,
+    n_themes: int,
+    study: Study = DEFAULT_STUDY,
+    n_buckets: int = WORD_BUCKETS,
+    seed: int = 0,
 ) -> ThemeModel:
-    """Learn ``n_themes`` themes per topic from tagged posts, without the ``ignored`` words.
+    """Learn ``n_themes`` themes per topic from all the words of ``distinct_texts``.
 
-    A text counts once, however often it was posted, so a pasted message cannot become a theme.
+    A bucket that a single text uses links that text with no other, so it needs no weights.
     """
-    texts = materialize(posts.select("topic", "text").distinct(), "texts")
-    vocabulary = _subject_words(texts, ignored, study)
-    indexed = texts.select(
-        F.col("topic").alias("group"), word_indices(F.col("text"), vocabulary).alias("words")
-    )
+    uses = texts.select(F.explode(F.array_distinct(_buckets(n_buckets))).alias("bucket"))
+    linking = uses.groupBy("bucket").count().where(F.col("count") > 1)
+    shared = sorted(linking.toArrow()["bucket"].to_pylist())
+    indexed = texts.select("topic", word_indices(_buckets(n_buckets), shared)).toDF("group", "words")
     n_topics = len(study.topics) + 1
-    mixture = fit_mixture(materialize(indexed, "words"), n_topics, len(vocabulary), n_themes, seed)
-    return ThemeModel(vocabulary, mixture)
-
-
-def _subject_words(texts: DataFrame, ignored: WordLists, study: Study) -> list[str]:
-    """Each topic's most widespread terms, leaving out numbers, scraps and the topics' keywords."""
-    term = F.col("term")
-    names_topic = contains_any(term, chain.from_iterable(study.topics.values()))
-    is_subject = F.length(term).between(*_WORD_LENGTHS) & term.rlike(r"\p{L}") & ~names_topic
-    counts = distinct_terms(texts, ignored).groupBy("topic", "term").count()
-    candidates = counts.where(F.when(F.col("count") >= _MIN_WORD_TEXTS, is_subject))
-    widespread = top_k_per_group(candidates, ["topic"], [F.desc("count"), term], _WORDS_PER_TOPIC)
-    return sorted({row.term for row in widespread.collect()})
+    mixture = fit_mixture(materialize(indexed, "words"), n_topics, len(shared), n_themes, seed)
+    return ThemeModel(n_buckets, shared, mixture)

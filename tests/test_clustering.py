@@ -84,6 +84,20 @@ def test_planted_themes_are_found_despite_a_pasted_message(spark, tmp_path):
     assert_rows(found, [*planted, (1, [], 300, 0.5)])
 
 
+def test_a_theme_is_found_whose_words_are_all_rarer_than_a_thousand_others(spark, tmp_path):
+    # The posts are made up: 1,200 words that 40 posts hold each, and ten that about 20 hold.
+    random = Random(0)
+    common, rare = [f"common{n}" for n in range(1200)], [f"rare{n}" for n in range(10)]
+    texts = [random.sample(rare, 6) for _ in range(35)]
+    for _ in range(40):
+        shuffled = random.sample(common, len(common))
+        texts += [shuffled[start : start + 30] for start in range(0, len(common), 30)]
+    posts = [post(" ".join(words)) for words in texts]
+    data_dir = write_tables(tmp_path, country_posts=posts, lexicon=LEXICON, stop_words=[])
+    smaller = discover_themes(spark, data_dir, n_themes=2).where("theme = 2").first()
+    assert (sorted(smaller.leading_words.split()), smaller["count"]) == (rare, 35)
+
+
 def test_themes_account_for_every_post(spark, awkward_dir):
     themes = discover_themes(spark, awkward_dir)
     totals = themes.withColumn("total", themes["count"] * themes["sentiment"])
