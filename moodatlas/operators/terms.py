@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from moodatlas.functions.text import words
 from moodatlas.operators.execution import with_column_once
+from moodatlas.operators.lookups import lookup_side
 from moodatlas.operators.ranking import top_k_per_group, with_position
 from moodatlas.operators.word_lists import WordLists
 from moodatlas.workspace import materialize
@@ -21,12 +22,6 @@ def occurrences(posts: DataFrame, stop_words: WordLists) -> DataFrame:
     return stop_words.drop_listed(posts.withColumn("term", F.explode(words(F.col("text")))), "term")
 
 
-def distinct_terms(posts: DataFrame, stop_words: WordLists) -> DataFrame:
-    """One row per post and ``term`` that its ``text`` holds, however often."""
-    term = F.explode(F.array_distinct(words(F.col("text"))))
-    return stop_words.drop_listed(posts.withColumn("term", term), "term")
-
-
 def count_terms(posts: DataFrame, stop_words: WordLists, *keys: str) -> DataFrame:
     """The number ``n`` of each term's occurrences, per ``keys``."""
     return occurrences(posts, stop_words).groupBy(*keys, "term").agg(F.count("*").alias("n"))
@@ -48,6 +43,40 @@ def term_statistics(posts: DataFrame, stop_words: WordLists, *keys: str) -> Data
     return stop_words.drop_listed(listed, "term").groupBy(*keys, "term").agg(*measures)
 
 
+def surging_terms(
+    posts: DataFrame, stop_words: WordLists, n_days: int = 7, min_posts: int = 5, min_lift: int = 3
+) -> DataFrame:
+    """Per ``view`` and ``batch_date``, the terms far more common than in the ``n_days`` before.
+
+    ``n`` and ``n_before`` count the posts that hold a term. ``lift`` is the ratio of their shares of
+    all posts, with one post added to both earlier counts so that a new term has one. A day with no
+    posts before it has no surges. ``sentiment`` is the mean score of the ``n`` posts.
+    """
+    # No word is empty, so the empty term can count the posts themselves in the same pass.
+    term = F.explode(F.array_union(words(F.col("text")), F.array(F.lit(""))))
+    counts = (
+        stop_words.drop_listed(posts.withColumn("term", term), "term")
+        .groupBy("view", "batch_date", "term")
+        .agg(F.count("*").alias("n"), F.avg("sentiment").alias("sentiment"))
+    )
+    by_day = Window.partitionBy("view", "term").orderBy(F.unix_date("batch_date"))
+    n_before = F.coalesce(F.sum("n").over(by_day.rangeBetween(-n_days, -1)), F.lit(0))
+    compared = materialize(counts, "daily-terms").withColumn("n_before", n_before)
+    volumes = compared.where((F.col("term") == "") & (F.col("n_before") > 0)).select(
+        "view", "batch_date", F.col("n").alias("posts"), F.col("n_before").alias("posts_before")
+    )
+    # Products of two counts can pass the range of a bigint.
+    now = F.col("n").cast("decimal(18, 0)") * (F.col("posts_before") + 1)
+    before = (F.col("n_before") + 1).cast("decimal(18, 0)") * F.col("posts")
+    lift = (now.cast("double") / before.cast("double")).alias("lift")
+    return (
+        compared.where((F.col("term") != "") & (F.col("n") >= min_posts))
+        .join(lookup_side(volumes), ["view", "batch_date"])
+        .where(now >= min_lift * before)
+        .select("view", "batch_date", "term", "n", "n_before", lift, "sentiment")
+    )
+
+
 def _most_frequent_first() -> list[Column]:
     return [F.desc("n"), F.asc("term")]
 

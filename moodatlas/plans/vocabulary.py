@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodatlas.operators import terms
+from moodatlas.operators import terms, themes
 from moodatlas.operators.aggregates import explode_views, mean_sentiment
+from moodatlas.operators.campaigns import pasted_campaigns
 from moodatlas.operators.phrases import count_words_and_phrases
 from moodatlas.operators.propagation import propagate_polarity
 from moodatlas.operators.tag_graph import reachable_tags
 from moodatlas.operators.terms import WORD_CLOUD_SIZE
-from moodatlas.operators.themes import learn_themes
 from moodatlas.operators.word_lists import StopWords
 from moodatlas.plans.inputs import kept_texts, scored_posts, stop_words
+from moodatlas.scoring import Scorer
 from moodatlas.sources.tables import load_table
 from moodatlas.study import DEFAULT_STUDY, Study
 
@@ -50,6 +51,34 @@ def top_terms_by_country(
     return clouds.select(*keys, "position", "term", "n", "sentiment")
 
 
+def trending_terms(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    n_days: int = 7,
+    min_posts: int = 5,
+    min_lift: int = 3,
+    study: Study = DEFAULT_STUDY,
+    scorer: Scorer | None = None,
+) -> DataFrame:
+    """Find the words that surge on each day against the week before, with their sentiment."""
+    posts = explode_views(scored_posts(spark, data_dir, study, scorer), study)
+    return terms.surging_terms(posts, stop_words(spark, data_dir), n_days, min_posts, min_lift)
+
+
+def find_pasted_campaigns(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_accounts: int = 5,
+    min_words: int = 3,
+    study: Study = DEFAULT_STUDY,
+    scorer: Scorer | None = None,
+) -> DataFrame:
+    """Find the messages that many accounts paste, and how far each moves a country's sentiment."""
+    return pasted_campaigns(scored_posts(spark, data_dir, study, scorer), min_accounts, min_words)
+
+
 def country_day_corpus(
     spark: SparkSession, data_dir: str, *, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
@@ -97,18 +126,24 @@ def propagate_lexicon(
 
 
 def discover_themes(
-    spark: SparkSession, data_dir: str, *, n_themes: int = 8, study: Study = DEFAULT_STUDY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    n_themes: int = 8,
+    n_buckets: int = themes.WORD_BUCKETS,
+    study: Study = DEFAULT_STUDY,
 ) -> DataFrame:
     """Learn the themes within each topic, with their leading words, daily volume and sentiment.
 
     Lexicon words are ignored like stop words, so that themes form around subjects and not moods.
-    Theme 0 holds the posts that fit no theme clearly.
+    All other words count, hashed into ``n_buckets``. Theme 0 holds the posts that fit no theme.
     """
     moods = load_table(spark, data_dir, "lexicon").where(F.col("polarity") != 0).select("term")
     ignored = StopWords(load_table(spark, data_dir, "stop_words").union(moods))
-    posts = scored_posts(spark, data_dir, study)
-    model = learn_themes(posts, ignored, n_themes, study)
+    posts = themes.with_subject_words(scored_posts(spark, data_dir, study), ignored, study)
+    texts = themes.distinct_texts(posts)
+    model = themes.learn_themes(texts, n_themes, study, n_buckets)
     daily = mean_sentiment(model.with_theme(posts), "topic", "theme", "batch_date")
-    return model.with_leading_words(daily).select(
+    return daily.join(model.leading_words(texts), ["topic", "theme"], "left").select(
         "topic", "theme", "leading_words", "batch_date", "count", "sentiment"
     )

@@ -69,6 +69,45 @@ SELECT view, location,
 FROM counts QUALIFY position <= 150
 """
 
+TRENDING_TERMS = f"""
+WITH {SCORED_POSTS}, {terms("viewed")},
+counts AS (
+    SELECT view, batch_date, term, count(*) AS n, avg(sentiment) AS sentiment
+    FROM (SELECT DISTINCT view, batch_date, term, row_no, sentiment FROM terms) GROUP BY ALL
+),
+volumes AS (SELECT view, batch_date, count(*) AS posts FROM viewed GROUP BY ALL),
+compared AS (
+    SELECT *,
+        (SELECT coalesce(sum(n), 0)::BIGINT FROM counts e
+         WHERE e.view = c.view AND e.term = c.term
+             AND c.batch_date - e.batch_date BETWEEN 1 AND 7) AS n_before,
+        (SELECT sum(posts) FROM volumes e
+         WHERE e.view = c.view AND c.batch_date - e.batch_date BETWEEN 1 AND 7) AS posts_before
+    FROM counts c JOIN volumes USING (view, batch_date) WHERE n >= 5
+)
+SELECT view, batch_date, term, n, n_before,
+    n * (posts_before + 1) / ((n_before + 1) * posts) AS lift, sentiment
+FROM compared WHERE n * (posts_before + 1) >= 3 * (n_before + 1) * posts
+"""
+
+FIND_PASTED_CAMPAIGNS = f"""
+WITH {SCORED_POSTS},
+messages AS (SELECT *, trim(text, ' ') AS message FROM scored),
+campaigns AS (
+    SELECT message, count(DISTINCT lower(username)) AS n_accounts FROM messages
+    WHERE len(string_split(message, ' ')) >= 3 GROUP BY message HAVING n_accounts >= 5
+),
+spread AS (
+    SELECT message, location, n_accounts, count(*) AS n,
+        min(batch_date) AS first_date, max(batch_date) AS last_date
+    FROM messages JOIN campaigns USING (message) GROUP BY ALL
+)
+SELECT s.message, location, n_accounts, n, first_date, last_date, n / count(*) AS share,
+    avg(sentiment) AS sentiment, avg(sentiment) FILTER (m.message <> s.message) AS sentiment_without
+FROM spread s JOIN messages m USING (location)
+GROUP BY s.message, location, n_accounts, n, first_date, last_date
+"""
+
 COUNTRY_DAY_CORPUS = f"""
 WITH {TAGGED_POSTS}
 SELECT location, date, count(*) AS n_posts, string_agg(text, ' ' ORDER BY text) AS corpus
