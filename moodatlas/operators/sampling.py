@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from moodatlas.operators.lookups import join_null_safe, lookup_side
 from moodatlas.operators.ranking import top_k_per_group
+from moodatlas.workspace import materialize
 
 _RANDOM_BITS = 52
 
@@ -23,43 +24,34 @@ def _exponential(*sources: Column | str) -> Column:
     return -F.log(_uniform(*sources))
 
 
-def thin_large_groups(
-    rows: DataFrame, sizes: DataFrame, row_key: str, target: int, seed: int = 0
-) -> DataFrame:
-    """Thin each group of more than ``target`` rows to about that many, where the rows lie.
-
-    ``sizes`` has the groups' keys and their ``count``. ``row_key`` tells equal rows apart and is
-    dropped. All rows of a group have the same chance, so a uniform sample of those that are left
-    is a uniform sample of the group, and only they have to be shuffled for it.
-    """
-    keys = [name for name in sizes.columns if name != "count"]
-    large = sizes.where(F.col("count") > target)
-    rates = lookup_side(large.select(*keys, (target / F.col("count")).alias("_rate")))
-    is_left = _uniform(F.lit(seed), row_key, *rows.columns) < F.coalesce("_rate", F.lit(1.0))
-    return join_null_safe(rows, rates, keys, "left").where(is_left).drop("_rate", row_key)
-
-
 def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int = 0) -> DataFrame:
     """Draw up to ``size`` rows of each group, uniformly and without replacement.
 
     Every row gets a random priority and the lowest win. Priorities come from a row's content, so
-    the sample does not depend on partitioning, order or task retries.
+    the sample does not depend on files, partitioning, order or task retries. The draw is made on
+    hashes of the rows, and a second scan fetches the winners.
 
     Equal rows must not share a priority, or they would be drawn all together or not at all. They
     are counted instead, and the lowest priorities among that many copies are generated directly:
     the gap before the i-th lowest of n exponential variates is exponential with rate n - i + 1.
     A row with a billion copies thus costs no more than ``size`` rows.
     """
-    columns = rows.columns
-    copies, draw = F.col("_copies"), F.col("_draw")
     # Hashes pass over nulls, so it must be said which columns they were in.
-    null_flags = [F.col(name).isNull() for name in columns]
-    gap = _exponential(F.lit(seed), *columns, *null_flags, draw) / (copies - draw + 1)
+    null_flags = [F.col(name).isNull() for name in rows.columns]
+    hashed = rows.withColumn("_content", F.xxhash64(*rows.columns, *null_flags))
+    identity, copies, draw = [*keys, "_content"], F.col("_copies"), F.col("_draw")
+    gap = _exponential(F.lit(seed), "_content", draw) / (copies - draw + 1)
     candidates = (
-        rows.groupBy(*columns)
+        hashed.groupBy(*identity)
         .agg(F.count("*").alias("_copies"))
         .withColumn("_draw", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(size)))))
-        .withColumn("_priority", F.sum(gap).over(Window.partitionBy(*columns).orderBy(draw)))
+        .withColumn("_priority", F.sum(gap).over(Window.partitionBy(*identity).orderBy(draw)))
+    )
+    drawn = top_k_per_group(candidates, keys, [F.asc("_priority"), F.asc("_content")], size)
+    winners = materialize(drawn.groupBy(*identity).agg(F.count("*").alias("_wins")), "winners")
+    return (
+        join_null_safe(hashed, lookup_side(winners), identity)
+        .groupBy(*identity, "_wins")
+        .agg(F.min(F.struct(*rows.columns)).alias("_row"))
+        .select(F.inline(F.array_repeat("_row", F.col("_wins").cast("int"))))
     )
-    order = [F.asc(name) for name in ("_priority", *columns)]
-    return top_k_per_group(candidates, keys, order, size).select(*columns)

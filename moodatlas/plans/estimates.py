@@ -7,16 +7,12 @@ from pyspark.sql import functions as F
 
 from moodatlas.operators import sketches
 from moodatlas.operators.cleaning import kept_posts, with_clean_text
-from moodatlas.operators.sampling import sample_per_group, thin_large_groups
+from moodatlas.operators.sampling import sample_per_group
 from moodatlas.operators.terms import occurrences
 from moodatlas.plans.inputs import annotation_scorer, kept_texts, lexicon_scorer, stop_words
 from moodatlas.scoring import Scorer
-from moodatlas.sources.tables import load_table, stored_position
+from moodatlas.sources.tables import load_table
 from moodatlas.study import DEFAULT_STUDY, Study
-from moodatlas.workspace import materialize
-
-# With this many candidates expected for each place in a sample, chance never leaves too few.
-_CANDIDATES_PER_DRAW = 200
 
 
 def approx_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,14 +47,11 @@ def sampled_sentiment(
 ) -> DataFrame:
     """Estimate each country's sentiment from a random sample, cleaning and scoring nothing else.
 
-    A large country is sampled in two stages, the first of them during the scan, so the number of
-    posts that are shuffled does not grow with the table.
+    The sample depends on the posts alone, and not on how many there are or how they are stored.
     """
     kept = kept_posts(load_table(spark, data_dir, "country_posts"), study)
-    sizes = materialize(kept.groupBy("location").count(), "sizes")
-    posts = kept.select("location", "post_id", "tweet", stored_position().alias("position"))
-    candidates = thin_large_groups(posts, sizes, "position", size * _CANDIDATES_PER_DRAW, seed)
-    sample = sample_per_group(candidates, ["location"], size, seed)
+    sizes = kept.groupBy("location").count()
+    sample = sample_per_group(kept.select("location", "post_id", "tweet"), ["location"], size, seed)
     scored = (scorer or lexicon_scorer(spark, data_dir))(with_clean_text(sample))
     estimates = scored.groupBy("location").agg(
         F.count("*").alias("n_sampled"), F.avg("sentiment").alias("sentiment")

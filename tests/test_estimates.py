@@ -11,7 +11,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from moodatlas.operators import sketches
-from moodatlas.operators.sampling import sample_per_group, thin_large_groups
+from moodatlas.operators.sampling import sample_per_group
 from moodatlas.plans import estimates
 from moodatlas.plans.inputs import lexicon_scorer
 from moodatlas.plans.inputs_sql import ANNOTATION_ITEMS, SCORED_POSTS, kept
@@ -125,18 +125,16 @@ def test_copies_are_sampled_like_any_other_rows(spark):
     assert variance(copies) == pytest.approx(20 * 0.3 * 0.7 * 80 / 99, rel=0.2)
 
 
-def test_only_large_groups_are_thinned_and_copies_go_one_by_one(spark):
-    rows = spark.range(100_000).selectExpr(
-        "if(id < 500, 'small', NULL) AS k", "if(id % 4 = 0, -1, id) AS v", "id"
-    )
-    sizes = rows.groupBy("k").count()
-    left = thin_large_groups(rows, sizes, "id", 2000).collect()
-    assert_rows(thin_large_groups(rows.repartition(5), sizes, "id", 2000), left)
-    assert Counter(row.k for row in left) == {"small": 500, None: pytest.approx(2000, rel=0.1)}
-    assert mean(row.v == -1 for row in left if row.k is None) == pytest.approx(0.25, abs=0.04)
+def test_a_large_sample_does_not_depend_on_how_the_posts_are_stored(spark, tmp_path):
+    posts = [post(f"{'hope ' * (n % 7)}war for all", post_id=n // 2) for n in range(70_000)]
+    first = write_tables(tmp_path / "first", country_posts=posts, lexicon=LEXICON)
+    second = write_tables(tmp_path / "second", lexicon=LEXICON)
+    stored = spark.read.parquet(f"{first}/country_posts.parquet")
+    stored.repartition(5).write.parquet(f"{second}/country_posts.parquet")
+    assert_rows(*(estimates.sampled_sentiment(spark, folder) for folder in (first, second)))
 
 
-def test_a_country_that_is_thinned_first_gets_a_full_and_fair_sample(spark, tmp_path):
+def test_a_country_of_a_few_much_copied_posts_gets_a_full_and_fair_sample(spark, tmp_path):
     posts = [post("hope hope hope")] * 100_000 + [post("war war war")] * 50_000
     data_dir = write_tables(tmp_path, country_posts=posts, lexicon=LEXICON)
     rows = estimates.sampled_sentiment(spark, data_dir).collect()
