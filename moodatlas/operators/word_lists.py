@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from moodatlas.operators.lookups import lookup_side
 from moodatlas.workspace import materialize
 
-MAX_INLINE_WORDS = 20_000
-_MAX_INLINE_WORD_LENGTH = 200
+MAX_INLINE_WORDS = 100_000
+_INLINE_BYTES_PER_WORD = 40
+# A table within these bounds is fetched in one step, without being measured first.
+_SHORT_TABLE_ROWS, _SHORT_WORD_BYTES = 5_000, 200
 
 
 class WordLists:
@@ -20,8 +22,9 @@ class WordLists:
     ``entries`` has a column ``word``, and ``lists`` gives for each name the condition under which
     an entry is on that list. Null and empty words are on no list.
 
-    Up to ``max_inline_words`` entries become hash sets in the plan, so a lookup needs no shuffle.
-    Longer lists are joined. To tell which it is, at most one more entry than that is fetched.
+    The lists become hash sets in the plan, so that a lookup needs no shuffle, if they have up to
+    ``max_inline_words`` distinct words within 40 bytes for each of those (4 MB in all by default).
+    Larger lists are joined.
     """
 
     def __init__(
@@ -36,12 +39,9 @@ class WordLists:
         self._names = list(lists)
         listed = entries.where(is_listed).withColumns(flags).select(word, *lists)
 
-        if_short = F.when(F.length(word) <= _MAX_INLINE_WORD_LENGTH, word)
-        rows = listed.withColumn("word", if_short).take(max_inline_words + 1)
-        fits = len(rows) <= max_inline_words and all(row.word for row in rows)
-        self._inline = rows if fits else None
-        if not fits:
-            merged = listed.groupBy(word).agg(*(F.bool_or(name).alias(name) for name in lists))
+        merged = listed.groupBy(word).agg(*(F.bool_or(name).alias(name) for name in lists))
+        self._inline = _fetch_if_small(listed, merged, max_inline_words)
+        if self._inline is None:
             self._table = lookup_side(merged)
 
     def with_matches(self, rows: DataFrame, words: str) -> DataFrame:
@@ -69,19 +69,23 @@ class WordLists:
         return _one_of(column, (row.word for row in self._inline if name is None or row[name]))
 
     def _join_matches(self, rows: DataFrame, words: str) -> DataFrame:
-        # The rows have no key of their own. The generated one is stored, so retries agree on it.
-        keyed = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "keyed-rows")
+        # Matches are found per distinct array and joined back by its hash. Only they are stored,
+        # and of the rows only the columns that later steps use are shuffled.
+        key = F.struct(*(F.xxhash64(F.lit(salt), words) for salt in range(2)))
+        keyed = rows.withColumn("_key", key)
         gathered = (F.collect_list(F.when(F.col(name), F.col("word"))) for name in self._names)
         matches = (
-            keyed.select("_row", F.explode(words).alias("word"))
+            keyed.select("_key", F.posexplode(F.array_compact(words)).alias("_place", "word"))
             .join(self._table, "word")
-            .groupBy("_row")
+            .distinct()
+            .groupBy("_key")
             .agg(*gathered)
-            .toDF("_row", *self._names)
+            .toDF("_key", *self._names)
         )
         no_matches = F.slice(words, 1, 0)
         filled = {name: F.coalesce(name, no_matches) for name in self._names}
-        return keyed.join(matches, "_row", "left").withColumns(filled).drop("_row")
+        matched = keyed.join(materialize(matches, "matches"), "_key", "left")
+        return matched.withColumns(filled).drop("_key")
 
 
 class StopWords(WordLists):
@@ -91,6 +95,21 @@ class StopWords(WordLists):
         super().__init__(words, {"stop_words": F.lit(True)}, max_inline_words)
 
 
+def _fetch_if_small(listed: DataFrame, merged: DataFrame, max_words: int) -> list[Row] | None:
+    """The entries of the lists if they fit into a plan. ``merged`` has one per distinct word."""
+
+    def fits(n_words: int, n_bytes: int | None) -> bool:
+        return n_words <= max_words and (n_bytes or 0) <= max_words * _INLINE_BYTES_PER_WORD
+
+    size = F.octet_length("word")
+    if_short = F.when(size <= _SHORT_WORD_BYTES, F.col("word"))
+    rows = listed.withColumn("word", if_short).take(_SHORT_TABLE_ROWS + 1)
+    is_whole = len(rows) <= _SHORT_TABLE_ROWS and all(row.word for row in rows)
+    if is_whole and fits(len(rows), sum(len(row.word.encode()) for row in rows)):
+        return rows
+    return merged.collect() if fits(*merged.agg(F.count("*"), F.sum(size)).first()) else None
+
+
 def _one_of(column: str, words: Iterable[str]) -> str:
     """The SQL condition that ``column`` is one of ``words``, which Spark runs as a hash lookup.
 

@@ -15,6 +15,7 @@ from moodatlas.operators.execution import spread_if_small
 from moodatlas.plans import collection, vocabulary
 from moodatlas.plans.inputs import lexicon_scorer
 from moodatlas.scoring.annotations import AnnotationScorer
+from moodatlas.scoring.lexicon import LexiconScorer
 from moodatlas.session import temporary_settings
 from moodatlas.sources import post_files
 from moodatlas.sources.tables import load_table
@@ -42,6 +43,21 @@ def test_the_main_job_is_one_narrow_scan_and_one_shuffle(spark, sample_dir, post
     assert "EqualTo(lang,en)" in plan and "Not(EqualTo(batch_date,2022-03-03))" in plan
 
 
+@pytest.mark.parametrize(
+    ("n_terms", "term"), [(1, "repeat('a', 201)"), (30_000, "concat('w', id % 500)")]
+)
+def test_a_long_term_or_many_repeated_ones_leave_the_main_plan_alone(spark, posts, n_terms, term):
+    lexicon = spark.range(n_terms).selectExpr(f"{term} AS term", "1 AS polarity")
+    plan = physical_plan(daily_views(posts, LexiconScorer(lexicon)))
+    assert (operators(plan, "Scan"), operators(plan, "Exchange")) == (1, 1)
+
+
+def test_a_joined_lexicon_reads_only_the_columns_that_are_needed(spark, sample_dir, posts):
+    scorer = LexiconScorer(load_table(spark, sample_dir, "lexicon"), max_inline_words=0)
+    plan = physical_plan(daily_views(posts, scorer))
+    assert "country_posts.parquet" in plan and "author_name" not in plan
+
+
 def test_filtering_on_the_topic_does_not_clean_a_text_again(posts):
     on_topic = cleaning.filter_topic(cleaning.clean_posts(posts), "russia")
     assert physical_plan(on_topic).count("regexp_replace(") == CLEANING_PATTERNS
