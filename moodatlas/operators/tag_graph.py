@@ -19,6 +19,7 @@ from moodatlas.study import DEFAULT_STUDY, Study
 from moodatlas.workspace import materialize
 
 MAX_NARROW_TAGS = 8
+_NEIGHBOUR_SPLITS = 32
 
 
 def reachable_tags(
@@ -32,7 +33,8 @@ def reachable_tags(
     Posts are first reduced to distinct sets of tags. The links of sets with up to
     ``max_narrow_tags`` tags are listed once, which is a bounded number of rows per set. A longer
     set is never paired with itself. At each level, the most widely used of its newly reached tags
-    meets its unreached ones, and only those that this leaves undecided meet the others.
+    meets its unreached ones, and only those that this leaves undecided meet the others. Tags that
+    occur in the same sets have the same links, so there one tag stands for its whole class.
     """
     tag_sets = materialize(_distinct_tag_sets(posts), "tag-sets")
     evidence = tag_sets.where(F.col("least_id").isNotNull())
@@ -51,6 +53,7 @@ def reachable_tags(
         steps = levels[-1].drop("hops").join(links, "tag")
         if wide_members is not None:
             steps = _proven(steps.unionByName(_wide_steps(wide_members, recent, hops, study)))
+            steps = _with_classmates(steps, wide_members)
         known = recent.union(steps.select("topic", "neighbour", F.lit(hops + 1)))
         nearest = known.groupBy("topic", "tag").agg(F.min("hops").alias("hops"))
         levels.append(materialize(nearest.where(F.col("hops") > hops), "tag-level"))
@@ -102,15 +105,20 @@ def _narrow_links(tag_sets: DataFrame) -> DataFrame:
 
 
 def _wide_members(tag_sets: DataFrame, is_narrow: Column) -> DataFrame | None:
-    """One row per wide set and tag, with the tag's ``n_sets``; ``None`` without wide sets.
+    """One row per wide set and tag, with its ``n_sets`` and ``class``; ``None`` without wide sets.
 
-    A tag of a single post has no links and is left out.
+    The class is a 128-bit hash of all sets that hold the tag. A tag of a single post has no links
+    and is left out.
     """
     if tag_sets.where(~is_narrow).isEmpty():
         return None
     members = tag_sets.withColumn("tag", F.explode("tags"))
-    uses = members.groupBy("tag").agg(*_merged_ids(), F.count("*").alias("n_sets"))
-    shared = materialize(uses.where(_has_two_posts()).select("tag", "n_sets"), "shared-tags")
+    tag_class = F.struct(*(F.bit_xor(F.xxhash64(F.lit(salt), "set_id")) for salt in range(2)))
+    uses = members.groupBy("tag").agg(
+        *_merged_ids(), F.count("*").alias("n_sets"), tag_class.alias("class")
+    )
+    shared = uses.where(_has_two_posts()).select("tag", "n_sets", "class")
+    shared = materialize(shared, "shared-tags")
     return materialize(members.where(~is_narrow).drop("tags").join(shared, "tag"), "wide-sets")
 
 
@@ -124,10 +132,29 @@ def _wide_steps(members: DataFrame, recent: DataFrame, hops: int, study: Study)
     marked = members.withColumn("topic", topics).join(recent, ["topic", "tag"], "left")
     in_set, ids = ["topic", "set_id"], ["least_id", "greatest_id"]
     frontier = marked.where(F.col("hops") == hops)
-    unreached = marked.where(F.isnull("hops")).select(*in_set, F.col("tag").alias("neighbour"))
+    unreached = marked.where(F.isnull("hops")).groupBy(*in_set, "class").agg(F.min("tag"))
+    unreached = unreached.drop("class").toDF(*in_set, "neighbour")
 
     leader = F.max_by("tag", F.struct("n_sets", "tag")).alias("tag")
     leaders = frontier.groupBy(*in_set, *ids).agg(leader)
     by_leaders = materialize(_proven(leaders.join(unreached, in_set)), "tag-steps")
-    undecided = unreached.join(by_leaders, ["topic", "neighbour"], "left_anti")
-    return by_leaders.unionByName(frontier.join(undecided, in_set).select(*by_leaders.columns))
+
+    # What is left to pair within one set is split by neighbour, so that many tasks share it.
+    undecided = unreached.join(by_leaders, ["topic", "neighbour"], "left_anti").withColumn(
+        "split", F.pmod(F.hash("neighbour"), F.lit(_NEIGHBOUR_SPLITS))
+    )
+    speakers = (
+        frontier.groupBy(*in_set, *ids, "class")
+        .agg(F.min("tag").alias("tag"))
+        .withColumn("split", F.explode(F.sequence(F.lit(0), F.lit(_NEIGHBOUR_SPLITS - 1))))
+    )
+    pairs = speakers.join(undecided, [*in_set, "split"])
+    return by_leaders.unionByName(pairs.select(*by_leaders.columns))
+
+
+def _with_classmates(steps: DataFrame, members: DataFrame) -> DataFrame:
+    """Each ``topic`` and ``neighbour`` of the steps, and the other tags of a neighbour's class."""
+    reached = materialize(steps.select("topic", "neighbour").distinct(), "tag-steps")
+    classes = members.select(F.col("tag").alias("neighbour"), "class").distinct()
+    reached_classes = reached.join(classes, "neighbour").select("topic", "class").distinct()
+    return reached.unionByName(reached_classes.join(classes, "class").drop("class"))

@@ -56,6 +56,14 @@ def test_long_lists_of_starting_tags_are_not_paired_with_the_tags_beside_them(sp
     assert dict(reached.groupBy("hops").count().collect()) == {0: len(starting), 1: len(others)}
 
 
+def test_long_lists_that_meet_in_one_post_only_are_not_paired(spark):
+    # No link arises here, and finding that out pair by pair would take 900 million rows.
+    starting, others = ([f"{stem}{index}" for index in range(30_000)] for stem in ("kyiv", "t"))
+    posts = [tagged(1, *starting, *others), tagged(2, *starting), tagged(3, *others)]
+    reached = reachable_tags(frame(spark, posts, "country_posts"))
+    assert dict(reached.groupBy("hops").count().collect()) == {0: len(starting)}
+
+
 def test_a_link_is_found_though_the_most_used_tags_of_its_posts_differ(spark):
     posts = [tagged(1, "kyiv", "kiev", "a", "b"), tagged(2, "ukraine", "kiev", "a")]
     posts += [tagged(3, "ukraine", "b")]
