@@ -20,6 +20,11 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
+def without_line_end(record: Column) -> Column:
+    """A record that was cut at its line feed, without the carriage return before that."""
+    return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+
+
 def split_fields(record: Column) -> Column:
     """The fields of a record, still in their quotes."""
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)

@@ -164,13 +164,18 @@ def _count_field(name: str) -> str:
     return f"try_cast(regexp_extract({_field(name)}, '^([0-9]+)([.]0)?$', 1) AS BIGINT)"
 
 
-FILE_RECORDS = f"""
+def file_records(line_end: str = "") -> str:
+    """``records`` and ``good`` of all files, less a ``line_end`` pattern before each line feed."""
+    return f"""
 csv_rows AS (
     SELECT file_path, row_no,
         [if(starts_with(field, '"'), replace(field[2:-2], '""', '"'), field)
          FOR field IN regexp_extract_all(',' || record, ',((?:"[^"]*"|[^",])*)', 1)] AS fields
     FROM (SELECT file_path, unnest(found) AS record, generate_subscripts(found, 1) AS row_no
-          FROM (SELECT file_path, regexp_extract_all(file_text, '(?:"[^"]*"|[^"\\n])+') AS found
+          FROM (SELECT file_path, [
+                    regexp_replace(line, '{line_end}$', '')
+                    FOR line IN regexp_extract_all(file_text, '(?:"[^"]*"|[^"\\n])+')
+                    IF NOT regexp_full_match(line, '{line_end}')] AS found
                 FROM raw_files WHERE ends_with(file_path, '.csv')))
 ),
 headers AS (SELECT file_path, fields AS header FROM csv_rows WHERE row_no = 1),
@@ -193,3 +198,7 @@ good AS (
         {_field("near")} AS near
     FROM records WHERE status = 'good'
 )"""
+
+
+FILE_RECORDS = file_records()
+CRLF_FILE_RECORDS = file_records(r"\r")

@@ -11,7 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodatlas.functions.csv_text import count_quotes, field_value, split_fields, split_records
+from moodatlas.functions.csv_text import (
+    count_quotes,
+    field_value,
+    split_fields,
+    split_records,
+    without_line_end,
+)
 from moodatlas.operators.execution import input_bytes, with_column_once
 from moodatlas.operators.lookups import lookup_side
 from moodatlas.sources.file_tree import FileTree
@@ -22,13 +28,20 @@ _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def read_records(
-    files: FileTree, columns: Sequence[str], max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES
+    files: FileTree,
+    columns: Sequence[str],
+    max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES,
+    *,
+    mixed_line_ends: bool = False,
 ) -> DataFrame:
     """One row per record, headers included.
 
     Beside the file's columns are ``record``, ``is_header``, and from the file's header its
     ``width`` and the ``positions`` of ``columns``, counted from 1 with 0 for a missing one.
 
+    Records may end in CRLF if their header does, and with ``mixed_line_ends`` in any file.
+    Otherwise a carriage return before the line feed is the last character of the last field.
+
     Files of up to ``max_whole_file_bytes`` are cut up where they are read, without a shuffle.
     Larger ones are read in parallel blocks, so no file has to fit into one task.
     """
@@ -36,17 +49,23 @@ def read_records(
     whole_files = files.whole_files()
     records = _records_of_whole_files(whole_files.where(is_small), files.file_columns, columns)
     large_files = whole_files.where(~is_small).select("uri", *files.file_columns)
-    if input_bytes(whole_files) <= max_whole_file_bytes or large_files.isEmpty():
-        return records
-    lines = files.lines().where(~is_small)
-    return records.unionByName(_records_of_blocks(lines, large_files, columns))
+    if input_bytes(whole_files) > max_whole_file_bytes and not large_files.isEmpty():
+        lines = files.lines().where(~is_small)
+        records = records.unionByName(_records_of_blocks(lines, large_files, columns))
+    record, is_crlf = F.col("record"), F.col("is_crlf") | F.lit(mixed_line_ends)
+    return (
+        records.where(~(is_crlf & (record == "\r")))
+        .withColumn("record", F.when(is_crlf, without_line_end(record)).otherwise(record))
+        .drop("is_crlf")
+    )
 
 
 def _with_layout(rows: DataFrame, header: Column, columns: Sequence[str]) -> DataFrame:
     names = F.col("_names")
     positions = F.transform(F.lit(list(columns)), lambda name: F.array_position(names, name))
     return (
-        rows.withColumn("_names", F.transform(split_fields(header), field_value))
+        rows.withColumn("_names", F.transform(split_fields(without_line_end(header)), field_value))
+        .withColumn("is_crlf", header.endswith("\r"))
         .withColumns({"width": F.size(names), "positions": positions.cast("array<int>")})
         .drop("_names")
     )
@@ -55,12 +74,12 @@ def _with_layout(rows: DataFrame, header: Column, columns: Sequence[str]) -> Dat
 def _records_of_whole_files(
     files: DataFrame, file_columns: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    text = F.ltrim(F.col("value"), F.lit(_BYTE_ORDER_MARK))
+    text = F.ltrim(F.col("value"), F.lit(f"{_BYTE_ORDER_MARK}\r\n"))
     cut = with_column_once(files, "records", split_records(text))
     numbered = F.posexplode("records").alias("index", "record")
     return (
         _with_layout(cut, F.get("records", 0), columns)
-        .select(*file_columns, "width", "positions", numbered)
+        .select(*file_columns, "is_crlf", "width", "positions", numbered)
         .withColumn("is_header", F.col("index") == 0)
         .drop("index")
     )
@@ -81,7 +100,7 @@ def _records_of_blocks(lines: DataFrame, files: DataFrame, columns: Sequence[str
         .union(indexed.where(is_whole).select("uri", "index", "value"))
         .where(F.col("record") != "")
     )
-    headers = records.groupBy("uri").agg(
+    headers = records.where(F.col("record") != "\r").groupBy("uri").agg(
         F.min("index").alias("header_index"), F.min_by("record", "index").alias("header")
     )
     layouts = _with_layout(files.join(headers, "uri"), F.col("header"), columns)

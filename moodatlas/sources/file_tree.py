@@ -46,7 +46,7 @@ def file_time() -> Column:
 
 
 def lay_out(files: DataFrame, root: str) -> None:
-    """Write each row's ``file_text`` to ``<root>/<file_path>``, from the executors.
+    """Write each row's ``file_text``, text or bytes, to ``<root>/<file_path>`` from executors.
 
     A file is written under a hidden name and then moved into place, so neither a lost executor
     nor a duplicate task leaves half a file. No path can climb out of ``root``, because the
@@ -123,9 +123,16 @@ class FileTree:
         )
 
     def paths(self) -> DataFrame:
-        """The ``file_path`` of every file, including the empty ones that a scan passes over."""
-        listing = pa.table({"uri": pa.array(self._whole_scan.inputFiles(), pa.string())})
-        paths = self.spark.createDataFrame(listing).select(self._relative_path(F.col("uri")))
+        """The ``file_path`` of every file, including the empty ones that a scan passes over.
+
+        They come from the listing that Spark already holds for the scan, and stay in the JVM.
+        """
+        jvm = self.spark._jvm
+        as_sequence = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray
+        uris = as_sequence(self._whole_scan._jdf.inputFiles())
+        as_strings = getattr(jvm, "org.apache.spark.sql.Encoders").STRING()
+        listing = self.spark._jsparkSession.createDataset(uris, as_strings).toDF()
+        paths = DataFrame(listing, self.spark).select(self._relative_path(F.col("value")))
         return self._filter(paths)
 
     @cached_property

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,12 +65,14 @@ def batch_tree(
     root: str,
     study: Study,
     folders: str = "",
-    names: str = "*_tweets.csv",
+    names: str | None = None,
     **wanted_keys: str | date | None,
 ) -> FileTree:
     """The batch files below ``root`` whose file keys, such as ``kind``, have the wanted values.
 
-    ``None`` accepts any value. Records get their file's keys, and its time as ``arrived_at``.
+    ``None`` accepts any value. Unless a glob for the ``names`` is given, one is made of the keys,
+    so that other files are not even indexed. Records get their file's keys, and its time as
+    ``arrived_at``.
     """
     keys = file_keys(F.col("file_path"), study.feeds)
     condition = keys["batch_date"].isNotNull()
@@ -77,7 +80,21 @@ def batch_tree(
         if wanted is not None:
             condition &= keys[name] == wanted
     attributes = {**keys, "arrived_at": F.col("modified_at")}
-    return FileTree(spark, root, folders, names, condition, attributes)
+    return FileTree(spark, root, folders, names or _name_glob(**wanted_keys), condition, attributes)
+
+
+def _name_glob(**keys: str | date | None) -> str:
+    """A glob that every name with these keys fits. A star stands for any unusual character."""
+    feed, country, day = (
+        re.sub("[^A-Za-z0-9 -]+", "*", str(keys.get(name) or "*"))
+        for name in ("feed", "country", "batch_date")
+    )
+    return re.sub(r"\*+", "*", f"{feed}_{country}_*{day}_tweets.csv")
+
+
+def listed_batches(tree: FileTree, study: Study) -> DataFrame:
+    """The keys of each file of a ``batch_tree``, also of one without a record. No file is opened."""
+    return tree.paths().withColumns(file_keys(F.col("file_path"), study.feeds))
 
 
 def day_tree(spark: SparkSession, root: str, day: date, feed: str) -> FileTree:
@@ -87,14 +104,22 @@ def day_tree(spark: SparkSession, root: str, day: date, feed: str) -> FileTree:
     return FileTree(spark, root, folders=folders, condition=is_direct_child)
 
 
-def checked_records(files: FileTree, max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES) -> DataFrame:
+def checked_records(
+    files: FileTree,
+    max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES,
+    *,
+    mixed_line_ends: bool = False,
+) -> DataFrame:
     """Every record of ``files`` with its typed ``FILE_COLUMNS`` and its ``status``.
 
     The status is the first that applies of ``HEADER``, ``WRONG_WIDTH`` (not as many fields as the
     header), ``BAD_ID`` (an id that is present but no bigint) and ``GOOD``. Each row also has its
-    file's columns, the raw ``record`` and the file's ``n_missing_columns``.
+    file's columns, the raw ``record`` and the file's ``n_missing_columns``. Line ends are as in
+    ``read_records``.
     """
-    records = read_records(files, FILE_COLUMNS, max_whole_file_bytes)
+    records = read_records(
+        files, FILE_COLUMNS, max_whole_file_bytes, mixed_line_ends=mixed_line_ends
+    )
     raw = {
         name: F.expr(f"get(fields, positions[{index}] - 1)")
         for index, name in enumerate(FILE_COLUMNS)
@@ -129,7 +154,7 @@ def _typed(name: str) -> Column:
 def parsed_once(checked: DataFrame) -> DataFrame:
     """Store checked records that several steps will read, keeping raw text only for bad ones."""
     if_bad = F.when(F.col("status").isin(WRONG_WIDTH, BAD_ID), F.col("record"))
-    return materialize(checked.withColumn("record", if_bad).hint("rebalance"), "checked-records")
+    return materialize(checked.withColumn("record", if_bad), "checked-records")
 
 
 def good_records(checked: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 from datetime import date
+from itertools import product
 from random import Random
 
 import pytest
@@ -66,6 +67,25 @@ def test_byte_order_marks_and_unclosed_quotes(spark, tmp_path, max_whole_file_by
     assert_rows(checked.select("status", "id"), expected)
 
 
+@pytest.mark.parametrize("max_whole_file_bytes", [10**6, 0], ids=["whole", "in blocks"])
+def test_crlf_files_read_like_lf_files(spark, tmp_path, max_whole_file_bytes):
+    lines = ["", "id,tweet,near", "1,a,Chile", "", '2,"b\r\nc","Peru"', "3,d,", "4", ""]
+    files = {"lf.csv": "\n".join(lines), "crlf.csv": "\r\n".join(lines)}
+    checked = checked_records(FileTree(spark, write_files(tmp_path, files)), max_whole_file_bytes)
+    expected = [("good", "a", "Chile"), ("good", "b\r\nc", "Peru"), ("good", "d", None)]
+    expected += [("header", "tweet", "near"), ("wrong_width", None, None)]
+    assert_rows(checked.select("status", "tweet", "near"), expected * 2)
+
+
+def test_only_the_wanted_batch_files_are_indexed(spark, tmp_path):
+    keys = product(("russia", "ukraine"), ("Côte [Sud]", "Peru"), (DAY, NEXT_DAY))
+    names = [f"a/cities/{feed}_{country}_X_{day}_tweets.csv" for feed, country, day in keys]
+    root = write_files(tmp_path, dict.fromkeys(names, posts_csv("1,a")))
+    wanted = {"feed": "russia", "country": "Côte [Sud]", "batch_date": DAY}
+    files = batch_tree(spark, root, DEFAULT_STUDY, "*/cities", **wanted).whole_files()
+    assert len(files.inputFiles()) == 1 and files.first().file_path == names[0]
+
+
 def test_large_files_are_selected_and_keyed_like_small_ones(spark, tmp_path):
     names = [f"russia_A+B é_{DAY}", f"russia_A_City_{DAY}", "russia_A_2022-02-30"]
     root = write_files(tmp_path, {f"{name}_tweets.csv": posts_csv("1,a") for name in names})
