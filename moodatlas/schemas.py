@@ -87,6 +87,7 @@ CITIES = schema_of(
 COUNTRY_MANIFEST = schema_of(country=STRING)
 LEXICON = schema_of(term=STRING, polarity=INT)
 STOP_WORDS = schema_of(word=STRING)
+MODEL_FILES = schema_of(file_name=STRING, content_base64=STRING)
 
 INPUT_TABLES = {
     "country_posts": COUNTRY_POSTS,
@@ -101,11 +102,13 @@ INPUT_TABLES = {
     "country_manifest": COUNTRY_MANIFEST,
     "lexicon": LEXICON,
     "stop_words": STOP_WORDS,
+    "model_files": MODEL_FILES,
 }
 
 _POINT_COLUMNS = {"location": STRING, "date": DATE, "sentiment": DOUBLE, "count": BIGINT}
 
 RESULT_POINTS = schema_of(**_POINT_COLUMNS)
+RUN_POINTS = schema_of(**_POINT_COLUMNS, run_no=INT)
 RESULTS = schema_of(view=STRING, **_POINT_COLUMNS)
 BATCH_RESULTS = schema_of(batch_date=DATE, view=STRING, **_POINT_COLUMNS)
 SCORED_POSTS = schema_of(post_id=BIGINT, location=STRING, date=DATE, topic=INT, sentiment=DOUBLE)

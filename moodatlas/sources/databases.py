@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date
 from functools import reduce
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from moodatlas.schemas import RESULT_POINTS
 from moodatlas.session import is_local
+from moodatlas.sources.sql_tables import SqlTables
 from moodatlas.workspace import materialize, scratch_scope
 
-_SQL_COLUMN_TYPES = "location STRING, date DATE, sentiment DOUBLE, count BIGINT"
 _JDBC_SETTINGS = "spark.moodatlas.jdbc"
 _MONGO_SETTING = "spark.moodatlas.mongodb.url"
 
@@ -47,6 +49,18 @@ class ViewTables:
                 points = results.where(F.col("view") == view).select(*RESULT_POINTS.names)
                 points.write.format(self.format).options(**self._options(view)).mode(mode).save()
 
+    def replace_days(self, results: DataFrame, views: Sequence[str], days: Collection[date]) -> None:
+        """Append the results of ``days``, for a connector that replaces documents by their key.
+
+        A connector cannot delete, so a location that no longer has a result keeps its last one.
+        """
+        self.write(results.where(F.col("date").isin(list(days))), views, "append")
+
+    def is_empty(self, views: Sequence[str]) -> bool:
+        """Whether no view has a row yet."""
+        reader = self.spark.read.format(self.format).schema(RESULT_POINTS)
+        return all(reader.options(**self._options(view)).load().isEmpty() for view in views)
+
     def read(self, views: Sequence[str]) -> DataFrame:
         """The rows of these views' tables, marked with their ``view``."""
         typed = [F.col(column.name).cast(column.dataType) for column in RESULT_POINTS]
@@ -68,28 +82,18 @@ def sql_tables(
     url: str,
     user: str | None = None,
     password: str | None = None,
-    max_connections: int = 8,
-) -> ViewTables:
-    """The view tables of the database at a JDBC ``url``, whose jar must be on the class path.
-
-    JDBC's calendar lacks 5 to 14 October 1582, so those ten dates arrive as the 15th.
-    """
-    options = {
-        "url": url,
-        "user": user,
-        "password": password,
-        "createTableColumnTypes": _SQL_COLUMN_TYPES,
-        "numPartitions": str(max_connections),
-        "batchsize": "10000",
-        "fetchsize": "10000",
-    }
-    given = {name: value for name, value in options.items() if value is not None}
-    return ViewTables(spark, "jdbc", "dbtable", given)
+    schema: StructType = RESULT_POINTS,
+) -> SqlTables:
+    """The view tables of the database at a JDBC ``url``, whose jar must be on the class path."""
+    credentials = {"user": user, "password": password}
+    given = {name: value for name, value in credentials.items() if value is not None}
+    return SqlTables(spark, url, given, schema)
 
 
 def mongo_collections(spark: SparkSession, uri: str, database: str) -> ViewTables:
     """The view collections of a MongoDB database. Its Spark connector must be installed."""
-    return ViewTables(spark, "mongodb", "collection", {"connection.uri": uri, "database": database})
+    options = {"connection.uri": uri, "database": database, "idFieldList": "location,date"}
+    return ViewTables(spark, "mongodb", "collection", options)
 
 
 def jdbc_setting(spark: SparkSession, name: str) -> str | None:
@@ -97,7 +101,7 @@ def jdbc_setting(spark: SparkSession, name: str) -> str | None:
     return spark.conf.get(f"{_JDBC_SETTINGS}.{name}", None)
 
 
-def configured_databases(spark: SparkSession) -> list[ViewTables]:
+def configured_databases(spark: SparkSession) -> list[SqlTables | ViewTables]:
     """The SQL database, the MongoDB database or both, as the session's settings name them.
 
     Settings, unlike arguments, can come from a protected file and so keep credentials private.

@@ -2,49 +2,62 @@
 
 from __future__ import annotations
 
+import dataclasses
+import logging
+from bisect import bisect_left
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from moodatlas import filesystem
 from moodatlas.operators.lookups import join_null_safe
-from moodatlas.schemas import RESULTS
+from moodatlas.schemas import BIGINT, DATE, RESULTS, schema_of
 from moodatlas.sources.partitioned import PartitionedTable
+from moodatlas.sources.progress import DayLog
 from moodatlas.workspace import materialize, scratch_scope
 
 RESULT_KEY = ("view", "location", "date")
 WRITE_MODES = ("overwrite", "append", "replace_dates")
 
 _JSON_OPTIONS = {"ignoreNullFields": "false", "mode": "FAILFAST"}
+_STRAY_BATCHES = schema_of(first=DATE, last=DATE)
+# A document's id is made of the number of its write, of its task, and of its row in the task.
+_TASK_BITS, _ROW_BITS = 14, 26
 
+logger = logging.getLogger(__name__)
 
-class DocumentStore:
-    """Collections of JSON lines at ``<root>/view=<view>/date=<date>/``.
+
+class _Collections:
+    """One folder of JSON lines per view. Each document has a ``doc_id`` that follows write order.
 
     All views are written by one Spark job, so results are computed once and a failed job changes
     no collection.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, filed_by: str, further: StructType) -> None:
+        schema = StructType([*schema_of(doc_id=BIGINT), *RESULTS, *further])
+        self._spark, self._root = spark, root
         self._table = PartitionedTable(
-            spark, root, RESULTS, ("view", "date"), format="json", options=_JSON_OPTIONS
+            spark, root, schema, ("view", filed_by), format="json", options=_JSON_OPTIONS
         )
 
     def is_new(self) -> bool:
         """Whether nothing was ever published here."""
-        return not self._table.partitions()
+        return filesystem.find_one(self._spark, self._root, "view=*") is None
 
     def read(self, view: str | None = None) -> DataFrame:
         """The results of one view, or of all."""
-        return self._table.read(None if view is None else [(view,)])
-
-    def export(self) -> DataFrame:
-        """All collections as rows of ``store_documents``, with the write time as ``doc_id``."""
-        if self.is_new():
-            raise FileNotFoundError(f"nothing has been published to {self._table.path}")
-        return self.read().select(
-            F.unix_millis("_metadata.file_modification_time").alias("doc_id"),
+        return self._table.read(None if view is None else [(view,)]).select(*RESULTS.names)
+
+    def export(self, days: Collection[date] | None = None) -> DataFrame:
+        """All collections, or what they file under ``days``, as rows of ``store_documents``."""
+        if days is None and self.is_new():
+            raise FileNotFoundError(f"nothing has been published to {self._root}")
+        return self._table.read(None if days is None else self._filed_under(days)).select(
+            "doc_id",
             F.col("view").alias("view_name"),
             "location",
             F.col("date").cast("string").alias("doc_date"),
@@ -52,12 +65,91 @@ class DocumentStore:
             F.col("count").alias("post_count"),
         )
 
+    def _filed_under(self, days: Collection[date | None], view: str | None = None) -> set[tuple]:
+        return self._table.partitions(view=view or "*", **{self._table.partition_by[1]: set(days)})
+
+    def _documents(self, results: DataFrame) -> DataFrame:
+        absent = (column for column in self._table.schema if column.name not in results.columns)
+        return results.withColumns({column.name: F.lit(None).cast(column.dataType) for column in absent})
+
+    def _next_write(self) -> PartitionedTable:
+        """The table, ready to give new documents ids above those of every earlier write."""
+        self._table.recover()
+
+        def is_unused(number: int) -> bool:
+            return not filesystem.exists(self._spark, f"{self._root}/_writes/{number}")
+
+        bound = 1
+        while not is_unused(bound):
+            bound *= 2
+        number = bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_unused)
+        filesystem.make_folder(self._spark, f"{self._root}/_writes/{number}")
+        return dataclasses.replace(self._table, defaults={"doc_id": _document_id(number)})
+
+
+def _document_id(write_number: int) -> Column:
+    task = F.spark_partition_id().cast("bigint")
+
+    def compose(row: Column) -> Column:
+        fits = (task < 1 << _TASK_BITS) & (row < 1 << _ROW_BITS)
+        number = F.shiftleft(task + (write_number << _TASK_BITS), _ROW_BITS) + row
+        return F.when(fits, number).otherwise(F.raise_error("too many documents for one write"))
+
+    # The lambda makes Spark draw the row's number once, although it is used twice.
+    return F.transform(F.array(F.monotonically_increasing_id() - F.shiftleft(task, 33)), compose)[0]
+
+
+class RunStore(_Collections):
+    """Collections at ``<root>/view=<view>/batch_date=<day>/``, where each day's run owns a folder.
+
+    A run can thus publish results for any date without touching those of another run.
+    """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root, "batch_date", schema_of(batch_date=DATE))
+
+    def replace_run(self, results: DataFrame, day: date) -> None:
+        """Make ``results`` all that the run of ``day`` has published, in every view."""
+        documents = self._documents(results.withColumn("batch_date", F.lit(day)))
+        self._next_write().replace(documents, self._filed_under([day]))
+
+    def read_run(self, day: date) -> DataFrame:
+        """What the run of ``day`` has published."""
+        return self._table.read(self._filed_under([day])).select(*RESULTS.names)
+
+
+class DocumentStore(_Collections):
+    """Collections at ``<root>/view=<view>/date=<date>/``.
+
+    Attributes:
+        late_runs: the run dates on which late posts were brought in.
+    """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root, "date", schema_of(stray_batches=_STRAY_BATCHES))
+        self.late_runs = DayLog(spark, f"{root}/_progress/late_runs")
+
+    def is_seeded(self) -> bool:
+        """Whether a call of ``seed`` has run to its end."""
+        return filesystem.exists(self._spark, f"{self._root}/_seeded")
+
+    def seed(self, results: DataFrame) -> None:
+        """Load earlier results for each view and date that the store has no folder for.
+
+        That completes a load which was cut short, and never replaces what was published since.
+        """
+        table = self._next_write()
+        stored = [f"{view} {day or ''}".strip() for view, day in table.partitions()]
+        is_stored = F.concat_ws(" ", "view", F.col("date").cast("string")).isin(stored)
+        table.replace_partitions(self._documents(results.where(~is_stored)))
+        filesystem.make_folder(self._spark, f"{self._root}/_seeded")
+
     def write(self, results: DataFrame, mode: str) -> None:
         """Publish ``results`` in one of the ``WRITE_MODES``."""
         if mode == "overwrite":
             self.overwrite(results)
         elif mode == "append":
-            self._table.append(results)
+            self._next_write().append(self._documents(results))
         elif mode == "replace_dates":
             self.replace_dates(results)
         else:
@@ -65,23 +157,44 @@ class DocumentStore:
 
     def overwrite(self, results: DataFrame, view: str | None = None) -> None:
         """Make ``results`` the whole content of all collections, or of the one for ``view``."""
-        self._table.recover()
-        self._table.replace(results, self._table.partitions(view=view or "*"))
+        table = self._next_write()
+        table.replace(self._documents(results), table.partitions(view=view or "*"))
 
     def replace_dates(
-        self, results: DataFrame, dates: Collection[date | None] | None = None
+        self,
+        results: DataFrame,
+        dates: Collection[date | None] | None = None,
+        view: str | None = None,
     ) -> None:
-        """Replace ``dates``, by default those of ``results``, in every collection.
+        """Replace ``dates``, by default those of ``results``, in every collection or in ``view``.
 
         A view without new results for such a date loses its old ones. Other dates are untouched.
         """
-        self._table.recover()
-        stored = self._table.partitions()
-        with scratch_scope(results.sparkSession):
-            if stored and dates is None:
+        table = self._next_write()
+        with scratch_scope(self._spark):
+            if dates is None and not self.is_new():
                 results = materialize(results, "results")
-                dates = {day for _, day in self._table.partitions_of(results)}
-            self._table.replace(results, [(view, day) for view, day in stored if day in dates])
+                dates = {day for _, day in table.partitions_of(results)}
+            table.replace(self._documents(results), self._filed_under(dates or (), view))
+
+    def replace_batches(self, results: DataFrame, days: Collection[date]) -> None:
+        """Publish the results of the batches of ``days`` without harming any other stored day.
+
+        Those days are replaced. A result that bears another date is written only if that date is
+        empty, or holds nothing but what the same batches put there before. Such documents are
+        recognised by their ``stray_batches``, which ``results`` must supply.
+        """
+        others = {partition for partition in self._table.partitions() if partition[1] not in days}
+        origin = F.col("stray_batches")
+        is_ours = origin["first"].isin(list(days)) & origin["last"].isin(list(days))
+        foreign = self._table.read(others).where(~is_ours.eqNullSafe(True))
+        protected = {day for _, day in self._table.partitions_of(foreign)}
+        is_protected = F.when(F.isnull("date"), None in protected).otherwise(
+            F.col("date").cast("string").isin([str(day) for day in protected if day])
+        )
+        logger.info("replacing %d days and leaving %d as they are", len(days), len(protected))
+        replaced = {*days, *(day for _, day in others)} - protected
+        self.replace_dates(results.where(~is_protected), replaced)
 
     def upsert(self, results: DataFrame) -> DataFrame:
         """Merge ``results`` in by view, location and date, keeping all other documents.
@@ -89,11 +202,11 @@ class DocumentStore:
         Only the dates of ``results``, which is read twice, are read and rewritten. Returns the
         merged keys, each with its ``change``: ``updated`` or ``inserted``.
         """
-        self._table.recover()
-        stored = self._table.read(self._table.partitions_of(results))
+        table = self._next_write()
+        stored = table.read(table.partitions_of(results))
         stored_keys = stored.select(*RESULT_KEY, F.lit("updated").alias("change")).distinct()
         matched = join_null_safe(results, stored_keys, RESULT_KEY, "left")
         changes = materialize(matched.fillna({"change": "inserted"}), "changes")
         kept = join_null_safe(stored, changes, RESULT_KEY, "left_anti")
-        self._table.rewrite(kept.unionByName(changes.drop("change")))
+        table.rewrite(kept.unionByName(self._documents(changes.drop("change"))))
         return changes.select(*RESULT_KEY, "change")

@@ -39,10 +39,15 @@ def publish_by_draft(spark: SparkSession, table: str, save: Step, publish: Step)
             storage.delete(folder, True)
 
 
+def unpublished(spark: SparkSession, table: str) -> list[str]:
+    """The complete drafts that are not known to be swapped in; one at most with one writer."""
+    markers = filesystem.find_folders(spark, table, f"{_DRAFTS}/*/{_COMPLETE}")
+    complete = map(posixpath.dirname, markers)
+    return [draft for draft in complete if not filesystem.exists(spark, f"{draft}/{_RECOVERED}")]
+
+
 def publish_abandoned(spark: SparkSession, table: str, publish: Step) -> None:
     """Publish a complete draft that an earlier run has left. It is then marked, never removed."""
-    for marker in filesystem.find_folders(spark, table, f"{_DRAFTS}/*/{_COMPLETE}"):
-        draft = posixpath.dirname(marker)
-        if not filesystem.exists(spark, f"{draft}/{_RECOVERED}"):
-            publish(draft)
-            filesystem.make_folder(spark, f"{draft}/{_RECOVERED}")
+    for draft in unpublished(spark, table):
+        publish(draft)
+        filesystem.make_folder(spark, f"{draft}/{_RECOVERED}")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence, Set
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -30,12 +30,13 @@ class PartitionedTable:
 
     Every replacement uses Spark's dynamic partition overwrite. New files are staged and moved in
     only after all tasks have succeeded, so a failed job leaves the table as it was and a repeated
-    one changes nothing. A merge that dies while the files are moved in is finished by the next
-    write. One writer at a time is assumed.
+    one changes nothing. A merge that dies while the files are moved in is read from its draft
+    until the next write finishes it. One writer at a time is assumed.
 
     Attributes:
         partition_by: columns with few values: dates, whole numbers or plain names such as feeds.
         sort_by: columns by which each file is sorted, so that readers can skip by them.
+        defaults: values for the nulls of some columns, computed by the task that writes the row.
     """
 
     spark: SparkSession
@@ -45,24 +46,24 @@ class PartitionedTable:
     sort_by: Sequence[str] = ()
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    defaults: Mapping[str, Column] = field(default_factory=dict)
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """Scan the table, or list and scan only the given ``partitions``.
 
         A partition may be given by its leading values alone. What was never written is empty.
         """
-        wanted = [self.path] if partitions is None else map(self._folder, set(partitions))
-        folders = [folder for folder in wanted if filesystem.exists(self.spark, folder)]
-        if not folders:
-            return empty_table(self.spark, self.schema)
-        reader = self.spark.read.format(self.format).schema(self.schema).options(**self.options)
-        with temporary_settings(self.spark, filesystem.LISTING_SETTINGS):
-            rows = reader.load(list(map(filesystem.escape_glob, folders)), basePath=self.path)
-        return rows.select(*self.schema.names)
+        wanted = {self.path} if partitions is None else set(map(self._folder, partitions))
+        for draft in drafts.unpublished(self.spark, self.path):
+            return self._read_through(draft, wanted)
+        return self._scan(wanted)
 
-    def partitions(self, **values: PartitionValue) -> set[Partition]:
-        """The partitions that have a folder, even an emptied one, and the given ``values``."""
-        pattern = "/".join(_segment(name, values.get(name, "*")) for name in self.partition_by)
+    def partitions(self, **values: PartitionValue | Set[PartitionValue]) -> set[Partition]:
+        """The partitions that have a folder, even an emptied one, and the given ``values``.
+
+        A set stands for any of its members. The folders of other values are not entered.
+        """
+        pattern = "/".join(_pattern(name, values.get(name, "*")) for name in self.partition_by)
         folders = filesystem.find_folders(self.spark, self.path, pattern)
         tails = (folder.split("/")[-len(self.partition_by) :] for folder in folders)
         return {self._parse(segment.partition("=")[2] for segment in tail) for tail in tails}
@@ -77,19 +78,21 @@ class PartitionedTable:
         self.recover()
         self._write(rows, "append")
 
-    def replace_partitions(self, rows: DataFrame, order: Sequence[Column] = ()) -> None:
-        """Replace the partitions that ``rows`` fall in.
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` fall in."""
+        self.recover()
+        self._write(rows, "overwrite")
+
+    def replace(
+        self, rows: DataFrame, partitions: Iterable[Partition], order: Sequence[Column] = ()
+    ) -> None:
+        """Like ``replace_partitions``, also emptying those of ``partitions`` that get no rows.
 
         With ``order``, a partition's files hold its rows in that order when taken by file name.
         The order may use columns that are not stored.
         """
         self.recover()
-        self._write(rows, "overwrite", order)
-
-    def replace(self, rows: DataFrame, partitions: Iterable[Partition]) -> None:
-        """Like ``replace_partitions``, also emptying those of ``partitions`` that get no rows."""
-        self.recover()
-        self._swap(rows, partitions)
+        self._swap(rows, partitions, order)
 
     def rewrite(self, rows: DataFrame, partitions: Iterable[Partition] = ()) -> None:
         """``replace`` for a merge, whose ``rows`` are partly read from the table itself.
@@ -98,7 +101,7 @@ class PartitionedTable:
         """
 
         def save(draft: str) -> None:
-            rows.select(*self.schema.names).write.parquet(f"{draft}/rows")
+            rows.select(*self._stored_columns()).write.parquet(f"{draft}/rows")
             for folder in map(self._replaced_by(draft)._folder, partitions):
                 filesystem.make_folder(self.spark, folder)
 
@@ -136,16 +139,46 @@ class PartitionedTable:
         """A table of empty folders, one for each partition that a draft replaces."""
         return PartitionedTable(self.spark, f"{draft}/replaces", self.schema, self.partition_by)
 
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        present = [folder for folder in folders if filesystem.exists(self.spark, folder)]
+        if not present:
+            return empty_table(self.spark, self.schema)
+        reader = self.spark.read.format(self.format).schema(self.schema).options(**self.options)
+        with temporary_settings(self.spark, filesystem.LISTING_SETTINGS):
+            rows = reader.load(list(map(filesystem.escape_glob, present)), basePath=self.path)
+        return rows.select(*self.schema.names)
+
+    def _read_through(self, draft: str, wanted: Set[str]) -> DataFrame:
+        """The ``wanted`` folders as they will be once ``draft`` has been swapped in."""
+
+        def is_wanted(partition: Partition) -> bool:
+            return any(self._folder(partition[:n]) in wanted for n in range(len(partition) + 1))
+
+        rows = self._rows_of(draft)
+        drafted = self.partitions_of(rows)
+        untouched = self.partitions() - drafted - self._replaced_by(draft).partitions()
+        segments = (
+            F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit(_NULL_FOLDER)))
+            for name in self.partition_by
+        )
+        folder = F.concat_ws("/", F.lit(self.path), *segments)
+        from_draft = rows.where(folder.isin([*map(self._folder, filter(is_wanted, drafted))]))
+        return self._scan(map(self._folder, filter(is_wanted, untouched))).unionByName(from_draft)
+
+    def _rows_of(self, draft: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(filesystem.escape_glob(f"{draft}/rows"))
+
     def _publish(self, draft: str) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(filesystem.escape_glob(f"{draft}/rows"))
-        self._swap(rows, self._replaced_by(draft).partitions())
+        self._swap(self._rows_of(draft), self._replaced_by(draft).partitions())
 
-    def _swap(self, rows: DataFrame, partitions: Iterable[Partition]) -> None:
+    def _swap(
+        self, rows: DataFrame, partitions: Iterable[Partition], order: Sequence[Column] = ()
+    ) -> None:
         old_files = {
             folder: filesystem.find_one(self.spark, folder, "[^_.]*")
             for folder in map(self._folder, partitions)
         }
-        self._write(rows, "overwrite")
+        self._write(rows, "overwrite", order)
         # A dynamic overwrite passes over partitions without rows. They still have their old files.
         for folder, old_file in old_files.items():
             if old_file and filesystem.exists(self.spark, old_file):
@@ -160,12 +193,18 @@ class PartitionedTable:
             arranged = rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
         writer = (
             arranged.sortWithinPartitions(*self.partition_by, *(order or self.sort_by))
-            .select(*self.schema.names)
+            .select(*self._stored_columns())
             .write.options(partitionOverwriteMode="dynamic", **self.options)
         )
         with temporary_settings(rows.sparkSession, all_cores_settings(rows)):
             writer.save(self.path, self.format, mode, list(self.partition_by))
 
+    def _stored_columns(self) -> list[Column | str]:
+        return [
+            F.coalesce(name, self.defaults[name]).alias(name) if name in self.defaults else name
+            for name in self.schema.names
+        ]
+
     def _folder(self, partition: Partition) -> str:
         return "/".join([self.path, *map(_segment, self.partition_by, partition)])
 
@@ -181,5 +220,11 @@ class PartitionedTable:
         return int(text) if isinstance(kind, IntegralType) else text
 
 
+def _pattern(name: str, wanted: PartitionValue | Set[PartitionValue]) -> str:
+    if isinstance(wanted, Set):
+        return "{" + ",".join(_segment(name, value) for value in wanted) + "}"
+    return _segment(name, wanted)
+
+
 def _segment(name: str, value: PartitionValue) -> str:
     return f"{name}={_NULL_FOLDER if value is None else value}"

@@ -12,7 +12,7 @@ from moodatlas import filesystem
 
 
 class DayLog:
-    """An append-only table of finished days. It has one row per calendar day at most."""
+    """An append-only table of finished days, which grows with the calendar and not the data."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import csv
+import os
+import shutil
 import sys
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -123,6 +125,25 @@ def test_an_upsert_that_dies_in_the_swap_loses_no_document(spark, torn_store):
     assert_rows(torn_store.read(), FRESH + STORED[1:])
 
 
+def test_a_read_straight_after_a_torn_merge_is_whole(torn_store):
+    assert_rows(torn_store.read(), FRESH + STORED[1:])
+    assert_rows(torn_store.read("russia"), STORED[2:3])
+    assert torn_store.export().select("doc_id").dropna().distinct().count() == 6
+
+
+def test_document_ids_are_unique_follow_write_order_and_survive_a_copy(spark, tmp_path, store):
+    for count in (20, 21, 22, 23):
+        store.write(frame(spark, [(*FRESH[0][:4], count), FRESH[1]], RESULTS), "append")
+    copy = shutil.copytree(tmp_path / "store [a]", tmp_path / "copy")
+    for file in data_files(copy):
+        os.utime(file, (1e9, 1e9))
+    copied = DocumentStore(spark, str(copy)).export()
+    assert_rows(copied, store.export())
+    assert copied.select("doc_id").distinct().count() == len(STORED) + 8
+    series = copied.where(f"view_name = 'overall' AND location = 'Chile' AND doc_date = '{DAY}'")
+    assert [row.post_count for row in series.orderBy("doc_id").collect()] == [1, 20, 21, 22, 23]
+
+
 def test_a_recovered_merge_never_undoes_later_writes(spark, torn_store):
     torn_store.replace_dates(frame(spark, [], RESULTS), [DAY])
     torn_store.write(frame(spark, FRESH[:1], RESULTS), "append")
@@ -256,7 +277,6 @@ def test_sql_tables_are_overwritten_or_appended_to(spark):
     assert_rows(tables.read(views), FRESH)
 
 
-@pytest.mark.xfail(strict=True, reason="JDBC's calendar lacks 5 to 14 October 1582")
 def test_sql_tables_keep_the_days_skipped_by_the_calendar_reform(spark):
     tables = databases.sql_tables(spark, databases.embedded_database_url(spark))
     rows = [("overall", "Chile", date(1582, 10, 10), 0.5, 1)]
