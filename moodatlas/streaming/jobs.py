@@ -17,7 +17,7 @@ from moodatlas.operators.aggregates import (
     means_of_totals,
     score_totals,
 )
-from moodatlas.operators.batches import drop_ads, latest_hits
+from moodatlas.operators.batches import latest_hits, surviving_hits
 from moodatlas.operators.terms import WORD_CLOUD_SIZE, count_terms, top_terms_per_group
 from moodatlas.operators.word_lists import StopWords
 from moodatlas.schemas import BIGINT, DATE, DOUBLE, INT, STRING, UTC_CLOCK, schema_of
@@ -25,6 +25,7 @@ from moodatlas.scoring import Scorer
 from moodatlas.sources.document_store import RESULT_KEY, DocumentStore
 from moodatlas.sources.partitioned import PartitionedTable
 from moodatlas.streaming.base import DailyStream, InboxStream
+from moodatlas.streaming.summaries import SummaryLog
 from moodatlas.study import DEFAULT_STUDY, Study
 
 _WINDOWS = schema_of(window_start=UTC_CLOCK, topic=INT, count=BIGINT, sentiment=DOUBLE, day=DATE)
@@ -53,22 +54,19 @@ class LandingStream(InboxStream):
 
 
 class CityBatchStream(DailyStream):
-    """Keeps the deduplicated, ad-free city batches in ``<root>/batches``.
+    """Keeps the deduplicated, ad-free city batches as a log of changes below ``root``.
 
-    The summaries keep ads, so that an ad goes on hiding earlier sightings that arrive after it.
+    A micro-batch stores only the links that it saw, and ``read`` picks each link's winner. A day
+    is written whole only when its changes are rolled up. The log keeps ads, so that an ad goes on
+    hiding earlier sightings that arrive after it.
     """
 
     input_schema = schemas.CITY_POSTS
     day_column = "batch_date"
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root)
-        self._table = PartitionedTable(
-            spark, f"{root}/batches", self.input_schema, ("batch_date",), sort_by=("country",)
-        )
-
     def read(self) -> DataFrame:
-        return self._table.read()
+        log = SummaryLog(self.spark, self.root, self.input_schema, self.day_column)
+        return surviving_hits(log.read_all())
 
     def _summarize(self, rows: DataFrame) -> DataFrame:
         return latest_hits(rows)
@@ -77,7 +75,7 @@ class CityBatchStream(DailyStream):
         return latest_hits(summaries)
 
     def _publish(self, summary: DataFrame, days: Collection[date | None]) -> None:
-        self._table.replace(drop_ads(summary), ((day,) for day in days))
+        """The stored summaries are the output, so there is nothing more to write."""
 
 
 class SentimentStream(DailyStream):

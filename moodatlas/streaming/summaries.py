@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Set
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,19 +43,21 @@ class SummaryLog:
         """Store the summary of everything that its days have received through ``batch_id``."""
         self._rollups.replace_partitions(combined.withColumn("batch_id", F.lit(batch_id)))
 
-    def read(self, days: Iterable[Day], batch_id: int) -> tuple[DataFrame, Counter[Day]]:
+    def read(self, days: Set[Day], batch_id: int) -> tuple[DataFrame, Counter[Day]]:
         """Each day's last rollup and later summaries, and how many such summaries each day has.
 
         A rollup of ``batch_id`` itself is passed over, as a failed attempt may have left it.
         """
-        rollups, summaries = [], []
-        for day in days:
-            last = max((n for n in self._numbers(self._rollups, day) if n < batch_id), default=-1)
-            if last >= 0:
-                rollups.append((day, last))
-            summaries += [(day, n) for n in self._numbers(self._summaries, day) if n > last]
-        parts = self._rollups.read(rollups).unionByName(self._summaries.read(summaries))
-        return parts.drop("batch_id"), Counter(day for day, _ in summaries)
-
-    def _numbers(self, table: PartitionedTable, day: Day) -> list[int]:
-        return [batch_id for _, batch_id in table.partitions(**{self._day_column: day})]
+        of_days = {self._day_column: days}
+        rollups = {(day, n) for day, n in self._rollups.partitions(**of_days) if n < batch_id}
+        return self._latest(rollups, self._summaries.partitions(**of_days))
+
+    def read_all(self) -> DataFrame:
+        """The last rollup and the later summaries of every day."""
+        return self._latest(self._rollups.partitions(), self._summaries.partitions())[0]
+
+    def _latest(self, rollups: Set[tuple], summaries: Set[tuple]) -> tuple[DataFrame, Counter[Day]]:
+        last = dict(sorted(rollups, key=lambda rollup: rollup[1]))
+        later = [(day, number) for day, number in summaries if number > last.get(day, -1)]
+        parts = self._rollups.read(last.items()).unionByName(self._summaries.read(later))
+        return parts.drop("batch_id"), Counter(day for day, _ in later)

@@ -135,6 +135,27 @@ def test_an_ad_withdraws_its_link_until_a_newer_sighting(spark, root, inbox):
     assert published_after(hit(4, None)) == [4]
 
 
+def test_a_late_hit_does_not_rewrite_its_day(spark, root, inbox, tmp_path):
+    stream = jobs.CityBatchStream(spark, root)
+    deliver(stream, inbox, [hit(seq, str(seq)) for seq in range(100)])
+    before = data_files(tmp_path / "stream")
+    batches = deliver(stream, inbox, [hit(100, "0")])
+    (added,) = data_files(tmp_path / "stream") ^ before
+    assert spark.read.parquet(str(added)).count() == 1
+    assert sorted(row.ingest_seq for row in batches.collect()) == list(range(1, 101))
+
+
+def test_rolled_up_hits_still_hide_earlier_sightings(spark, root):
+    class OftenRolledUp(jobs.CityBatchStream):
+        summaries_per_rollup = 2
+
+    stream = OftenRolledUp(spark, root)
+    rows = [hit(5, "a", post_time="promoted"), hit(1, "b"), hit(2, "a"), hit(3, "b"), hit(4, "c")]
+    for batch_id, row in enumerate(rows):
+        stream.absorb(frame(spark, [row], "city_posts"), batch_id)
+    assert sorted(row.ingest_seq for row in stream.read().collect()) == [3, 4]
+
+
 def test_a_post_falls_in_six_windows(spark, root, inbox, scorer):
     rows = [post("hope for Kyiv", post_id=1, created_at=datetime(2022, 3, 10, 2))]
     windows = deliver(jobs.TopicWindowStream(spark, root, scorer), inbox, rows)
