@@ -14,8 +14,8 @@ from pyspark.sql import SparkSession
 
 from moodatlas.plans import inputs
 from moodatlas.plans.catalog import Job, all_jobs
-from moodatlas.plans.daily_runs import DAYS_PER_STEP, Backfill, mirror_store
-from moodatlas.plans.publishing import republish_late_days, scheduled_daily_run
+from moodatlas.plans.daily_runs import DAYS_PER_STEP, Backfill, mirror_days, publish_late_days
+from moodatlas.plans.publishing import publish_day_folder, scheduled_daily_run
 from moodatlas.scoring import Scorer
 from moodatlas.scoring.learned import ModelScorer
 from moodatlas.scoring.neural import OnnxScorer
@@ -25,7 +25,7 @@ from moodatlas.sources.document_store import DocumentStore
 from moodatlas.sources.tables import load_texts
 from moodatlas.streaming import jobs as streams
 from moodatlas.streaming.base import InboxStream
-from moodatlas.study import DEFAULT_STUDY, Study
+from moodatlas.study import DEFAULT_STUDY, Study, day_before
 from moodatlas.workspace import scratch_scope
 
 _VALUE_PARSERS = {date: date.fromisoformat, int: int, float: float, str: str}
@@ -40,8 +40,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("moodatlas").setLevel(logging.INFO)
     spark = build_session(args.master)
-    with scratch_scope(spark):
-        args.command(spark, args)
+    try:
+        with scratch_scope(spark):
+            args.command(spark, args)
+    except FileNotFoundError as error:
+        raise SystemExit(str(error)) from error
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -63,9 +66,15 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--store", required=True, help="folder of the document store")
     daily.add_argument("--run-date", type=date.fromisoformat, help="by default today, in UTC")
     daily.add_argument("--late", action="store_true", help="also redo days that got late posts")
-    daily.add_argument("--mirror", action="store_true", help="then copy the store to databases")
+    daily.add_argument("--mirror", action="store_true", help="then copy those days to databases")
     daily.set_defaults(command=_run_daily)
 
+    nightly = commands.add_parser("nightly", parents=[common], help="publish yesterday's files")
+    nightly.add_argument("--files", required=True, help="folder of the collector sites")
+    nightly.add_argument("--output", required=True, help="folder of the raw table and the results")
+    nightly.add_argument("--run-date", type=date.fromisoformat, help="by default today, in UTC")
+    nightly.set_defaults(command=_run_nightly)
+
     backfill = commands.add_parser("backfill", parents=[common], help="publish unfinished days")
     backfill.add_argument("--output", required=True, help="folder of the results and the progress")
     backfill.add_argument("--days-per-step", type=int, default=DAYS_PER_STEP)
@@ -114,17 +123,28 @@ def _list_jobs() -> None:
 
 def _run_daily(spark: SparkSession, args: argparse.Namespace) -> None:
     databases = configured_databases(spark) if args.mirror else []
-    arguments = {
-        "run_date": args.run_date or datetime.now(UTC).date(),
-        "store": args.store,
-        "study": args.study,
-        "scorer": _scorer(spark, args),
-    }
-    scheduled_daily_run(spark, args.input, **arguments)
+    run_date, scorer = args.run_date or datetime.now(UTC).date(), _scorer(spark, args)
+    scheduled_daily_run(
+        spark, args.input, run_date=run_date, store=args.store, study=args.study, scorer=scorer
+    )
+    store, days = DocumentStore(spark, args.store), [day_before(run_date)]
     if args.late:
-        republish_late_days(spark, args.input, **arguments)
+        posts = load_texts(spark, args.input, "country_posts", check=True)
+        days += publish_late_days(posts, store, run_date, scorer, args.study)
     if databases:
-        mirror_store(DocumentStore(spark, args.store), databases, args.study)
+        mirror_days(store, databases, days, args.study)
+
+
+def _run_nightly(spark: SparkSession, args: argparse.Namespace) -> None:
+    publish_day_folder(
+        spark,
+        args.input,
+        run_date=args.run_date or datetime.now(UTC).date(),
+        files=args.files,
+        output=args.output,
+        study=args.study,
+        scorer=_scorer(spark, args),
+    )
 
 
 def _run_backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -157,9 +177,6 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     job = all_jobs()[args.job]
     arguments = dict(_job_argument(job, assignment) for assignment in args.set)
     parameters = inspect.signature(job).parameters
-    for name, parameter in list(parameters.items())[2:]:
-        if parameter.default is parameter.empty and name not in arguments:
-            raise SystemExit(f"{args.job} needs --set {name}=<value>")
     if args.scorer and "scorer" not in parameters:
         raise SystemExit(f"{args.job} does not take a scorer")
     if args.scorer:

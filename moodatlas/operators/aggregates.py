@@ -16,7 +16,7 @@ from moodatlas.functions.text import hashtag_set
 from moodatlas.functions.topics import views_of
 from moodatlas.operators.cleaning import clean_posts, in_included_batch, kept_posts
 from moodatlas.scoring import Scorer
-from moodatlas.study import DEFAULT_STUDY, Study
+from moodatlas.study import DEFAULT_STUDY, OVERALL, Study
 
 _TOTALS = ("score_sum", "n_scored", "n_rows")
 
@@ -28,9 +28,11 @@ def explode_views(scored: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
 
 def mean_sentiment(scored: DataFrame, *keys: str) -> DataFrame:
     """The mean of the non-null scores as ``sentiment`` and the number of rows as ``count``."""
-    return scored.groupBy(*keys).agg(
-        F.avg("sentiment").alias("sentiment"), F.count("*").alias("count")
-    )
+    return scored.groupBy(*keys).agg(*_mean_and_count())
+
+
+def _mean_and_count() -> list[Column]:
+    return [F.avg("sentiment").alias("sentiment"), F.count("*").alias("count")]
 
 
 def score_totals(scored: DataFrame, *keys: Column | str) -> DataFrame:
@@ -61,6 +63,41 @@ def daily_views(
     return mean_sentiment(explode_views(scored, study), *extra_keys, "view", "location", "date")
 
 
+def traced_daily_views(posts: DataFrame, scorer: Scorer, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """``daily_views``, telling where a result came from if its own day's batch gave it no post.
+
+    ``stray_batches`` then holds the ``first`` and ``last`` batch day of its posts. Else it is null.
+    """
+    batch_date = F.col("batch_date")
+    span = F.struct(F.min(batch_date).alias("first"), F.max(batch_date).alias("last"))
+    stray = F.when(~F.bool_or(batch_date.eqNullSafe(F.col("date"))), span).alias("stray_batches")
+    in_views = explode_views(scorer(clean_posts(posts, study)), study)
+    return in_views.groupBy("view", "location", "date").agg(*_mean_and_count(), stray)
+
+
+def batch_and_topic_views(
+    posts: DataFrame, batches: DataFrame, scorer: Scorer, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """The overall view by each post's file and the topic views by what the post says, in one pass.
+
+    Each ``country`` and ``batch_date`` of ``batches`` has an overall row, even without posts.
+    """
+    is_overall = F.col("view") == OVERALL
+    in_views = explode_views(scorer(clean_posts(posts, study)), study).select(
+        "view",
+        F.when(is_overall, F.col("country")).otherwise(F.col("location")).alias("location"),
+        F.when(is_overall, F.col("batch_date")).otherwise(F.col("date")).alias("date"),
+        "sentiment",
+        F.lit(1).alias("n"),
+    )
+    placeholders = batches.select(F.lit(OVERALL), "country", "batch_date", F.lit(None), F.lit(0))
+    return (
+        in_views.union(placeholders)
+        .groupBy("view", "location", "date")
+        .agg(F.avg("sentiment").alias("sentiment"), F.sum("n").alias("count"))
+    )
+
+
 def batch_means(posts: DataFrame, scorer: Scorer, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The mean and number of scores in each country batch, keyed by the file's country and day.
 

@@ -35,6 +35,12 @@ def covered_by_run(rows: DataFrame, run_date: date | None) -> DataFrame:
     return rows if run_date is None else rows.where(F.col("batch_date") == day_before(run_date))
 
 
+def batch_days(rows: DataFrame) -> list[date]:
+    """The distinct values of ``batch_date``, oldest first. The calendar bounds their number."""
+    days = rows.select(F.col("batch_date").cast("string")).dropna().distinct().collect()
+    return sorted(date.fromisoformat(day) for (day,) in days)
+
+
 def latest_hits(hits: DataFrame) -> DataFrame:
     """The last sighting of each link in each city batch, which has the freshest counts."""
     return keep_last(hits, (*CITY_BATCH, "link"), "ingest_seq")

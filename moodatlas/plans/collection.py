@@ -1,14 +1,16 @@
 """The collector's jobs: planning and answering searches, and filing the hits as daily batches.
 
 The jobs that file batches cover the whole history. Given a ``run_date``, they read, replace and
-return only the day before it, which is how a scheduler should run them.
+return only the day before it, which is how a scheduler should run them. Every day that a run
+reads is replaced in all feeds, also where nothing is left of it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodatlas import schemas
@@ -16,6 +18,7 @@ from moodatlas.functions.predicates import is_within_day
 from moodatlas.operators import batches, profiles, search
 from moodatlas.sources.csv_tables import batch_files, read_csv, write_csv
 from moodatlas.sources.link_table import LinkTable
+from moodatlas.sources.partitioned import PartitionedTable
 from moodatlas.sources.tables import load_table
 from moodatlas.study import DEFAULT_RUN_DATE, DEFAULT_STUDY, Study, day_before
 from moodatlas.workspace import new_folder
@@ -23,6 +26,21 @@ from moodatlas.workspace import new_folder
 _HIT_COLUMNS = ("post_id", "feed", "keyword", "country", "city", "batch_date")
 
 
+def _replace_days_read(
+    files: PartitionedTable,
+    rows: DataFrame,
+    source: DataFrame,
+    run_date: date | None,
+    order: Sequence[Column] = (),
+) -> None:
+    """File ``rows`` in place of the run's day, or else of every ``batch_date`` in ``source``."""
+    if run_date:
+        stale = files.partitions(batch_date=day_before(run_date))
+    elif stale := files.partitions():
+        stale = files.partitions(batch_date=set(batches.batch_days(source)))
+    files.replace(rows, stale, order)
+
+
 def build_country_manifest(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
@@ -100,18 +118,20 @@ def collect_feeds(
         archive = archive.where(is_within_day(F.col("created_at"), day_before(run_date)))
     cities = load_table(spark, data_dir, "cities", check=True)
     files = batch_files(spark, f"{output}/batches", schemas.COUNTRY_BATCHES)
-    files.replace_partitions(search.collect_batches(archive, cities, study))
+    searched = archive.select(F.col("created_at").cast("date").alias("batch_date"))
+    _replace_days_read(files, search.collect_batches(archive, cities, study), searched, run_date)
     write_csv(search.distinct_countries(search.named_cities(cities)), f"{output}/manifest")
     filed = batches.covered_by_run(files.read(), run_date)
     return filed.select("feed", "post_id", "batch_date", "near", "tweet")
 
 
-def write_country_batches(hits: DataFrame, folder: str) -> DataFrame:
+def write_country_batches(hits: DataFrame, folder: str, run_date: date | None = None) -> DataFrame:
     """File the surviving city hits as country batches, and return all batches in ``folder``."""
+    hits = batches.covered_by_run(hits, run_date)
     survivors = batches.surviving_hits(hits).withColumn("posted_on", F.col("post_date"))
     files = batch_files(hits.sparkSession, folder, schemas.COUNTRY_BATCHES)
     order = [F.asc("country"), F.asc("city"), *batches.newest_first("posted_on")]
-    files.replace_partitions(batches.stamp_batch(survivors), order)
+    _replace_days_read(files, batches.stamp_batch(survivors), hits, run_date, order)
     return files.read()
 
 
@@ -124,7 +144,7 @@ def prepare_feeds(
     """
     output = output or new_folder(spark, "prepared")
     hits = load_table(spark, data_dir, "city_posts", check=True)
-    filed = write_country_batches(batches.covered_by_run(hits, run_date), f"{output}/batches")
+    filed = write_country_batches(hits, f"{output}/batches", run_date)
     return batches.covered_by_run(filed, run_date).select(
         "ingest_seq",
         "feed",
@@ -149,7 +169,7 @@ def combine_by_feed(
     output = output or new_folder(spark, "export")
     files = batch_files(spark, f"{output}/worldwide", schemas.COUNTRY_POSTS)
     posts = load_table(spark, data_dir, "country_posts", check=True)
-    files.replace_partitions(batches.covered_by_run(posts, run_date))
+    _replace_days_read(files, batches.covered_by_run(posts, run_date), posts, run_date)
     return profiles.export_totals(batches.covered_by_run(files.read(), run_date))
 
 

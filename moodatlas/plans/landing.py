@@ -42,13 +42,30 @@ def _daily_table(spark: SparkSession, path: str, schema: StructType) -> Partitio
     return PartitionedTable(spark, path, schema, partition_by=("batch_date",), sort_by=("country",))
 
 
-def _land(posts: DataFrame, path: str, day: date | None = None) -> DataFrame:
-    """Replace the countries and days of ``posts`` in a raw table. Return it, or just ``day``."""
+def _land(posts: DataFrame, source: DataFrame, path: str, day: date | None) -> DataFrame:
+    """Put ``posts`` in place of the countries and days of ``source``. Return all, or ``day``."""
     raw = _daily_table(posts.sparkSession, path, schemas.COUNTRY_POSTS)
-    raw.replace_groups(posts, posts.select(*_LANDING_UNIT))
+    raw.replace_groups(posts, source.select(*_LANDING_UNIT))
     return raw.read(None if day is None else [(day,)])
 
 
+def country_files(spark: SparkSession, root: str, day: date | None, study: Study) -> FileTree:
+    """The country files below ``root``; with a ``day``, those in each site's folder for it."""
+    folders = post_files.day_folders(day) if day else ""
+    return post_files.batch_tree(spark, root, study, folders, kind=COUNTRY_FILE, batch_date=day)
+
+
+def land_whole_day(tree: FileTree, day: date, output: str) -> DataFrame:
+    """Land ``tree`` where ``land_raw_files`` would, in place of all of ``day``, and return it."""
+    raw = _daily_table(tree.spark, f"{output}/country_posts.parquet", schemas.COUNTRY_POSTS)
+    quarantine = _daily_table(tree.spark, f"{output}/quarantine", _BAD_BATCH_RECORDS)
+    with scratch_scope(tree.spark):
+        checked = post_files.parsed_once(checked_records(tree, mixed_line_ends=True))
+        quarantine.replace(bad_records(checked), [(day,)])
+        raw.replace(good_posts(checked), [(day,)])
+    return raw.read([(day,)])
+
+
 def parse_file_keys(
     spark: SparkSession, data_dir: str, *, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
@@ -108,26 +125,29 @@ def combine_city_files(
     output: str | None = None,
     feed: str | None = None,
     country: str | None = None,
+    folders: str = "",
     run_date: date | None = None,
     study: Study = DEFAULT_STUDY,
 ) -> DataFrame:
     """Merge each country's city files into one batch per feed and day, in ``<output>/batches``.
 
     With ``feed`` or ``country``, only their batches are read and replaced, and with ``run_date``
-    only those of the day before. The merged files are not named like city files, so a rerun never
-    reads them, wherever ``output`` is.
+    only those of the day before. ``folders`` is a glob, such as ``*/cities``, for the only folders
+    to list. The merged files are not named like city files, so a rerun never reads them, wherever
+    ``output`` is.
     """
     output = output or new_folder(spark, "combined")
     root = collector_folder(spark, data_dir, files)
     day = day_before(run_date) if run_date else None
     tree = post_files.batch_tree(
-        spark, root, study, kind=CITY_FILE, feed=feed, country=country, batch_date=day
+        spark, root, study, folders, kind=CITY_FILE, feed=feed, country=country, batch_date=day
     )
     posts = stamp_batch(good_posts(checked_records(tree))).withColumn(
         "ingest_seq", F.lit(None).cast("bigint")
     )
     merged = batch_files(spark, f"{output}/batches", schemas.COUNTRY_BATCHES)
-    merged.replace_groups(posts, posts.select("batch_date", "feed", "country"))
+    listed = post_files.listed_batches(tree, study)
+    merged.replace_groups(posts, listed.select("batch_date", "feed", "country"))
     return covered_by_run(merged.read(), run_date).select(
         "feed",
         "near",
@@ -151,20 +171,20 @@ def land_raw_files(
     """Land the country files of all feeds and sites in one Parquet table, and return its totals.
 
     Good records go to ``<output>/country_posts.parquet``, which the other jobs can take as input,
-    and bad ones to ``<output>/quarantine``. In both, a run replaces only the countries and days
-    that it read. With ``run_date``, it lists, lands and totals only the day before, from each
-    site's folder for that day.
+    and bad ones to ``<output>/quarantine``. In both, a run replaces just the countries and days
+    that it finds a file for, even an empty one. With ``run_date``, it lists, lands and totals only
+    the day before, from each site's folder for that day.
     """
     output = output or new_folder(spark, "landing")
     root = collector_folder(spark, data_dir, files)
     day = day_before(run_date) if run_date else None
-    folders = post_files.day_folders(day) if day else ""
-    tree = post_files.batch_tree(spark, root, study, folders, kind=COUNTRY_FILE, batch_date=day)
+    tree = country_files(spark, root, day, study)
+    listed = post_files.listed_batches(tree, study).where(in_included_batch(study))
     quarantine = _daily_table(spark, f"{output}/quarantine", _BAD_BATCH_RECORDS)
     with scratch_scope(spark):
         checked = post_files.parsed_once(checked_records(tree).where(in_included_batch(study)))
-        quarantine.replace_groups(bad_records(checked), checked.select(*_LANDING_UNIT))
-        landed = _land(good_posts(checked), f"{output}/country_posts.parquet", day)
+        quarantine.replace_groups(bad_records(checked), listed.select(*_LANDING_UNIT))
+        landed = _land(good_posts(checked), listed, f"{output}/country_posts.parquet", day)
     return profiles.landed_totals(landed, study)
 
 
@@ -191,7 +211,8 @@ def land_country_batches(
     day = day_before(run_date) if run_date else None
     timed = covered_by_run(filed, run_date).withColumn("arrived_at", file_time())
     posts = timed.where(in_included_batch(study))
-    return profiles.landed_totals(_land(posts, f"{output}/country_posts.parquet", day), study)
+    landed = _land(posts, posts, f"{output}/country_posts.parquet", day)
+    return profiles.landed_totals(landed, study)
 
 
 def land_manifest_countries(
@@ -211,5 +232,5 @@ def land_manifest_countries(
     manifest = lookup_side(load_table(spark, data_dir, "country_manifest", check=True))
     posts = covered_by_run(load_table(spark, data_dir, "country_posts", check=True), run_date)
     listed = posts.where(in_included_batch(study)).join(manifest, "country", "left_semi")
-    landed = _land(listed, f"{output}/raw", day_before(run_date) if run_date else None)
+    landed = _land(listed, listed, f"{output}/raw", day_before(run_date) if run_date else None)
     return landed.select("country", "batch_date", "feed", "post_id", "tweet", "lang", "near")

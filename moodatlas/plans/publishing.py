@@ -5,26 +5,37 @@
 
 from __future__ import annotations
 
+import dataclasses
 import uuid
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from moodatlas import schemas
-from moodatlas.functions.file_names import COUNTRY_FILE
-from moodatlas.operators.aggregates import batch_means, daily_views, mean_sentiment
-from moodatlas.operators.cleaning import clean_posts, in_included_batch
+from moodatlas.functions.file_names import file_keys
+from moodatlas.operators.aggregates import (
+    batch_and_topic_views,
+    batch_means,
+    daily_views,
+    mean_sentiment,
+    traced_daily_views,
+)
+from moodatlas.operators.batches import batch_days, covered_by_run
+from moodatlas.operators.cleaning import clean_posts, in_included_batch, with_clean_text
 from moodatlas.operators.documents import current_results
 from moodatlas.operators.series import series_points
 from moodatlas.plans.collection import write_country_batches
-from moodatlas.plans.daily_runs import Backfill, days_with_late_posts, publish_days
+from moodatlas.plans.daily_runs import Backfill, batch_day_views, publish_days, publish_late_days
 from moodatlas.plans.inputs import annotation_scorer, collector_folder, lexicon_scorer
+from moodatlas.plans.landing import country_files, land_whole_day
 from moodatlas.scoring import Scorer
 from moodatlas.sources import databases, post_files
-from moodatlas.sources.document_store import RESULT_KEY, DocumentStore
+from moodatlas.sources.document_store import RESULT_KEY, DocumentStore, RunStore
 from moodatlas.sources.partitioned import PartitionedTable
+from moodatlas.sources.sql_tables import SqlTables
 from moodatlas.sources.tables import has_table, load_table, load_texts
 from moodatlas.study import (
     DEFAULT_CUTOFF,
@@ -42,11 +53,11 @@ def _open_store(spark: SparkSession, store: str | None) -> DocumentStore:
 
 
 def _open_seeded_store(spark: SparkSession, data_dir: str, store: str | None) -> DocumentStore:
-    """Open a store. A new one is loaded with the current ``store_documents``, if there are any."""
+    """Open a store, first loading the current ``store_documents`` unless that has been done."""
     published = _open_store(spark, store)
-    if published.is_new() and has_table(spark, data_dir, "store_documents"):
+    if not published.is_seeded() and has_table(spark, data_dir, "store_documents"):
         documents = load_table(spark, data_dir, "store_documents", check=True)
-        published.overwrite(current_results(documents))
+        published.seed(current_results(documents))
     return published
 
 
@@ -57,12 +68,33 @@ def _daily_results(
     return daily_views(posts, scorer or lexicon_scorer(spark, data_dir, check=True), study)
 
 
+def _publish_batches(
+    results: DataFrame,
+    batches: DataFrame,
+    store: str | None,
+    mode: str,
+    dates: Sequence[date] = (),
+) -> DataFrame:
+    """Write the results computed from ``batches``, which has a ``batch_date``, and read all back."""
+    published = _open_store(results.sparkSession, store)
+    if dates and mode != "replace_dates":
+        raise ValueError("dates can only be given in the mode 'replace_dates'")
+    if dates:
+        published.replace_dates(results.where(F.col("date").isin(*dates)), dates)
+    elif mode == "replace_dates" and not published.is_new():
+        published.replace_batches(results, batch_days(batches))
+    else:
+        published.write(results, mode)
+    return published.read()
+
+
 def daily_sentiment(
     spark: SparkSession,
     data_dir: str,
     *,
     store: str | None = None,
     mode: str = "replace_dates",
+    dates: Sequence[date] = (),
     study: Study = DEFAULT_STUDY,
     scorer: Scorer | None = None,
 ) -> DataFrame:
@@ -71,12 +103,13 @@ def daily_sentiment(
     ``mode`` is ``overwrite``, ``append`` or ``replace_dates``. ``study`` sets the language, the
     keywords and the excluded dates. The scorer is the lexicon unless another is given.
 
-    A date is replaced if any post claims it. To publish one day's batches without letting their
-    stray dates touch other days, use ``scheduled_daily_run``.
+    ``replace_dates`` replaces the given ``dates`` and writes no other. By default it replaces the
+    days whose batches were read. A post that bears another date then never displaces what other
+    batches have published for that date.
     """
-    published = _open_store(spark, store)
-    published.write(_daily_results(spark, data_dir, study, scorer), mode)
-    return published.read()
+    posts = load_texts(spark, data_dir, "country_posts", check=True)
+    results = traced_daily_views(posts, scorer or lexicon_scorer(spark, data_dir, check=True), study)
+    return _publish_batches(results, posts.where(in_included_batch(study)), store, mode, dates)
 
 
 def daily_sentiment_from_annotations(
@@ -85,11 +118,14 @@ def daily_sentiment_from_annotations(
     *,
     store: str | None = None,
     mode: str = "replace_dates",
+    dates: Sequence[date] = (),
     study: Study = DEFAULT_STUDY,
 ) -> DataFrame:
     """Run the main job with the outside model's stored annotations as scores."""
     scorer = annotation_scorer(spark, data_dir, check=True)
-    return daily_sentiment(spark, data_dir, store=store, mode=mode, study=study, scorer=scorer)
+    return daily_sentiment(
+        spark, data_dir, store=store, mode=mode, dates=dates, study=study, scorer=scorer
+    )
 
 
 def daily_sentiment_from_files(
@@ -99,30 +135,82 @@ def daily_sentiment_from_files(
     files: str | None = None,
     store: str | None = None,
     mode: str = "replace_dates",
+    dates: Sequence[date] = (),
+    run_date: date | None = None,
     study: Study = DEFAULT_STUDY,
     scorer: Scorer | None = None,
 ) -> DataFrame:
-    """Run the main job straight from the collector's country files, skipping bad records."""
+    """Run the main job straight from the collector's country files, skipping bad records.
+
+    With ``run_date``, only each site's folder for the day before is listed and read.
+    """
     root = collector_folder(spark, data_dir, files)
-    tree = post_files.batch_tree(spark, root, study, kind=COUNTRY_FILE)
+    tree = country_files(spark, root, day_before(run_date) if run_date else None, study)
     posts = post_files.good_posts(post_files.checked_records(tree))
+    results = traced_daily_views(posts, scorer or lexicon_scorer(spark, data_dir, check=True), study)
+    listed = post_files.listed_batches(tree, study).where(in_included_batch(study))
+    return _publish_batches(results, listed, store, mode, dates)
+
+
+def publish_day_folder(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = DEFAULT_RUN_DATE,
+    files: str | None = None,
+    output: str | None = None,
+    study: Study = DEFAULT_STUDY,
+    scorer: Scorer | None = None,
+) -> DataFrame:
+    """Land, score and publish the collectors' folders of the day before ``run_date`` in one run.
+
+    It takes the country files that lie directly in ``<site>/raw_tweets/<day>/<their feed>/`` and
+    lands them below ``output`` like ``land_raw_files``. The overall view has one mean per country
+    with a file, even an empty one. The topic views go by each post's own location and date.
+
+    Results go to ``<output>/collections``, filed under the run's day, and those of this run are
+    returned. A rerun leaves what a first run would, and other days' runs are never touched.
+    """
+    output, day = output or new_folder(spark, "nightly"), day_before(run_date)
+    tree = country_files(spark, collector_folder(spark, data_dir, files), day, study)
+    path, depth = F.col("file_path"), tree.folders.count("/") + 1
+    segments, keys = F.split(path, "/"), file_keys(path, study.feeds)
+    is_in_place = (F.size(segments) == depth + 2) & (F.get(segments, depth) == keys["feed"])
+    is_wanted = tree.condition & is_in_place & F.lit(day not in study.excluded_dates)
+    tree = dataclasses.replace(tree, condition=is_wanted)
+
     scorer = scorer or lexicon_scorer(spark, data_dir, check=True)
-    published = _open_store(spark, store)
-    published.write(daily_views(posts, scorer, study), mode)
-    return published.read()
+    posts, listed = land_whole_day(tree, day, output), post_files.listed_batches(tree, study)
+    published = RunStore(spark, f"{output}/collections")
+    published.replace_run(batch_and_topic_views(posts, listed, scorer, study), day)
+    return published.read_run(day)
 
 
 def sentiment_per_batch(
-    spark: SparkSession, data_dir: str, *, store: str | None = None, study: Study = DEFAULT_STUDY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    run_date: date | None = None,
+    study: Study = DEFAULT_STUDY,
+    scorer: Scorer | None = None,
 ) -> DataFrame:
     """Overwrite the overall collection with one mean model score per country batch, even if empty.
 
-    Results are keyed by the file's country and day, not by what each post says of itself.
+    Results are keyed by the file's country and day, not by what each post says of itself. Scores
+    are the stored annotations unless a ``scorer`` is given. With ``run_date``, only the day before
+    is read and replaced.
     """
-    posts = load_table(spark, data_dir, "country_posts", check=True)
-    means = batch_means(posts, annotation_scorer(spark, data_dir, check=True), study)
-    published = _open_store(spark, store)
-    published.overwrite(means.withColumn("view", F.lit(OVERALL)), OVERALL)
+    posts = covered_by_run(load_table(spark, data_dir, "country_posts", check=True), run_date)
+    if scorer is None:
+        means = batch_means(posts, annotation_scorer(spark, data_dir, check=True), study)
+    else:
+        means = batch_means(posts, lambda kept: scorer(with_clean_text(kept)), study)
+    results, published = means.withColumn("view", F.lit(OVERALL)), _open_store(spark, store)
+    if run_date:
+        published.replace_dates(results, [day_before(run_date)], OVERALL)
+    else:
+        published.overwrite(results, OVERALL)
     return published.read(OVERALL).drop("view")
 
 
@@ -156,15 +244,14 @@ def republish_late_days(
     study: Study = DEFAULT_STUDY,
     scorer: Scorer | None = None,
 ) -> DataFrame:
-    """Publish again the earlier days that have received posts since the day before ``run_date``.
+    """Publish again the earlier days that have received posts since this job last ran.
 
     The scheduled run looks at each day only once. Run after it, this brings in the late files.
     """
     posts = load_texts(spark, data_dir, "country_posts", check=True)
     scorer = scorer or lexicon_scorer(spark, data_dir, check=True)
     published = _open_seeded_store(spark, data_dir, store)
-    days = days_with_late_posts(posts.where(in_included_batch(study)), run_date)
-    publish_days(posts, published, days, scorer, study)
+    publish_late_days(posts, published, run_date, scorer, study)
     return published.read()
 
 
@@ -221,6 +308,17 @@ def upsert_results(
     return published.read().join(changes, list(RESULT_KEY), "left").fillna({"change": "kept"})
 
 
+def _open_database(
+    spark: SparkSession, schema: StructType, url: str | None, user: str | None, password: str | None
+) -> SqlTables:
+    url, user, password = (
+        value or databases.jdbc_setting(spark, name)
+        for name, value in (("url", url), ("user", user), ("password", password))
+    )
+    url = url or databases.embedded_database_url(spark)
+    return databases.sql_tables(spark, url, user, password, schema)
+
+
 def publish_sql_tables(
     spark: SparkSession,
     data_dir: str,
@@ -238,16 +336,49 @@ def publish_sql_tables(
     which keeps credentials off the command line. Without any url, a local session uses an embedded
     database that lasts as long as the session.
     """
-    url, user, password = (
-        value or databases.jdbc_setting(spark, name)
-        for name, value in (("url", url), ("user", user), ("password", password))
-    )
-    url = url or databases.embedded_database_url(spark)
-    tables = databases.sql_tables(spark, url, user, password)
+    tables = _open_database(spark, schemas.RESULT_POINTS, url, user, password)
     tables.write(_daily_results(spark, data_dir, study, scorer), study.views, mode)
     return tables.read(study.views)
 
 
+def sync_day_to_database(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    days: Sequence[date] = (date(2022, 3, 25), date(2022, 3, 26)),
+    first_run_no: int = 1,
+    history_through: date = date(2022, 3, 25),
+    history_arrived_before: date = date(2022, 3, 27),
+    url: str | None = None,
+    user: str | None = None,
+    password: str | None = None,
+    study: Study = DEFAULT_STUDY,
+    scorer: Scorer | None = None,
+) -> DataFrame:
+    """Keep a SQL database current by replacing only the processed days in each view's table.
+
+    Each of ``days`` is one run, which scores that day's batches and swaps them in by one
+    transaction, marked with its ``run_no``. A database without rows first gets the history as run
+    0: the days through ``history_through``, from the posts that arrived before
+    ``history_arrived_before``. The database is named as in ``publish_sql_tables``.
+    """
+    tables = _open_database(spark, schemas.RUN_POINTS, url, user, password)
+    posts = load_texts(spark, data_dir, "country_posts", check=True)
+    scorer = scorer or lexicon_scorer(spark, data_dir, check=True)
+    batch_date = F.col("batch_date")
+
+    def results(run_no: int, of_run: DataFrame) -> DataFrame:
+        return batch_day_views(of_run, scorer, study).withColumn("run_no", F.lit(run_no))
+
+    if tables.is_empty(study.views):
+        had_arrived = F.col("arrived_at") < F.lit(history_arrived_before).cast("timestamp_ntz")
+        history = posts.where((batch_date <= history_through) & had_arrived)
+        tables.write(results(0, history), study.views)
+    for run_no, day in enumerate(days, first_run_no):
+        tables.replace_days(results(run_no, posts.where(batch_date == day)), study.views, [day])
+    return tables.read(study.views)
+
+
 def append_sentiment_table(
     spark: SparkSession,
     data_dir: str,
@@ -298,5 +429,6 @@ def city_hits_to_dashboard(
     scorer = scorer or lexicon_scorer(spark, data_dir, check=True)
     posts = write_country_batches(hits, f"{output}/batches")
     store = DocumentStore(spark, f"{output}/store")
-    store.replace_dates(daily_views(posts, scorer, study))
+    # These are the results of all batches ever filed there, so they stand for the whole store.
+    store.overwrite(daily_views(posts, scorer, study))
     return series_points(store.read(), cutoff)

@@ -2,7 +2,7 @@
 
 from moodatlas.plans.inputs_sql import (
     ANNOTATION_ITEMS,
-    TAGGED_POSTS,
+    CRLF_FILE_RECORDS,
     DOCUMENTS,
     FILE_KEYS,
     FILE_RECORDS,
@@ -10,6 +10,7 @@ from moodatlas.plans.inputs_sql import (
     LEXICON_SCORED,
     SCORED_POSTS,
     SURVIVING_HITS,
+    TAGGED_POSTS,
     VIEWED,
     kept,
     tagged,
@@ -34,6 +35,24 @@ posts AS (
 SELECT * FROM daily
 """
 
+PUBLISH_DAY_FOLDER = f"""
+WITH {FILE_KEYS}, {CRLF_FILE_RECORDS},
+day_files AS (
+    SELECT * FROM file_keys
+    WHERE kind = 'country' AND batch_date = DATE '2022-03-25'
+        AND string_split(file_path, '/')[2:-2] = ['raw_tweets', '2022-03-25', feed]
+),
+posts AS (
+    SELECT date AS post_date, tweet, language AS lang, near, country, batch_date
+    FROM good JOIN day_files USING (file_path)
+),
+{kept("posts")}, {tagged("kept")}, {LEXICON_SCORED}, {VIEWED}
+SELECT * FROM daily WHERE view <> 'overall'
+UNION ALL
+SELECT 'overall', country, DATE '2022-03-25', avg(sentiment), count(sentiment)
+FROM (SELECT DISTINCT country FROM day_files) LEFT JOIN scored USING (country) GROUP BY country
+"""
+
 SENTIMENT_PER_BATCH = f"""
 WITH {kept("country_posts")}, {ANNOTATION_ITEMS},
 batches AS (SELECT DISTINCT country, batch_date FROM country_posts WHERE {IS_INCLUDED}),
@@ -54,7 +73,8 @@ SELECT * FROM stored WHERE date <> DATE '2022-03-25' UNION ALL SELECT * FROM dai
 REPUBLISH_LATE_DAYS = f"""
 WITH late AS (
     SELECT batch_date FROM country_posts
-    WHERE arrived_at::DATE >= DATE '2022-03-25' AND batch_date < DATE '2022-03-25' AND {IS_INCLUDED}
+    WHERE arrived_at::DATE >= least(DATE '2022-03-25', batch_date + 2)
+        AND batch_date < DATE '2022-03-25' AND {IS_INCLUDED}
 ),
 posts AS (
     SELECT * REPLACE (batch_date::VARCHAR AS post_date)
@@ -81,6 +101,16 @@ SELECT *, 'kept' FROM stored ANTI JOIN daily USING (view, location, date)
 
 PUBLISH_SQL_TABLES = DAILY_SENTIMENT
 
+SYNC_DAY_TO_DATABASE = f"""
+WITH posts AS (
+    SELECT * REPLACE (batch_date::VARCHAR AS post_date) FROM country_posts
+    WHERE batch_date IN (DATE '2022-03-25', DATE '2022-03-26')
+        OR (batch_date < DATE '2022-03-25' AND arrived_at < TIMESTAMP '2022-03-27')
+),
+{kept("posts")}, {tagged("kept")}, {LEXICON_SCORED}, {VIEWED}
+SELECT *, greatest(date - DATE '2022-03-24', 0)::INT AS run_no FROM daily
+"""
+
 APPEND_SENTIMENT_TABLE = f"""
 WITH {SCORED_POSTS}
 SELECT if(batch_date < DATE '2022-03-15', 1, 2) AS run_no, location, date,

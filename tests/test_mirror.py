@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import pytest
+from pyspark.sql import functions as F
 
 from moodatlas import DEFAULT_STUDY
 from moodatlas.cli import main
+from moodatlas.plans.publishing import sync_day_to_database
+from moodatlas.schemas import RESULTS
 from moodatlas.session import temporary_settings
 from moodatlas.sources import databases
-from tests.builders import DAY, LEXICON, NEXT_DAY, post, write_tables
+from moodatlas.sources.sql_tables import SqlTables
+from tests.builders import DAY, LEXICON, NEXT_DAY, frame, post, write_tables
 from tests.comparison import assert_rows
 
 MONGO_URL = "spark.moodatlas.mongodb.url"
@@ -31,6 +37,56 @@ def test_the_database_gets_every_published_day_once(spark, daily):
     assert_rows(databases.sql_tables(spark, url).read(DEFAULT_STUDY.views), expected)
 
 
+def test_only_the_processed_day_is_written(spark, daily):
+    url = databases.embedded_database_url(spark)
+    tables, edited = databases.sql_tables(spark, url), [("overall", "Peru", DAY, 0.5, 7)]
+    with temporary_settings(spark, {"spark.moodatlas.jdbc.url": url}):
+        main([*daily, "--run-date=2022-03-11"])
+        tables.write(frame(spark, edited, RESULTS), DEFAULT_STUDY.views)
+        main([*daily, "--run-date=2022-03-12"])
+    expected = [*edited, ("overall", "Chile", NEXT_DAY, 1 / 4, 1)]
+    assert_rows(tables.read(DEFAULT_STUDY.views), expected)
+
+
+def test_a_sync_loads_the_history_once_and_can_be_repeated(spark, tmp_path):
+    url = databases.embedded_database_url(spark)
+
+    def sync(*posts):
+        data_dir = write_tables(tmp_path, country_posts=posts, lexicon=LEXICON)
+        return sync_day_to_database(spark, data_dir, days=[NEXT_DAY], url=url)
+
+    sync(post(), post("hope for Kyiv", NEXT_DAY))
+    expected = [("overall", "Chile", DAY, 2 / 3, 1, 0), ("overall", "Chile", NEXT_DAY, 1 / 4, 1, 1)]
+    for _ in range(2):
+        assert_rows(sync(post(), post(), post("fear of war", NEXT_DAY)), expected)
+
+
+def test_rows_that_were_staged_twice_change_no_table(spark, monkeypatch):
+    tables = databases.sql_tables(spark, databases.embedded_database_url(spark))
+    views = ["overall", "russia"]
+    stored, fresh = ([(view, "Chile", DAY, 0.5, count) for view in views] for count in (1, 2))
+    tables.write(frame(spark, stored, RESULTS), views)
+    staged = []
+
+    def repeat_the_last_load(self, rows, table, mode, load=SqlTables._load):
+        staged.extend([table] if table.startswith("staging") else [])
+        load(self, rows.union(rows) if len(staged) == len(views) else rows, table, mode)
+
+    monkeypatch.setattr(SqlTables, "_load", repeat_the_last_load)
+    with pytest.raises(RuntimeError, match="staged twice"):
+        tables.replace_days(frame(spark, fresh, RESULTS), views, [DAY])
+    assert_rows(tables.read(views), stored)
+
+
+def test_a_table_is_read_by_several_tasks(spark):
+    tables = databases.sql_tables(spark, databases.embedded_database_url(spark))
+    days = [None, *(DAY + timedelta(days=n) for n in range(24))]
+    rows = [("overall", "Chile", day, None, 0) for day in days]
+    tables.write(frame(spark, rows, RESULTS), ["overall"])
+    assert_rows(tables.read(["overall"]), rows)
+    assert tables.read(["overall"]).select(F.spark_partition_id()).distinct().count() == 8
+
+
 def test_a_missing_database_is_reported_before_any_work(spark, tmp_path, daily):
     with pytest.raises(ValueError, match="to name a database"):
         main(daily)
