@@ -6,6 +6,9 @@ train one on the table ``labeled_posts``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +21,9 @@ from moodatlas.scoring import Scorer
 from moodatlas.scoring.annotations import AnnotationScorer, first_annotations
 from moodatlas.scoring.learned import ModelScorer, predicted_label, rated_posts, train_model
 from moodatlas.scoring.neural import OnnxScorer
+from moodatlas.sources.file_tree import lay_out
 from moodatlas.sources.partitioned import PartitionedTable
-from moodatlas.sources.tables import load_table, load_texts
+from moodatlas.sources.tables import has_table, load_table, load_texts
 from moodatlas.study import DEFAULT_STUDY, Study
 from moodatlas.workspace import new_folder
 
@@ -74,21 +78,38 @@ def daily_sentiment_model(
     model: str | None = None,
     store: str | None = None,
     mode: str = "replace_dates",
+    dates: Sequence[date] = (),
     study: Study = DEFAULT_STUDY,
 ) -> DataFrame:
     """Run the main job with a saved model in place of the lexicon."""
     scorer = _model_scorer(spark, data_dir, model)
-    return daily_sentiment(spark, data_dir, store=store, mode=mode, study=study, scorer=scorer)
+    return daily_sentiment(
+        spark, data_dir, store=store, mode=mode, dates=dates, study=study, scorer=scorer
+    )
+
+
+def _restored_network(spark: SparkSession, data_dir: str) -> str:
+    """A new folder in the shared workspace with the files of the table ``model_files``."""
+    if not has_table(spark, data_dir, "model_files"):
+        raise FileNotFoundError(f"give a folder as model, or put model_files in {data_dir}")
+    files = load_table(spark, data_dir, "model_files", check=True).select(
+        F.col("file_name").alias("file_path"), F.unbase64("content_base64").alias("file_text")
+    )
+    folder = new_folder(spark, "network")
+    lay_out(files, folder)
+    return folder
 
 
 def pretrained_sentiment_scores(
-    spark: SparkSession, data_dir: str, *, model: str, study: Study = DEFAULT_STUDY
+    spark: SparkSession, data_dir: str, *, model: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Score the kept posts with a pretrained network, giving its annotations and probabilities.
 
-    ``model`` is a folder as ``OnnxScorer`` describes it. No network is shipped with this library.
+    ``model`` is a folder as ``OnnxScorer`` describes it. Without it, the network is the one in the
+    table ``model_files``.
     """
-    return scored_posts(spark, data_dir, study, OnnxScorer(spark, model)).select(
+    scorer = OnnxScorer(spark, model or _restored_network(spark, data_dir))
+    return scored_posts(spark, data_dir, study, scorer).select(
         "post_id", "location", "date", "topic", "annotations", "positive", "negative", "sentiment"
     )
 

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from moodatlas import filesystem
 from moodatlas.scoring import NEGATIVE, POSITIVE
 
-_WINDOWS_PER_RUN = 128
+_TOKENS_PER_RUN = 16_384
+_PROBABILITIES = "probabilities"
 
 # Tasks get this module's code with their closure, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -28,7 +29,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 class _Network:
     """The network and its tokenizer, loaded inside one task."""
 
-    def __init__(self, folder_uri: str, max_tokens: int, n_labels: int) -> None:
+    def __init__(self, folder_uri: str, max_tokens: int | None, n_labels: int) -> None:
         import onnxruntime
         import tokenizers
 
@@ -38,7 +39,8 @@ class _Network:
             self._tokenizer = tokenizers.Tokenizer.from_buffer(stream.read())
         self._pad_id = (self._tokenizer.padding or {}).get("pad_id", 0)
         self._tokenizer.no_padding()
-        self._tokenizer.enable_truncation(max_tokens)
+        if max_tokens:
+            self._tokenizer.enable_truncation(max_tokens)
 
         # Spark runs one task per core, so the runtime must not start threads of its own.
         options = onnxruntime.SessionOptions()
@@ -54,8 +56,9 @@ class _Network:
         # Running windows of similar length together wastes the least work on padding.
         by_length = sorted(range(len(windows)), key=lambda index: len(windows[index]))
         results = {}
-        for start in range(0, len(windows), _WINDOWS_PER_RUN):
-            indices = by_length[start : start + _WINDOWS_PER_RUN]
+        while by_length:
+            n_fitting = _TOKENS_PER_RUN // max(len(windows[by_length[-1]]), 1)
+            indices = [by_length.pop() for _ in range(min(max(n_fitting, 1), len(by_length)))]
             results.update(zip(indices, self._classify([windows[index] for index in indices])))
         in_order = pa.array(map(results.get, range(len(windows))), pa.list_(pa.float64()))
         return pa.ListArray.from_arrays(np.cumsum([0, *map(len, by_text)]), in_order)
@@ -71,23 +74,29 @@ class _Network:
             "token_type_ids": np.zeros_like(input_ids),
         }
         inputs = {needed.name: available[needed.name] for needed in self._session.get_inputs()}
-        logits = self._session.run(None, inputs)[0].astype(np.float64)
-        if logits.shape[1] != self._n_labels:
+        outputs = [output.name for output in self._session.get_outputs()]
+        wanted = _PROBABILITIES if _PROBABILITIES in outputs else outputs[0]
+        scores = self._session.run([wanted], inputs)[0].astype(np.float64)
+        if scores.shape[1] != self._n_labels:
             raise ValueError(
-                f"the network has {logits.shape[1]} classes, but {self._n_labels} are labelled; "
+                f"the network has {scores.shape[1]} classes, but {self._n_labels} are labelled; "
                 f"name them in config.json or in the scorer's labels"
             )
-        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+        is_logit = wanted != _PROBABILITIES
+        odds = np.exp(scores - scores.max(axis=1, keepdims=True)) if is_logit else scores
         return odds / odds.sum(axis=1, keepdims=True)
 
 
-def _configured_labels(spark: SparkSession, folder: str) -> list[str]:
-    """The classes under ``id2label`` in a model's ``config.json``; else negative and positive."""
-    config = {}
-    if filesystem.exists(spark, f"{folder}/config.json"):
-        storage, path = FileSystem.from_uri(filesystem.as_uri(spark, f"{folder}/config.json"))
-        with storage.open_input_stream(path) as stream:
-            config = json.loads(stream.read())
+def _configuration(spark: SparkSession, folder: str) -> dict:
+    """The content of a model's ``config.json``, which is optional."""
+    if not filesystem.exists(spark, f"{folder}/config.json"):
+        return {}
+    storage, path = FileSystem.from_uri(filesystem.as_uri(spark, f"{folder}/config.json"))
+    with storage.open_input_stream(path) as stream:
+        return json.loads(stream.read())
+
+
+def _configured_labels(config: dict) -> list[str]:
     names = config.get("id2label", {"0": NEGATIVE, "1": POSITIVE})
     return [names[index].lower() for index in sorted(names, key=int)]
 
@@ -96,12 +105,14 @@ class OnnxScorer:
     """Scores ``text`` with a sequence classifier, and adds its ``annotations`` too.
 
     ``folder`` is on shared storage and holds ``model.onnx`` and ``tokenizer.json``. The network
-    takes ``input_ids``, optionally with ``attention_mask`` and ``token_type_ids``, and returns one
-    logit for each of ``labels``. These default to ``id2label`` in the folder's ``config.json``, and
-    without one to negative and positive. Each task loads the network once and feeds it batches.
-
-    No text is cut short. One that exceeds ``max_tokens`` gets an annotation per window, in the
-    format of the table ``model_annotations``. The columns ``positive`` and ``negative`` are means
+    takes ``input_ids``, optionally with ``attention_mask`` and ``token_type_ids``. It returns a
+    number for each of ``labels``: a logit, unless the output is named ``probabilities``. The labels
+    default to ``id2label`` in the folder's ``config.json``, and else to negative and positive. Each
+    task loads the network once and feeds it batches of a bounded number of tokens.
+
+    No text is cut short. ``max_tokens`` defaults to ``max_position_embeddings`` in that file, and
+    else to the tokenizer's own limit, if it has one. A longer text gets an annotation per window,
+    in the format of ``model_annotations``. The columns ``positive`` and ``negative`` are means
     over the windows, and ``sentiment`` counts any other class as half positive.
     """
 
@@ -110,17 +121,18 @@ class OnnxScorer:
         spark: SparkSession,
         folder: str,
         labels: Sequence[str] | None = None,
-        max_tokens: int = 128,
+        max_tokens: int | None = None,
     ) -> None:
-        labels = labels or _configured_labels(spark, folder)
+        config = _configuration(spark, folder)
+        labels = labels or _configured_labels(config)
         if not {POSITIVE, NEGATIVE} <= set(labels):
             raise ValueError(f"labels must include {POSITIVE!r} and {NEGATIVE!r}")
         for name in ("model.onnx", "tokenizer.json"):
             if not filesystem.exists(spark, f"{folder}/{name}"):
-                raise FileNotFoundError(f"{folder}/{name}")
+                raise FileNotFoundError(f"there is no {folder}/{name}")
         self._folder_uri = filesystem.as_uri(spark, folder)
         self._labels = list(labels)
-        self._max_tokens = max_tokens
+        self._max_tokens = max_tokens or config.get("max_position_embeddings")
 
     def __call__(self, posts: DataFrame) -> DataFrame:
         settings = (self._folder_uri, self._max_tokens, len(self._labels))

@@ -9,12 +9,13 @@ import pytest
 from pyspark.errors import PythonException
 
 from moodatlas.plans.models import pretrained_sentiment_scores
+from moodatlas.plans.stages_sql import CLEAN_POSTS
 from moodatlas.scoring.annotations import unpack_annotations
 from moodatlas.scoring.neural import OnnxScorer
 from tests.builders import DAY, frame, post, write_tables
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, sql_rows
 
-pytest.importorskip("onnxruntime")
+onnxruntime = pytest.importorskip("onnxruntime")
 tokenizers = pytest.importorskip("tokenizers")
 
 # The logits (negative, positive, neutral) that each token adds. Padding would add the first row.
@@ -112,6 +113,23 @@ def test_the_job_gives_annotations_that_the_other_jobs_can_read(spark, tmp_path)
     assert_rows(unpack_annotations(scored), [(1, 1, p, p)])
 
 
+def test_the_stored_network_gives_its_own_probabilities_for_whole_texts(spark, sample_dir):
+    decoded = "SELECT file_name, from_base64(content_base64) FROM model_files"
+    files = dict(sql_rows(sample_dir, decoded))
+    tokenizer = tokenizers.Tokenizer.from_buffer(files["tokenizer.json"])
+    network = onnxruntime.InferenceSession(files["model.onnx"])
+
+    def positive(text: str) -> float:
+        ids = np.array([tokenizer.encode(text).ids])
+        return network.run(None, {"input_ids": ids, "attention_mask": np.ones_like(ids)})[0][0, 1]
+
+    texts = sql_rows(sample_dir, f"SELECT text FROM ({CLEAN_POSTS})")
+    scored = pretrained_sentiment_scores(spark, sample_dir).collect()
+    assert {len(row.annotations) for row in scored} == {1}
+    expected = sorted(positive(text) for (text,) in texts)
+    assert sorted(row.sentiment for row in scored) == pytest.approx(expected, abs=1e-5)
+
+
 def test_a_missing_model_is_reported_before_any_task_runs(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="model.onnx"):
         OnnxScorer(spark, str(tmp_path))
