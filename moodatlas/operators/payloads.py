@@ -14,6 +14,8 @@ from moodatlas.session import temporary_settings
 
 ENVELOPE = "documentResponse"
 HTTP_OK = 200
+# Parsed JSON takes at most eight times the room of its text, so this much always fits.
+MAX_SAFE_PAYLOAD_BYTES = 16 << 20
 
 # JSON allows a member to be repeated, and clients take the last one.
 _PARSER_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
@@ -60,10 +62,16 @@ def _open_envelopes(responses: DataFrame) -> DataFrame:
     Spark's parser stops after the first value and ignores what follows. The payload is therefore
     parsed as the first element of an array that ends in the payload's own hash: the hash is found
     in second place only if the payload was exactly one value.
+
+    Spark cannot hold a parsed value of over 128 MiB and reports it like broken JSON. A payload that
+    is unreadable and large enough for that to be the cause therefore fails the job.
     """
     payload = F.when(F.col("http_status") == HTTP_OK, F.col("payload"))
     seal = F.xxhash64(payload)
     sealed = F.try_parse_json(F.concat(F.lit("["), payload, F.format_string(",%d]", seal)))
+    is_oversized = F.octet_length(payload) > MAX_SAFE_PAYLOAD_BYTES
+    complaint = F.format_string("response %d is broken or too large to parse", "response_id")
+    sealed = F.coalesce(sealed, F.when(is_oversized, F.raise_error(complaint)).cast("variant"))
     with temporary_settings(responses.sparkSession, _PARSER_SETTINGS):
         parsed = with_column_once(responses, "sealed", sealed)
     is_whole = F.try_variant_get("sealed", "$[1]", "bigint") == seal

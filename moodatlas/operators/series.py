@@ -31,21 +31,19 @@ def series_points(results: DataFrame, cutoff: date, *tie_breakers: str) -> DataF
     position 0 and no values.
     """
     order = [F.asc(name) for name in ("date", *tie_breakers)]
-    points = with_position(results.where(is_shown(cutoff)), SERIES, order).select(
+    shown, position = is_shown(cutoff), F.col("position")
+    values = {
+        "date": F.col("date"),
+        "label": date_label(F.col("date")),
+        "sentiment": plotted_sentiment(),
+        "count": F.col("count"),
+    }
+    numbered = with_position(results.where(F.col("date").isNotNull()), SERIES, order)
+    return numbered.where(shown | (position == 1)).select(
         *SERIES,
-        F.col("position").cast("int"),
-        "date",
-        date_label(F.col("date")).alias("label"),
-        plotted_sentiment().alias("sentiment"),
-        "count",
+        F.when(shown, position).otherwise(0).cast("int").alias("position"),
+        *(F.when(shown, value).alias(name) for name, value in values.items()),
     )
-    empty_lines = (
-        results.groupBy(*SERIES)
-        .agg(F.min("date").alias("date"))
-        .where(~is_shown(cutoff))
-        .select(*SERIES, F.lit(0).alias("position"))
-    )
-    return points.unionByName(empty_lines, allowMissingColumns=True)
 
 
 def nested_series(current: DataFrame, cutoff: date) -> DataFrame:
