@@ -87,7 +87,7 @@ class ChatTemplate:
         return turns
 
     def render(self, turns: Sequence[Turn]) -> tuple[str, int]:
-        """Write ``(role, text)`` turns so that they parse back identically, and count those escaped.
+        """Write ``(role, text)`` turns so that they parse back the same, and count those escaped.
 
         Turns are first written as they are. While the parser recovers anything else, the turns
         that do not survive on their own are written again with more of their characters escaped.

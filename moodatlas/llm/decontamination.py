@@ -82,10 +82,10 @@ def find_overlaps(
 def flag_contamination(
     docs: DataFrame, benchmark: DataFrame, seeds: SeedFamily = DEFAULT_SEEDS
 ) -> DataFrame:
-    """Give each document ``doc_id``, ``contaminated``, ``item_ids`` and ``longest_overlap`` in words.
+    """Give each document ``doc_id``, ``contaminated``, ``item_ids`` and ``longest_overlap``.
 
-    Overlaps and odd rows are as in ``find_overlaps``. An empty benchmark leaves all documents
-    clean, and no documents give no rows.
+    Overlaps are counted in words and found as in ``find_overlaps``, odd rows included. An empty
+    benchmark leaves all documents clean, and no documents give no rows.
     """
     texts = one_row_per_id(docs.select("doc_id", "text"))
     found = _overlaps(texts, benchmark, seeds).groupBy("doc_id").agg(

@@ -83,7 +83,7 @@ class _Question:
 
     def log_odds(self, shape: np.ndarray, buckets: np.ndarray) -> float:
         features = np.concatenate([shape, _pool(buckets, self.buckets, self.weights)])
-        return float(np.sum(features.clip(*self.feature_range) * self.coefficients)) + self.intercept
+        return self.intercept + np.sum(features.clip(*self.feature_range) * self.coefficients)
 
 
 @dataclass(frozen=True)
@@ -155,7 +155,8 @@ def _describe_all(batches: Batches) -> Batches:
 
 def _learn(described: DataFrame, flaw: str) -> tuple[_Question, float]:
     """The model of one flaw, and the smoothed share of the documents that have it."""
-    rows = described.select(F.col(flaw).alias("is_flawed"), "text_hash", "shape", "buckets").dropna()
+    labelled = described.dropna(subset=flaw)
+    rows = labelled.select(F.col(flaw).alias("is_flawed"), "text_hash", "shape", "buckets")
     n_flawed, n_rows = rows.agg(F.count_if("is_flawed"), F.count("*")).first()
     share = (n_flawed + 0.1) / (n_rows + 1)
     if n_flawed in (0, n_rows):

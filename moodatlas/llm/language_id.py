@@ -102,9 +102,9 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
                 {"doc_id": batch["doc_id"], "lang_pred": names.take(best), "score": score}
             )
 
-    texts = spread_if_small(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")))
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     schema = "doc_id bigint, lang_pred string, score double"
-    return map_and_store(texts, identify, schema, "languages")
+    return map_and_store(spread_if_small(texts), identify, schema, "languages")
 
 
 def _words(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, pa.StringArray]:

@@ -22,7 +22,14 @@ class Rule(NamedTuple):
 
 
 # The kinds of licence, from the one that allows most to the one that allows least.
-KINDS = ("public_domain", "permissive", "copyleft", "no_derivatives", "noncommercial", "proprietary")
+KINDS = (
+    "public_domain",
+    "permissive",
+    "copyleft",
+    "no_derivatives",
+    "noncommercial",
+    "proprietary",
+)
 
 _GRANT = (
     r"(?<!not )(?<!never )(?<!no longer )(?<!n t )"
@@ -41,13 +48,15 @@ _CC_VERSION = rf"(?! {_NC}| {_SA}| {_ND})(?: (\d\.\d))?"
 SENTENCES = {
     "copyright": r"copyright(?: c)? (?:19|20)\d\d",
     "all_rights_reserved": "all rights reserved",
-    "no_copying": r"unauthori[sz]ed (?:copying|reproduction|use) .{0,80}is (?:strictly )?prohibited",
+    "no_copying": r"unauthori[sz]ed (?:copying|reproduction|use) .{0,100}prohibited",
     "mit_named": _GRANT + "mit",
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": "the above copyright notice and this permission notice shall be included",
     "no_warranty": "the software is provided as is without warranty of any kind",
     "isc_named": _GRANT + "isc",
-    "isc_grant": "permission to use copy modify and(?: or)? distribute this software for any purpose",
+    "isc_grant": (
+        "permission to use copy modify and(?: or)? distribute this software for any purpose"
+    ),
     "isc_no_warranty": "the software is provided as is and the authors? disclaims? all warranties",
     "bsd_named": _GRANT + "bsd(?! [23] clause)",
     "bsd_2_named": _GRANT + "(?:bsd 2 clause|2 clause bsd|simplified bsd)",
@@ -75,7 +84,9 @@ SENTENCES = {
     "gnu_no_warranty": "is distributed in the hope that it will be useful but without any warranty",
     "mpl_named": _GRANT + "(?:mozilla public license|mpl)" + _GNU_VERSION,
     "unlicense": "this is free and unencumbered software released into the public domain",
-    "public_domain": "(?:is|are) (?:hereby )?(?:dedicated to|placed in|released into) the public domain",
+    "public_domain": (
+        "(?:is|are) (?:hereby )?(?:dedicated to|placed in|released into) the public domain"
+    ),
     "cc_zero": _GRANT + "(?:cc0|creative commons zero)",
     "cc_by": f"{_GRANT}{_CC}{_CC_VERSION}",
     "cc_by_sa": f"{_GRANT}{_CC} {_SA}{_CC_VERSION}",
@@ -87,8 +98,8 @@ SENTENCES = {
 
 # Every sentence above holds one of these parts of words, so other sentences need no closer look.
 CUES = (
-    "licens", "licenc", "copy", "reserved", "prohibited", "software", "version", "later", "warranty",
-    "domain", "under", "subject", "governed", "redistribution",
+    "licens", "licenc", "copy", "reserved", "prohibited", "software", "version", "later",
+    "warranty", "domain", "under", "subject", "governed", "redistribution",
 )
 
 _BSD_CORE = "bsd_grant bsd_source bsd_binary"
@@ -96,7 +107,11 @@ _GNU = {"AGPL": "agpl_named", "LGPL": "lgpl_named", "GPL": "gpl_named", "GFDL":
 
 # An earlier rule takes its sentences away from the later ones.
 RULES = (
-    Rule("BSD-4-Clause", "permissive", f"{_BSD_CORE} bsd_advertising bsd_endorsement bsd_no_warranty?"),
+    Rule(
+        "BSD-4-Clause",
+        "permissive",
+        f"{_BSD_CORE} bsd_advertising bsd_endorsement bsd_no_warranty?",
+    ),
     Rule("BSD-3-Clause", "permissive", f"{_BSD_CORE} bsd_endorsement bsd_no_warranty?"),
     Rule("BSD-2-Clause", "permissive", f"{_BSD_CORE} bsd_no_warranty?"),
     Rule("BSD-3-Clause", "permissive", "bsd_3_named"),
@@ -108,7 +123,11 @@ RULES = (
     Rule("ISC", "permissive", "isc_grant isc_no_warranty"),
     Rule("ISC", "permissive", "isc_named"),
     Rule("Zlib", "permissive", "zlib_grant zlib_origin zlib_altered"),
-    Rule("Apache{}", "permissive", "apache_named apache_compliance? apache_copy? apache_no_warranty?"),
+    Rule(
+        "Apache{}",
+        "permissive",
+        "apache_named apache_compliance? apache_copy? apache_no_warranty?",
+    ),
     *(
         Rule(name + "{}-or-later", "copyleft", f"{named} or_later gnu_no_warranty?")
         for name, named in _GNU.items()

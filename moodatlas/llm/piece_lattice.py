@@ -16,7 +16,7 @@ _STOP = b"\n"
 
 
 class Vocabulary:
-    """A fixed set of byte pieces as a trie. Single bytes are always in it, so any word can be cut."""
+    """A fixed set of byte pieces as a trie. It holds all single bytes, so any word can be cut."""
 
     def __init__(self, pieces: Iterable[bytes]) -> None:
         offered = {*pieces, *(bytes([byte]) for byte in range(256))}

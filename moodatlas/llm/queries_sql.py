@@ -35,13 +35,15 @@ WITH split AS (
 ), numbered AS (
     SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS position FROM split
 ), keyed AS (
-    SELECT *, translate(regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g'), {_LOWER_CASE}) AS key
+    SELECT *,
+        translate(regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g'), {_LOWER_CASE}) AS key
     FROM numbered
 ), common AS (
     SELECT key, max(doc_id) AS keeper FROM keyed WHERE length(key) >= 40
     GROUP BY key HAVING count(DISTINCT doc_id) >= 5
 ), judged AS (
-    SELECT *, coalesce(doc_id <> keeper, false) AS is_dropped FROM keyed LEFT JOIN common USING (key)
+    SELECT *, coalesce(doc_id <> keeper, false) AS is_dropped
+    FROM keyed LEFT JOIN common USING (key)
 )
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (is_dropped) AS n_dropped,
        sha256(coalesce(

@@ -19,7 +19,10 @@ from moodatlas.operators.lookups import lookup_side
 from moodatlas.workspace import materialize
 
 # An address's host, without scheme, user, "www." and port, and the first folder of its path.
-_SITE = r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#]*?)(?::\d+)?(?:/([^/?#]*)/|[/?#]|$)"
+_SITE = (
+    r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#]*?)(?::\d+)?"
+    r"(?:/([^/?#]*)/|[/?#]|$)"
+)
 # The least and greatest weight of a prior, in documents.
 _STRENGTH_RANGE = (2.0, 1e6)
 

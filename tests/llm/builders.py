@@ -17,9 +17,9 @@ from tests.comparison import physical_plan
 
 # Names that the operators use for their own columns, in their results or on the way there.
 CLASHING_NAMES = (
-    "count", "size", "shard", "slot", "row", "rank", "node", "group", "component_id", "kept", "line",
-    "position", "range", "term", "words", "seed", "score", "lang_pred", "rate", "copies", "domain",
-    "quality", "host", "matches", "fingerprint", "part", "n_lines", "item_id", "a.b",
+    "count", "size", "shard", "slot", "row", "rank", "node", "group", "component_id", "kept",
+    "line", "position", "range", "term", "words", "seed", "score", "lang_pred", "rate", "copies",
+    "domain", "quality", "host", "matches", "fingerprint", "part", "n_lines", "item_id", "a.b",
 )
 
 

@@ -70,7 +70,8 @@ def test_a_crowd_of_identical_rows_is_cut_evenly_and_repeatably(spark):
 
 def test_a_filter_on_any_dimension_skips_most_shards(spark, tmp_path):
     random = Random(0)
-    rows = [(n, "x", random.lognormvariate(0, 3), f"{random.randrange(100):02}") for n in range(4000)]
+    points = [(random.lognormvariate(0, 3), f"{random.randrange(100):02}") for _ in range(4000)]
+    rows = [(number, "x", *point) for number, point in enumerate(points)]
     docs = frame(spark, rows, "doc_id bigint, text string, score double, site string")
     plan = plan_shards(docs, 64, ["score", "site"])
     boxes = shard_manifest(plan).collect()

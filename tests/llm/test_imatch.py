@@ -67,7 +67,8 @@ def test_odd_rows(spark, lexicon):
     padding = "filler " * 300_000
     rows = [(0, None), (1, ""), (2, "w1 unknown"), (3, "w1 other"), (None, "w1"), (4, terms(0, 9))]
     rows += [(4, terms(0, 9)), (5, padding + terms(0, 9)), (6, padding + terms(0, 10))]
-    found = {n: row[1] for n, row in by_id(fingerprint_documents(texts_by_id(spark, rows), lexicon)).items()}
+    fingerprints = fingerprint_documents(texts_by_id(spark, rows), lexicon)
+    found = {doc_id: row.fingerprint for doc_id, row in by_id(fingerprints).items()}
     assert found.keys() == set(range(7)) and found[4] == found[5] != found[6]
     pairs = [(found[0], found[1]), (found[2], found[3]), (found[2], found[4])]
     assert likenesses(spark, pairs) == [1.0, 0.0, 0.0]

@@ -17,9 +17,17 @@ from moodatlas.llm.language_id import identify_languages, train_language_models
 from moodatlas.llm.piece_lattice import Lattice, Vocabulary
 from tests.builders import frame
 from tests.comparison import assert_rows
-from tests.llm.builders import by_id, corpus_sql, documents, prose, texts_by_id, with_clashing_columns
-
-VOCABULARY = Vocabulary(piece.encode() for piece in (" a", " ab", "ab", "ba", "aba", "é", "bé", "b a"))
+from tests.llm.builders import (
+    by_id,
+    corpus_sql,
+    documents,
+    prose,
+    texts_by_id,
+    with_clashing_columns,
+)
+
+VOCABULARY = Vocabulary(map(str.encode, [" a", " ab", "ab", "ba", "aba", "é", "bé", "b a"]))
+LABELLED = "doc_id bigint, text string, lang string"
 SYLLABLES = {"en": "th er on an ing", "de": "sch ung ei ber ü", "uk": "на ко ві ст ли"}
 
 
@@ -34,10 +42,10 @@ def segmentations(word: bytes) -> Iterator[list[int]]:
 @pytest.fixture(scope="module")
 def models(spark):
     random = Random(0)
-    texts = [(prose(random, 60, parts), lang) for lang, parts in SYLLABLES.items() for _ in range(8)]
+    texts = [(prose(random, 60, SYLLABLES[lang]), lang) for lang in SYLLABLES for _ in range(8)]
     texts += [(None, "en"), ("123", "xx"), ("sch ung", None)]
     rows = [(number, *row) for number, row in enumerate(texts)] * 2 + [(None, "na", "yy")]
-    labelled = frame(spark, rows, "doc_id bigint, text string, lang string")
+    labelled = frame(spark, rows, LABELLED)
     return train_language_models(with_clashing_columns(labelled))
 
 
@@ -65,17 +73,17 @@ def test_a_few_unseen_words_are_enough(spark, models):
 
 def test_odd_rows(spark, models):
     mostly_german = "thing on " * 20_000 + "schung ber " * 100_000
-    rows = [(0, None), (1, ""), (2, "12 + 3! 😀 \u0301"), (3, mostly_german), (4, "вістко" * 100_000)]
-    rows += [(None, "thing"), (5, "(thing)"), (5, "(thing)")]
+    rows = [(0, None), (1, ""), (2, "12 + 3! 😀 \u0301"), (3, mostly_german)]
+    rows += [(4, "вістко" * 100_000), (None, "thing"), (5, "(thing)"), (5, "(thing)")]
     predicted = identify_languages(texts_by_id(spark, rows), models).collect()
     expected = [(0, "und"), (1, "und"), (2, "und"), (3, "de"), (4, "uk"), (None, "en")]
     assert_rows([row[:2] for row in predicted], [*expected, (5, "en"), (5, "en")])
-    assert all(row.score == 0 if row.lang_pred == "und" else 0.9 < row.score <= 1 for row in predicted)
+    assert all(score == 0 if lang == "und" else 0.9 < score <= 1 for _, lang, score in predicted)
     assert models.languages == ("de", "en", "uk")
 
 
 def test_a_tie_goes_to_the_first_language(spark):
-    docs = frame(spark, [(0, "aba", "b"), (1, "aba", "a")], "doc_id bigint, text string, lang string")
+    docs = frame(spark, [(0, "aba", "b"), (1, "aba", "a")], LABELLED)
     tied = train_language_models(docs, VOCABULARY, n_iterations=1)
     assert_rows(identify_languages(docs, tied), [(0, "a", 0.5), (1, "a", 0.5)])
 

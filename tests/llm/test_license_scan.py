@@ -15,7 +15,7 @@ BSD = """ * Redistribution and use in source and binary forms, with or without
  *    notice, this list of conditions and the following disclaimer.
  * 2. Redistributions in binary form must reproduce the above copyright notice.
 """
-ADVERTISING = "3. All advertising materials mentioning features or use of this software must say so. "
+ADVERTISING = "3. All advertising materials mentioning features or use of this software say so. "
 ENDORSEMENT = "No name may be used to endorse or promote products derived from this software. "
 MIT_GRANT = "Permission is hereby granted, free of charge, to any person obtaining a copy of it. "
 MIT_NOTICE = "The above copyright notice and this permission notice shall be included in copies. "
@@ -61,7 +61,8 @@ def test_order_leftovers_places_and_the_strictest_kind(spark):
     found = by_id(scan_licenses(documents(spark, texts)))
     assert [found[n].kind for n in range(4)] == ["unknown", "unknown", "noncommercial", "none"]
     assert found[0].unmatched == ["mit_notice", "mit_grant"]
-    assert found[2].matches == [("MIT", "permissive", 1, 2), ("CC-BY-NC-4.0", "noncommercial", 3, 3)]
+    places = [("MIT", "permissive", 1, 2), ("CC-BY-NC-4.0", "noncommercial", 3, 3)]
+    assert found[2].matches == places
 
 
 def test_own_sentences_and_rules(spark):
@@ -81,6 +82,7 @@ def test_odd_rows(spark):
 
 
 def test_stored_documents_have_a_licence_exactly_if_they_speak_of_one(spark, sample_dir):
-    speaking = "SELECT doc_id FROM documents WHERE regexp_matches(text, '(?i)licens|rights reserved')"
+    wording = "(?i)licens|rights reserved"
+    speaking = f"SELECT doc_id FROM documents WHERE regexp_matches(text, '{wording}')"
     licensed = queries.document_licenses(spark, sample_dir).where("size(licenses) > 0")
     assert_rows(licensed.select("doc_id"), corpus_sql(sample_dir, speaking))

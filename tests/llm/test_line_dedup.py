@@ -21,7 +21,8 @@ def brute_force(texts: list[str], min_chars: int, min_docs: int, choose) -> list
     for number, text in enumerate(texts):
         for line in text.split("\n"):
             holders[key(line)].add(number)
-    keepers = {k: choose(v) for k, v in holders.items() if len(k) >= min_chars and len(v) >= min_docs}
+    common = [k for k, ids in holders.items() if len(k) >= min_chars and len(ids) >= min_docs]
+    keepers = {k: choose(holders[k]) for k in common}
     results = []
     for number, text in enumerate(texts):
         lines = text.split("\n")

@@ -63,7 +63,8 @@ def test_pairs_at_the_threshold_differ_as_the_radius_assumes():
     hasher = MinHasher(index.length, seed=0)
     for pair in range(2000):
         members = [f"{pair}-{n}" for n in range(50)]
-        one, other = (shingle_set(" ".join(part).encode(), 1) for part in (members[5:], members[:-5]))
+        texts = " ".join(members[5:]), " ".join(members[:-5])
+        one, other = (shingle_set(text.encode(), 1) for text in texts)
         distances.append((hasher.sign(one) != hasher.sign(other)).sum())
     assert sum(distances) / 2000 == pytest.approx(0.2 * index.length, rel=0.02)
     assert max(distances) <= index.radius
@@ -81,7 +82,8 @@ def test_groups_around_the_threshold_match_brute_force(spark, shingle_words, val
     expected = brute_force(texts, shingle_words)
     assert 30 < sum(row[3] for row in expected) < 150
     docs = documents(spark, texts)
-    assert_rows(find_near_duplicates(docs, shingle_words, values_per_block=values_per_block), expected)
+    found = find_near_duplicates(docs, shingle_words, values_per_block=values_per_block)
+    assert_rows(found, expected)
 
 
 def test_odd_rows(spark):

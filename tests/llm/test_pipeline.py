@@ -24,7 +24,8 @@ PLANTED = {
     105: f"{prose(RANDOM, 60_000)} {ITEM}",
 }
 ROWS = [
-    *((n, text, "en" if n < 90 else "de", "web", len(text)) for n, text in enumerate(ENGLISH + GERMAN)),
+    *((n, text, "en", "web", len(text)) for n, text in enumerate(ENGLISH)),
+    *((n, text, "de", "web", len(text)) for n, text in enumerate(GERMAN, start=90)),
     *((n, text, None, None, None) for n, text in PLANTED.items()),
 ]
 DROPPED = {"language_id": {100, 101, 102}, "near_dedup": {103, 104}, "decontamination": {105}}

@@ -17,10 +17,16 @@ from tests.builders import frame
 from tests.comparison import assert_rows
 from tests.llm.builders import by_id, corpus_sql, documents, texts_by_id
 
-CLASSIFIED = "doc_id bigint, url string, has_words boolean, good_log_odds double, toxic_log_odds double"
+CLASSIFIED = (
+    "doc_id bigint, url string, has_words boolean, good_log_odds double, toxic_log_odds double"
+)
 GOOD, BAD = 30.0, -30.0
 
 
+def scores_without_urls(docs, classifier) -> list:
+    return score_quality(docs.withColumn("url", F.lit(None).cast("string")), classifier).collect()
+
+
 def combined(spark, verdicts: list[tuple[str | None, float]]) -> dict:
     rows = [(number, url, True, odds, -9.0) for number, (url, odds) in enumerate(verdicts)]
     return by_id(combine_with_sites(frame(spark, rows, CLASSIFIED), training_share=0.5))
@@ -89,7 +95,7 @@ def test_odd_rows(spark, rated_dir, classifier):
     clean, toxic = ([row[0] for row in corpus_sql(rated_dir, f"{labelled} {n}")] for n in (0, 1))
     rows = [(0, None), (1, ""), (2, clean[0]), (2, clean[0]), (None, clean[0])]
     rows += [(3, "\n".join(clean[:300] + toxic[:40]))]
-    scores = score_quality(texts_by_id(spark, rows).withColumn("url", F.lit(None).cast("string")), classifier).collect()
+    scores = scores_without_urls(texts_by_id(spark, rows), classifier)
     expected = [(0, False), (1, False), (2, True), (2, True), (None, True), (3, False)]
     assert_rows([(row.doc_id, row.keep) for row in scores], expected)
     assert next(row.toxicity for row in scores if row.doc_id == 3) > 0.5
@@ -99,12 +105,11 @@ def test_odd_rows(spark, rated_dir, classifier):
 def test_without_an_example_of_a_flaw_everything_is_kept(spark, labels):
     docs = texts_by_id(spark, [(0, "some words"), (0, "some words"), (1, "$$$ more")])
     untaught = train_classifier(docs, frame(spark, labels, TABLES["labels"]))
-    scores = score_quality(docs.withColumn("url", F.lit(None).cast("string")), untaught)
-    assert [row.keep for row in scores.collect()] == [True] * 3
+    assert [row.keep for row in scores_without_urls(docs, untaught)] == [True] * 3
 
 
 def test_no_documents_give_no_scores(spark, classifier):
-    assert score_quality(documents(spark, []).withColumn("url", F.lit(None).cast("string")), classifier).collect() == []
+    assert scores_without_urls(documents(spark, []), classifier) == []
 
 
 def test_stored_documents_get_their_pages_host_or_else_their_source(spark, sample_dir):

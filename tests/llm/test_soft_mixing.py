@@ -19,7 +19,7 @@ LABELS = "doc_id bigint, domain string"
 
 
 def memberships(spark, tokens, posteriors):
-    rows = [(n, int(count), list(shares)) for n, (count, shares) in enumerate(zip(tokens, posteriors))]
+    rows = [(n, int(count), list(posteriors[n])) for n, count in enumerate(tokens)]
     return frame(spark, rows, MEMBERSHIPS)
 
 
