@@ -48,9 +48,9 @@ def surging_terms(
 ) -> DataFrame:
     """Per ``view`` and ``batch_date``, the terms far more common than in the ``n_days`` before.
 
-    ``n`` and ``n_before`` count the posts that hold a term. ``lift`` is the ratio of their shares of
-    all posts, with one post added to both earlier counts so that a new term has one. A day with no
-    posts before it has no surges. ``sentiment`` is the mean score of the ``n`` posts.
+    ``n`` and ``n_before`` count the posts that hold a term. ``lift`` is the ratio of their shares
+    of all posts, with one post added to both earlier counts so that a new term has one. A day with
+    no posts before it has no surges. ``sentiment`` is the mean score of the ``n`` posts.
     """
     # No word is empty, so the empty term can count the posts themselves in the same pass.
     term = F.explode(F.array_union(words(F.col("text")), F.array(F.lit(""))))

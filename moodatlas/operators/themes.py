@@ -21,8 +21,10 @@ WORD_BUCKETS = 1 << 16
 _LEADING_WORDS = 10
 
 
-def with_subject_words(posts: DataFrame, ignored: StopWords, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Add ``subject_words``: a text's distinct words, but for ``ignored`` and the topics' keywords."""
+def with_subject_words(
+    posts: DataFrame, ignored: StopWords, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Add ``subject_words``: a text's distinct words, less ``ignored`` and topic keywords."""
     keywords = list(chain.from_iterable(study.topics.values()))
     marked = ignored.with_matches(posts.withColumn("_words", words(F.col("text"))), "_words")
     others = F.array_except("_words", "stop_words")
@@ -56,12 +58,14 @@ class ThemeModel:
         order = [F.desc("salience"), F.asc("term")]
         leading = top_k_per_group(weighed.where("theme > 0"), theme, order, _LEADING_WORDS)
         in_order = F.sort_array(F.collect_list(F.struct("position", "term")))
-        return leading.groupBy(*theme).agg(F.array_join(in_order["term"], " ").alias("leading_words"))
+        listed = F.array_join(in_order["term"], " ")
+        return leading.groupBy(*theme).agg(listed.alias("leading_words"))
 
 
 def distinct_texts(posts: DataFrame) -> DataFrame:
-    """The ``topic`` and ``subject_words`` of each text once, so that pasting cannot make a theme."""
-    return materialize(posts.select("topic", "text", "subject_words").distinct().drop("text"), "texts")
+    """The ``topic`` and ``subject_words`` of each text once, so pasting cannot make a theme."""
+    distinct = posts.select("topic", "text", "subject_words").distinct()
+    return materialize(distinct.drop("text"), "texts")
 
 
 def learn_themes(
@@ -78,7 +82,8 @@ def learn_themes(
     uses = texts.select(F.explode(F.array_distinct(_buckets(n_buckets))).alias("bucket"))
     linking = uses.groupBy("bucket").count().where(F.col("count") > 1)
     shared = sorted(linking.toArrow()["bucket"].to_pylist())
-    indexed = texts.select("topic", word_indices(_buckets(n_buckets), shared)).toDF("group", "words")
+    indices = word_indices(_buckets(n_buckets), shared)
+    indexed = texts.select(F.col("topic").alias("group"), indices.alias("words"))
     n_topics = len(study.topics) + 1
     mixture = fit_mixture(materialize(indexed, "words"), n_topics, len(shared), n_themes, seed)
     return ThemeModel(n_buckets, shared, mixture)

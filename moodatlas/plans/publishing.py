@@ -75,7 +75,7 @@ def _publish_batches(
     mode: str,
     dates: Sequence[date] = (),
 ) -> DataFrame:
-    """Write the results computed from ``batches``, which has a ``batch_date``, and read all back."""
+    """Write the results of ``batches``, which has a ``batch_date``, and read the store back."""
     published = _open_store(results.sparkSession, store)
     if dates and mode != "replace_dates":
         raise ValueError("dates can only be given in the mode 'replace_dates'")
@@ -108,7 +108,8 @@ def daily_sentiment(
     batches have published for that date.
     """
     posts = load_texts(spark, data_dir, "country_posts", check=True)
-    results = traced_daily_views(posts, scorer or lexicon_scorer(spark, data_dir, check=True), study)
+    scorer = scorer or lexicon_scorer(spark, data_dir, check=True)
+    results = traced_daily_views(posts, scorer, study)
     return _publish_batches(results, posts.where(in_included_batch(study)), store, mode, dates)
 
 
@@ -147,7 +148,8 @@ def daily_sentiment_from_files(
     root = collector_folder(spark, data_dir, files)
     tree = country_files(spark, root, day_before(run_date) if run_date else None, study)
     posts = post_files.good_posts(post_files.checked_records(tree))
-    results = traced_daily_views(posts, scorer or lexicon_scorer(spark, data_dir, check=True), study)
+    scorer = scorer or lexicon_scorer(spark, data_dir, check=True)
+    results = traced_daily_views(posts, scorer, study)
     listed = post_files.listed_batches(tree, study).where(in_included_batch(study))
     return _publish_batches(results, listed, store, mode, dates)
 

@@ -49,7 +49,9 @@ class ViewTables:
                 points = results.where(F.col("view") == view).select(*RESULT_POINTS.names)
                 points.write.format(self.format).options(**self._options(view)).mode(mode).save()
 
-    def replace_days(self, results: DataFrame, views: Sequence[str], days: Collection[date]) -> None:
+    def replace_days(
+        self, results: DataFrame, views: Sequence[str], days: Collection[date]
+    ) -> None:
         """Append the results of ``days``, for a connector that replaces documents by their key.
 
         A connector cannot delete, so a location that no longer has a result keeps its last one.

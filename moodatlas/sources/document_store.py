@@ -70,7 +70,8 @@ class _Collections:
 
     def _documents(self, results: DataFrame) -> DataFrame:
         absent = (column for column in self._table.schema if column.name not in results.columns)
-        return results.withColumns({column.name: F.lit(None).cast(column.dataType) for column in absent})
+        nulls = {column.name: F.lit(None).cast(column.dataType) for column in absent}
+        return results.withColumns(nulls)
 
     def _next_write(self) -> PartitionedTable:
         """The table, ready to give new documents ids above those of every earlier write."""

@@ -93,7 +93,7 @@ def _name_glob(**keys: str | date | None) -> str:
 
 
 def listed_batches(tree: FileTree, study: Study) -> DataFrame:
-    """The keys of each file of a ``batch_tree``, also of one without a record. No file is opened."""
+    """The keys of each file of a ``batch_tree``, even an empty one. No file is opened."""
     return tree.paths().withColumns(file_keys(F.col("file_path"), study.feeds))
 
 
