@@ -69,8 +69,9 @@ def find_overlaps(
     is copied whole, unless it is shorter than every mask (8 words) and so too common a phrase.
 
     Returns one row per alignment: ``doc_id``, ``item_id``, and the passage as ``first_word`` (from
-    0) and ``n_words``. A passage that several items share is reported for the smallest id, so a
-    common prompt never multiplies documents by items.
+    0) and ``n_words``. A hit counts for the one item that matches best around it, the smallest id
+    on a tie. A prompt that many items share therefore never multiplies documents by items in a
+    shuffle or in the result, although a hit at its edge is compared with each continuation.
 
     Null and empty texts overlap nothing, and texts count whole at any length. Documents without an
     id are left out, and rows that share an id count once, with their greatest text. Repeated items
@@ -113,13 +114,21 @@ def _overlaps(texts: DataFrame, benchmark: DataFrame, seeds: SeedFamily) -> Data
         .select("doc_id", "position", "seed", _context(seeds).alias("found"))
     )
     aligned = around_hits.join(lookup_side(index), "seed")
-    verified = with_column_once(aligned, "equal", _equal_words(seeds)).where(F.size("equal") > 0)
+    compared = with_column_once(aligned, "equal", _equal_offsets(seeds))
+    verified = with_column_once(compared, "ends", _stretch_ends(seeds)).where(F.size("ends") > 0)
     context_start = F.col("position") - seeds.reach
-    first = F.min(context_start + F.array_min("equal"))
-    last = F.max(context_start + F.array_max("equal"))
-    shift = (F.col("position") - F.col("item_position")).alias("shift")
+    match = F.struct(
+        -F.size("equal"),
+        "item_id",
+        (F.col("position") - F.col("item_position")).alias("shift"),
+        (context_start + F.array_min("ends")).alias("first"),
+        (context_start + F.array_max("ends")).alias("last"),
+    )
+    first, last = F.min("best.first"), F.max("best.last")
     return (
-        verified.groupBy("doc_id", "item_id", shift)
+        verified.groupBy("doc_id", "position")
+        .agg(F.min(match).alias("best"))
+        .groupBy("doc_id", "best.item_id", "best.shift")
         .agg(first.alias("first_word"), (last - first + 1).alias("n_words"))
         .drop("shift")
     )
@@ -163,14 +172,14 @@ def _index(benchmark: DataFrame, seeds: SeedFamily) -> DataFrame:
     return materialize(distinct.select("seed", "wanted", "n_needed", "place.*"), "benchmark-seeds")
 
 
-def _equal_words(seeds: SeedFamily) -> Column:
-    """The first and last context offset of each stretch with enough equal words in one window."""
-    n_needed = F.col("n_needed")
+def _equal_offsets(seeds: SeedFamily) -> Column:
+    """Where the contexts ``found`` and ``wanted`` hold the same word."""
     offsets = F.sequence(F.lit(0), F.lit(seeds.reach + seeds.window - 1))
-    equal = F.filter(offsets, lambda offset: F.col("found")[offset] == F.col("wanted")[offset])
+    return F.filter(offsets, lambda offset: F.col("found")[offset] == F.col("wanted")[offset])
 
-    def stretches(equal: Column) -> Column:
-        ends = F.transform(equal, lambda first, n: F.array(first, F.get(equal, n + n_needed - 1)))
-        return F.flatten(F.filter(ends, lambda pair: pair[1] - pair[0] < seeds.window))
 
-    return let(equal, stretches)
+def _stretch_ends(seeds: SeedFamily) -> Column:
+    """The first and last offset of every ``n_needed`` equal words that lie within one window."""
+    equal, n_needed = F.col("equal"), F.col("n_needed")
+    ends = F.transform(equal, lambda first, n: F.array(first, F.get(equal, n + n_needed - 1)))
+    return F.flatten(F.filter(ends, lambda pair: pair[1] - pair[0] < seeds.window))

@@ -60,6 +60,13 @@ def test_each_passage_is_located_whatever_its_case_and_punctuation(spark):
     assert_no_python(found)
 
 
+def test_a_prompt_shared_by_many_items_is_reported_once(spark):
+    items = [[*ITEM[:15], *words(Random(n), 20, stem=f"i{n}w")] for n in range(200)]
+    texts = [[*ITEM[:15], "something", "else"], items[77]]
+    found = find_overlaps(documents(spark, map(" ".join, texts)), benchmark(spark, *items))
+    assert_rows(found.select("doc_id", "item_id"), [(0, 0), (1, 0), (1, 77)])
+
+
 def test_short_items_must_be_copied_whole_and_the_shortest_are_ignored(spark):
     texts = [["a", *ITEM[:9], "b"], [*ITEM[:8], "b"], ITEM[20:27]]
     assert flagged(spark, texts, ITEM[:9], ITEM[20:27]) == [True, False, False]
