@@ -21,6 +21,11 @@ def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many partitions the session of ``rows`` cuts a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread_if_small(scan: DataFrame) -> DataFrame:
     """Deal a scan over all cores if it is too small to occupy them by its own splits.
 

@@ -86,7 +86,7 @@ def _records_of_whole_files(
 
 
 def _records_of_blocks(lines: DataFrame, files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Most lines are whole records. Only the others are shuffled, to be put together."""
+    """Number the lines block by block, and put together those that are not whole records."""
     # Unless the files are stored, Spark carries their name test across the joins to every line.
     files = materialize(files, "large-files")
     in_scan_order = lines.withColumn("line_no", F.monotonically_increasing_id())

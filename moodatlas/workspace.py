@@ -69,8 +69,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     This cuts the lineage, freezes generated values and tells Spark the table's true size.
     """
+    return materialize_in(rows, new_folder(rows.sparkSession, purpose))
+
+
+def materialize_in(rows: DataFrame, folder: str) -> DataFrame:
+    """``materialize`` into an unused ``folder``, which may outlive the current scope."""
     spark = rows.sparkSession
-    folder = new_folder(spark, purpose)
     with temporary_settings(spark, _RELEASE_SHUFFLES):
         rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(escape_glob(folder))
