@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodatlas.filesystem import escape_glob
+from moodatlas.llm.expressions import constant, lot
 from moodatlas.operators.lookups import lookup_side
 from moodatlas.operators.ranking import top_k_per_group
 from moodatlas.workspace import materialize
@@ -19,6 +18,7 @@ TABLES = {
     "pages": "page_id bigint, url string, html string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
+MAX_LABELS = 256
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -68,19 +68,32 @@ def _filter_by_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return docs.join(listed, docs["doc_id"] == listed["doc_id"], how)
 
 
+def draw_sample(rows: DataFrame, max_rows: int, per: str | None = None) -> DataFrame:
+    """Draw up to ``max_rows`` rows by their ids, or that many for each label in the column ``per``.
+
+    The rows are counted first, and the scan then keeps only about twice as many as are wanted, so
+    a label that most rows hold never crowds one task. Over ``MAX_LABELS`` labels raise an error.
+    """
+    label = F.col(per).cast("string") if per else F.lit("")
+    sizes = rows.groupBy(label).count().take(MAX_LABELS + 1)
+    if len(sizes) > MAX_LABELS:
+        raise ValueError(f"{per} has more than {MAX_LABELS} values")
+    shares = {value: (2 * max_rows + 100) / size for value, size in sizes}
+    likely = rows.where(lot("doc_id") < constant(shares, "map<string, double>")[label])
+    order = [lot("doc_id"), *map(F.col, rows.columns)]
+    if per:
+        return top_k_per_group(likely, [per], order, max_rows).drop("position")
+    return likely.orderBy(*order).limit(max_rows)
+
+
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, max_rows: int, per: Sequence[str] = ()
+    docs: DataFrame, labels: DataFrame, max_rows: int, per: str | None = None
 ) -> DataFrame:
-    """Draw up to ``max_rows`` rows of ``labels`` for each value of ``per``, and add their text.
+    """Draw from the ``labels`` whose document exists, as ``draw_sample`` does, and add the text.
 
-    The draw depends on the ids alone. It is made before any text is read, among the labels whose
-    document exists, and the drawn texts are dealt over all cores.
+    The draw is made before any text is read, and the drawn texts are dealt over all cores.
     """
-    present = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
-    order = [F.xxhash64("doc_id"), *map(F.col, labels.columns)]
-    if per:
-        drawn = top_k_per_group(present, per, order, max_rows).drop("position")
-    else:
-        drawn = present.orderBy(*order).limit(max_rows)
-    sample = docs.select("doc_id", "text").join(lookup_side(materialize(drawn, "sample")), "doc_id")
+    present = materialize(labels.join(docs.select("doc_id"), "doc_id", "left_semi"), "labels")
+    drawn = materialize(draw_sample(present, max_rows, per), "sample")
+    sample = docs.select("doc_id", "text").join(lookup_side(drawn), "doc_id")
     return sample.repartition(docs.sparkSession.sparkContext.defaultParallelism)

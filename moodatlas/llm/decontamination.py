@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodatlas.llm.corpus import one_row_per_id, with_ids
-from moodatlas.llm.expressions import let, text_or_empty, word_hashes
+from moodatlas.llm.expressions import text_or_empty, word_hashes
 from moodatlas.operators.execution import spread_if_small, with_column_once
 from moodatlas.operators.lookups import lookup_side
 from moodatlas.workspace import materialize

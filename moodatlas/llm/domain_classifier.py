@@ -50,7 +50,7 @@ def train_domain_classifier(
     """
     texts = one_row_per_id(docs.select("doc_id", "text"))
     labels = labelled.select("doc_id", F.col("domain").cast("string")).dropna().distinct()
-    sample = labelled_sample(texts, labels, max_docs_per_domain, ["domain"])
+    sample = labelled_sample(texts, labels, max_docs_per_domain, "domain")
     counts = _tokens(sample, "domain").dropna().groupBy("domain", "bucket").count()
     counts = materialize(counts, "domain-words")
     totals = dict(counts.groupBy("domain").sum("count").limit(MAX_DOMAINS + 1).collect())

@@ -32,6 +32,11 @@ def count_up_to(ascending: Column, length: int, value: Column) -> Column:
     return F.aggregate(constant(strides, "array<int>"), F.lit(0), advance)
 
 
+def lot(*columns: Column | str) -> Column:
+    """A number from 0 to just under 1 that looks random but is fixed by the columns' values."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
+
+
 def text_or_empty(name: str = "text") -> Column:
     """A string column in which null reads as the empty string."""
     return F.coalesce(F.col(name), F.lit(""))

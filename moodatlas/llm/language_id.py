@@ -21,14 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodatlas.llm.batches import Batches, map_and_store
-from moodatlas.llm.corpus import labelled_sample, one_row_per_id
+from moodatlas.llm.corpus import draw_sample, one_row_per_id
 from moodatlas.llm.expressions import text_or_empty
 from moodatlas.llm.piece_lattice import Lattice, Vocabulary
 from moodatlas.operators.execution import spread_if_small
 from moodatlas.workspace import materialize
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
 _DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 _PSEUDO_COUNT = 0.05
 _MAX_WORD_CHARS = 4096
@@ -58,22 +57,22 @@ def train_language_models(
 ) -> LanguageModels:
     """Learn from the ``text`` and ``lang`` of up to ``max_docs_per_language`` documents each.
 
-    The model's size is fixed by the vocabulary and at most ``MAX_LANGUAGES`` languages; more raise
-    an error. Rows without an id, a language or a letter teach nothing, and rows that share an id
-    count once. No rows give a model of no languages.
+    The model's size is fixed by the vocabulary and at most 256 languages; more raise an error.
+    Rows without an id, a language or a letter teach nothing, and rows that share an id count once.
+    No rows give a model of no languages.
     """
     vocabulary = vocabulary or default_vocabulary()
     labelled = one_row_per_id(docs.select("doc_id", "text", "lang").dropna(subset="lang"))
-    sample = labelled_sample(labelled, labelled.drop("text"), max_docs_per_language, ["lang"])
-    sample = sample.select("lang", text_or_empty().alias("text"))
+    sample = (
+        draw_sample(labelled, max_docs_per_language, "lang")
+        .select("lang", text_or_empty().alias("text"))
+        .repartition(docs.sparkSession.sparkContext.defaultParallelism)
+    )
     counted = map_and_store(sample, _count_words, "lang string, word string, n bigint", "words")
-    words = counted.groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    words = spread_if_small(materialize(words, "word-counts"))
-    found = words.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()
-    if len(found) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    words = materialize(counted.groupBy("lang", "word").agg(F.sum("n").alias("n")), "word-counts")
+    languages = tuple(sorted(row.lang for row in words.select("lang").distinct().collect()))
 
-    languages = tuple(sorted(row.lang for row in found))
+    words = spread_if_small(words)
     counts = np.zeros((len(languages), len(vocabulary.pieces)))
     models = LanguageModels(vocabulary, languages, _log_probs(counts))
     for _ in range(n_iterations if languages else 0):

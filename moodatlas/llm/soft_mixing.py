@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodatlas.llm.corpus import one_row_per_id
-from moodatlas.llm.expressions import constant
+from moodatlas.llm.expressions import constant, lot
 from moodatlas.operators.lookups import lookup_side
 from moodatlas.workspace import materialize
 
@@ -152,8 +152,8 @@ class _Descent:
 
 def draw_copies(rates: DataFrame, seed: int = 0) -> DataFrame:
     """Add ``copies``: the rate rounded up or down by a hash of the id, so right on average."""
-    lot = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / float(1 << 53)
-    return rates.withColumn("copies", F.floor(F.col("rate") + lot).cast("int"))
+    copies = F.floor(F.col("rate") + lot("doc_id", F.lit(seed)))
+    return rates.withColumn("copies", copies.cast("int"))
 
 
 def apply_mix(docs: DataFrame, drawn: DataFrame) -> DataFrame:
