@@ -67,5 +67,11 @@ def corpus_sql(data_dir: str, sql: str) -> list[tuple]:
         return connection.sql(sql).fetchall()
 
 
-def assert_no_python(rows: DataFrame) -> None:
-    assert not re.findall("Python|Pandas|InArrow|Cartesian|NestedLoop", physical_plan(rows))
+def shuffles(plan: str) -> list[str]:
+    """The kind of partitioning of each shuffle in a formatted plan."""
+    return re.findall(r"\) Exchange\n.*\nArguments: (\w+)", plan)
+
+
+def assert_no_python(rows: DataFrame, earlier_plans: Iterable[str] = ()) -> None:
+    for plan in (*earlier_plans, physical_plan(rows)):
+        assert not re.findall("Python|Pandas|InArrow|Cartesian|NestedLoop", plan)

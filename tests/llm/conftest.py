@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from moodatlas.session import temporary_settings
+from tests.comparison import physical_plan
 
 
 @pytest.fixture
@@ -12,3 +14,16 @@ def many_partitions(spark):
     """Keep small shuffles in several partitions, so that their boundaries are exercised."""
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
+
+
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The plans of the tables written during a test, which a result's own plan does not show."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans

@@ -16,7 +16,8 @@ from tests.comparison import assert_rows
 from tests.llm.builders import with_clashing_columns
 
 FRAGMENTS = ["<|im_start|>", "<|im_end|>", "<|endoftext|>", "<|", "|>", "im_end", "\n", "#", "##"]
-FRAGMENTS += ["\\", "\\u{", "3c}", "\\u{5c}", "\\u{d800}", "\\u{110000}", "[", "[[", "]", "user", "😀"]
+FRAGMENTS += ["\\", "\\u{", "3c}", "\\u{5c}", "\\u{d800}", "\\u{110000}"]
+FRAGMENTS += ["[", "[[", "]", "user", "😀"]
 HOSTILE_TEXT = st.lists(st.sampled_from(FRAGMENTS), max_size=8).map("".join)
 TEMPLATES = st.sampled_from([ChatTemplate(), ChatTemplate("[[", "###", ("[#]",))])
 

@@ -53,11 +53,11 @@ def test_noisy_passages_match_brute_force(spark):
     assert flagged(spark, texts, *items) == expected
 
 
-def test_each_passage_is_located_whatever_its_case_and_punctuation(spark):
+def test_each_passage_is_located_whatever_its_case_and_punctuation(spark, stored_plans):
     text = f"One, two. {', '.join(ITEM).upper()}!\nthree {' '.join(ITEM[5:20])}"
     found = find_overlaps(documents(spark, [text]), benchmark(spark, ITEM))
     assert_rows(found, [(0, 0, 2, 30), (0, 0, 33, 15)])
-    assert_no_python(found)
+    assert_no_python(found, stored_plans)
 
 
 def test_a_prompt_shared_by_many_items_is_reported_once(spark):

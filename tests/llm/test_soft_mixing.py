@@ -95,8 +95,9 @@ def test_without_labels_every_document_keeps_the_rate_one(spark, texts):
     assert list(rates_of(mix)) == [1] * len(texts)
 
 
-def test_stored_documents_are_mixed_to_the_production_weights(spark, sample_dir):
+def test_stored_documents_are_mixed_to_the_production_weights(spark, sample_dir, stored_plans):
     rates = queries.mixing_rates(spark, sample_dir).selectExpr("domain", "rate * n_tokens AS n")
     tokens = dict(rates.groupBy("domain").sum("n").collect())
     shares = {domain: n / sum(tokens.values()) for domain, n in tokens.items()}
     assert shares == pytest.approx(dict(queries.DOMAIN_WEIGHTS), abs=0.01)
+    assert_no_python(rates, stored_plans)
