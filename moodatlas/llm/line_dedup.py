@@ -1,10 +1,10 @@
 """Removing lines that many documents repeat, by a range sort of line hashes.
 
-Only a 128-bit hash, a document id and a position travel for each line. They are range-partitioned
-by hash and document, so that a line found in every document spreads over many ranges. Each range
-is streamed in the order of hash, document and position to find first occurrences, and the hashes
-at the edges of the ranges are reconciled afterwards. The result is a run-length encoded bitmap of
-the lines to keep, which ``apply_bitmaps`` turns into text.
+Only a 128-bit hash, a document id and a position travel for each line, in one shuffle. They are
+range-partitioned by hash, and each range is streamed in the order of hash, document and position
+to find first occurrences. A line that would crowd a range is first dealt by document into lanes,
+which are reconciled afterwards. The result is a run-length encoded bitmap of the lines to keep,
+which ``apply_bitmaps`` turns into text.
 """
 
 from __future__ import annotations
@@ -15,12 +15,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodatlas.llm.corpus import one_row_per_id
-from moodatlas.llm.expressions import let, text_or_empty
-from moodatlas.operators.execution import spread_if_small
+from moodatlas.llm.expressions import let, lot, text_or_empty
+from moodatlas.operators.execution import shuffle_partitions, spread_if_small
 from moodatlas.operators.lookups import lookup_side
 from moodatlas.workspace import materialize
 
 _HASH = ("hash_high", "hash_low")
+# For each choice of keeper: the order that puts it first, and the aggregate that picks it.
+_KEEPERS = {"largest": (F.desc, F.max), "smallest": (F.asc, F.min)}
+# The sampled lines that stand for one range and for one lane, which is thus a fifth of a range.
+_SAMPLED_PER_RANGE, _SAMPLED_PER_LANE = 100, 20
 
 
 def keep_bitmaps(
@@ -40,30 +44,19 @@ def keep_bitmaps(
     are left out, and rows that share an id count once, with their greatest text. Other columns are
     ignored, and no rows give no rows.
     """
-    if keep_in not in ("largest", "smallest"):
+    if keep_in not in _KEEPERS:
         raise ValueError("keep_in must be 'largest' or 'smallest'")
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), "text"))
     hashed = materialize(_hash_lines(spread_if_small(texts), min_chars), "line-hashes")
-    # Inverting the bits of an id reverses the order, so the keeper always sorts first.
-    seniority = F.bitwise_not("doc_id") if keep_in == "largest" else F.col("doc_id")
-    occurrences = hashed.where(F.col(_HASH[0]).isNotNull()).withColumn("seniority", seniority)
-    drops = _later_occurrences(occurrences, min_docs).select(
-        "doc_id", F.col("position").alias("dropped"), "position"
-    )
-    per_doc = (
-        hashed.select("doc_id", "position")
-        .unionByName(drops, allowMissingColumns=True)
-        .groupBy("doc_id")
-        .agg(
-            (F.max("position") + 1).alias("n_lines"),
-            F.sort_array(F.collect_list("dropped")).alias("dropped"),
-        )
-    )
-    return per_doc.select(
+    drops = _later_occurrences(hashed.where(F.col(_HASH[0]).isNotNull()), min_docs, keep_in)
+    losses = drops.groupBy("doc_id").agg(F.sort_array(F.collect_list("position")).alias("dropped"))
+    lengths = hashed.groupBy("doc_id").agg((F.max("position") + 1).alias("n_lines"))
+    dropped = F.coalesce("dropped", F.array())
+    return lengths.join(losses, "doc_id", "left").select(
         "doc_id",
         F.col("n_lines").cast("bigint"),
-        F.size("dropped").cast("bigint").alias("n_dropped"),
-        _runs_between(F.col("dropped"), F.col("n_lines")).alias("keep_runs"),
+        F.size(dropped).cast("bigint").alias("n_dropped"),
+        _runs_between(dropped, F.col("n_lines")).alias("keep_runs"),
     )
 
 
@@ -90,31 +83,40 @@ def _hash_lines(texts: DataFrame, min_chars: int) -> DataFrame:
     return keyed.select("doc_id", "position", *halves)
 
 
-def _later_occurrences(occurrences: DataFrame, min_docs: int) -> DataFrame:
-    """The occurrences of common hashes outside the first document that holds them."""
-    ranged = occurrences.repartitionByRange(*_HASH, "seniority")
-    run = Window.partitionBy("range", *_HASH).orderBy("seniority")
+def _in_lanes(occurrences: DataFrame) -> DataFrame:
+    """Add ``lane``, which splits a very common line by document and is null for any other line.
+
+    The common lines are recognised in a sample, which balances the ranges but decides nothing.
+    """
+    share = shuffle_partitions(occurrences) * _SAMPLED_PER_RANGE / max(occurrences.count(), 1)
+    sampled = occurrences.where(lot("doc_id", "position") < share)
+    lanes = sampled.groupBy(*_HASH).agg(F.ceil(F.count("*") / _SAMPLED_PER_LANE).alias("n_lanes"))
+    common = lookup_side(materialize(lanes.where(F.col("n_lanes") > 1), "common-lines"))
+    lane = F.pmod(F.xxhash64("doc_id"), F.col("n_lanes"))
+    return occurrences.join(common, list(_HASH), "left").withColumn("lane", lane).drop("n_lanes")
+
+
+def _later_occurrences(occurrences: DataFrame, min_docs: int, keep_in: str) -> DataFrame:
+    """The occurrences of hashes that ``min_docs`` documents hold, outside the first of these."""
+    keeper_first, pick_keeper = _KEEPERS[keep_in]
+    run, by_document = Window.partitionBy(*_HASH, "lane"), keeper_first("doc_id")
     streamed = (
-        ranged.withColumn("range", F.spark_partition_id())
-        .withColumn("keeper", F.first("seniority").over(run.orderBy("seniority", "position")))
-        .withColumn("n_docs", F.dense_rank().over(run))
-        .withColumn("n_docs", F.max("n_docs").over(Window.partitionBy("range", *_HASH)))
+        _in_lanes(occurrences)
+        .repartitionByRange(*_HASH, "lane")
+        .withColumn("is_first", F.row_number().over(run.orderBy(by_document, "position")) == 1)
+        .withColumn("rank", F.dense_rank().over(run.orderBy(by_document)))
+        .withColumn("n_docs", F.max("rank").over(run))
     )
-    streamed = materialize(streamed, "line-runs")
-
-    # Only the first and last hash of a range can continue in another: two rows per range.
-    summary = F.struct(*_HASH, "keeper", "n_docs")
-    edges = (
-        streamed.groupBy("range")
-        .agg(F.array_distinct(F.array(F.min(summary), F.max(summary))).alias("edges"))
-        .select(F.inline("edges"))
-        .groupBy(*_HASH)
-        .agg(F.min("keeper").alias("overall_keeper"), F.sum("n_docs").alias("overall_docs"))
+    is_split = F.col("lane").isNotNull()
+    is_later = (F.col("n_docs") >= min_docs) & (F.col("rank") > 1)
+    suspects = materialize(streamed.where(is_split | is_later), "repeated-lines")
+
+    across_lanes = suspects.where(is_split & F.col("is_first")).groupBy(*_HASH).agg(
+        pick_keeper("doc_id").alias("keeper"), F.sum("n_docs").alias("n_holders")
     )
-    is_common = F.coalesce("overall_docs", "n_docs") >= min_docs
-    keeper = F.coalesce("overall_keeper", "keeper")
-    reconciled = streamed.join(F.broadcast(edges), list(_HASH), "left")
-    return reconciled.where(is_common & (F.col("seniority") != keeper))
+    is_later_overall = (F.col("n_holders") >= min_docs) & (F.col("doc_id") != F.col("keeper"))
+    reconciled = suspects.join(lookup_side(across_lanes), list(_HASH), "left")
+    return reconciled.where(~is_split | is_later_overall)
 
 
 def _runs_between(dropped: Column, n_lines: Column) -> Column:

@@ -10,7 +10,7 @@ import pytest
 from moodatlas.llm import queries, queries_sql
 from moodatlas.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from tests.comparison import assert_rows
-from tests.llm.builders import assert_no_python, by_id, corpus_sql, documents, texts_by_id
+from tests.llm.builders import assert_no_python, by_id, corpus_sql, documents, shuffles, texts_by_id
 
 
 def brute_force(texts: list[str], min_chars: int, min_docs: int, choose) -> list[tuple]:
@@ -33,7 +33,8 @@ def brute_force(texts: list[str], min_chars: int, min_docs: int, choose) -> list
 
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize(
-    ("min_docs", "keep_in", "choose"), [(5, "largest", max), (70, "smallest", min)]
+    ("min_docs", "keep_in", "choose"),
+    [(5, "largest", max), (70, "smallest", min), (119, "largest", max)],
 )
 def test_lines_that_span_several_ranges_match_brute_force(spark, min_docs, keep_in, choose):
     random = Random(0)
@@ -53,6 +54,12 @@ def test_bitmaps_are_runs_of_kept_lines(spark):
     assert runs == [[(0, 2), (4, 1)], [], [(0, 2)], [(0, 1001)]]
 
 
+def test_first_occurrences_are_streamed_straight_from_the_ranges(spark, stored_plans):
+    keep_bitmaps(documents(spark, ["menu\nabout"] * 50), min_chars=4)
+    (streaming,) = (plan for plan in stored_plans if "Window" in plan)
+    assert shuffles(streaming) == ["rangepartitioning"]
+
+
 def test_odd_rows(spark):
     long = "\n".join(f"menu\n{n}" for n in range(50_000))
     rows = [(0, None), (1, ""), (2, long), (3, "menu"), (3, "menu"), (None, "menu"), (4, "\n")]
@@ -68,7 +75,7 @@ def test_no_documents_give_no_bitmaps(spark):
     assert apply_bitmaps(docs, keep_bitmaps(docs)).collect() == []
 
 
-def test_stored_documents_match_sql(spark, sample_dir):
+def test_stored_documents_match_sql(spark, sample_dir, stored_plans):
     result = queries.deduplicated_lines(spark, sample_dir)
     assert_rows(result, corpus_sql(sample_dir, queries_sql.DEDUPLICATED_LINES))
-    assert_no_python(result)
+    assert_no_python(result, stored_plans)
