@@ -9,20 +9,40 @@ texts move only when it is carried out.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodatlas.filesystem import escape_glob
-from moodatlas.llm.corpus import repeated_values
 from moodatlas.llm.expressions import constant, count_up_to, text_or_empty
 from moodatlas.llm.hilbert_curve import hilbert_index
 from moodatlas.llm.running_totals import running_totals
-from moodatlas.operators.lookups import lookup_side
+from moodatlas.operators.execution import shuffle_partitions
 from moodatlas.workspace import materialize
 
 DIMENSIONS = ("lang", "source", "n_chars")
 ROW_OVERHEAD_BYTES = 16
+_ORDER = ("curve_index", "text_crc32", "doc_id", "row_hash")
+
+
+@dataclass(frozen=True)
+class ShardPlan:
+    """Where every row goes, and what ``lay_out`` needs to send it there without a join.
+
+    Attributes:
+        places: per row its ``doc_id``, ``size``, ``text_crc32``, ``curve_index``, ``shard`` and
+            ``slot``, and its dimensions in the struct ``point``.
+        curve_index: the expression that finds a ``point`` on the curve.
+        shard_starts: how many rows precede each shard, and last the number of all rows.
+        size: the sum of all sizes.
+    """
+
+    places: DataFrame
+    curve_index: Column
+    shard_starts: list[int]
+    size: int
 
 
 def plan_shards(
@@ -32,7 +52,7 @@ def plan_shards(
     *,
     balance: str = "bytes",
     bits: int = 8,
-) -> DataFrame:
+) -> ShardPlan:
     """Give every row a ``shard`` below ``n_shards`` and a gapless ``slot`` in it, from 0.
 
     ``dimensions`` are columns of any ordered scalar type, each cut into ``2**bits`` quantile cells.
@@ -40,9 +60,6 @@ def plan_shards(
     one largest document of the mean. With ``"rows"``, counts are at most one apart. A crowded cell
     or a much copied text is cut like any other stretch of the curve.
 
-    Returns ``doc_id``, ``size``, ``text_crc32``, ``curve_index``, ``shard``, ``slot``, the
-    dimensions in the struct ``point``, and the ``row_key`` by which ``lay_out`` finds the row.
-
     Every input row is placed, also one that repeats another or has no id. A null text counts as
     empty, and a null in a dimension sorts first. Ties on the curve go by ``text_crc32``, which
     keeps equal texts adjacent, and then by id. Shards stay empty if there are too few documents,
@@ -50,40 +67,43 @@ def plan_shards(
     """
     if n_shards < 1 or balance not in ("bytes", "rows"):
         raise ValueError("n_shards must be positive, and balance 'bytes' or 'rows'")
-    content = text_or_empty().cast("binary")
-    described = docs.select(
-        _row_key(docs).alias("row_key"),
-        (F.length(content).cast("bigint") + ROW_OVERHEAD_BYTES).alias("size"),
-        F.crc32(content).alias("text_crc32"),
-        F.struct(*dimensions).alias("point"),
-        # Lets even a crowd of identical rows be cut. Which of them comes first cannot be seen.
-        F.monotonically_increasing_id().alias("serial"),
-    )
-    described = materialize(described, "shard-keys")
-    on_curve = described.withColumn("curve_index", hilbert_index(_cells(described, bits), bits))
-    ordered = running_totals(on_curve, ["curve_index", "text_crc32", "row_key", "serial"], "size")
+    # Lets even a crowd of identical rows be cut. Which of them comes first cannot be seen.
+    serial = F.monotonically_increasing_id().alias("serial")
+    described = materialize(docs.select(*_description(docs, dimensions), serial), "shard-keys")
+    curve_index = hilbert_index(_cells(described, bits), bits)
+    on_curve = described.withColumn("curve_index", curve_index)
+    ordered = running_totals(on_curve, [*_ORDER, "serial"], "size")
     if balance == "bytes":
         shard = _run_of(F.col("weight_before"), F.col("size"), ordered.weight, n_shards)
     else:
         shard = _run_of(F.col("rows_before"), F.lit(0), ordered.n_rows, n_shards)
-    cut = materialize(ordered.rows.withColumn("shard", shard), "shard-runs")
-    starts = cut.groupBy("shard").agg(F.min("rows_before").alias("start"))
-    return cut.join(lookup_side(starts), "shard").select(
-        "row_key.doc_id",
-        "size",
-        "text_crc32",
-        "curve_index",
-        "shard",
-        (F.col("rows_before") - F.col("start")).alias("slot"),
-        "point",
-        "row_key",
-    )
+    cut = materialize(ordered.rows.withColumn("shard", shard).drop("serial"), "shard-runs")
+    starts = _starts(cut, F.col("shard"), n_shards)
+    return ShardPlan(cut.withColumn("slot", _slot(starts)), curve_index, starts, ordered.weight)
 
 
-def _row_key(docs: DataFrame) -> Column:
+def _description(docs: DataFrame, dimensions: Sequence[str]) -> list[Column]:
+    """The few values by which a row is placed."""
+    content = text_or_empty().cast("binary")
     others = docs.drop("text", "shard", "slot").columns
-    described = F.to_json(F.struct(*("`" + name.replace("`", "``") + "`" for name in others)))
-    return F.struct("doc_id", F.xxhash64("text", described).alias("content"))
+    metadata = F.to_json(F.struct(*("`" + name.replace("`", "``") + "`" for name in others)))
+    return [
+        F.col("doc_id").cast("bigint"),
+        (F.length(content).cast("bigint") + ROW_OVERHEAD_BYTES).alias("size"),
+        F.crc32(content).alias("text_crc32"),
+        F.xxhash64("text", metadata).alias("row_hash"),
+        F.struct(*dimensions).alias("point"),
+    ]
+
+
+def _starts(rows: DataFrame, run: Column, n_runs: int) -> list[int]:
+    """How many rows precede each of ``n_runs`` consecutive runs, and last the number of all."""
+    lengths = dict(rows.select(run.alias("run")).groupBy("run").count().collect())
+    return [0, *accumulate(lengths.get(number, 0) for number in range(n_runs))]
+
+
+def _slot(shard_starts: list[int]) -> Column:
+    return F.col("rows_before") - constant(shard_starts, "array<bigint>")[F.col("shard")]
 
 
 def _run_of(before: Column, weight: Column, total: int, n_runs: int) -> Column:
@@ -119,30 +139,59 @@ def _cells(described: DataFrame, bits: int) -> list[Column]:
     return cells
 
 
-def lay_out(docs: DataFrame, plan: DataFrame) -> DataFrame:
+def lay_out(docs: DataFrame, plan: ShardPlan) -> DataFrame:
     """The rows that ``plan`` was made for, partitioned and sorted by ``shard`` and ``slot``.
 
-    Those two columns are added, replacing any of the same name. A large shard spans many tasks.
+    Those two columns are added, replacing any of the same name. Texts are shuffled once: each task
+    gets a stretch of the curve, which a row finds from its own values. A large shard thus spans
+    many tasks, and only rows that are equal in every column, the id included, stay in one.
     """
-    rows = docs.drop("shard", "slot").select(
-        _row_key(docs).alias("row_key"), F.struct("*").alias("row")
+    n_stretches = shuffle_partitions(docs)
+    stretch = _stretch(plan, n_stretches)
+    stretch_starts = constant(_starts(plan.places, stretch, n_stretches), "array<bigint>")
+    in_stretch = F.row_number().over(Window.partitionBy("stretch").orderBy(*_ORDER)) - 1
+    shard_starts = constant(plan.shard_starts, "array<bigint>")
+    shard = count_up_to(shard_starts, len(plan.shard_starts), F.col("rows_before")) - 1
+    return (
+        docs.drop("shard", "slot")
+        .select(*_description(docs, _dimensions(plan)), F.struct("*").alias("row"))
+        .withColumn("curve_index", plan.curve_index)
+        .withColumn("stretch", stretch)
+        .repartitionById(n_stretches, "stretch")
+        .withColumn("rows_before", stretch_starts[F.col("stretch")] + in_stretch)
+        .withColumn("shard", shard)
+        .select("row.*", "shard", _slot(plan.shard_starts).alias("slot"))
     )
-    if not repeated_values(plan, "row_key").isEmpty():
-        # The plan holds a slot for each of several identical rows, and the join restores them.
-        rows = rows.dropDuplicates(["row_key"])
-    placed = rows.join(plan.select("row_key", "shard", "slot"), "row_key")
-    ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    return ordered.select("row.*", "shard", "slot")
 
 
-def shard_manifest(plan: DataFrame) -> DataFrame:
+def _dimensions(plan: ShardPlan) -> list[str]:
+    return plan.places.schema["point"].dataType.names
+
+
+def _stretch(plan: ShardPlan, n_stretches: int) -> Column:
+    """Which stretch of the curve holds a row. One bound per stretch is fetched.
+
+    Bytes and rows count alike, so a stretch has at most about twice its share of either.
+    """
+
+    def passed(n_bytes: Column, n_rows: Column) -> Column:
+        return F.floor((n_bytes / plan.size + n_rows / plan.shard_starts[-1]) / 2 * n_stretches)
+
+    n_bytes, n_rows = F.col("weight_before"), F.col("rows_before")
+    is_bound = passed(n_bytes, n_rows) < passed(n_bytes + F.col("size"), n_rows + 1)
+    found = sorted(plan.places.where(is_bound).select(n_rows, F.struct(*_ORDER)).collect())
+    bounds = [key.asDict() for _, key in found[:-1]]
+    fields = ", ".join(f"{name}: bigint" for name in _ORDER)
+    return count_up_to(constant(bounds, f"array<struct<{fields}>>"), len(bounds), F.struct(*_ORDER))
+
+
+def shard_manifest(plan: ShardPlan) -> DataFrame:
     """Each shard's ``n_rows`` and ``size``, and its box as the structs ``least`` and ``most``."""
-    names = plan.schema["point"].dataType.names
     least, most = (
-        F.struct(*(bound(F.col("point")[name]).alias(name) for name in names))
+        F.struct(*(bound(F.col("point")[name]).alias(name) for name in _dimensions(plan)))
         for bound in (F.min, F.max)
     )
-    return plan.groupBy("shard").agg(
+    return plan.places.groupBy("shard").agg(
         F.count("*").alias("n_rows"),
         F.sum("size").alias("size"),
         least.alias("least"),
@@ -150,10 +199,12 @@ def shard_manifest(plan: DataFrame) -> DataFrame:
     )
 
 
-def write_shards(docs: DataFrame, plan: DataFrame, folder: str) -> None:
+def write_shards(docs: DataFrame, plan: ShardPlan, folder: str) -> None:
     """Write ``<folder>/shards/shard=<n>``, then ``schema`` and ``manifest``; none may exist."""
     rows = lay_out(docs, plan)
-    rows.write.partitionBy("shard").parquet(f"{folder}/shards")
+    # A partitioned write sorts by shard anyway, and would not keep the order of the slots.
+    in_order = rows.sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(f"{folder}/shards")
     rows.limit(0).write.parquet(f"{folder}/schema")
     shard_manifest(plan).write.parquet(f"{folder}/manifest")
 

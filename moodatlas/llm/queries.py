@@ -34,7 +34,8 @@ _DOCUMENT_NUMBER = r"^[^?#]*/(\d+)(?:\.\w+|/)?(?:[?#]|$)"
 
 def hilbert_shards(spark: SparkSession, data_dir: str, n_shards: int = N_SHARDS) -> DataFrame:
     """Place every document in shards of near equal bytes, by language, source and length."""
-    return plan_shards(load(spark, data_dir, "documents"), n_shards, balance="bytes").select(
+    plan = plan_shards(load(spark, data_dir, "documents"), n_shards, balance="bytes")
+    return plan.places.select(
         "doc_id",
         "size",
         "text_crc32",

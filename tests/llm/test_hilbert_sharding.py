@@ -21,8 +21,16 @@ from moodatlas.llm.hilbert_sharding import (
     write_shards,
 )
 from tests.builders import frame
-from tests.comparison import assert_rows
-from tests.llm.builders import assert_no_python, corpus_sql, documents, with_clashing_columns
+from tests.comparison import assert_rows, physical_plan
+from tests.llm.builders import (
+    assert_no_python,
+    corpus_sql,
+    documents,
+    shuffles,
+    with_clashing_columns,
+)
+
+PLACE = ("doc_id", "shard", "slot")
 
 
 def assert_runs_of_the_curve(rows: list) -> dict[int, list]:
@@ -48,7 +56,7 @@ def test_the_curve_visits_every_cell_by_single_steps_and_cube_by_cube(spark, n_a
 
 
 @pytest.mark.usefixtures("many_partitions")
-def test_stored_documents_get_shards_of_near_equal_bytes(spark, sample_dir):
+def test_stored_documents_get_shards_of_near_equal_bytes(spark, sample_dir, stored_plans):
     placed = queries.hilbert_shards(spark, sample_dir)
     rows = placed.collect()
     texts = corpus_sql(sample_dir, "SELECT doc_id, encode(text) FROM documents")
@@ -56,16 +64,29 @@ def test_stored_documents_get_shards_of_near_equal_bytes(spark, sample_dir):
     shards = assert_runs_of_the_curve(rows)
     mean, largest = sum(row.size for row in rows) / 40, max(row.size for row in rows)
     assert all(abs(sum(row.size for row in shards[n]) - mean) <= largest for n in range(40))
-    assert_no_python(placed)
+    assert_no_python(placed, stored_plans)
 
 
 @pytest.mark.usefixtures("many_partitions")
 def test_a_crowd_of_identical_rows_is_cut_evenly_and_repeatably(spark):
     rows = [(7, "same", "en", "web", 4)] * 70 + [(n, str(n), "de", f"s{n}", n) for n in range(33)]
     docs = frame(spark, rows, TABLES["documents"])
-    plan = plan_shards(docs, 10, balance="rows").collect()
-    assert {len(run) for run in assert_runs_of_the_curve(plan).values()} == {10, 11}
-    assert_rows(plan_shards(docs.repartition(3), 10, balance="rows"), plan)
+    plan = plan_shards(docs, 10, balance="rows")
+    places = plan.places.collect()
+    assert {len(run) for run in assert_runs_of_the_curve(places).values()} == {10, 11}
+    assert_rows(plan_shards(docs.repartition(3), 10, balance="rows").places, places)
+    assert_rows(lay_out(docs, plan).select(*PLACE), plan.places.select(*PLACE))
+
+
+def test_texts_move_once_and_copies_of_one_text_fill_many_tasks(spark):
+    docs = documents(spark, ["the same text"] * 400 + ["x" * n for n in range(400)])
+    plan = plan_shards(docs, 3)
+    placed = lay_out(docs, plan)
+    assert len(shuffles(physical_plan(placed))) == 1
+    rows = placed.select(*PLACE, F.spark_partition_id().alias("task")).collect()
+    assert_rows([row[:3] for row in rows], plan.places.select(*PLACE))
+    assert rows == sorted(rows, key=lambda row: (row.shard, row.slot))
+    assert max(Counter(row.task for row in rows).values()) <= 2 * len(rows) / 8
 
 
 def test_a_filter_on_any_dimension_skips_most_shards(spark, tmp_path):
@@ -88,12 +109,12 @@ def test_every_odd_row_is_placed_and_laid_out(spark):
     rows += [(2, long, "fr", "b", len(long))]
     docs = with_clashing_columns(frame(spark, rows, TABLES["documents"]))
     plan = plan_shards(docs, 3)
-    assert_runs_of_the_curve(plan.collect())
-    assert Counter(row.size for row in plan.collect()) == {16: 3, 17: 1, 1_000_016: 1}
+    assert_runs_of_the_curve(plan.places.collect())
+    assert Counter(row.size for row in plan.places.collect()) == {16: 3, 17: 1, 1_000_016: 1}
     placed = lay_out(docs, plan)
     assert sorted(placed.columns) == sorted(docs.columns)
     assert_rows([row[:5] for row in placed.collect()], rows)
-    assert_rows(placed.select("doc_id", "shard", "slot"), plan.select("doc_id", "shard", "slot"))
+    assert_rows(placed.select(*PLACE), plan.places.select(*PLACE))
 
 
 def test_no_documents_give_no_shards(spark, tmp_path):
