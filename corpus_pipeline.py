@@ -19,7 +19,7 @@ from moodatlas.llm.language_id import identify_languages, train_language_models
 from moodatlas.llm.near_duplicates import find_near_duplicates
 from moodatlas.llm.queries import DOMAIN_WEIGHTS, N_SHARDS, mix_by_domain
 from moodatlas.llm.soft_mixing import apply_mix, draw_copies
-from moodatlas.workspace import materialize
+from moodatlas.workspace import materialize_in, new_folder, scratch_scope
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SCORE = 0.5
@@ -81,8 +81,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result to the shared folder as Parquet."""
+    """Apply the stages to ``documents``, writing each result to the shared folder as Parquet.
+
+    A stage's working tables are removed as soon as its result is written.
+    """
     docs = load(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        folder = new_folder(spark, name)
+        with scratch_scope(spark):
+            docs = materialize_in(stage(spark, docs, sf_dir), folder)
     return docs

@@ -7,7 +7,9 @@ from random import Random
 import pytest
 
 from corpus_pipeline import COLUMNS, STAGES, run
+from moodatlas.filesystem import find_folders
 from moodatlas.llm.corpus import TABLES
+from moodatlas.workspace import shared_folder
 from tests.builders import frame
 from tests.llm.builders import documents, prose, with_clashing_columns
 
@@ -70,7 +72,13 @@ def test_without_language_labels_only_texts_without_letters_go(spark, data_dir):
 
 
 def test_the_whole_pipeline(spark, data_dir):
+    def stored_tables() -> set[str]:
+        own = find_folders(spark, shared_folder(spark), f"*{spark.sparkContext.applicationId}/*")
+        return {path.split("/")[-1] for path in own}
+
+    before = stored_tables()
     shards = run(spark, data_dir).collect()
+    assert {name.rpartition("-")[0] for name in stored_tables() - before} == dict(STAGES).keys()
     assert {row.doc_id for row in shards} < set(range(100))
     assert 0.15 < sum(row.lang == "de" for row in shards) / len(shards) < 0.35
     assert len({(row.shard, row.slot) for row in shards}) == len(shards)
