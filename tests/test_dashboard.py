@@ -7,6 +7,7 @@ from collections import defaultdict
 from datetime import date, timedelta
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from moodatlas.operators import payloads, trends
 from moodatlas.plans import dashboard, stages
@@ -101,6 +102,15 @@ def test_verdicts_follow_strict_json(spark):
     assert dict(zip(expected, (row.verdict for row in rows))) == expected
 
 
+def test_an_unreadable_payload_that_may_be_too_large_to_parse_fails_the_job(spark, monkeypatch):
+    monkeypatch.setattr(payloads, "MAX_SAFE_PAYLOAD_BYTES", 50)
+    large = envelope(point(), point())
+    judged = payloads.verdicts(responses(spark, [large, "{"])).select("response_id", "verdict")
+    assert_rows(judged, [(0, "ok"), (1, "bad_json")])
+    with pytest.raises(SparkRuntimeException, match="response 0 is broken or too large"):
+        payloads.verdicts(responses(spark, [large[:-1]])).collect()
+
+
 def test_a_bad_member_does_not_spoil_its_neighbours(spark):
     body = envelope(point('"count": "many", "sentiment": 1'), "7", point('"count": 1, "count": 2'))
     decoded = payloads.decode_points(responses(spark, [body])).drop("response_id", "view")
