@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodatlas.llm.corpus import load, one_row_per_id, without_ids
-from moodatlas.llm.decontamination import find_overlaps
+from moodatlas.llm.decontamination import contaminated_ids
 from moodatlas.llm.hilbert_sharding import lay_out, plan_shards
 from moodatlas.llm.language_id import identify_languages, train_language_models
 from moodatlas.llm.near_duplicates import find_near_duplicates
@@ -52,7 +52,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of ``benchmark``. Null and empty texts stay."""
     docs = one_row_per_id(docs.select(*COLUMNS))
-    return without_ids(docs, find_overlaps(docs, load(spark, sf_dir, "benchmark")))
+    return without_ids(docs, contaminated_ids(docs, load(spark, sf_dir, "benchmark")))
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

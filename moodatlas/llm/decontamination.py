@@ -3,6 +3,9 @@
 A seed hashes the words under the ones of a fixed mask and ignores those under its zeros, so it can
 straddle a substitution. The seeds of all documents are joined with those of the benchmark. Only
 documents with a hit are read again, and the words around each hit are compared one by one.
+
+Places in the benchmark with the same seed and the same words around it form a class. A hit is
+compared once with each class, and a table of members leads from the classes to all their items.
 """
 
 from __future__ import annotations
@@ -69,13 +72,13 @@ def find_overlaps(
     is copied whole, unless it is shorter than every mask (8 words) and so too common a phrase.
 
     Returns one row per alignment: ``doc_id``, ``item_id``, and the passage as ``first_word`` (from
-    0) and ``n_words``. A hit counts for the one item that matches best around it, the smallest id
-    on a tie. A prompt that many items share therefore never multiplies documents by items in a
-    shuffle or in the result, although a hit at its edge is compared with each continuation.
+    0) and ``n_words``. A passage that several items hold, or one item in several places, gives a
+    row for each of them. ``contaminated_ids`` is cheaper where the items do not matter.
 
     Null and empty texts overlap nothing, and texts count whole at any length. Documents without an
-    id are left out, and rows that share an id count once, with their greatest text. Repeated items
-    count once, and an item without an id is reported as null. Other columns are ignored.
+    id are left out, and rows that share an id count once, with their greatest text. Repeated item
+    rows count once, equal items under different ids are all reported, and an item without an id is
+    reported as null. Other columns are ignored.
     """
     return _overlaps(one_row_per_id(docs.select("doc_id", "text")), benchmark, seeds)
 
@@ -100,8 +103,35 @@ def flag_contamination(
     )
 
 
+def contaminated_ids(
+    docs: DataFrame, benchmark: DataFrame, seeds: SeedFamily = DEFAULT_SEEDS
+) -> DataFrame:
+    """The distinct ``doc_id`` of ``find_overlaps``, found without listing any class's items."""
+    texts = one_row_per_id(docs.select("doc_id", "text"))
+    return _matches(texts, _places(benchmark, seeds), seeds).select("doc_id").distinct()
+
+
 def _overlaps(texts: DataFrame, benchmark: DataFrame, seeds: SeedFamily) -> DataFrame:
-    index = _index(benchmark, seeds)
+    places = _places(benchmark, seeds)
+    members = lookup_side(places.select("class_id", "item_id", "item_position"))
+    shift = F.col("position") - F.col("item_position")
+    first, last = F.min("first"), F.max("last")
+    # An inner match lies between two others of its alignment, so it moves neither end. Joining it
+    # too would pair every word of a repetitive text with every word of a repetitive item.
+    return (
+        _matches(texts, places, seeds)
+        .where(~F.col("is_inner"))
+        .join(members, "class_id")
+        .groupBy("doc_id", "item_id", shift.alias("shift"))
+        .agg(first.alias("first_word"), (last - first + 1).alias("n_words"))
+        .drop("shift")
+    )
+
+
+def _matches(texts: DataFrame, places: DataFrame, seeds: SeedFamily) -> DataFrame:
+    """Each hit with every class that it follows, from the word ``first`` to the word ``last``."""
+    classes = places.select("class_id", "seed", "wanted", "n_needed").distinct()
+    index = materialize(classes, "benchmark-seeds")
     known = lookup_side(index.select("seed").distinct())
     hits = _seeds(spread_if_small(texts), "doc_id", seeds).drop("words").join(known, "seed", "semi")
     hits = hits.groupBy("doc_id").agg(F.collect_list(F.struct("position", "seed")).alias("hits"))
@@ -117,20 +147,14 @@ def _overlaps(texts: DataFrame, benchmark: DataFrame, seeds: SeedFamily) -> Data
     compared = with_column_once(aligned, "equal", _equal_offsets(seeds))
     verified = with_column_once(compared, "ends", _stretch_ends(seeds)).where(F.size("ends") > 0)
     context_start = F.col("position") - seeds.reach
-    match = F.struct(
-        -F.size("equal"),
-        "item_id",
-        (F.col("position") - F.col("item_position")).alias("shift"),
+    is_all_equal = F.size("equal") == seeds.reach + seeds.window
+    return verified.select(
+        "doc_id",
+        "position",
+        "class_id",
         (context_start + F.array_min("ends")).alias("first"),
         (context_start + F.array_max("ends")).alias("last"),
-    )
-    first, last = F.min("best.first"), F.max("best.last")
-    return (
-        verified.groupBy("doc_id", "position")
-        .agg(F.min(match).alias("best"))
-        .groupBy("doc_id", "best.item_id", "best.shift")
-        .agg(first.alias("first_word"), (last - first + 1).alias("n_words"))
-        .drop("shift")
+        (is_all_equal & F.lit(seeds.reach > 0)).alias("is_inner"),
     )
 
 
@@ -160,16 +184,18 @@ def _context(seeds: SeedFamily) -> Column:
     return F.array(*(F.get("words", F.col("position") + offset) for offset in offsets))
 
 
-def _index(benchmark: DataFrame, seeds: SeedFamily) -> DataFrame:
-    """Each distinct seed and context of the benchmark, with the first place that holds it."""
-    n_needed = F.least(F.size("words"), F.lit(seeds.window - seeds.max_substitutions))
-    place = F.struct("item_id", F.col("position").alias("item_position"))
-    distinct = (
-        _seeds(benchmark, "item_id", seeds)
-        .groupBy("seed", _context(seeds).alias("wanted"), n_needed.alias("n_needed"))
-        .agg(F.min(place).alias("place"))
+def _places(benchmark: DataFrame, seeds: SeedFamily) -> DataFrame:
+    """Every seed of every item, with its context ``wanted`` and the ``class_id`` of the two."""
+    places = _seeds(benchmark, "item_id", seeds).select(
+        "item_id",
+        F.col("position").alias("item_position"),
+        "seed",
+        _context(seeds).alias("wanted"),
+        F.least(F.size("words"), F.lit(seeds.window - seeds.max_substitutions)).alias("n_needed"),
     )
-    return materialize(distinct.select("seed", "wanted", "n_needed", "place.*"), "benchmark-seeds")
+    # A hash of the array itself would skip its nulls, which tell where the item begins and ends.
+    class_id = F.xxhash64("seed", F.to_json("wanted"), "n_needed")
+    return materialize(places.withColumn("class_id", class_id), "benchmark-places")
 
 
 def _equal_offsets(seeds: SeedFamily) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
 from random import Random
 
@@ -9,7 +10,12 @@ import pytest
 
 from moodatlas.llm import queries
 from moodatlas.llm.corpus import TABLES
-from moodatlas.llm.decontamination import SeedFamily, find_overlaps, flag_contamination
+from moodatlas.llm.decontamination import (
+    SeedFamily,
+    contaminated_ids,
+    find_overlaps,
+    flag_contamination,
+)
 from tests.builders import frame
 from tests.comparison import assert_rows
 from tests.llm.builders import assert_no_python, corpus_sql, documents, texts_by_id, words
@@ -34,6 +40,14 @@ def overlaps_by_brute_force(text: list[str], item: list[str]) -> bool:
     return False
 
 
+def passages_by_brute_force(text: list[str], item: list[str]) -> Iterator[tuple[int, int]]:
+    for shift in range(-len(item), len(text)):
+        equal = [at for at, w in enumerate(item, shift) if 0 <= at < len(text) and text[at] == w]
+        stretches = [(first, last) for first, last in zip(equal, equal[10:]) if last - first < 13]
+        if stretches:
+            yield stretches[0][0], stretches[-1][1] - stretches[0][0] + 1
+
+
 def test_any_two_substitutions_in_a_window_are_tolerated_and_no_three(spark):
     swaps = [*combinations(range(13), 2), *combinations(range(13), 3)]
     texts = [["x" if at in swap else ITEM[at] for at in range(13)] for swap in swaps]
@@ -60,11 +74,39 @@ def test_each_passage_is_located_whatever_its_case_and_punctuation(spark, stored
     assert_no_python(found, stored_plans)
 
 
-def test_a_prompt_shared_by_many_items_is_reported_once(spark):
+def test_a_prompt_shared_by_many_items_is_reported_for_each(spark):
     items = [[*ITEM[:15], *words(Random(n), 20, stem=f"i{n}w")] for n in range(200)]
     texts = [[*ITEM[:15], "something", "else"], items[77]]
     found = find_overlaps(documents(spark, map(" ".join, texts)), benchmark(spark, *items))
-    assert_rows(found.select("doc_id", "item_id"), [(0, 0), (1, 0), (1, 77)])
+    expected = [(d, n, 0, 35 if (d, n) == (1, 77) else 15) for d in (0, 1) for n in range(200)]
+    assert_rows(found, expected)
+
+
+def test_an_item_inside_another_is_listed_and_shortens_no_overlap(spark):
+    docs = documents(spark, map(" ".join, [ITEM, ITEM[5:25]]))
+    flags = flag_contamination(docs, benchmark(spark, ITEM[:28], ITEM[5:25], ITEM[2:], ITEM))
+    assert_rows(flags, [(0, True, [0, 1, 2, 3], 30), (1, True, [0, 1, 2, 3], 20)])
+
+
+def test_every_alignment_with_overlapping_and_repetitive_items_matches_brute_force(spark):
+    random = Random(1)
+    sources = [words(random, 60), ["la"] * 60, ["la", "di", "da"] * 20]
+
+    def excerpt() -> list[str]:
+        passage = random.choice(sources)[random.randint(0, 25) : random.randint(36, 60)]
+        noise = random.choice([0, 0.05, 0.3])
+        return [f"x{random.randrange(9)}" if random.random() < noise else w for w in passage]
+
+    texts, items = [excerpt() for _ in range(40)], [excerpt() for _ in range(15)]
+    expected = [
+        (doc_id, item_id, *passage)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        for passage in passages_by_brute_force(text, item)
+    ]
+    tables = documents(spark, map(" ".join, texts)), benchmark(spark, *items)
+    assert_rows(find_overlaps(*tables), expected)
+    assert_rows(contaminated_ids(*tables), list({row[:1] for row in expected}))
 
 
 def test_short_items_must_be_copied_whole_and_the_shortest_are_ignored(spark):
@@ -83,7 +125,7 @@ def test_odd_rows(spark):
     rows = [(0, None), (1, ""), (2, "filler " * 200_000 + item), (3, other), (3, other)]
     rows += [(None, item), (4, "la " * 3000)]
     flags = flag_contamination(texts_by_id(spark, rows), frame(spark, items, TABLES["benchmark"]))
-    expected = [(0, False, []), (1, False, []), (2, True, [3]), (3, True, []), (4, True, [7])]
+    expected = [(0, False, []), (1, False, []), (2, True, [3, 4]), (3, True, []), (4, True, [7])]
     assert_rows(flags.drop("longest_overlap"), expected)
 
 
