@@ -6,10 +6,12 @@ documents with a hit are read again, and the words around each hit are compared
 
 Places in the benchmark with the same seed and the same words around it form a class. A hit is
 compared once with each class, and a table of members leads from the classes to all their items.
+An item that is shorter than every mask has one seed, the hash of all its words.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -46,7 +48,7 @@ class SeedFamily:
 
     @property
     def shortest(self) -> int:
-        """The fewest words that have a seed."""
+        """The fewest words that a mask fits in."""
         return min(map(len, self.masks))
 
     @property
@@ -69,7 +71,7 @@ def find_overlaps(
 
     Words are lower-cased runs of letters and digits, so case, punctuation and line breaks do not
     matter. By default, 11 equal words among 13 are always found. A shorter item is found where it
-    is copied whole, unless it is shorter than every mask (8 words) and so too common a phrase.
+    is copied whole, however short: an item that is a common phrase is found wherever that occurs.
 
     Returns one row per alignment: ``doc_id``, ``item_id``, and the passage as ``first_word`` (from
     0) and ``n_words``. A passage that several items hold, or one item in several places, gives a
@@ -133,7 +135,10 @@ def _matches(texts: DataFrame, places: DataFrame, seeds: SeedFamily) -> DataFram
     classes = places.select("class_id", "seed", "wanted", "n_needed").distinct()
     index = materialize(classes, "benchmark-seeds")
     known = lookup_side(index.select("seed").distinct())
-    hits = _seeds(spread_if_small(texts), "doc_id", seeds).drop("words").join(known, "seed", "semi")
+    short = index.select("n_needed").where(F.col("n_needed") < seeds.shortest).distinct()
+    masks = [*seeds.masks, *sorted("1" * length for (length,) in short.collect())]
+    seeded = _seeds(spread_if_small(texts), "doc_id", masks)
+    hits = seeded.drop("words").join(known, "seed", "semi")
     hits = hits.groupBy("doc_id").agg(F.collect_list(F.struct("position", "seed")).alias("hits"))
     hits = materialize(hits, "seed-hits")
     around_hits = (
@@ -158,18 +163,18 @@ def _matches(texts: DataFrame, places: DataFrame, seeds: SeedFamily) -> DataFram
     )
 
 
-def _seeds(texts: DataFrame, key: str, seeds: SeedFamily) -> DataFrame:
+def _seed(mask: str) -> Column:
+    """The hash of the ``words`` under the ones of a mask that is laid at ``position``."""
+    words, position = F.col("words"), F.col("position")
+    return F.xxhash64(F.lit(mask), *(words[position + offset] for offset in _ones(mask)))
+
+
+def _seeds(texts: DataFrame, key: str, masks: Sequence[str]) -> DataFrame:
     """One row of ``key``, ``words``, ``position`` and ``seed`` wherever a mask fits in a text."""
     words, position = F.col("words"), F.col("position")
-    last_position = F.size(words) - seeds.shortest
+    last_position = F.size(words) - min(map(len, masks))
     positions = F.when(last_position >= 0, F.sequence(F.lit(0), last_position))
-    hashes = (
-        F.when(
-            position + len(mask) <= F.size(words),
-            F.xxhash64(F.lit(number), *(words[position + offset] for offset in _ones(mask))),
-        )
-        for number, mask in enumerate(seeds.masks)
-    )
+    hashes = (F.when(position + len(mask) <= F.size(words), _seed(mask)) for mask in masks)
     return (
         texts.select(key, word_hashes(text_or_empty()).alias("words"))
         .withColumn("position", F.explode(positions))
@@ -178,6 +183,17 @@ def _seeds(texts: DataFrame, key: str, seeds: SeedFamily) -> DataFrame:
     )
 
 
+def _whole_seeds(benchmark: DataFrame, seeds: SeedFamily) -> DataFrame:
+    """A row like those of ``_seeds`` for each item that has words, but too few for any mask."""
+    hashes = (F.when(F.size("words") == n, _seed("1" * n)) for n in range(1, seeds.shortest))
+    return (
+        benchmark.select("item_id", word_hashes(text_or_empty()).alias("words"))
+        .withColumn("position", F.lit(0))
+        .withColumn("seed", F.explode(F.array(*hashes)))
+        .where(F.col("seed").isNotNull())
+    )
+
+
 def _context(seeds: SeedFamily) -> Column:
     """The words of every window around the seed at ``position``; null beyond the text's ends."""
     offsets = range(-seeds.reach, seeds.window)
@@ -186,7 +202,8 @@ def _context(seeds: SeedFamily) -> Column:
 
 def _places(benchmark: DataFrame, seeds: SeedFamily) -> DataFrame:
     """Every seed of every item, with its context ``wanted`` and the ``class_id`` of the two."""
-    places = _seeds(benchmark, "item_id", seeds).select(
+    seeded = _seeds(benchmark, "item_id", seeds.masks).unionByName(_whole_seeds(benchmark, seeds))
+    places = seeded.select(
         "item_id",
         F.col("position").alias("item_position"),
         "seed",

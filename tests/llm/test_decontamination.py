@@ -109,9 +109,20 @@ def test_every_alignment_with_overlapping_and_repetitive_items_matches_brute_for
     assert_rows(contaminated_ids(*tables), list({row[:1] for row in expected}))
 
 
-def test_short_items_must_be_copied_whole_and_the_shortest_are_ignored(spark):
+def test_short_items_must_be_copied_whole(spark):
     texts = [["a", *ITEM[:9], "b"], [*ITEM[:8], "b"], ITEM[20:27]]
-    assert flagged(spark, texts, ITEM[:9], ITEM[20:27]) == [True, False, False]
+    assert flagged(spark, texts, ITEM[:9], ITEM[20:27]) == [True, False, True]
+
+
+def test_items_shorter_than_every_mask_are_located(spark, stored_plans):
+    items = [ITEM[:length] for length in range(1, 9)]
+    texts = [["a", *ITEM[:7]], ["Q0!"], [*ITEM[:3], "x", *ITEM[4:8]], ITEM[1:8]]
+    tables = documents(spark, map(" ".join, texts)), benchmark(spark, *items, ["?!"], ITEM)
+    found = find_overlaps(*tables)
+    expected = [(0, n, 1, n + 1) for n in range(7)] + [(2, n, 0, n + 1) for n in range(3)]
+    assert_rows(found, [*expected, (1, 0, 0, 1)])
+    assert_rows(contaminated_ids(*tables), [(0,), (1,), (2,)])
+    assert_no_python(found, stored_plans)
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():
