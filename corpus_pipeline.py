@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from moodatlas.llm.corpus import load, one_row_per_id, without_ids
 from moodatlas.llm.decontamination import contaminated_ids
 from moodatlas.llm.hilbert_sharding import lay_out, plan_shards
-from moodatlas.llm.language_id import identify_languages, train_language_models
+from moodatlas.llm.language_id import identify_languages, train_language_models, with_backgrounds
 from moodatlas.llm.near_duplicates import find_near_duplicates
 from moodatlas.llm.queries import DOMAIN_WEIGHTS, N_SHARDS, mix_by_domain
 from moodatlas.llm.soft_mixing import apply_mix, draw_copies
@@ -28,11 +28,12 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that have no letter or are not clearly in one of the corpus's languages.
 
-    The languages are learned from the rows with a ``lang``, and the others are judged like them. If
-    no row has one, there is nothing to judge by, and only the texts without a letter go.
+    The languages are learned from the rows with a ``lang``, and the others are judged like them. A
+    language must fit better than the others and than models of text in no language. If no row has
+    a ``lang``, there is nothing to judge by, and only the texts without a letter go.
     """
     docs = one_row_per_id(docs.select(*COLUMNS))
-    models = train_language_models(docs)
+    models = with_backgrounds(train_language_models(docs))
     if not models.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     rejected = identify_languages(docs, models).where(F.col("score") < MIN_LANGUAGE_SCORE)

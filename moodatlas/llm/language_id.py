@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -30,6 +30,7 @@ from moodatlas.workspace import materialize
 UNDETERMINED = "und"
 _DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 _PSEUDO_COUNT = 0.05
+_STRAY_WORD_SHARE = 1e-3
 _MAX_WORD_CHARS = 4096
 _LATTICE_CELLS = 1 << 19
 
@@ -41,7 +42,7 @@ def default_vocabulary() -> Vocabulary:
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """One row of piece log-probabilities per language."""
+    """One row of piece log-probabilities per language, then one per background, if any."""
 
     vocabulary: Vocabulary
     languages: tuple[str, ...]
@@ -80,13 +81,32 @@ def train_language_models(
     return models
 
 
+def with_backgrounds(models: LanguageModels) -> LanguageModels:
+    """Add two models of text in no language, which a language must beat to be predicted.
+
+    One makes all pieces equally likely, and suits gibberish and other scripts. The other draws
+    single bytes as often as the languages use them, and suits other languages in the same script.
+    A close relative of a learned language can still pass for it.
+    """
+    if not models.languages:
+        return models
+    pieces, learned = models.vocabulary.pieces, models.log_probs[: len(models.languages)]
+    lengths = np.array([len(piece) for piece in pieces])
+    data = np.frombuffer(b"".join(pieces), np.uint8)
+    uses = np.bincount(data, np.repeat(np.exp(learned).sum(axis=0), lengths))
+    by_byte = np.where(lengths == 1, np.log(uses[data[lengths.cumsum() - 1]] / uses.sum()), -np.inf)
+    uniform = np.full(len(pieces), -np.log(len(pieces)))
+    return replace(models, log_probs=np.vstack([learned, uniform, by_byte], dtype=np.float32))
+
+
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """Give every row ``doc_id``, the likeliest language ``lang_pred``, and a ``score`` from 0 to 1.
 
     Only the text is looked at: all its words, lower-cased and without their non-letters. A run of
     over 4,096 characters without white space is read as several words. The score is the language's
     posterior with the evidence of ``n`` words scaled by ``1 / sqrt(n)``, since they are not
-    independent.
+    independent. It tells the languages apart and does not say that any of them fits, unless the
+    models come from ``with_backgrounds``: a text that a background fits best gets ``und`` and 0.
 
     A text that is null or has no letter, and any text if no language was learned, gets ``und`` and
     0. A tie goes to the first language by name. Repeated rows and null ids pass through, other
@@ -121,8 +141,8 @@ def _words(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, pa.StringArra
 
 
 def _lattices(models: LanguageModels, words: pa.StringArray) -> Iterator[tuple[slice, Lattice]]:
-    """Lattices over consecutive slices of the words, sized for a forward pass of all languages."""
-    cells = (pc.binary_length(words).to_numpy() + 2).cumsum() * len(models.languages)
+    """Lattices over consecutive slices of the words, sized for a forward pass of all models."""
+    cells = (pc.binary_length(words).to_numpy() + 2).cumsum() * len(models.log_probs)
     bounds = np.flatnonzero(np.diff(cells // _LATTICE_CELLS, prepend=-1, append=-1))
     for first, stop in pairwise(bounds.tolist()):
         yield slice(first, stop), Lattice(models.vocabulary, words[first:stop])
@@ -134,14 +154,18 @@ def _likeliest(models: LanguageModels, texts: pa.StringArray) -> tuple[np.ndarra
     if not n_languages:
         return np.zeros(len(texts), int), np.zeros(len(texts))
     rows, numbers, words = _words(texts)
-    by_word = np.empty((n_languages, len(words)), np.float32)
+    by_word = np.empty((len(models.log_probs), len(words)), np.float32)
     for part, lattice in _lattices(models, words):
         by_word[:, part] = lattice.log_likelihoods(models.log_probs)
+    if len(by_word) > n_languages:
+        # Any language has a few stray words, so one long key or address cannot outweigh its prose.
+        stray = by_word[n_languages:].max(axis=0) + np.log(_STRAY_WORD_SHARE)
+        by_word[:n_languages] = np.logaddexp(by_word[:n_languages], stray)
     by_text = np.array([np.bincount(rows, scores[numbers], len(texts)) for scores in by_word])
     n_words = np.bincount(rows, minlength=len(texts))
     evidence = (by_text - by_text.max(axis=0)) / np.sqrt(n_words.clip(1))
-    best = np.where(n_words > 0, evidence.argmax(axis=0), n_languages)
-    return best, np.where(n_words > 0, 1 / np.exp(evidence).sum(axis=0), 0.0)
+    best = np.where(n_words > 0, evidence.argmax(axis=0).clip(max=n_languages), n_languages)
+    return best, np.where(best < n_languages, 1 / np.exp(evidence).sum(axis=0), 0.0)
 
 
 def _count_words(batches: Batches) -> Batches:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 
@@ -71,6 +72,19 @@ def test_without_language_labels_only_texts_without_letters_go(spark, data_dir):
     assert sorted(row.doc_id for row in kept.collect()) == [103, 104, 105]
 
 
+@pytest.mark.parametrize("labelled", [ROWS[:90], ROWS[:100]], ids=["one language", "two languages"])
+def test_text_in_no_learned_language_goes(spark, data_dir, labelled):
+    # The gibberish, the languages and the key are made up for the test.
+    random = Random(1)
+    others = [" ".join(ascii_lowercase), "на ко ві ст ли", "ta ri ne do ah it"]
+    key = "".join(random.choices(ascii_lowercase, k=400))
+    texts = [prose(random, 20), f"{prose(random, 20)} {key}"]
+    texts += [prose(random, 60, syllables) for syllables in others]
+    rows = [*labelled, *((n, text, None, None, None) for n, text in enumerate(texts, start=200))]
+    kept = dict(STAGES)["language_id"](spark, frame(spark, rows, TABLES["documents"]), data_dir)
+    assert sorted(row.doc_id for row in kept.collect()) == [*range(len(labelled)), 200, 201]
+
+
 def test_the_whole_pipeline(spark, data_dir):
     def stored_tables() -> set[str]:
         own = find_folders(spark, shared_folder(spark), f"*{spark.sparkContext.applicationId}/*")
