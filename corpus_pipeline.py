@@ -59,7 +59,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out the domains that are above their target weight. Null and blank texts go.
 
-    No rate exceeds 1, so that the mix does not bring back the copies that were just removed.
+    No rate exceeds 1, so that the mix does not bring back the copies that were just removed. The
+    mix is as large as the weights allow: a corpus that already meets them stays whole.
     """
     docs = docs.select(*COLUMNS)
     mix = mix_by_domain(docs, load(spark, sf_dir, "labels"), DOMAIN_WEIGHTS, max_rate=1.0)

@@ -47,8 +47,9 @@ def fit_mix(
     """Fit a ``rate`` from 0 to ``max_rate`` for each row of ``(doc_id, n_tokens, posteriors)``.
 
     The domains in ``weights`` divide their joint tokens in those proportions, and any other keeps
-    its present share. The mix has ``total_tokens``: by default those of the corpus, or fewer if a
-    domain would otherwise need over nine tenths of ``max_rate``.
+    its present share. The mix has ``total_tokens``: by default the most, up to those of the corpus,
+    at which the shares can be met. If no total meets them, it is the most at which no domain needs
+    over ``max_rate`` times its tokens.
 
     Descent ends when the totals are within ``tolerance`` of the targets, as a relative root mean
     square, or stop improving because the targets are out of reach. The result is then the nearest
@@ -68,17 +69,26 @@ def fit_mix(
     )
     corpus_tokens, *present = _domain_tokens(rows.withColumn("rate", F.lit(1.0)), len(domains))
     shares = _target_shares(dict(zip(domains, present)), weights)
-    if total_tokens is None:
-        limits = (0.9 * max_rate * held / share for held, share in zip(present, shares) if share)
+    may_shrink = total_tokens is None
+    if may_shrink:
+        limits = (max_rate * held / share for held, share in zip(present, shares) if share)
         total_tokens = min([corpus_tokens, *limits])
     targets = [total_tokens * share for share in shares]
 
     even_rate = F.lit(float(min(total_tokens / max(corpus_tokens, 1), max_rate)))
     descent = _Descent(rows.withColumns({"rate": even_rate, "previous": even_rate}), max_rate)
     n_iterations = descent.run(present, targets, tolerance, max_iterations)
+    fitted, lowered = descent.current(), targets
+    while may_shrink and (share := descent.share_in_reach(present, lowered, tolerance)) < 1:
+        lowered = [share * target for target in lowered]
+        if sum(lowered) <= tolerance * total_tokens:
+            break
+        n_iterations += descent.run(present, lowered, tolerance, max_iterations)
+    else:
+        fitted, targets = descent.current(), lowered
     # Rounding hides the last bits, which depend on the order in which tasks were summed.
     rate = F.when(F.col("n_tokens") > 0, F.round("rate", 9)).otherwise(0.0)
-    rates = materialize(descent.current().withColumn("rate", rate).drop("previous"), "rates")
+    rates = materialize(fitted.withColumn("rate", rate).drop("previous"), "rates")
     reached = _domain_tokens(rates, len(domains))[1:]
     return Mix(rates, dict(zip(domains, targets)), dict(zip(domains, reached)), n_iterations)
 
@@ -101,17 +111,24 @@ def _target_shares(present: Mapping[str, float], weights: Mapping[str, float]) -
     return [tokens / (sum(wanted) or 1) for tokens in wanted]
 
 
+def _weigh(by_domain: Column) -> Column:
+    """The sum of a number per domain, weighted by a document's ``posteriors``."""
+    terms = F.zip_with("posteriors", by_domain, lambda share, value: share * value)
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+
 class _Descent:
     """The rates as a stored table and the few steps taken since, which each task replays."""
 
     def __init__(self, start: DataFrame, max_rate: float) -> None:
         self._stored, self._max_rate = start, float(max_rate)
         self._steps: list[dict] = []
+        self._excess: list[float] = []
+        self._error = 0.0
 
     def current(self) -> DataFrame:
         def advance(state: Column, step: Column) -> Column:
-            pulls = F.zip_with("posteriors", step["excess"], lambda share, excess: share * excess)
-            gradient = F.aggregate(pulls, F.lit(0.0), lambda total, pull: total + pull)
+            gradient = _weigh(step["excess"])
             ahead = state["rate"] + step["momentum"] * (state["rate"] - state["previous"])
             projected = F.least(F.greatest(ahead - gradient, F.lit(0.0)), F.lit(self._max_rate))
             return F.struct(projected.alias("rate"), state["rate"].alias("previous"))
@@ -135,6 +152,7 @@ class _Descent:
             reached = _domain_tokens(self.current(), len(targets))[1:]
             excess = [(got - want) * scale for got, want, scale in zip(reached, targets, scales)]
             error = math.sqrt(sum(over**2 * held for over, held in zip(excess, present))) / size
+            self._excess, self._error = excess, error
             has_settled = len(errors) >= 3 and 0 <= errors[-3] - error <= tolerance * error
             if error <= tolerance or has_settled:
                 return iteration
@@ -149,6 +167,24 @@ class _Descent:
         warnings.warn(f"the mix had not settled after {max_iterations} iterations", stacklevel=3)
         return max_iterations
 
+    def share_in_reach(self, present: list[float], targets: list[float], tolerance: float) -> float:
+        """A bound on the share of the last run's targets that any rates meet; 1 if it met them.
+
+        With each domain's tokens priced at its shortfall, no mix is worth more than all documents
+        of positive worth at ``max_rate``. Targets that are worth more are out of reach, even half
+        the tolerance away, so lowering them to this share gives up nothing (Dinkelbach, 1967).
+        """
+        if self._error <= tolerance:
+            return 1.0
+        prices = [-over for over in self._excess]
+        worth = F.greatest(_weigh(constant(prices, "array<double>")), F.lit(0.0))
+        most = self._max_rate * self._stored.agg(F.sum(F.col("n_tokens") * worth)).first()[0]
+        per_error = sum(price**2 * held for price, held in zip(prices, present)) / self._error
+        wanted = sum(price * target for price, target in zip(prices, targets))
+        if most >= wanted - tolerance * per_error:
+            return 1.0
+        return most / (wanted - tolerance / 2 * per_error)
+
 
 def draw_copies(rates: DataFrame, seed: int = 0) -> DataFrame:
     """Add ``copies``: the rate rounded up or down by a hash of the id, so right on average."""

@@ -63,7 +63,24 @@ def test_targets_out_of_reach_give_the_nearest_mix(spark):
     mix = fit_mix(rows, "ab", {"a": 1, "b": 1}, total_tokens=1000, max_rate=2)
     assert mix.expected_tokens == pytest.approx({"a": 500, "b": 200})
     smaller = fit_mix(rows, "ab", {"a": 1, "b": 1}, max_rate=2)
-    assert smaller.expected_tokens == pytest.approx({"a": 180, "b": 180})
+    assert smaller.expected_tokens == pytest.approx({"a": 200, "b": 200})
+
+
+def test_a_corpus_that_meets_its_weights_stays_whole(spark):
+    rows = memberships(spark, [500, 300, 200], [[1.0, 0.0], [0.0, 1.0], [0.5, 0.5]])
+    assert list(rates_of(fit_mix(rows, "ab", {"a": 6, "b": 4}, max_rate=1))) == [1, 1, 1]
+
+
+def test_the_total_is_the_largest_at_which_soft_domains_meet_their_weights(spark):
+    rows = memberships(spark, [1000, 100], [[0.9, 0.1], [0.0, 1.0]])
+    mix = fit_mix(rows, "ab", {"a": 1, "b": 1}, max_rate=1)
+    assert rates_of(mix) == pytest.approx([0.125, 1], rel=0.005)
+    assert mix.target_tokens == pytest.approx({"a": 112.5, "b": 112.5}, rel=0.005)
+
+
+def test_weights_that_no_total_meets_do_not_empty_the_mix(spark):
+    mix = fit_mix(memberships(spark, [1000], [[0.8, 0.2]]), "ab", {"a": 1, "b": 1}, max_rate=1)
+    assert mix.expected_tokens == pytest.approx({"a": 320, "b": 80})
 
 
 def test_copies_are_right_on_average(spark):
