@@ -4,7 +4,8 @@ A few likely pairs per member are tested first, which joins most copies. What ca
 is a link that touches a member outside its group's largest component. Those members are compared
 with the whole group in tiles of bounded size, one block against another, and a tile reports only
 the links that join two components. The components are exactly those that testing every pair of
-every group would give, however large a group is.
+every group would give, however large a group is. Tiles grow with the square of a group's blocks, so
+a caller that can split the groups of more than one block should do that first.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodatlas.llm.batches import Batches, as_arrays, map_and_store
@@ -67,6 +68,23 @@ def link_within_groups(
     return Linked(links.union(further), connected_components(components.union(further)))
 
 
+def block_capacity(payload_length: int, values_per_block: int) -> int:
+    """How many members with payloads of one length fit into a block."""
+    return values_per_block // max(payload_length, _MIN_WEIGHT)
+
+
+def oversized_groups(members: DataFrame, payloads: DataFrame, values_per_block: int) -> DataFrame:
+    """Each ``group`` whose members do not fit into one block."""
+    weighed = members.join(payloads.select("node", _weight()), "node")
+    totals = weighed.groupBy("group").agg(F.sum("weight").alias("total"))
+    oversized = totals.where(F.col("total") > values_per_block).select("group")
+    return materialize(oversized, "oversized-groups")
+
+
+def _weight() -> Column:
+    return F.greatest(F.size("payload"), F.lit(_MIN_WEIGHT)).alias("weight")
+
+
 def _test_pairs(pairs: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFrame:
     def keep_matches(batches: Batches) -> Batches:
         for batch in batches:
@@ -91,9 +109,7 @@ def _tiles(
     with the strays of block ``low`` against all of block ``high``. A small group is one tile.
     """
     nodes = payloads.join(components, "node", "left").select(
-        "node",
-        F.coalesce("component", "node").alias("component"),
-        F.greatest(F.size("payload"), F.lit(_MIN_WEIGHT)).alias("weight"),
+        "node", F.coalesce("component", "node").alias("component"), _weight()
     )
     labelled = materialize(members.join(nodes, "node"), "members")
     total, main_weight = F.col("total"), F.col("main.weight")

@@ -11,13 +11,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodatlas.llm.expressions import constant
-from moodatlas.llm.group_linking import VALUES_PER_BLOCK, Linked, link_within_groups
+from moodatlas.llm.group_linking import VALUES_PER_BLOCK, link_within_groups
 from moodatlas.workspace import materialize
 
 
@@ -60,13 +61,29 @@ class MultiIndex:
         return lambda signature: (matrix != signature).sum(axis=1, dtype=np.uint16) <= self.radius
 
 
+class Joined(NamedTuple):
+    """Pairs ``(left, right)`` that span the components, those, and each crowded ``node``."""
+
+    links: DataFrame
+    components: DataFrame
+    crowded: DataFrame
+
+
 def hamming_join(
-    signatures: DataFrame, index: MultiIndex, values_per_block: int = VALUES_PER_BLOCK
-) -> Linked:
+    signatures: DataFrame,
+    index: MultiIndex,
+    values_per_block: int = VALUES_PER_BLOCK,
+    *,
+    crowded_above: int | None = None,
+) -> Joined:
     """Connect every two rows of the stored table ``(node, signature)`` within the radius.
 
     The rows that share a key are first compared with the smallest of them, and then with each
     other as far as that leaves them apart. No key is too common, and pairs are never listed.
+
+    That second step can grow with the square of a key's rows. A caller that has a sharper test than
+    the radius may take it over for the keys of more than ``crowded_above`` rows, all of which are
+    returned as ``crowded``. Two rows within the radius are then connected or both crowded.
     """
     key_positions = index.key_positions()
     positions, signature = F.col("positions"), F.col("signature")
@@ -79,10 +96,14 @@ def hamming_join(
     shared = materialize(buckets.where(F.col("n") > 1), "shared-keys")
     followers = entries.join(shared, "group").where(F.col("node") != F.col("pivot"))
     followers = materialize(followers, "key-holders")
-    return link_within_groups(
-        followers.where(F.col("n") > 2).select("group", "node"),
+    is_crowded = F.lit(False) if crowded_above is None else F.col("n") > crowded_above
+    crowded = followers.where(is_crowded).select("node")
+    crowded = crowded.union(shared.where(is_crowded).select("pivot")).distinct()
+    linked = link_within_groups(
+        followers.where((F.col("n") > 2) & ~is_crowded).select("group", "node"),
         followers.select(F.col("pivot").alias("left"), F.col("node").alias("right")).distinct(),
         signatures.select("node", signature.alias("payload")),
         index,
         values_per_block,
     )
+    return Joined(*linked, materialize(crowded, "crowded"))

@@ -4,6 +4,10 @@
 2. The Hamming join connects all nodes whose signatures are within a radius, which is wide enough
    that a pair at the similarity threshold falls outside it at most once in a million times.
 3. Only the texts so connected are read again, and their links are decided on the whole sets.
+
+Signatures are too coarse for a crowd, such as the pages of one template or many near copies. Where
+a key or a group of candidates is too large for one block, all its texts are read again and grouped
+by their rarest shingles, which loses no link.
 """
 
 from __future__ import annotations
@@ -19,10 +23,18 @@ from xxhash import xxh3_128_digest
 
 from moodatlas.llm.batches import Batches, as_lists, map_and_store
 from moodatlas.llm.corpus import one_row_per_id, with_ids
-from moodatlas.llm.group_linking import VALUES_PER_BLOCK, link_within_groups
-from moodatlas.llm.hamming_join import MultiIndex, hamming_join
+from moodatlas.llm.group_linking import (
+    VALUES_PER_BLOCK,
+    Linked,
+    block_capacity,
+    link_within_groups,
+    oversized_groups,
+)
+from moodatlas.llm.hamming_join import Joined, MultiIndex, hamming_join
+from moodatlas.llm.prefix_filter import group_by_prefix
 from moodatlas.llm.shingles import JaccardAtLeast, MinHasher, shingle_set
 from moodatlas.operators.execution import spread_if_small
+from moodatlas.operators.lookups import lookup_side
 from moodatlas.workspace import materialize
 
 MISS_PROBABILITY = 1e-6
@@ -81,17 +93,10 @@ def find_near_duplicates(
     )
     nodes = materialize(nodes, "distinct-sets")
 
-    candidates = hamming_join(nodes, index, values_per_block)
-    followers = candidates.components.select(F.col("component").alias("group"), "node")
-    members = followers.union(followers.select("group", "group").distinct())
-    suspects = with_ids(texts, members.select(F.col("node").alias("doc_id")))
-    confirmed = link_within_groups(
-        members,
-        candidates.links,
-        _shingle_sets(suspects, shingle_words),
-        JaccardAtLeast(Fraction(threshold).limit_denominator()),
-        values_per_block,
-    )
+    capacity = block_capacity(index.length, values_per_block)
+    candidates = hamming_join(nodes, index, values_per_block, crowded_above=capacity)
+    matcher = JaccardAtLeast(Fraction(threshold).limit_denominator())
+    confirmed = _confirm(candidates, texts, shingle_words, matcher, values_per_block)
 
     classes = nodes.join(confirmed.components, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component")
@@ -105,6 +110,30 @@ def find_near_duplicates(
     )
 
 
+def _confirm(
+    candidates: Joined,
+    texts: DataFrame,
+    shingle_words: int,
+    matcher: JaccardAtLeast,
+    values_per_block: int,
+) -> Linked:
+    """Link by their whole sets the nodes that are connected as candidates or are both crowded."""
+    followers = candidates.components.select(F.col("component").alias("group"), "node")
+    members = followers.union(followers.select("group", "group").distinct())
+    suspects = members.select("node").union(candidates.crowded).toDF("doc_id")
+    sets = _shingle_sets(with_ids(texts, suspects), shingle_words)
+    likely_pairs = candidates.links
+
+    oversized = oversized_groups(members, sets, values_per_block)
+    if not (oversized.isEmpty() and candidates.crowded.isEmpty()):
+        crowd = members.join(oversized, "group").select("node").union(candidates.crowded)
+        crowd = lookup_side(materialize(crowd, "crowd"))
+        regrouped = group_by_prefix(sets.join(crowd, "node", "left_semi"), matcher.threshold)
+        members = members.join(oversized, "group", "left_anti").union(regrouped)
+        likely_pairs = likely_pairs.union(regrouped)
+    return link_within_groups(members, likely_pairs, sets, matcher, values_per_block)
+
+
 def _sets_of(batch: pa.RecordBatch, shingle_words: int) -> list[np.ndarray]:
     texts = batch["text"].cast(pa.large_binary()).to_pylist()
     return [shingle_set(text, shingle_words) for text in texts]

@@ -9,7 +9,7 @@ from random import Random
 
 import pytest
 
-from moodatlas.llm import queries, queries_sql
+from moodatlas.llm import group_linking, queries, queries_sql
 from moodatlas.llm.hamming_join import MultiIndex, hamming_join
 from moodatlas.llm.near_duplicates import find_near_duplicates, index_for
 from moodatlas.llm.shingles import MinHasher, shingle_set
@@ -58,6 +58,22 @@ def test_the_hamming_join_connects_exactly_the_signatures_within_the_radius(spar
     assert_rows(found, [(node, label) for node, label in enumerate(labels) if node != label])
 
 
+def test_signatures_within_the_radius_are_connected_or_both_crowded(spark):
+    random, index = Random(0), MultiIndex(3, 6, 1)
+    signatures = [random.choices(range(3), [6, 2, 2], k=index.length) for _ in range(300)]
+    stored = frame(spark, list(enumerate(signatures)), "node bigint, signature array<smallint>")
+    joined = hamming_join(stored, index, crowded_above=8)
+    label, crowded = dict(joined.components.collect()), {n for (n,) in joined.crowded.collect()}
+    left_apart = [
+        {one, other}
+        for one, other in combinations(range(len(signatures)), 2)
+        if sum(map(int.__ne__, signatures[one], signatures[other])) <= index.radius
+        and label.get(one, one) != label.get(other, other)
+    ]
+    assert left_apart and len(crowded) < len(signatures)
+    assert all(pair <= crowded for pair in left_apart)
+
+
 def test_pairs_at_the_threshold_differ_as_the_radius_assumes():
     index, distances = index_for(0.8), []
     hasher = MinHasher(index.length, seed=0)
@@ -86,6 +102,31 @@ def test_groups_around_the_threshold_match_brute_force(spark, shingle_words, val
     assert_rows(found, expected)
 
 
+def crowd(n: int) -> list[str]:
+    """``n`` pages of one template, a few of them twice, and ``n`` versions of the last text."""
+    random = Random(0)
+    template, original = words(random, 70), words(random, 100)
+    pages = [template + words(random, 30) for _ in range(n)]
+    pages += [page + words(random, 2) for page in pages[::10]]
+    versions = [edited(random, original, random.randint(3, 9), words(random, 9)) for _ in range(n)]
+    return [" ".join(text) for text in (*pages, *versions, original)]
+
+
+def test_a_crowd_is_linked_exactly_and_its_tiles_grow_in_proportion(spark, monkeypatch):
+    test_tiles, n_rows = group_linking._test_tiles, []
+
+    def count_and_test(tiles, matcher):
+        n_rows[-1] += tiles.count()
+        return test_tiles(tiles, matcher)
+
+    monkeypatch.setattr(group_linking, "_test_tiles", count_and_test)
+    for texts in (crowd(100), crowd(400)):
+        n_rows.append(0)
+        found = find_near_duplicates(documents(spark, texts), 2, values_per_block=8192)
+        assert_rows(found, brute_force(texts, 2))
+    assert n_rows[1] <= 5 * n_rows[0]
+
+
 def test_odd_rows(spark):
     long, letters = words(Random(0), 200_000, vocabulary=10**9), "a b c d e f"
     rows = [(0, None), (1, ""), (2, " \n"), (3, "One"), (4, "\vone\f"), (5, "É x"), (6, "é x")]
